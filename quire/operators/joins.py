@@ -1,0 +1,23 @@
+"""Join helpers.
+
+A side is only broadcast after its row count has been measured against a
+bound; beyond the bound the join is left to the planner (sort-merge or
+shuffled hash join, with AQE re-planning at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (rows) that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows.
+
+    The count is taken on the (small, already aggregated) lookup side, never
+    on the data side.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
