@@ -11,6 +11,7 @@ from quire.operators import files as fl
 from quire.operators import prepare as pp
 from quire.operators.ids import assign_ids
 from quire.operators.terms import AGENT_VOCABS, resolve_values
+from quire.plans import sql_text as sq
 from quire.tables import read_table
 
 SHEET_CELLS = ["id", "parent_id", "file", "title", "field_model", "field_member_of", "field_weight",
@@ -242,3 +243,101 @@ def approx_sheet_profile(spark: SparkSession, root: str) -> DataFrame:
     return cells.groupBy("column").agg(
         F.approx_count_distinct(strip("value"), 0.02).cast("long").alias("approx_distinct"),
         F.count(F.when(F.col("value").isNull(), 1)).cast("long").alias("n_null"))
+
+
+# ---- DuckDB statements of what the jobs above return ----------------------
+
+_ROWS = "(SELECT DISTINCT * FROM sheet_rows)"
+
+CLEAN_CELL_VALUES_SQL = (f"SELECT sheet, row_no, {sq.clean('title')} AS title, {sq.clean('field_subject')} AS field_subject, "
+                         f"{sq.clean('field_description')} AS field_description FROM {_ROWS}")
+
+DROP_COMMENT_ROWS_SQL = f"SELECT sheet, row_no, id FROM {_ROWS} WHERE id IS NULL OR NOT starts_with(id, '#')"
+
+
+def _matches(column: str, value: str) -> str:
+    return (f"coalesce(list_contains(list_transform(string_split({column}, '|'), lambda x: {sq.strip('x')}), "
+            f"'{value}'), false)")
+
+
+FILTER_SHEET_ROWS_SQL = (f"SELECT sheet, row_no FROM {_ROWS} WHERE ({_matches('field_model', 'Image')} OR "
+                         f"{_matches('field_model', 'Page')}) AND NOT {_matches('langcode', 'fr')}")
+
+SELECT_COLUMNS_SQL = f"SELECT sheet, row_no, title, field_model FROM {_ROWS}"
+
+ADD_FIELD_DEFAULTS_SQL = f"SELECT sheet, row_no, field_rights, '1 item' AS field_extent, langcode FROM {_ROWS}"
+
+_FILE_STEM = ("CASE WHEN contains(regexp_extract(coalesce(file, ''), '[^/]*$'), '.') "
+              "THEN regexp_extract(regexp_extract(coalesce(file, ''), '[^/]*$'), '^(.*)\\.[^.]*$', 1) "
+              "ELSE regexp_extract(coalesce(file, ''), '[^/]*$') END")
+APPLY_VALUE_TEMPLATES_SQL = (
+    f"SELECT sheet, row_no, CASE WHEN coalesce({sq.strip('field_identifier')}, '') = '' THEN NULL ELSE "
+    f"array_to_string(list_transform(string_split(field_identifier, '|'), "
+    f"lambda x: 'local:' || x || ':' || {_FILE_STEM}), '|') END AS field_identifier FROM {_ROWS}")
+
+FINGERPRINT_ROWS_SQL = ("SELECT sheet, row_no, md5(concat_ws(' ', "
+                        + ", ".join(f"coalesce(trim({c}), '')" for c in SHEET_CELLS)
+                        + f")) AS fingerprint FROM {_ROWS}")
+
+SLICE_ROWS_SQL = f"SELECT sheet, row_no, id FROM {_ROWS} WHERE row_no BETWEEN 2 AND 10"
+
+PREPROCESS_FIELDS_UDF_SQL = (f"SELECT sheet, row_no, array_to_string(list_transform(string_split(field_identifier, '|'), "
+                             f"lambda x: upper(x)), '|') AS field_identifier FROM {_ROWS}")
+
+ASSIGN_NODE_IDS_SQL = (f"WITH {sq.KEPT} SELECT sheet, row_no, row_number() OVER (ORDER BY sheet, row_no) AS node_id "
+                       f"FROM (SELECT DISTINCT sheet, row_no FROM kept)")
+
+_EXT = "lower(CASE WHEN contains({n}, '.') THEN regexp_extract({n}, '\\.([^.]*)$', 1) ELSE '' END)"
+
+
+def _ext(name: str) -> str:
+    return _EXT.format(n=name)
+
+
+_BASE_FILE = f"regexp_extract({sq.strip('file')}, '[^/]*$')"
+ASSIGN_VIEWERS_SQL = (f"WITH {sq.KEPT} SELECT sheet, row_no, CASE WHEN {_ext(_BASE_FILE)} IN ('jp2', 'tif', 'tiff') "
+                      f"THEN 'openseadragon' WHEN {_ext(_BASE_FILE)} = 'pdf' THEN 'pdfjs' "
+                      f"WHEN lower({sq.clean('field_model')}) = 'paged content' THEN 'mirador' END AS viewer "
+                      f"FROM (SELECT DISTINCT * FROM kept)")
+
+PLAN_FILE_PATHS_SQL = (f"WITH {sq.KEPT} SELECT sheet, row_no, 'staging/' || key || '/' || replace(regexp_extract("
+                       f"regexp_replace(regexp_replace({sq.strip('file')}, '[?#].*$', ''), '^https?://[^/]*', ''), "
+                       f"'[^/]*$'), ' ', '_') AS path FROM (SELECT DISTINCT * FROM kept) "
+                       f"WHERE regexp_matches({sq.strip('file')}, '^https?://')")
+
+_FILES = f"(SELECT DISTINCT {sq.strip('file')} AS file FROM sheet_rows WHERE coalesce({sq.strip('file')}, '') <> '')"
+_FBASE = "regexp_extract(file, '[^/]*$')"
+CLASSIFY_MEDIA_BUNDLE_SQL = (
+    "SELECT file, CASE WHEN starts_with(file, 'https://www.youtube.com/') OR starts_with(file, 'https://vimeo.com/') "
+    "THEN 'remote_video' "
+    f"WHEN {_ext(_FBASE)} IN ('jpg', 'jpeg', 'png', 'gif') THEN 'image' "
+    f"WHEN {_ext(_FBASE)} IN ('tif', 'tiff', 'jp2') THEN 'file' "
+    f"WHEN {_ext(_FBASE)} IN ('pdf', 'docx', 'doc', 'txt') THEN 'document' "
+    f"WHEN {_ext(_FBASE)} IN ('mp3', 'wav', 'aac') THEN 'audio' "
+    f"WHEN {_ext(_FBASE)} IN ('mp4', 'mov') THEN 'video' ELSE 'file' END AS media_bundle FROM {_FILES}")
+
+ASSIGN_MODELS_SQL = (
+    "WITH m AS (SELECT name, min(term_id) AS tid FROM vocab_terms WHERE vocab = 'models' GROUP BY name) "
+    f"SELECT f.file, m.tid AS model_tid FROM (SELECT file, CASE "
+    f"WHEN {_ext(_FBASE)} IN ('jpg', 'png', 'tif', 'tiff', 'jp2') THEN 'Image' "
+    f"WHEN {_ext(_FBASE)} IN ('pdf', 'docx') THEN 'Digital Document' "
+    f"WHEN {_ext(_FBASE)} IN ('mp3', 'wav') THEN 'Audio' WHEN {_ext(_FBASE)} IN ('mp4', 'mov') THEN 'Video' "
+    f"ELSE 'Binary' END AS model FROM {_FILES}) f LEFT JOIN m ON m.name = f.model")
+
+TRUNCATE_VALUES_SQL = (f"SELECT sheet, row_no, substr(title, 1, 255) AS title, list_transform(string_split(field_identifier, '|'), "
+                       f"lambda x: substr(x, 1, 64)) AS field_identifier FROM {_ROWS}")
+
+DECODE_TEXT_FIELDS_SQL = (
+    f"SELECT sheet, row_no, CASE WHEN coalesce({sq.strip('field_identifier')}, '') <> '' THEN "
+    "list_filter(list_filter(string_split(field_identifier, '|'), lambda x: x <> ''), "
+    "lambda x, i: list_position(list_filter(string_split(field_identifier, '|'), lambda y: y <> ''), x) = i) END "
+    "AS field_identifier, "
+    f"CASE WHEN coalesce({sq.strip('field_description')}, '') <> '' THEN "
+    "[{'value': field_description, 'format': 'basic_html'}] END AS field_description FROM " + _ROWS)
+
+DECODE_MEDIA_TRACKS_SQL = (
+    "WITH t AS (SELECT sheet, row_no, media_track, list_transform(list_filter(string_split(media_track, '|'), "
+    "lambda x: len(string_split(x, ':')) >= 4), lambda x: {'label': split_part(x, ':', 1), 'kind': split_part(x, ':', 2), "
+    "'srclang': split_part(x, ':', 3), 'file_path': array_to_string(string_split(x, ':')[4:], ':')}) AS l "
+    f"FROM {_ROWS}) SELECT sheet, row_no, CASE WHEN coalesce({sq.strip('media_track')}, '') <> '' THEN "
+    "list_filter(l, lambda x, i: list_position(l, x) = i) END AS tracks FROM t")
