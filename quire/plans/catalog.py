@@ -18,6 +18,7 @@ from quire.operators.hooks import after_change, map_entities
 from quire.operators.terms import encode_references as encode_refs
 from quire.operators.terms import match_normalized
 from quire.sources.entity_json import entity_payload
+from quire.plans import sql_text as sq
 from quire.tables import read_table
 
 
@@ -264,3 +265,148 @@ def after_change_hooks(spark: SparkSession, root: str) -> DataFrame:
     changes = nodes.select("node_id", F.when(F.col("status"), "published").otherwise("unpublished")
                            .alias("status"), "title", "bundle", "langcode")
     return after_change(changes, "node_id", "status", _log_change)
+
+
+# ---- DuckDB statements of what the jobs above return ----------------------
+
+DEDUPE_VALUES_SQL = """SELECT node_id,
+  list_filter(field_subject, lambda x, i: list_position(field_subject, x) = i) AS field_subject,
+  list_filter(field_linked_agent, lambda x, i: list_position(field_linked_agent, x) = i) AS field_linked_agent
+FROM catalog_nodes"""
+
+CAP_CARDINALITY_SQL = """SELECT node_id, field_subject[1:3] AS field_subject,
+  list_transform(field_coordinates, lambda c: c.lat || ',' || c.lng)[1:2] AS coordinates,
+  coalesce(len(field_subject) > 3, false) OR coalesce(len(field_coordinates) > 2, false) AS was_capped
+FROM catalog_nodes"""
+
+ENCODE_FIELDS_SQL = """SELECT node_id,
+  coalesce(array_to_string(list_transform(field_coordinates, lambda c: c.lat || ',' || c.lng), '|'), '') AS coordinates,
+  coalesce(array_to_string(list_transform(field_related_link, lambda l: CASE WHEN coalesce(l.title, '') <> ''
+    THEN l.uri || '%%' || l.title ELSE l.uri END), '|'), '') AS links,
+  coalesce(array_to_string(field_identifier, '|'), '') AS identifiers
+FROM catalog_nodes"""
+
+ENCODE_REFERENCES_SQL = """WITH s AS (SELECT n.node_id, string_agg(t.vocab || ':' || t.name, '|' ORDER BY u.pos) AS subjects
+  FROM (SELECT node_id, unnest(field_subject) AS tid, generate_subscripts(field_subject, 1) AS pos
+        FROM catalog_nodes) u JOIN vocab_terms t ON t.term_id = u.tid JOIN catalog_nodes n USING (node_id)
+  GROUP BY n.node_id)
+SELECT n.node_id, coalesce(s.subjects, '') AS subjects,
+  coalesce(array_to_string(list_transform(field_linked_agent, lambda a: a.rel_type || ':' || a.target_id), '|'), '')
+    AS agents
+FROM catalog_nodes n LEFT JOIN s USING (node_id)"""
+
+FILTER_BUNDLE_SQL = "SELECT node_id, coalesce(bundle = 'repository_item', false) AS kept FROM catalog_nodes"
+
+EXPORT_NODES_CSV_SQL = """WITH s AS (SELECT u.node_id, string_agg(t.vocab || ':' || t.name, '|' ORDER BY u.pos) AS subjects
+  FROM (SELECT node_id, unnest(field_subject) AS tid, generate_subscripts(field_subject, 1) AS pos
+        FROM catalog_nodes) u JOIN vocab_terms t ON t.term_id = u.tid GROUP BY u.node_id)
+SELECT node_id, title, url_alias, langcode, uuid, uid,
+  strftime(created AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00' AS created,
+  strftime(changed AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00' AS changed,
+  coalesce(array_to_string(list_transform(member_of, lambda x: CAST(x AS VARCHAR)), '|'), '') AS field_member_of,
+  coalesce(s.subjects, '') AS field_subject,
+  coalesce(array_to_string(field_edtf_date, '|'), '') AS field_edtf_date,
+  coalesce(array_to_string(list_transform(field_coordinates, lambda c: c.lat || ',' || c.lng), '|'), '')
+    AS field_coordinates
+FROM catalog_nodes LEFT JOIN s USING (node_id) WHERE bundle = 'repository_item'"""
+
+EXPORT_VIEW_CSV_SQL = """SELECT DISTINCT node_id, title, coalesce(array_to_string(field_identifier, '|'), '') AS field_identifier
+FROM catalog_nodes WHERE list_contains(member_of, 101) AND status"""
+
+WRITE_SHEET_WITH_META_ROWS_SQL = """SELECT 'label' AS kind, field_name, label AS value FROM
+  (SELECT DISTINCT bundle, field_name, label FROM field_specs) WHERE bundle = 'repository_item'
+UNION ALL SELECT 'cardinality', field_name, CASE WHEN cardinality = -1 THEN 'unlimited'
+  ELSE CAST(cardinality AS VARCHAR) END FROM (SELECT DISTINCT bundle, field_name, cardinality FROM field_specs)
+  WHERE bundle = 'repository_item'"""
+
+MEDIA_REPORT_SQL = """WITH u AS (SELECT m.node_id, t.name FROM (SELECT unnest(media_of) AS node_id, media_use FROM catalog_media) m,
+    unnest(m.media_use) AS x(tid) JOIN vocab_terms t ON t.term_id = x.tid),
+agg AS (SELECT node_id, list_sort(list_distinct(list(name))) AS uses FROM u GROUP BY node_id)
+SELECT n.node_id, n.title, n.bundle, t.name AS model, coalesce(agg.uses, []::VARCHAR[]) AS uses
+FROM catalog_nodes n LEFT JOIN vocab_terms t ON t.term_id = n.field_model[1] LEFT JOIN agg USING (node_id)"""
+
+_USE = "(SELECT min(term_id) FROM vocab_terms WHERE vocab = 'media_use' AND name = '{}')"
+PIVOT_MEDIA_BY_USE_SQL = f"""WITH mu AS (SELECT m.media_id, f.path, unnest(m.media_of) AS node_id, m.media_use
+  FROM catalog_media m JOIN catalog_files f ON f.file_id = m.file_id),
+pick AS (SELECT node_id,
+  arg_min(path, media_id) FILTER (WHERE list_contains(media_use, {_USE.format('Original File')})) AS o,
+  arg_min(path, media_id) FILTER (WHERE list_contains(media_use, {_USE.format('Thumbnail Image')})) AS t,
+  arg_min(path, media_id) FILTER (WHERE list_contains(media_use, {_USE.format('Extracted Text')})) AS e
+  FROM mu GROUP BY node_id)
+SELECT n.node_id, coalesce(o, '') AS original_file, coalesce(t, '') AS thumbnail_image,
+  coalesce(e, '') AS extracted_text FROM catalog_nodes n LEFT JOIN pick USING (node_id)"""
+
+MEDIA_OF_NODES_SQL = f"""SELECT DISTINCT node_id, media_id FROM (SELECT unnest(media_of) AS node_id, media_id, media_use
+  FROM catalog_media) WHERE node_id IS NOT NULL AND list_contains(media_use, {_USE.format('Original File')})"""
+
+COLLECTION_MEDIA_SUMMARY_SQL = f"""WITH c AS (SELECT node_id AS collection_id FROM catalog_nodes
+    WHERE list_contains(field_model, (SELECT min(term_id) FROM vocab_terms WHERE vocab = 'models' AND name = 'Collection'))),
+mem AS (SELECT DISTINCT node_id AS member_id, unnest(member_of) AS collection_id FROM catalog_nodes),
+m AS (SELECT mem.* FROM mem JOIN c USING (collection_id)),
+orig AS (SELECT DISTINCT unnest(media_of) AS member_id FROM catalog_media
+         WHERE list_contains(media_use, {_USE.format('Original File')})),
+mf AS (SELECT DISTINCT m.collection_id, f.file_id, coalesce(f.size, 0) AS size
+       FROM m JOIN (SELECT unnest(media_of) AS member_id, file_id FROM catalog_media) x USING (member_id)
+       JOIN catalog_files f USING (file_id))
+SELECT c.collection_id,
+  (SELECT count(DISTINCT member_id) FROM m WHERE m.collection_id = c.collection_id) AS n_members,
+  (SELECT count(DISTINCT member_id) FROM m WHERE m.collection_id = c.collection_id
+     AND member_id IN (SELECT member_id FROM orig)) AS n_with_original,
+  CAST(coalesce((SELECT sum(size) FROM mf WHERE mf.collection_id = c.collection_id), 0) AS BIGINT) AS total_bytes
+FROM c"""
+
+ORPHAN_MEDIA_SQL = """SELECT media_id FROM catalog_media m WHERE NOT EXISTS (
+  SELECT 1 FROM catalog_nodes n WHERE n.status AND list_contains(m.media_of, n.node_id))"""
+
+EXPORT_FILES_BY_USE_SQL = f"""SELECT DISTINCT x.node_id, f.file_id, regexp_extract(f.path, '[^/]*$') AS out_name,
+  CAST(octet_length(f.content) AS BIGINT) AS n_bytes
+FROM (SELECT unnest(media_of) AS node_id, file_id, media_use FROM catalog_media) x
+JOIN catalog_files f USING (file_id) JOIN catalog_nodes n ON n.node_id = x.node_id
+WHERE list_contains(x.media_use, {_USE.format('Original File')})"""
+
+DANGLING_REFERENCES_REPORT_SQL = """SELECT DISTINCT * FROM (
+  SELECT 'member_of' AS kind, node_id AS source_id, t AS target_id FROM catalog_nodes, unnest(member_of) AS u(t)
+    WHERE t IS NOT NULL AND t NOT IN (SELECT node_id FROM catalog_nodes)
+  UNION ALL SELECT 'subject', node_id, t FROM catalog_nodes, unnest(field_subject) AS u(t)
+    WHERE t IS NOT NULL AND t NOT IN (SELECT term_id FROM vocab_terms)
+  UNION ALL SELECT 'media_of', media_id, t FROM catalog_media, unnest(media_of) AS u(t)
+    WHERE t IS NOT NULL AND t NOT IN (SELECT node_id FROM catalog_nodes)
+  UNION ALL SELECT 'file', media_id, file_id FROM catalog_media
+    WHERE file_id IS NOT NULL AND file_id NOT IN (SELECT file_id FROM catalog_files))"""
+
+TERM_USAGE_COUNTS_SQL = """WITH u AS (SELECT node_id, unnest(field_subject) AS term_id FROM catalog_nodes
+  UNION ALL SELECT node_id, TRY_CAST(unnest(field_linked_agent).target_id AS BIGINT) FROM catalog_nodes)
+SELECT term_id, count(DISTINCT node_id) AS n_nodes FROM u WHERE term_id IN (SELECT term_id FROM vocab_terms)
+GROUP BY term_id"""
+
+MATCH_NORMALIZED_NAMES_SQL = f"""WITH t AS (SELECT vocab, term_id, {sq.norm('name')} AS k FROM vocab_terms)
+SELECT a.vocab, a.term_id AS left_id, b.term_id AS right_id FROM t a JOIN t b
+  ON a.vocab = b.vocab AND a.k = b.k AND a.term_id < b.term_id"""
+
+SCAN_FILES_SQL = """SELECT file_id, regexp_extract(path, '[^/]*$') AS name,
+  CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.') THEN regexp_extract(regexp_extract(path, '[^/]*$'), '^(.*)\\.[^.]*$', 1)
+    ELSE regexp_extract(path, '[^/]*$') END AS stem,
+  CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.') THEN regexp_extract(regexp_extract(path, '[^/]*$'), '\\.([^.]*)$', 1)
+    ELSE '' END AS extension
+FROM catalog_files"""
+
+IGNORE_FILES_SQL = """WITH f AS (SELECT file_id, regexp_extract(path, '[^/]*$') AS name FROM catalog_files)
+SELECT file_id, name FROM f WHERE NOT (lower(name) = 'manifest.part.txt'
+  OR (contains(name, '.') AND lower(regexp_extract(name, '^(.*)\\.[^.]*$', 1)) = 'readme')
+  OR (contains(name, '.') AND lower(regexp_extract(name, '\\.([^.]*)$', 1)) = 'xml'))"""
+
+ASSIGN_MIME_TYPES_SQL = """WITH f AS (SELECT file_id, lower(CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.')
+  THEN regexp_extract(regexp_extract(path, '[^/]*$'), '\\.([^.]*)$', 1) ELSE '' END) AS ext FROM catalog_files)
+SELECT file_id, CASE ext WHEN 'jpg' THEN 'image/jpeg' WHEN 'tif' THEN 'image/tiff' WHEN 'tiff' THEN 'image/tiff'
+  WHEN 'png' THEN 'image/png' WHEN 'jp2' THEN 'image/jp2' WHEN 'pdf' THEN 'application/pdf'
+  WHEN 'mp3' THEN 'audio/mpeg' WHEN 'wav' THEN 'audio/x-wav' WHEN 'mp4' THEN 'video/mp4'
+  WHEN 'mov' THEN 'video/quicktime' WHEN 'txt' THEN 'text/plain' WHEN 'xml' THEN 'application/xml'
+  WHEN 'zip' THEN 'application/zip' WHEN 'vtt' THEN 'text/vtt' END AS mime_type FROM f"""
+
+COLLECTION_CLOSURE_SQL = """WITH RECURSIVE e AS (SELECT DISTINCT node_id AS child, unnest(member_of) AS parent FROM catalog_nodes),
+r(node_id, ancestor_id, depth) USING KEY (node_id, ancestor_id) AS (
+  SELECT child, parent, 1 FROM e WHERE parent IS NOT NULL
+  UNION SELECT r.node_id, e.parent, r.depth + 1 FROM r JOIN e ON e.child = r.ancestor_id
+    LEFT JOIN recurring.r AS seen ON seen.node_id = r.node_id AND seen.ancestor_id = e.parent
+    WHERE e.parent IS NOT NULL AND seen.node_id IS NULL)
+SELECT node_id, ancestor_id, CAST(depth AS INTEGER) AS depth FROM r"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import quality as q
 from quire.operators.prepare import distinct_rows, kept_rows
+from quire.plans import sql_text as sq
 from quire.tables import read_table
 
 
@@ -146,3 +147,139 @@ def validate_create_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Per sheet: kept rows, kept rows failing an error rule, and whether the
     sheet may be loaded."""
     return validate_sheets(spark, root).summary
+
+
+# ---- DuckDB statements of what the jobs above return ----------------------
+
+_ROWS = "(SELECT DISTINCT * FROM sheet_rows)"
+
+
+def _parts_sql(column: str) -> str:
+    """Non-blank '|'-parts with raw 1-based positions."""
+    return (f"SELECT * FROM (SELECT sheet, row_no, generate_subscripts(string_split({column}, '|'), 1) AS position, "
+            f"unnest(string_split({column}, '|')) AS value FROM {_ROWS} WHERE {column} IS NOT NULL) "
+            f"WHERE {sq.strip('value')} <> ''")
+
+
+CHECK_SHEET_KEYS_SQL = f"""WITH r AS (SELECT DISTINCT sheet, row_no, {sq.strip('id')} AS key FROM sheet_rows),
+r2 AS (SELECT * FROM r WHERE NOT coalesce(starts_with(key, '#'), false)),
+d AS (SELECT sheet, key FROM r2 WHERE key <> '' GROUP BY sheet, key HAVING count(*) >= 2)
+SELECT sheet, row_no, 'blank_key' AS rule FROM r2 WHERE coalesce(key, '') = ''
+UNION ALL SELECT r2.sheet, r2.row_no, 'duplicate_key' FROM r2 JOIN d USING (sheet, key)"""
+
+CHECK_PARENT_ORDER_SQL = f"""WITH {sq.KEPT}, k AS (SELECT DISTINCT sheet, row_no, key, parent_id FROM kept)
+SELECT c.sheet, c.row_no, max(p.row_no) AS parent_row_no FROM k c
+JOIN k p ON p.sheet = c.sheet AND p.key = {sq.strip('c.parent_id')} AND p.row_no > c.row_no
+GROUP BY c.sheet, c.row_no"""
+
+_Y = "([0-9]{4}|[0-9]{3}X|[0-9]{2}XX|[0-9]XXX|XXXX)"
+_YM = _Y + "(-(0[1-9]|1[0-2]|2[1-4]|XX))?[?~%]?"
+_YMD = _Y + "-(0[1-9]|1[0-2]|XX)-(0[1-9]|[12][0-9]|3[01]|XX)[?~%]?"
+
+
+def _edtf_single(v: str) -> str:
+    return (f"coalesce(regexp_full_match({v}, '{_YM}') OR (regexp_full_match({v}, '{_YMD}') AND "
+            f"(NOT regexp_matches({v}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR "
+            f"try_strptime(substr({v}, 1, 10), '%Y-%m-%d') IS NOT NULL)), false)")
+
+
+def _edtf(v: str) -> str:
+    a, b = f"split_part({v}, '/', 1)", f"split_part({v}, '/', 2)"
+    return (f"((NOT contains({v}, '/') AND {_edtf_single(v)}) OR "
+            f"(len(string_split({v}, '/')) = 2 AND {_edtf_single(a)} AND {_edtf_single(b)}))")
+
+
+CHECK_EDTF_DATES_SQL = (f"SELECT sheet, row_no, CAST(position AS INTEGER) AS position, v AS value FROM "
+                        f"(SELECT *, {sq.strip('value')} AS v FROM ({_parts_sql('field_edtf_date')})) "
+                        f"WHERE NOT {_edtf('v')}")
+
+_NUM = "[+-]?(0|[1-9][0-9]*)([.][0-9]+)?"
+
+
+def _coord(v: str) -> str:
+    s = f"regexp_replace({v}, '^\\\\', '')"
+    lat, lng = sq.strip(f"split_part({s}, ',', 1)"), sq.strip(f"split_part({s}, ',', 2)")
+    return (f"coalesce(len(string_split({s}, ',')) = 2 AND regexp_full_match({lat}, '{_NUM}') AND "
+            f"regexp_full_match({lng}, '{_NUM}') AND abs(TRY_CAST({lat} AS DOUBLE)) <= 90 AND "
+            f"abs(TRY_CAST({lng} AS DOUBLE)) <= 180, false)")
+
+
+CHECK_COORDINATES_SQL = (f"SELECT sheet, row_no, CAST(position AS INTEGER) AS position, value FROM "
+                         f"({_parts_sql('field_coordinates')}) WHERE NOT {_coord(sq.strip('value'))}")
+
+CHECK_LINKS_SQL = f"""WITH src AS (SELECT authority_sources AS s FROM field_specs
+                    WHERE bundle = 'repository_item' AND field_name = 'field_authority')
+SELECT sheet, row_no, 'field_related_link' AS field, CAST(position AS INTEGER) AS position, value
+FROM ({_parts_sql('field_related_link')})
+WHERE NOT coalesce(regexp_matches(split_part({sq.strip('value')}, '%%', 1), '^https?://.'), false)
+UNION ALL
+SELECT sheet, row_no, 'field_authority', CAST(position AS INTEGER), value FROM ({_parts_sql('field_authority')})
+WHERE NOT coalesce(list_contains((SELECT s FROM src), split_part({sq.strip('value')}, '%%', 1)), false)"""
+
+_KINDS = "('subtitles', 'captions', 'descriptions', 'chapters', 'metadata')"
+_LANGS = "('en', 'fr', 'de', 'es', 'it', 'pt', 'nl', 'ja', 'zh', 'ru', 'ar')"
+CHECK_MEDIA_TRACKS_SQL = f"""SELECT sheet, row_no, CAST(position AS INTEGER) AS position, value FROM
+(SELECT *, {sq.strip('value')} AS v FROM ({_parts_sql('media_track')}))
+WHERE NOT coalesce(len(string_split(v, ':')) >= 4 AND split_part(v, ':', 1) <> ''
+  AND split_part(v, ':', 2) IN {_KINDS} AND split_part(v, ':', 3) IN {_LANGS}
+  AND ends_with(lower(v), '.vtt'), false)"""
+
+CHECK_BASE_FIELDS_SQL = f"""SELECT sheet, row_no, 'langcode' AS field, langcode AS value FROM {_ROWS}
+  WHERE coalesce({sq.strip('langcode')}, '') <> '' AND {sq.strip('langcode')} NOT IN ('en', 'fr', 'de', 'es', 'und', 'zxx')
+UNION ALL SELECT sheet, row_no, 'created', created FROM {_ROWS}
+  WHERE coalesce({sq.strip('created')}, '') <> '' AND NOT coalesce(regexp_full_match({sq.strip('created')},
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime({sq.strip('created')}, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL, false)
+UNION ALL SELECT sheet, row_no, 'field_weight', field_weight FROM {_ROWS}
+  WHERE coalesce({sq.strip('field_weight')}, '') <> '' AND NOT {sq.digits(sq.strip('field_weight'))}"""
+
+
+def _n_parts(c: str) -> str:
+    return f"len(list_filter(string_split({c}, '|'), lambda x: {sq.strip('x')} <> ''))"
+
+
+CHECK_LIMITS_SQL = f"""SELECT sheet, row_no, 'title' AS field, CAST(length(title) AS INTEGER) AS value_count
+  FROM {_ROWS} WHERE length(title) > 255
+UNION ALL SELECT sheet, row_no, 'field_subject', CAST({_n_parts('field_subject')} AS INTEGER) FROM {_ROWS}
+  WHERE {_n_parts('field_subject')} > 3
+UNION ALL SELECT sheet, row_no, 'field_coordinates', CAST({_n_parts('field_coordinates')} AS INTEGER) FROM {_ROWS}
+  WHERE {_n_parts('field_coordinates')} > 2"""
+
+_KEPT_PARTS = ("SELECT sheet, row_no, row_number() OVER (PARTITION BY sheet, row_no, c ORDER BY pos) AS position, "
+               "value FROM (SELECT sheet, row_no, c, pos, {s} AS value FROM (SELECT sheet, row_no, '{col}' AS c, "
+               "generate_subscripts(string_split({col}, '|'), 1) AS pos, unnest(string_split({col}, '|')) AS value "
+               "FROM (SELECT DISTINCT sheet, row_no, {col} FROM kept) WHERE {col} IS NOT NULL)) WHERE value <> ''")
+CHECK_TERMS_SQL = f"""WITH {sq.KEPT}, {sq.term_lookup(('subject', 'geographic'))},
+p AS ({_KEPT_PARTS.format(col='field_subject', s=sq.strip('value'))}),
+pv AS (SELECT *, {sq.value_key('value', ('subject', 'geographic'))} FROM p),
+a AS ({_KEPT_PARTS.format(col='field_linked_agent', s=sq.strip('value'))})
+SELECT pv.sheet, pv.row_no, 'field_subject' AS field, CAST(pv.position AS INTEGER) AS position,
+  CASE WHEN {sq.digits('pv.value')} THEN 'unknown_id' WHEN regexp_matches(pv.value, '^https?://') THEN 'unknown_uri'
+  ELSE 'new_name' END AS problem
+FROM pv LEFT JOIN lk ON pv.kind = lk.kind AND pv.voc = lk.voc AND pv.k = lk.k WHERE lk.term_id IS NULL
+UNION ALL SELECT sheet, row_no, 'field_linked_agent', CAST(position AS INTEGER), 'bad_relation' FROM a
+  WHERE len(string_split(value, ':')) < 3"""
+
+CHECK_FILES_EXIST_SQL = f"""WITH {sq.KEPT},
+c AS (SELECT DISTINCT sheet, row_no, 'file' AS "column", {sq.strip('file')} AS cell FROM kept
+      UNION ALL SELECT DISTINCT sheet, row_no, 'transcript', {sq.strip('transcript')} FROM kept),
+names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS name FROM catalog_files)
+SELECT sheet, row_no, "column", 'blank' AS problem FROM c WHERE coalesce(cell, '') = ''
+UNION ALL SELECT sheet, row_no, "column", 'missing' FROM c
+  WHERE cell <> '' AND NOT regexp_matches(cell, '^https?://')
+  AND regexp_extract(cell, '[^/]*$') NOT IN (SELECT name FROM names)"""
+
+CHECK_FIXITY_SQL = """SELECT file_id, checksum, md5(content) AS actual FROM catalog_files
+WHERE checksum IS NOT NULL AND lower(checksum) <> md5(content)"""
+
+CHECK_TARGETS_SQL = f"""WITH r AS (SELECT DISTINCT * FROM update_rows),
+t AS (SELECT r.*, {sq.strip('r.node_id')} AS target, n.bundle FROM r LEFT JOIN catalog_nodes n
+      ON {sq.digits(sq.strip('r.node_id'))} AND n.node_id = TRY_CAST({sq.strip('r.node_id')} AS BIGINT)),
+cells AS (SELECT sheet, row_no, bundle, unnest(['field_subject', 'field_identifier', 'field_coordinates',
+          'field_edtf_date', 'field_rights']) AS field,
+          unnest([field_subject IS NOT NULL, field_identifier IS NOT NULL, field_coordinates IS NOT NULL,
+                  field_edtf_date IS NOT NULL, field_rights IS NOT NULL]) AS present FROM t WHERE bundle IS NOT NULL)
+SELECT sheet, row_no, 'blank_target' AS problem, CAST(NULL AS VARCHAR) AS field FROM t WHERE coalesce(target, '') = ''
+UNION ALL SELECT sheet, row_no, 'unknown_target', NULL FROM t WHERE coalesce(target, '') <> '' AND bundle IS NULL
+UNION ALL SELECT sheet, row_no, 'field_not_in_bundle', field FROM cells
+  WHERE present AND (bundle, field) NOT IN (SELECT bundle, field_name FROM field_specs)"""
