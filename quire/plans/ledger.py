@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import ledger as lg
 from quire.operators.prepare import kept_rows
+from quire.plans import sql_text as sq
 from quire.tables import read_table
 
 
@@ -81,3 +82,48 @@ def ingest_receipt(spark: SparkSession, root: str) -> DataFrame:
     rows = _kept(spark, root, "title")
     return (entries.join(rows, "key").select("node_id", "sheet", "row_no", "title")
             .dropDuplicates(["node_id", "sheet", "row_no"]))
+
+
+# ---- DuckDB statements of what the jobs above return ----------------------
+
+_TOP_JOB = "(SELECT job FROM id_ledger GROUP BY job ORDER BY count(*) DESC, job LIMIT 1)"
+
+LEDGER_PROGRESS_SQL = """SELECT job, count(*) AS n_rows, arg_max(key, (ts, node_id)) AS last_key,
+  arg_max(node_id, (ts, node_id)) AS last_node_id FROM id_ledger GROUP BY job"""
+
+LEDGER_DUPLICATES_SQL = """SELECT ts, job, key, node_id, host FROM id_ledger
+WHERE key IN (SELECT key FROM id_ledger WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 2)"""
+
+LATEST_LEDGER_ENTRY_SQL = """SELECT key, arg_max(ts, (ts, node_id)) AS ts, arg_max(node_id, (ts, node_id)) AS node_id,
+  arg_max(job, (ts, node_id)) AS job FROM id_ledger WHERE key IS NOT NULL GROUP BY key"""
+
+LINK_PARENTS_FROM_LEDGER_SQL = f"""WITH {sq.KEPT},
+c AS (SELECT key AS pkey, arg_max(node_id, (ts, node_id)) AS nid FROM id_ledger
+      WHERE node_id IN (SELECT node_id FROM catalog_nodes) GROUP BY key),
+k AS (SELECT DISTINCT sheet, row_no, {sq.strip('parent_id')} AS parent_id FROM kept)
+SELECT k.sheet, k.row_no, k.parent_id, c.nid AS parent_node_id FROM k LEFT JOIN c ON c.pkey = k.parent_id
+WHERE coalesce(k.parent_id, '') <> ''"""
+
+PRUNE_LEDGER_SQL = """SELECT ts, job, parent_key, parent_node_id, key, node_id, host FROM id_ledger
+WHERE coalesce(ts >= TIMESTAMPTZ '2020-01-01 00:00:00+00', true)"""
+
+PRUNE_DELETED_NODES_SQL = """SELECT ts, job, parent_key, parent_node_id, key, node_id, host FROM id_ledger
+WHERE node_id IN (SELECT node_id FROM catalog_nodes)"""
+
+LEDGER_PARENTS_SQL = f"""WITH j AS (SELECT * FROM id_ledger WHERE job = {_TOP_JOB})
+SELECT DISTINCT node_id FROM j WHERE node_id IN (SELECT parent_node_id FROM j WHERE parent_node_id IS NOT NULL)"""
+
+FILTER_LEDGER_HOSTS_SQL = """SELECT ts, key, node_id, host FROM id_ledger
+WHERE host IS NULL OR host = 'https://repo-a.example.net'"""
+
+ROLLBACK_MANIFEST_SQL = f"""SELECT node_id, arg_max(key, (ts, key)) AS key FROM id_ledger WHERE job = {_TOP_JOB}
+GROUP BY node_id"""
+
+RESUME_CREATE_AFTER_STOP_SQL = f"""WITH {sq.KEPT},
+d AS (SELECT key, max(node_id) AS nid FROM id_ledger WHERE job = {_TOP_JOB} AND node_id >= 0 GROUP BY key),
+k AS (SELECT DISTINCT sheet, row_no, key, parent_id FROM kept)
+SELECT k.sheet, k.row_no, k.key AS id, p.nid AS done_parent_node_id FROM k
+LEFT JOIN d p ON p.key = {sq.strip('k.parent_id')} WHERE k.key NOT IN (SELECT key FROM d)"""
+
+INGEST_RECEIPT_SQL = f"""WITH {sq.KEPT}
+SELECT DISTINCT l.node_id, k.sheet, k.row_no, k.title FROM id_ledger l JOIN kept k ON k.key = l.key"""
