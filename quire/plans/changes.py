@@ -14,6 +14,7 @@ from quire.operators import ledger as lg
 from quire.operators import media as md
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import create_terms, update_terms as apply_term_updates
+from quire.plans import sql_text as sq
 from quire.tables import read_table
 
 
@@ -39,7 +40,7 @@ def create_page_children(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_chained_sheets(spark: SparkSession, root: str) -> DataFrame:
-    return ch.chain_parents(_kept(spark, root))
+    return ch.chain_parents(_kept(spark, root)).distinct()
 
 
 def add_media_to_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -130,3 +131,136 @@ def skip_existing_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
     return ch.resolve_aliases(_kept(spark, root), read_table(spark, root, "catalog_nodes"))
+
+
+# ---- DuckDB statements of what the jobs above return ----------------------
+
+_DIGIT_TARGET = f"CASE WHEN {sq.digits(sq.strip('node_id'))} THEN TRY_CAST({sq.strip('node_id')} AS BIGINT) END"
+
+CREATE_NODES_FROM_SHEETS_SQL = f"""WITH {sq.KEPT},
+k AS (SELECT DISTINCT * FROM kept),
+dup AS (SELECT sheet, key FROM k GROUP BY sheet, key HAVING count(*) >= 2),
+ok AS (SELECT * FROM k WHERE (sheet, key) NOT IN (SELECT sheet, key FROM dup)
+       AND coalesce({sq.clean('title')}, '') <> ''),
+m AS (SELECT term_id, lower(name) AS lname FROM vocab_terms WHERE vocab = 'models'),
+n AS (SELECT ok.*, (SELECT coalesce(max(node_id), 0) FROM catalog_nodes)
+        + row_number() OVER (ORDER BY sheet, row_no) AS node_id,
+      {sq.clean('field_model')} AS fm FROM ok)
+SELECT n.sheet, n.key AS id, n.node_id, substr({sq.clean('n.title')}, 1, 255) AS title,
+  CASE WHEN {sq.digits('n.fm')} THEN (SELECT term_id FROM m WHERE term_id = TRY_CAST(n.fm AS BIGINT))
+       ELSE (SELECT min(term_id) FROM m WHERE m.lname = lower(CASE WHEN starts_with(lower(n.fm), 'models:')
+             THEN substr(n.fm, 8) ELSE n.fm END)) END AS model_tid,
+  p.node_id AS parent_node_id,
+  NOT coalesce(lower({sq.clean('n.published')}) IN ('0', 'false'), false) AS status
+FROM n LEFT JOIN n p ON p.sheet = n.sheet AND p.key = {sq.clean('n.parent_id')}"""
+
+CREATE_NODES_FROM_FILES_SQL = f"""WITH f AS (SELECT DISTINCT regexp_extract({sq.strip('file')}, '[^/]*$') AS file_name
+  FROM sheet_rows WHERE coalesce({sq.strip('file')}, '') <> ''),
+g AS (SELECT file_name,
+  CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '^(.*)\\.[^.]*$', 1) ELSE file_name END AS stem,
+  lower(CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\\.([^.]*)$', 1) ELSE '' END) AS extension
+  FROM f),
+b AS (SELECT *, CASE WHEN extension IN ('jpg', 'jpeg', 'png', 'gif') THEN 'image'
+  WHEN extension IN ('tif', 'tiff', 'jp2') THEN 'file' WHEN extension IN ('pdf', 'docx', 'doc', 'txt') THEN 'document'
+  WHEN extension IN ('mp3', 'wav', 'aac') THEN 'audio' WHEN extension IN ('mp4', 'mov') THEN 'video'
+  ELSE 'file' END AS media_bundle FROM g)
+SELECT file_name, substr(stem, 1, 255) AS title, extension, media_bundle,
+  CASE WHEN media_bundle = 'image' THEN substr(stem, 1, 255) END AS alt_text FROM b"""
+
+CREATE_PAGE_CHILDREN_SQL = f"""WITH {sq.KEPT}, k AS (SELECT DISTINCT * FROM kept),
+par AS (SELECT sheet, key, arg_min({sq.clean('title')}, row_no) AS ptitle FROM k GROUP BY sheet, key),
+c AS (SELECT k.sheet, k.key AS id, {sq.strip('k.parent_id')} AS parent_id, {sq.strip('k.field_weight')} AS w, par.ptitle
+      FROM k JOIN par ON par.sheet = k.sheet AND par.key = {sq.strip('k.parent_id')}
+      WHERE coalesce({sq.strip('k.parent_id')}, '') <> '')
+SELECT sheet, id, parent_id, CASE WHEN {sq.digits('w')} THEN TRY_CAST(w AS BIGINT) END AS weight,
+  CASE WHEN {sq.digits('w')} THEN ptitle || ', page ' || w END AS page_title FROM c"""
+
+INGEST_CHAINED_SHEETS_SQL = f"""WITH {sq.KEPT}, k AS (SELECT DISTINCT * FROM kept),
+c AS (SELECT sheet, key AS id, {sq.clean('parent_id')} AS pid FROM k WHERE coalesce({sq.clean('parent_id')}, '') <> ''),
+p AS (SELECT DISTINCT sheet AS psheet, key FROM k)
+SELECT c.sheet, c.id, max(p.psheet) AS parent_sheet, c.pid AS parent_id FROM c
+JOIN p ON p.key = c.pid AND p.psheet <= c.sheet GROUP BY c.sheet, c.id, c.pid"""
+
+UPDATE_NODES_CLEAR_SQL = f"""WITH r AS (SELECT DISTINCT * FROM update_rows),
+t AS (SELECT DISTINCT r.sheet, {_DIGIT_TARGET} AS node_id FROM r),
+pres AS (SELECT sheet, f AS field FROM (SELECT sheet,
+  unnest(['field_subject', 'field_identifier', 'field_coordinates', 'field_edtf_date']) AS f,
+  unnest([field_subject IS NOT NULL, field_identifier IS NOT NULL, field_coordinates IS NOT NULL,
+          field_edtf_date IS NOT NULL]) AS p FROM r) WHERE p GROUP BY sheet, f)
+SELECT DISTINCT t.node_id, pres.field FROM t JOIN pres USING (sheet)
+WHERE t.node_id IN (SELECT node_id FROM catalog_nodes)"""
+
+DELETE_NODES_CASCADE_SQL = f"""WITH d AS (SELECT DISTINCT {_DIGIT_TARGET} AS node_id FROM update_rows),
+dn AS (SELECT node_id FROM d WHERE node_id IN (SELECT node_id FROM catalog_nodes)),
+dm AS (SELECT DISTINCT media_id, file_id FROM catalog_media m, unnest(m.media_of) AS u(o)
+       WHERE o IN (SELECT node_id FROM dn))
+SELECT 'node' AS kind, node_id AS entity_id FROM dn
+UNION ALL SELECT 'media', media_id FROM dm
+UNION SELECT 'file', file_id FROM dm WHERE file_id IS NOT NULL"""
+
+_TOP_JOB = "(SELECT job FROM id_ledger GROUP BY job ORDER BY count(*) DESC, job LIMIT 1)"
+ROLLBACK_CREATED_NODES_SQL = f"""WITH rn AS (SELECT DISTINCT node_id FROM id_ledger WHERE job = {_TOP_JOB}
+    AND node_id IN (SELECT node_id FROM catalog_nodes)),
+own AS (SELECT media_id, file_id, o, o IN (SELECT node_id FROM rn) AS hit
+        FROM catalog_media m, unnest(m.media_of) AS u(o)),
+dm AS (SELECT media_id, any_value(file_id) AS file_id FROM own GROUP BY media_id
+       HAVING bool_and(coalesce(hit, false)) AND bool_or(coalesce(hit, false)))
+SELECT 'node' AS kind, node_id AS entity_id FROM rn
+UNION ALL SELECT 'media', media_id FROM dm
+UNION SELECT 'file', file_id FROM dm WHERE file_id IS NOT NULL"""
+
+_UID = "(SELECT min(term_id) FROM vocab_terms WHERE vocab = 'media_use' AND name = '{}')"
+DELETE_MEDIA_BY_USE_SQL = f"""SELECT media_id, file_id FROM catalog_media m
+WHERE (list_contains(media_use, {_UID.format('Thumbnail Image')}) OR list_contains(media_use, {_UID.format('Service File')}))
+AND media_id IN (SELECT media_id FROM catalog_media, unnest(media_of) AS u(o)
+                 WHERE o IN (SELECT node_id FROM catalog_nodes))"""
+
+SET_IMAGE_ALT_TEXT_SQL = f"""WITH r AS (SELECT DISTINCT * FROM update_rows),
+a AS (SELECT {_DIGIT_TARGET} AS node_id, arg_max({sq.strip('image_alt_text')}, (sheet, row_no)) AS alt FROM r
+      WHERE coalesce({sq.strip('image_alt_text')}, '') <> '' AND {_DIGIT_TARGET} IS NOT NULL GROUP BY 1),
+m AS (SELECT media_id, unnest(media_of) AS node_id FROM catalog_media WHERE bundle = 'image')
+SELECT m.media_id, arg_max(a.alt, a.node_id) AS alt_text FROM m JOIN a USING (node_id) GROUP BY m.media_id"""
+
+UPDATE_TERMS_SQL = f"""WITH r AS (SELECT DISTINCT * FROM term_rows),
+t AS (SELECT r.*, TRY_CAST({sq.strip('term_id')} AS BIGINT) AS tid FROM r WHERE {sq.digits(sq.strip('term_id'))}),
+p AS (SELECT tid,
+  arg_max({sq.clean('term_name')}, (sheet, row_no)) FILTER (WHERE coalesce({sq.clean('term_name')}, '') <> '') AS nm,
+  arg_max(TRY_CAST({sq.strip('weight')} AS BIGINT), (sheet, row_no)) FILTER (WHERE {sq.digits(sq.strip('weight'))}) AS w,
+  arg_max({sq.strip('description')}, (sheet, row_no)) FILTER (WHERE coalesce({sq.strip('description')}, '') <> '') AS d
+  FROM t GROUP BY tid)
+SELECT v.term_id, coalesce(p.nm, v.name) AS name, coalesce(p.w, v.weight) AS weight,
+  coalesce(p.d, v.description) AS description FROM p JOIN vocab_terms v ON v.term_id = p.tid"""
+
+CREATE_REDIRECTS_SQL = f"""WITH r AS (SELECT DISTINCT * FROM redirect_rows),
+s AS (SELECT sheet, row_no, regexp_replace({sq.strip('redirect_source')}, '^/', '') AS source,
+  {sq.strip('redirect_target')} AS t,
+  CASE WHEN {sq.digits(sq.strip('redirect_status'))} THEN TRY_CAST({sq.strip('redirect_status')} AS INTEGER)
+       ELSE 301 END AS status_code FROM r),
+c AS (SELECT * FROM s WHERE coalesce(source, '') <> '' AND coalesce(t, '') <> '' AND NOT starts_with(source, 'http')
+      AND source NOT IN (SELECT source FROM url_redirects)),
+f AS (SELECT source, arg_min(t, (sheet, row_no)) AS t, arg_min(status_code, (sheet, row_no)) AS status_code
+      FROM c GROUP BY source)
+SELECT source, CASE WHEN starts_with(t, 'http') OR starts_with(t, 'internal:') THEN t
+  ELSE 'internal:/' || regexp_replace(t, '^/', '') END AS target, status_code FROM f"""
+
+SET_URL_ALIASES_SQL = f"""WITH {sq.KEPT},
+a AS (SELECT DISTINCT sheet, row_no, {sq.strip('url_alias')} AS alias FROM kept
+      WHERE coalesce({sq.strip('url_alias')}, '') <> ''),
+f AS (SELECT alias, min((sheet, row_no)) AS first FROM a GROUP BY alias)
+SELECT a.sheet, a.row_no, a.alias, (a.sheet, a.row_no) = f.first
+  AND a.alias NOT IN (SELECT url_alias FROM catalog_nodes WHERE url_alias IS NOT NULL) AS accepted
+FROM a JOIN f USING (alias)"""
+
+SKIP_EXISTING_KEYS_SQL = f"""WITH {sq.KEPT}
+SELECT DISTINCT sheet, row_no, key AS id FROM kept WHERE key NOT IN (
+  SELECT DISTINCT unnest(field_local_identifier) FROM catalog_nodes WHERE field_local_identifier IS NOT NULL)
+  OR NOT EXISTS (SELECT 1 FROM catalog_nodes WHERE list_contains(field_local_identifier, kept.key))"""
+
+RESOLVE_ALIASES_SQL = f"""WITH {sq.KEPT},
+p AS (SELECT sheet, row_no, pos, {sq.strip('value')} AS value FROM (SELECT DISTINCT sheet, row_no, field_member_of,
+  generate_subscripts(string_split(field_member_of, '|'), 1) AS pos, unnest(string_split(field_member_of, '|')) AS value
+  FROM (SELECT DISTINCT sheet, row_no, field_member_of FROM kept) WHERE field_member_of IS NOT NULL)),
+al AS (SELECT url_alias, min(node_id) AS nid FROM catalog_nodes WHERE url_alias IS NOT NULL GROUP BY url_alias)
+SELECT sheet, row_no, CAST(pos AS INTEGER) AS position, value,
+  CASE WHEN {sq.digits('value')} THEN TRY_CAST(value AS BIGINT) ELSE al.nid END AS node_id
+FROM p LEFT JOIN al ON al.url_alias = p.value WHERE value <> ''"""
