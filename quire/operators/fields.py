@@ -98,7 +98,7 @@ def decode_authority_links(c: str | Column, delimiter: str = SUBDELIMITER) -> Co
 
     def one(x):
         p = F.split(x, "%%", 3)
-        return F.struct(F.element_at(p, 1).alias("source"),
+        return F.struct(F.try_element_at(p, F.lit(1)).alias("source"),
                         F.coalesce(F.try_element_at(p, F.lit(2)), F.lit("")).alias("uri"),
                         F.coalesce(F.try_element_at(p, F.lit(3)), F.lit("")).alias("title"))
     return F.array_distinct(F.transform(parts, one))
@@ -110,7 +110,7 @@ def decode_media_tracks(c: str | Column, delimiter: str = SUBDELIMITER) -> Colum
     split4 = F.transform(split_parts(col(c), delimiter), lambda x: F.split(x, ":", 4))
     full = F.filter(split4, lambda p: F.size(p) == 4)
     return F.array_distinct(F.transform(full, lambda p: F.struct(
-        *[F.element_at(p, i + 1).alias(n) for i, n in enumerate(TRACK_FIELDS)])))
+        *[F.try_element_at(p, F.lit(i + 1)).alias(n) for i, n in enumerate(TRACK_FIELDS)])))
 
 
 def split_typed_relations(c: str | Column, delimiter: str = SUBDELIMITER) -> Column:
@@ -120,9 +120,9 @@ def split_typed_relations(c: str | Column, delimiter: str = SUBDELIMITER) -> Col
     parts = F.filter(F.transform(split_parts(col(c), delimiter), strip), lambda x: x != "")
     full = F.filter(parts, lambda x: F.size(F.split(x, ":")) >= 3)
     return F.array_distinct(F.transform(full, lambda x: F.struct(
-        F.concat_ws(":", F.element_at(F.split(x, ":", 3), 1), F.element_at(F.split(x, ":", 3), 2))
+        F.concat_ws(":", F.try_element_at(F.split(x, ":", 3), F.lit(1)), F.try_element_at(F.split(x, ":", 3), F.lit(2)))
         .alias("rel_type"),
-        F.element_at(F.split(x, ":", 3), 3).alias("target"))))
+        F.try_element_at(F.split(x, ":", 3), F.lit(3)).alias("target"))))
 
 
 def decode_paragraphs(c: str | Column, field_order: Sequence[str], outer_delimiter: str = SUBDELIMITER,

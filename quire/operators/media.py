@@ -54,7 +54,7 @@ def media_report(nodes: DataFrame, media: DataFrame, terms: DataFrame) -> DataFr
             .select("node_id", F.explode("media_use").alias("_tid")))
     use_names = (uses.join(names, "_tid").groupBy("node_id")
                  .agg(F.array_sort(F.collect_set("_name")).alias("uses")))
-    base = nodes.select("node_id", "title", "bundle", F.element_at("field_model", 1).alias("_tid"))
+    base = nodes.select("node_id", "title", "bundle", F.try_element_at("field_model", F.lit(1)).alias("_tid"))
     return (base.join(names, "_tid", "left").join(use_names, "node_id", "left")
             .select("node_id", "title", "bundle", F.col("_name").alias("model"),
                     F.coalesce("uses", F.array().cast("array<string>")).alias("uses")))
@@ -66,7 +66,7 @@ def pivot_media_by_use(nodes: DataFrame, media: DataFrame, files: DataFrame, ter
     that use and a stored file; '' when none."""
     column_names = list(column_names or [u.lower().replace(" ", "_") for u in uses])
     wanted = broadcast_if_small(use_term_ids(terms, uses).withColumn(
-        "col", F.element_at(F.create_map(*[F.lit(x) for pair in zip(uses, column_names) for x in pair]),
+        "col", F.try_element_at(F.create_map(*[F.lit(x) for pair in zip(uses, column_names) for x in pair]),
                             F.col("use_name"))))
     pairs = (media.filter(F.col("file_id").isNotNull())
              .select("media_id", "file_id", F.explode("media_use").alias("use_id"), "media_of")
