@@ -18,6 +18,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
 
     The count is taken on the (small, already aggregated) lookup side, never
-    on the data side.
+    on the data side. The side is cached first, so counting it and then
+    broadcasting it computes it once.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

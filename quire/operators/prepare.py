@@ -20,10 +20,19 @@ ROW_KEY = ["sheet", "row_no"]
 
 
 def distinct_rows(sheet: DataFrame, key: Iterable[str] = ROW_KEY) -> DataFrame:
-    """One row per sheet position: whole-row copies share their key, so
-    de-duplicating on the two key columns is enough (a narrower shuffle key
-    than all columns, with map-side pre-aggregation)."""
-    return sheet.dropDuplicates(list(key))
+    """One row per sheet position.
+
+    Rows that share ``(sheet, row_no)`` are whole-row copies, so a plain
+    ``distinct`` over the selected columns gives one row per position. It
+    runs as a hash aggregate with map-side pre-aggregation (keeping one
+    arbitrary copy per key instead would need a sort-based aggregate over
+    the string cells). Select the needed columns first so the shuffle stays
+    narrow."""
+    cols = sheet.columns
+    missing = [k for k in key if k not in cols]
+    if missing:
+        raise ValueError(f"rows need their key columns {missing}")
+    return sheet.distinct()
 
 
 def kept_rows(sheet: DataFrame, key_column: str = "id") -> DataFrame:

@@ -33,28 +33,23 @@ def term_lookup(terms: DataFrame, vocabs: Sequence[str]) -> DataFrame:
 
     ``lk_kind`` is ``id``, ``uri`` or ``name``; ``lk_vocab`` is the vocabulary
     of a prefixed name, ``*`` for a name in any of ``vocabs`` and ``''``
-    otherwise. ``label`` is ``vocab:name`` of the chosen term.
+    otherwise. ``label`` is ``vocab:name`` of the chosen (lowest) term. Every
+    term yields its four keys in one projection and a single aggregation
+    ranks them, so the lookup costs one shuffle of the small terms table.
     """
-    t = (terms.filter(F.col("vocab").isin(list(vocabs)))
-         .select("term_id", "vocab", "name", "uri",
-                 F.concat_ws(":", "vocab", "name").alias("label"),
-                 normalize_name("name").alias("norm")))
-    by_id = t.select(F.lit("id").alias("lk_kind"), F.lit("").alias("lk_vocab"),
-                     F.col("term_id").cast("string").alias("lk_key"), "term_id", "label")
-
-    def ranked(df: DataFrame, kind: Column, vocab: Column, key: Column) -> DataFrame:
-        return (df.filter(key.isNotNull())
-                .groupBy(kind.alias("lk_kind"), vocab.alias("lk_vocab"), key.alias("lk_key"))
-                .agg(F.min_by(F.struct("term_id", "label"), "term_id").alias("best"),
-                     F.count("*").alias("n_tied"))
-                .select("lk_kind", "lk_vocab", "lk_key", "best.term_id", "n_tied", "best.label"))
-
-    by_uri = ranked(t, F.lit("uri"), F.lit(""), F.col("uri"))
-    by_name = ranked(t, F.lit("name"), F.col("vocab"), F.col("norm"))
-    by_any = ranked(t, F.lit("name"), F.lit("*"), F.col("norm"))
-    return (by_id.withColumn("n_tied", F.lit(1).cast("long"))
-            .select("lk_kind", "lk_vocab", "lk_key", "term_id", "n_tied", "label")
-            .unionByName(by_uri).unionByName(by_name).unionByName(by_any))
+    t = terms.filter(F.col("vocab").isin(list(vocabs)))
+    norm = normalize_name("name")
+    keys = F.array(
+        F.struct(F.lit("id").alias("k"), F.lit("").alias("v"), F.col("term_id").cast("string").alias("key")),
+        F.struct(F.lit("uri").alias("k"), F.lit("").alias("v"), F.col("uri").alias("key")),
+        F.struct(F.lit("name").alias("k"), F.col("vocab").alias("v"), norm.alias("key")),
+        F.struct(F.lit("name").alias("k"), F.lit("*").alias("v"), norm.alias("key")))
+    exploded = t.select("term_id", F.concat_ws(":", "vocab", "name").alias("label"),
+                        F.explode(keys).alias("x")).filter(F.col("x.key").isNotNull())
+    return (exploded.groupBy(F.col("x.k").alias("lk_kind"), F.col("x.v").alias("lk_vocab"),
+                             F.col("x.key").alias("lk_key"))
+            .agg(F.min(F.struct("term_id", "label")).alias("best"), F.count("*").alias("n_tied"))
+            .select("lk_kind", "lk_vocab", "lk_key", "best.term_id", "n_tied", "best.label"))
 
 
 def value_key(value: str | Column, vocabs: Sequence[str]) -> list[Column]:
