@@ -21,8 +21,13 @@ from pyspark.sql.window import Window
 from quire.session import checkpoint_root
 
 
+# A null marker that never occurs in sheets: an unquoted empty cell still
+# reads as NULL, while a quoted empty cell ("") stays an empty string.
+_NO_NULL_TEXT = "\u0001"
+
+
 def _read_delimited(spark: SparkSession, paths: Sequence[str], sep: str) -> DataFrame:
-    return (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
+    return (spark.read.option("header", True).option("nullValue", _NO_NULL_TEXT).option("multiLine", True).option("quote", '"')
             .option("escape", '"').option("sep", sep).option("encoding", "UTF-8")
             .option("inferSchema", False).option("mode", "PERMISSIVE")
             .csv(list(paths)))
@@ -40,7 +45,8 @@ def read_sheet_files(spark: SparkSession, csv_paths: Sequence[str] = (), tsv_pat
     for paths, sep in ((csv_paths, ","), (tsv_paths, "\t")):
         if paths:
             df = _read_delimited(spark, paths, sep)
-            frames.append(df.select("*", F.col("_metadata.file_path").alias(source_col),
+            # _metadata.file_path is a URI; decode it to the file's own path
+            frames.append(df.select("*", F.url_decode(F.col("_metadata.file_path")).alias(source_col),
                                     F.monotonically_increasing_id().alias("_scan_pos")))
     if not frames:
         raise ValueError("no sheet paths given")
