@@ -341,3 +341,62 @@ DECODE_MEDIA_TRACKS_SQL = (
     "'srclang': split_part(x, ':', 3), 'file_path': array_to_string(string_split(x, ':')[4:], ':')}) AS l "
     f"FROM {_ROWS}) SELECT sheet, row_no, CASE WHEN coalesce({sq.strip('media_track')}, '') <> '' THEN "
     "list_filter(l, lambda x, i: list_position(l, x) = i) END AS tracks FROM t")
+
+_INT = "'-?[0-9]+'"
+
+
+def _int_parts_sql(c: str) -> str:
+    return (f"CASE WHEN {sq.non_blank(c)} THEN list_filter({sq.dedupe(f'list_transform(list_filter({sq.stripped_parts(c)}, lambda x: regexp_full_match(x, {_INT})), lambda x: TRY_CAST(x AS BIGINT))')}, "
+            f"lambda x: x IS NOT NULL) END")
+
+
+DECODE_NUMBERS_SQL = (
+    f"SELECT sheet, row_no, {_int_parts_sql('field_page_count')} AS page_count, {_int_parts_sql('field_weight')} AS weight, "
+    f"list_concat(coalesce(list_filter({sq.stripped_parts('field_page_count')}, lambda x: NOT regexp_full_match(x, {_INT})), []), "
+    f"coalesce(list_filter({sq.stripped_parts('field_weight')}, lambda x: NOT regexp_full_match(x, {_INT})), []))::VARCHAR[] AS invalid "
+    f"FROM (SELECT DISTINCT sheet, row_no, field_page_count, field_weight FROM sheet_rows)")
+
+DECODE_ENUMS_SQL = (
+    "WITH a AS (SELECT coalesce(any_value(allowed_values), []::VARCHAR[]) AS av FROM field_specs "
+    "WHERE field_name = 'field_rights' AND bundle = 'repository_item'), "
+    f"p AS (SELECT sheet, row_no, field_rights, {sq.stripped_parts('field_rights')} AS ps "
+    "FROM (SELECT DISTINCT sheet, row_no, field_rights FROM sheet_rows)) "
+    f"SELECT sheet, row_no, CASE WHEN {sq.non_blank('field_rights')} THEN list_filter(ps, lambda x: list_contains(av, x)) END AS rights, "
+    "coalesce(list_filter(ps, lambda x: NOT list_contains(av, x)), []::VARCHAR[]) AS rejected FROM p, a")
+
+_PAIRS = ("list_transform(list_filter(list_transform(string_split(field_coordinates, '|'), "
+          f"lambda x: regexp_replace({sq.strip('x')}, '^\\\\', '')), lambda x: contains(x, ',')), "
+          f"lambda x: {{'lat': {sq.strip('split_part(x, chr(44), 1)')}, "
+          f"'lng': {sq.strip('substr(x, strpos(x, chr(44)) + 1)')}}})")
+DECODE_GEOLOCATIONS_SQL = (
+    f"SELECT sheet, row_no, CASE WHEN {sq.non_blank('field_coordinates')} THEN {sq.dedupe(_PAIRS)}[1:2] END AS coordinates "
+    "FROM (SELECT DISTINCT sheet, row_no, field_coordinates FROM sheet_rows)")
+
+_LINKS = ("list_transform(list_filter(string_split(field_related_link, '|'), lambda x: " + sq.strip('x') + " <> ''), "
+          "lambda x: {'uri': CASE WHEN contains(x, '%%') THEN split_part(x, '%%', 1) ELSE x END, "
+          "'title': coalesce(nullif(CASE WHEN contains(x, '%%') THEN substr(x, strpos(x, '%%') + 2) END, ''), "
+          "CASE WHEN contains(x, '%%') THEN split_part(x, '%%', 1) ELSE x END)})")
+DECODE_LINKS_SQL = (
+    f"SELECT sheet, row_no, CASE WHEN {sq.non_blank('field_related_link')} THEN {sq.dedupe(_LINKS)} END AS links "
+    "FROM (SELECT DISTINCT sheet, row_no, field_related_link FROM sheet_rows)")
+
+_AUTH = ("list_transform(list_filter(string_split(field_authority, '|'), lambda x: " + sq.strip('x') + " <> ''), "
+         "lambda x: {'source': split_part(x, '%%', 1), 'uri': coalesce(string_split(x, '%%')[2], ''), "
+         "'title': coalesce(array_to_string(string_split(x, '%%')[3:], '%%'), '')})")
+DECODE_AUTHORITY_LINKS_SQL = (
+    f"SELECT sheet, row_no, CASE WHEN {sq.non_blank('field_authority')} THEN {sq.dedupe(_AUTH)} END AS authority "
+    "FROM (SELECT DISTINCT sheet, row_no, field_authority FROM sheet_rows)")
+
+_RELS = (f"list_transform(list_filter({sq.stripped_parts('field_linked_agent')}, lambda x: len(string_split(x, ':')) >= 3), "
+         "lambda x: {'rel_type': split_part(x, ':', 1) || ':' || split_part(x, ':', 2), "
+         "'target': array_to_string(string_split(x, ':')[3:], ':')})")
+DECODE_TYPED_RELATIONS_SQL = f"""WITH {sq.KEPT},
+{sq.term_lookup(AGENT_VOCABS)},
+r AS (SELECT DISTINCT sheet, row_no, field_linked_agent FROM kept),
+l AS (SELECT sheet, row_no, {sq.dedupe(_RELS)} AS l FROM r),
+u AS (SELECT sheet, row_no, generate_subscripts(l, 1) AS pos, unnest(l) AS rt FROM l),
+v AS (SELECT sheet, row_no, pos, rt.rel_type AS rel_type, rt.target AS value FROM u),
+vk AS (SELECT *, {sq.value_key('value', AGENT_VOCABS)} FROM v),
+res AS (SELECT vk.sheet, vk.row_no, list({{'rel_type': vk.rel_type, 'target_id': lk.term_id}} ORDER BY vk.pos) AS agents
+        FROM vk JOIN lk ON vk.kind = lk.kind AND vk.voc = lk.voc AND vk.k = lk.k GROUP BY vk.sheet, vk.row_no)
+SELECT r.sheet, r.row_no, coalesce(res.agents, []) AS agents FROM r LEFT JOIN res USING (sheet, row_no)"""

@@ -63,3 +63,17 @@ def parts(table: str, column: str, cols: str = "sheet, row_no") -> str:
     """Select of ``cols, pos (1-based), value`` over the '|'-parts of a column."""
     return (f"SELECT {cols}, generate_subscripts(string_split({column}, '|'), 1) AS pos, "
             f"unnest(string_split({column}, '|')) AS value FROM {table} WHERE {column} IS NOT NULL")
+
+
+def dedupe(lst: str) -> str:
+    """A list without later repeats, first occurrences kept in order."""
+    return f"list_filter({lst}, lambda x, i: list_position({lst}, x) = i)"
+
+
+def stripped_parts(column: str, delimiter: str = "|") -> str:
+    """The '|'-parts of a cell, each stripped, empty parts dropped."""
+    return f"list_filter(list_transform(string_split({column}, '{delimiter}'), lambda x: {strip('x')}), lambda x: x <> '')"
+
+
+def non_blank(x: str) -> str:
+    return f"coalesce({strip(x)}, '') <> ''"
