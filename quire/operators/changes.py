@@ -24,7 +24,7 @@ from quire.operators.ids import assign_ids_after
 from quire.operators.joins import broadcast_if_small
 from quire.operators.prepare import kept_rows
 from quire.operators.quality import check_sheet_keys
-from quire.operators.terms import SUBJECT_VOCABS, decode_references, normalize_name
+from quire.operators.terms import ID_AND_NAME, SUBJECT_VOCABS, decode_references, normalize_name
 
 
 
@@ -212,9 +212,12 @@ def last_non_blank(value: Column) -> Column:
 
 
 def update_replace(sheet: DataFrame, nodes: DataFrame, terms: DataFrame,
-                   subject_cardinality: int = 3) -> ChangeResult:
+                   subject_cardinality: int = 3, subject_forms: Sequence[str] = ID_AND_NAME) -> ChangeResult:
     """Replace mode: each non-blank cell replaces the whole field; several
-    rows on one node apply in order, so the last non-blank cell wins."""
+    rows on one node apply in order, so the last non-blank cell wins.
+    Subject values resolve in the forms ``subject_forms`` (by default term
+    ID digits or a bare name; pass ``ALL_FORMS`` to accept URIs and
+    ``vocab:name`` too)."""
     rows, rejected = update_targets(sheet, nodes)
     published = F.lower(strip("published"))
     status_value = F.when(published.isin("1", "true"), F.lit(True)).when(published.isin("0", "false"), F.lit(False))
@@ -226,7 +229,7 @@ def update_replace(sheet: DataFrame, nodes: DataFrame, terms: DataFrame,
         last_non_blank(F.col("revision_log")).alias("p_log"))
     subj = decode_references(patch.filter(F.col("p_subject").isNotNull())
                              .select(F.col("target").alias("sheet"), F.lit(0).alias("row_no"), "p_subject"),
-                             "p_subject", terms, SUBJECT_VOCABS, subject_cardinality)
+                             "p_subject", terms, SUBJECT_VOCABS, subject_cardinality, forms=subject_forms)
     subj = subj.select(F.col("sheet").alias("target"), F.col("ids").alias("p_subject_ids"))
     merged = (patch.join(subj, "target", "left")
               .join(nodes.withColumnRenamed("node_id", "target"), "target"))

@@ -27,6 +27,11 @@ from quire.operators.joins import broadcast_if_small
 SUBJECT_VOCABS = ("subject", "geographic")
 AGENT_VOCABS = ("person", "corporate_body")
 
+# Value forms a resolver accepts: term ID digits, URIs, 'vocab:name' and
+# bare names. Update sheets accept only IDs and bare names.
+ALL_FORMS = ("id", "uri", "prefix", "name")
+ID_AND_NAME = ("id", "name")
+
 
 def term_lookup(terms: DataFrame, vocabs: Sequence[str]) -> DataFrame:
     """Lookup rows ``(lk_kind, lk_vocab, lk_key, term_id, n_tied, label)``.
@@ -52,12 +57,13 @@ def term_lookup(terms: DataFrame, vocabs: Sequence[str]) -> DataFrame:
             .select("lk_kind", "lk_vocab", "lk_key", "best.term_id", "n_tied", "best.label"))
 
 
-def value_key(value: str | Column, vocabs: Sequence[str]) -> list[Column]:
-    """The ``(lk_kind, lk_vocab, lk_key)`` of a value, as in ``term_lookup``."""
+def value_key(value: str | Column, vocabs: Sequence[str], forms: Sequence[str] = ALL_FORMS) -> list[Column]:
+    """The ``(lk_kind, lk_vocab, lk_key)`` of a value, as in ``term_lookup``.
+    Forms missing from ``forms`` are read as bare names."""
     v = col(value)
-    is_uri = v.rlike(r"^https?://")
+    is_uri = v.rlike(r"^https?://") if "uri" in forms else F.lit(False)
     prefix = F.substring_index(v, ":", 1)
-    has_prefix = v.contains(":") & prefix.isin(list(vocabs))
+    has_prefix = (v.contains(":") & prefix.isin(list(vocabs))) if "prefix" in forms else F.lit(False)
     rest = F.regexp_extract(v, r"^[^:]*:(.*)$", 1)
     kind = (F.when(all_digits(v), F.lit("id")).when(is_uri, F.lit("uri")).otherwise(F.lit("name")))
     vocab = F.when(kind != "name", F.lit("")).when(has_prefix, prefix).otherwise(F.lit("*"))
@@ -68,11 +74,12 @@ def value_key(value: str | Column, vocabs: Sequence[str]) -> list[Column]:
 
 
 def resolve_values(values: DataFrame, value_col: str, terms: DataFrame,
-                   vocabs: Sequence[str], lookup: DataFrame | None = None) -> DataFrame:
+                   vocabs: Sequence[str], lookup: DataFrame | None = None,
+                   forms: Sequence[str] = ALL_FORMS) -> DataFrame:
     """Left-join each value to its term: adds ``term_id`` (NULL when
     unresolved), ``ambiguous`` and ``label`` (``vocab:name``)."""
     lk = broadcast_if_small(lookup if lookup is not None else term_lookup(terms, vocabs))
-    keyed = values.select("*", *value_key(value_col, vocabs))
+    keyed = values.select("*", *value_key(value_col, vocabs, forms))
     joined = keyed.join(lk, ["lk_kind", "lk_vocab", "lk_key"], "left")
     return (joined.withColumn("ambiguous", F.coalesce(F.col("n_tied") >= 2, F.lit(False)))
             .drop("lk_kind", "lk_vocab", "lk_key", "n_tied"))
@@ -95,7 +102,8 @@ def reference_parts(rows: DataFrame, column: str, key: Sequence[str] = ("sheet",
 
 def decode_references(rows: DataFrame, column: str, terms: DataFrame,
                       vocabs: Sequence[str] = SUBJECT_VOCABS, cardinality: int = -1,
-                      key: Sequence[str] = ("sheet", "row_no"), clean: bool = False) -> DataFrame:
+                      key: Sequence[str] = ("sheet", "row_no"), clean: bool = False,
+                      forms: Sequence[str] = ALL_FORMS) -> DataFrame:
     """Resolve a reference cell per row.
 
     Returns ``key.., ids (array<bigint>), labels (array<string>),
@@ -105,7 +113,7 @@ def decode_references(rows: DataFrame, column: str, terms: DataFrame,
     partitioning of that de-duplication.
     """
     parts = reference_parts(rows, column, key, clean)
-    resolved = resolve_values(parts, "value", terms, vocabs)
+    resolved = resolve_values(parts, "value", terms, vocabs, forms=forms)
     grouped = resolved.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.when(F.col("term_id").isNotNull(),
                                            F.struct("pos", "term_id", "label")))).alias("hits"),

@@ -15,6 +15,7 @@ from quire.operators import media as md
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import create_terms, update_terms as apply_term_updates
 from quire.plans import sql_text as sq
+from quire.plans.sheets import media_bundle_sql
 from quire.tables import read_table
 
 
@@ -264,3 +265,95 @@ al AS (SELECT url_alias, min(node_id) AS nid FROM catalog_nodes WHERE url_alias
 SELECT sheet, row_no, CAST(pos AS INTEGER) AS position, value,
   CASE WHEN {sq.digits('value')} THEN TRY_CAST(value AS BIGINT) ELSE al.nid END AS node_id
 FROM p LEFT JOIN al ON al.url_alias = p.value WHERE value <> ''"""
+
+_TARGETS = f"""r AS (SELECT DISTINCT * FROM update_rows),
+t AS (SELECT r.*, {_DIGIT_TARGET} AS target FROM r
+      WHERE {_DIGIT_TARGET} IN (SELECT node_id FROM catalog_nodes))"""
+
+# Subject values in updates: digits name a term of subject or geographic by
+# ID, anything else is a normalised name (lowest ID on ties).
+UPDATE_NODES_REPLACE_SQL = f"""WITH {_TARGETS},
+tv AS (SELECT term_id, {sq.norm('name')} AS nm FROM vocab_terms WHERE vocab IN ('subject', 'geographic')),
+byname AS (SELECT nm, min(term_id) AS term_id FROM tv GROUP BY nm),
+st AS (SELECT *, lower({sq.strip('published')}) AS pub FROM t),
+patch AS (
+  SELECT target,
+    arg_max(substr({sq.clean('title')}, 1, 255), (sheet, row_no)) FILTER (WHERE {sq.non_blank(sq.clean('title'))}) AS p_title,
+    arg_max(field_identifier, (sheet, row_no)) FILTER (WHERE {sq.non_blank('field_identifier')}) AS p_identifier,
+    arg_max(pub IN ('1', 'true'), (sheet, row_no)) FILTER (WHERE pub IN ('1', 'true', '0', 'false')) AS p_status,
+    arg_max(field_subject, (sheet, row_no)) FILTER (WHERE {sq.non_blank('field_subject')}) AS p_subject
+  FROM st GROUP BY target),
+sp AS (SELECT target, generate_subscripts(l, 1) AS pos, unnest(l) AS value
+       FROM (SELECT target, {sq.stripped_parts('p_subject')} AS l FROM patch WHERE p_subject IS NOT NULL)),
+sr AS (SELECT sp.target, sp.pos, CASE WHEN {sq.digits('sp.value')} THEN tid.term_id ELSE bn.term_id END AS term_id
+       FROM sp LEFT JOIN tv tid ON {sq.digits('sp.value')} AND tid.term_id = TRY_CAST(sp.value AS BIGINT)
+       LEFT JOIN byname bn ON NOT {sq.digits('sp.value')} AND bn.nm = {sq.norm('sp.value')}),
+sf AS (SELECT target, term_id, min(pos) AS mp FROM sr WHERE term_id IS NOT NULL GROUP BY target, term_id),
+subj AS (SELECT p.target, coalesce((SELECT list(term_id ORDER BY mp) FROM sf WHERE sf.target = p.target), [])[1:3] AS ids
+         FROM patch p WHERE p.p_subject IS NOT NULL)
+SELECT n.node_id, coalesce(p.p_title, n.title) AS title,
+       CASE WHEN p.p_identifier IS NOT NULL THEN {sq.dedupe(sq.stripped_parts('p.p_identifier'))} ELSE n.field_identifier END
+         AS field_identifier,
+       coalesce(p.p_status, n.status) AS status,
+       CASE WHEN p.p_subject IS NOT NULL THEN s.ids ELSE n.field_subject END AS field_subject
+FROM patch p JOIN catalog_nodes n ON n.node_id = p.target LEFT JOIN subj s ON s.target = p.target"""
+
+_NEW_COORDS = (f"list_transform(list_filter(list_transform({sq.stripped_parts('field_coordinates')}, "
+               "lambda x: regexp_replace(x, '^\\\\', '')), lambda x: contains(x, ',')), "
+               f"lambda x: {sq.strip('split_part(x, chr(44), 1)')} || ',' || {sq.strip('substr(x, strpos(x, chr(44)) + 1)')})")
+UPDATE_NODES_APPEND_SQL = f"""WITH {_TARGETS},
+patch AS (SELECT target,
+            flatten(list(coalesce({sq.stripped_parts('field_identifier')}, []) ORDER BY sheet, row_no)) AS new_ids,
+            flatten(list(coalesce({_NEW_COORDS}, []) ORDER BY sheet, row_no)) AS new_coords
+          FROM t GROUP BY target),
+m AS (SELECT p.target, coalesce(n.field_identifier, []) AS old_ids,
+             coalesce(list_transform(n.field_coordinates, lambda c: c.lat || ',' || c.lng), []) AS old_coords,
+             p.new_ids, p.new_coords
+      FROM patch p JOIN catalog_nodes n ON n.node_id = p.target)
+SELECT target AS node_id, {sq.dedupe('list_concat(old_ids, new_ids)')} AS field_identifier,
+       CASE WHEN len(old_coords) >= 2 THEN old_coords
+            ELSE {sq.dedupe('list_concat(old_coords, new_coords)[1:2]')} END AS coordinates
+FROM m"""
+
+_USE_IDS = "u_ids"
+_USE_IDS_CTE = "ui AS (SELECT list(CAST(term_id AS VARCHAR)) AS u_ids FROM vocab_terms WHERE vocab = 'media_use')"
+_ORIGINAL = "(SELECT min(term_id) FROM vocab_terms WHERE vocab = 'media_use' AND name = 'Original File')"
+UPDATE_MEDIA_SQL = f"""WITH {_USE_IDS_CTE}, r AS (SELECT DISTINCT * FROM update_rows WHERE media_use_tid IS NOT NULL),
+pr AS (SELECT sheet, row_no, {_DIGIT_TARGET} AS target,
+              CASE WHEN {sq.strip('media_use_tid')} = '' THEN [{_ORIGINAL}]
+                   ELSE {sq.dedupe(f"list_transform(list_filter(list_transform(string_split(media_use_tid, '|'), lambda x: {sq.strip('x')}), lambda x: list_contains({_USE_IDS}, x)), lambda x: CAST(x AS BIGINT))")}
+              END AS uses
+       FROM r, ui),
+good AS (SELECT * FROM pr WHERE target IS NOT NULL AND len(uses) > 0),
+owned AS (SELECT media_id, unnest(media_of) AS target FROM catalog_media)
+SELECT o.media_id, arg_max(g.uses, (g.sheet, g.row_no)) AS media_use
+FROM owned o JOIN good g ON g.target = o.target GROUP BY o.media_id"""
+
+ADD_MEDIA_TO_NODES_SQL = f"""WITH {_USE_IDS_CTE}, r AS (SELECT DISTINCT * FROM update_rows),
+t AS (SELECT sheet, row_no, {_DIGIT_TARGET} AS node_id, {sq.strip('file')} AS file, media_use_tid FROM r
+      WHERE {sq.non_blank('file')} AND {_DIGIT_TARGET} IN (SELECT node_id FROM catalog_nodes)),
+f AS (SELECT node_id, file, arg_min(media_use_tid, (sheet, row_no)) AS cell FROM t GROUP BY node_id, file),
+u AS (SELECT node_id, file, {sq.dedupe(f"list_transform(list_filter(coalesce({sq.stripped_parts('cell')}, []), lambda x: {sq.digits('x')} AND list_contains({_USE_IDS}, x)), lambda x: CAST(x AS BIGINT))")} AS ids FROM f, ui)
+SELECT node_id, file, CASE WHEN len(ids) > 0 THEN ids ELSE [{_ORIGINAL}] END AS use_tids,
+       {media_bundle_sql('file')} AS media_bundle
+FROM u"""
+
+CREATE_TERMS_FROM_SHEET_SQL = f"""WITH r AS (SELECT DISTINCT * FROM term_rows),
+c AS (SELECT sheet, row_no, lower({sq.strip('vocab')}) AS vocab, {sq.clean('term_name')} AS name, parent, weight FROM r
+      WHERE coalesce({sq.strip('term_id')}, '') = ''),
+k AS (SELECT *, {sq.norm('name')} AS nm FROM c
+      WHERE coalesce(name, '') <> '' AND vocab IN (SELECT vocab FROM vocab_terms)),
+ex AS (SELECT DISTINCT vocab, {sq.norm('name')} AS nm FROM vocab_terms),
+fresh AS (SELECT * FROM k WHERE (vocab, nm) NOT IN (SELECT (vocab, nm) FROM ex)),
+firsts AS (SELECT vocab, nm, arg_min(name, (sheet, row_no)) AS name, arg_min(parent, (sheet, row_no)) AS parent,
+                  arg_min(weight, (sheet, row_no)) AS weight
+           FROM fresh GROUP BY vocab, nm),
+known AS (SELECT vocab, nm FROM firsts UNION SELECT vocab, nm FROM ex),
+p AS (SELECT *, {sq.strip('parent')} AS pc FROM firsts)
+SELECT p.vocab, p.name,
+       coalesce((SELECT min_by(v.name, v.term_id) FROM vocab_terms v
+                 WHERE {sq.digits('p.pc')} AND v.vocab = p.vocab AND v.term_id = TRY_CAST(p.pc AS BIGINT)),
+                CASE WHEN p.pc <> '' AND EXISTS (SELECT 1 FROM known kn WHERE kn.vocab = p.vocab AND kn.nm = {sq.norm('p.pc')})
+                     THEN p.pc END) AS parent_name,
+       CASE WHEN {sq.digits(sq.strip('p.weight'))} THEN TRY_CAST({sq.strip('p.weight')} AS BIGINT) END AS weight
+FROM p"""

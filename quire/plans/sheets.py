@@ -307,14 +307,22 @@ PLAN_FILE_PATHS_SQL = (f"WITH {sq.KEPT} SELECT sheet, row_no, 'staging/' || key
 
 _FILES = f"(SELECT DISTINCT {sq.strip('file')} AS file FROM sheet_rows WHERE coalesce({sq.strip('file')}, '') <> '')"
 _FBASE = "regexp_extract(file, '[^/]*$')"
-CLASSIFY_MEDIA_BUNDLE_SQL = (
-    "SELECT file, CASE WHEN starts_with(file, 'https://www.youtube.com/') OR starts_with(file, 'https://vimeo.com/') "
-    "THEN 'remote_video' "
-    f"WHEN {_ext(_FBASE)} IN ('jpg', 'jpeg', 'png', 'gif') THEN 'image' "
-    f"WHEN {_ext(_FBASE)} IN ('tif', 'tiff', 'jp2') THEN 'file' "
-    f"WHEN {_ext(_FBASE)} IN ('pdf', 'docx', 'doc', 'txt') THEN 'document' "
-    f"WHEN {_ext(_FBASE)} IN ('mp3', 'wav', 'aac') THEN 'audio' "
-    f"WHEN {_ext(_FBASE)} IN ('mp4', 'mov') THEN 'video' ELSE 'file' END AS media_bundle FROM {_FILES}")
+
+
+def media_bundle_sql(file: str) -> str:
+    """CASE expression choosing the media bundle of a file cell."""
+    base = f"regexp_extract({file}, '[^/]*$')"
+    return (f"CASE WHEN starts_with({file}, 'https://www.youtube.com/') OR starts_with({file}, 'https://vimeo.com/') "
+            "THEN 'remote_video' "
+            f"WHEN {_ext(base)} IN ('jpg', 'jpeg', 'png', 'gif') THEN 'image' "
+            f"WHEN {_ext(base)} IN ('tif', 'tiff', 'jp2') THEN 'file' "
+            f"WHEN {_ext(base)} IN ('pdf', 'docx', 'doc', 'txt') THEN 'document' "
+            f"WHEN {_ext(base)} IN ('mp3', 'wav', 'aac') THEN 'audio' "
+            f"WHEN {_ext(base)} IN ('mp4', 'mov') THEN 'video' ELSE 'file' END")
+
+
+CLASSIFY_MEDIA_BUNDLE_SQL = f"SELECT file, {media_bundle_sql('file')} AS media_bundle FROM {_FILES}"
+
 
 ASSIGN_MODELS_SQL = (
     "WITH m AS (SELECT name, min(term_id) AS tid FROM vocab_terms WHERE vocab = 'models' GROUP BY name) "
