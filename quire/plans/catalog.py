@@ -410,3 +410,42 @@ r(node_id, ancestor_id, depth) USING KEY (node_id, ancestor_id) AS (
     LEFT JOIN recurring.r AS seen ON seen.node_id = r.node_id AND seen.ancestor_id = e.parent
     WHERE e.parent IS NOT NULL AND seen.node_id IS NULL)
 SELECT node_id, ancestor_id, CAST(depth AS INTEGER) AS depth FROM r"""
+
+TERM_ANCESTORS_SQL = """WITH RECURSIVE e AS (SELECT DISTINCT term_id AS child, parent_id AS parent FROM vocab_terms
+                          WHERE parent_id IS NOT NULL),
+r(term_id, ancestor_id, depth) USING KEY (term_id, ancestor_id) AS (
+  SELECT child, parent, 1 FROM e
+  UNION SELECT r.term_id, e.parent, r.depth + 1 FROM r JOIN e ON e.child = r.ancestor_id
+    LEFT JOIN recurring.r AS seen ON seen.term_id = r.term_id AND seen.ancestor_id = e.parent
+    WHERE seen.term_id IS NULL)
+SELECT term_id, ancestor_id, CAST(depth AS INTEGER) AS depth FROM r"""
+
+
+def _on_cycle_sql(edges: str) -> str:
+    """IDs that reach themselves over ``edges(child, parent)``."""
+    return f"""SELECT DISTINCT a FROM (WITH RECURSIVE e AS ({edges}),
+r(c, a) USING KEY (c, a) AS (
+  SELECT child, parent FROM e
+  UNION SELECT r.c, e.parent FROM r JOIN e ON e.child = r.a
+    LEFT JOIN recurring.r AS seen ON seen.c = r.c AND seen.a = e.parent WHERE seen.c IS NULL)
+SELECT a FROM r WHERE c = a)"""
+
+
+DETECT_PARENT_CYCLES_SQL = (
+    "SELECT 'node' AS kind, a AS entity_id FROM (" + _on_cycle_sql(
+        "SELECT DISTINCT child, parent FROM (SELECT node_id AS child, unnest(member_of) AS parent FROM catalog_nodes) "
+        "WHERE parent IS NOT NULL") + ") "
+    "UNION ALL SELECT 'term', a FROM (" + _on_cycle_sql(
+        "SELECT DISTINCT term_id AS child, parent_id AS parent FROM vocab_terms WHERE parent_id IS NOT NULL") + ")")
+
+UNIQUE_FILE_NAMES_SQL = r"""WITH n AS (SELECT file_id, regexp_extract(path, '[^/]*$') AS name FROM catalog_files),
+s AS (SELECT *, CASE WHEN contains(name, '.') THEN regexp_extract(name, '^(.*)\.[^.]*$', 1) ELSE name END AS stem,
+             CASE WHEN contains(name, '.') THEN '.' || regexp_extract(name, '\.([^.]*)$', 1) ELSE '' END AS ext FROM n),
+b AS (SELECT *, CASE WHEN regexp_matches(stem, '_[0-9]+$') THEN regexp_extract(stem, '^(.*)_[0-9]+$', 1) ELSE stem END AS base,
+             CASE WHEN regexp_matches(stem, '_[0-9]+$') THEN TRY_CAST(regexp_extract(stem, '_([0-9]+)$', 1) AS BIGINT)
+                  ELSE 0 END AS suffix FROM s),
+f AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY file_id) AS rk FROM b),
+hi AS (SELECT base, ext, max(suffix) AS hi FROM b GROUP BY base, ext),
+c AS (SELECT file_id, base, ext, row_number() OVER (PARTITION BY base, ext ORDER BY file_id) AS k FROM f WHERE rk > 1)
+SELECT file_id, name AS new_name FROM f WHERE rk = 1
+UNION ALL SELECT c.file_id, c.base || '_' || CAST(hi.hi + c.k AS VARCHAR) || c.ext FROM c JOIN hi USING (base, ext)"""

@@ -283,3 +283,25 @@ SELECT sheet, row_no, 'blank_target' AS problem, CAST(NULL AS VARCHAR) AS field
 UNION ALL SELECT sheet, row_no, 'unknown_target', NULL FROM t WHERE coalesce(target, '') <> '' AND bundle IS NULL
 UNION ALL SELECT sheet, row_no, 'field_not_in_bundle', field FROM cells
   WHERE present AND (bundle, field) NOT IN (SELECT bundle, field_name FROM field_specs)"""
+
+CHECK_UTF8_SQL = "SELECT file_id, path FROM catalog_files WHERE try(decode(content)) IS NULL"
+
+# Error rows are the kept rows named by the error checks (term checks only
+# for unknown IDs and URIs); media track problems are warnings.
+VALIDATE_CREATE_SHEETS_SQL = f"""WITH {sq.KEPT},
+k AS (SELECT DISTINCT sheet, row_no FROM kept),
+bad AS (
+  SELECT sheet, row_no FROM ({CHECK_SHEET_KEYS_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_PARENT_ORDER_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_EDTF_DATES_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_COORDINATES_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_LINKS_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_BASE_FIELDS_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_LIMITS_SQL})
+  UNION SELECT sheet, row_no FROM ({CHECK_TERMS_SQL}) WHERE problem IN ('unknown_id', 'unknown_uri')),
+per AS (SELECT k.sheet, count(*) AS n_rows, count(bad.sheet) AS n_error_rows FROM k
+        LEFT JOIN bad USING (sheet, row_no) GROUP BY k.sheet),
+sheets AS (SELECT DISTINCT sheet FROM sheet_rows)
+SELECT s.sheet, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_error_rows, 0) AS n_error_rows,
+       coalesce(p.n_error_rows, 0) = 0 AS passed
+FROM sheets s LEFT JOIN per p USING (sheet)"""
