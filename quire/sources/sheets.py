@@ -103,11 +103,13 @@ def write_sheets(df: DataFrame, out_dir: str, sheet_col: str = "sheet", order_co
     """Write one delimited file (with header) per sheet under
     ``out_dir/<sheet_col>=<name>/``, rows in ``order_col`` order. NULL
     cells are written empty and '' cells as a quoted empty string, so
-    reading back keeps them apart."""
+    reading back keeps them apart. A quote inside a cell is doubled and a
+    backslash is written as is, as ``read_sheet_files`` expects."""
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in (sheet_col, order_col)]
     (df.repartition(sheet_col).sortWithinPartitions(sheet_col, order_col)
      .select(sheet_col, *cols)
      .write.partitionBy(sheet_col).option("header", True).option("sep", sep)
+     .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_dir))
 
