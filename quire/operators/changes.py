@@ -150,18 +150,23 @@ def chain_parents(rows: DataFrame) -> DataFrame:
     same sheet with the parent key, else the row in the latest earlier
     sheet holding it. Later sheets never serve earlier ones.
 
-    This is an as-of lookup on the sheet name within each key: parent and
-    child rows of one key are merged in sheet order and each child takes the
-    last parent sheet seen, so no child-parent pairs are materialised.
+    This is an as-of lookup on the sheet name within each key. It runs on
+    distinct ``(key, sheet)`` pairs only: parent pairs and child pairs of
+    one key are merged in sheet order and each child pair takes the last
+    parent sheet seen. A key named by very many children therefore costs
+    one row per sheet in the window, and the children get their answer
+    back with an equi-join on ``(key, sheet)``.
     """
-    parents = rows.select(F.col("key").alias("k"), F.col("sheet").alias("s"), F.lit(0).alias("_child"),
-                          F.lit(None).cast("string").alias("id")).distinct()
+    parents = rows.select(F.col("key").alias("k"), F.col("sheet").alias("s"), F.lit(0).alias("_child")).distinct()
     kids = (rows.withColumn("k", clean_cell("parent_id")).filter(F.coalesce(F.col("k"), F.lit("")) != "")
-            .select("k", F.col("sheet").alias("s"), F.lit(1).alias("_child"), F.col("key").alias("id")))
-    merged = parents.unionByName(kids)
+            .select("k", F.col("sheet").alias("s"), F.col("key").alias("id")))
+    kid_pairs = kids.select("k", "s", F.lit(1).alias("_child")).distinct()
+    merged = parents.unionByName(kid_pairs)
     w = Window.partitionBy("k").orderBy("s", "_child").rowsBetween(Window.unboundedPreceding, 0)
-    found = merged.withColumn("parent_sheet", F.last(F.when(F.col("_child") == 0, F.col("s")), True).over(w))
-    return (found.filter((F.col("_child") == 1) & F.col("parent_sheet").isNotNull())
+    found = (merged.withColumn("parent_sheet", F.last(F.when(F.col("_child") == 0, F.col("s")), True).over(w))
+             .filter((F.col("_child") == 1) & F.col("parent_sheet").isNotNull())
+             .select("k", "s", "parent_sheet"))
+    return (kids.join(found, ["k", "s"])
             .select(F.col("s").alias("sheet"), "id", "parent_sheet", F.col("k").alias("parent_id")))
 
 
@@ -256,29 +261,43 @@ def _rejected_issues(rejected: DataFrame, rule: str) -> DataFrame:
 def update_append(sheet: DataFrame, nodes: DataFrame, coordinate_cap: int = 2) -> ChangeResult:
     """Append mode: old values first, then each target row's new values in
     ``(sheet, row_no)`` order, de-duplicated; geolocations are capped before
-    de-duplication; a field already at its cap keeps its old values."""
+    de-duplication; a field already at its cap keeps its old values.
+
+    No target's rows are gathered whole: identifiers are first reduced to
+    one row per distinct ``(target, value)`` with its first position (a
+    map-side combined aggregate), and only the first ``coordinate_cap``
+    coordinates per target are kept, with a ``row_number`` filter that Spark
+    applies per map task before the shuffle.
+    """
     rows, rejected = update_targets(sheet, nodes)
-    new_ids = trimmed_parts("field_identifier")
-    coords = F.transform(trimmed_parts("field_coordinates"), lambda x: F.regexp_replace(x, r"^\\", ""))
-    coords = F.transform(F.filter(coords, lambda x: x.contains(",")), lambda x: F.concat_ws(
+    order = F.struct("sheet", "row_no", "pos")
+    ids = rows.select("target", "sheet", "row_no",
+                      F.posexplode(trimmed_parts("field_identifier")).alias("pos", "value"))
+    first_seen = ids.groupBy("target", "value").agg(F.min(order).alias("_o"))
+    new_ids = first_seen.groupBy("target").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_o", "value"))), lambda x: x["value"]).alias("new_ids"))
+    cells = F.transform(trimmed_parts("field_coordinates"), lambda x: F.regexp_replace(x, r"^\\", ""))
+    cells = F.transform(F.filter(cells, lambda x: x.contains(",")), lambda x: F.concat_ws(
         ",", strip(F.substring_index(x, ",", 1)), strip(F.regexp_extract(x, r"^[^,]*,(.*)$", 1))))
-    per_row = rows.select("target", "sheet", "row_no", new_ids.alias("ids"), coords.alias("coords"))
-    patch = per_row.groupBy("target").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("sheet", "row_no", "ids"))),
-                              lambda s: F.coalesce(s["ids"], F.array().cast("array<string>")))).alias("new_ids"),
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("sheet", "row_no", "coords"))),
-                              lambda s: F.coalesce(s["coords"], F.array().cast("array<string>")))).alias("new_coords"))
-    old_coords = F.coalesce(F.transform("field_coordinates", lambda x: F.concat_ws(",", x["lat"], x["lng"])),
-                            F.array().cast("array<string>"))
-    old_ids = F.coalesce("field_identifier", F.array().cast("array<string>"))
-    merged = patch.join(nodes.withColumnRenamed("node_id", "target"), "target")
+    coords = rows.select("target", "sheet", "row_no", F.posexplode(cells).alias("pos", "value"))
+    n_new = coords.groupBy("target").agg(F.count("*").alias("_n_new"))
+    w = Window.partitionBy("target").orderBy("sheet", "row_no", "pos")
+    head = coords.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= coordinate_cap)
+    new_coords = head.groupBy("target").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_rn", "value"))), lambda x: x["value"]).alias("new_coords"))
+    empty = F.array().cast("array<string>")
+    merged = (rows.select("target").distinct()
+              .join(new_ids, "target", "left").join(new_coords, "target", "left").join(n_new, "target", "left")
+              .join(nodes.withColumnRenamed("node_id", "target"), "target"))
+    old_coords = F.coalesce(F.transform("field_coordinates", lambda x: F.concat_ws(",", x["lat"], x["lng"])), empty)
+    old_ids = F.coalesce("field_identifier", empty)
     full = F.size(old_coords) >= coordinate_cap
     coords_out = F.when(full, old_coords).otherwise(
-        F.array_distinct(cap(F.concat(old_coords, "new_coords"), coordinate_cap)))
+        F.array_distinct(cap(F.concat(old_coords, F.coalesce("new_coords", empty)), coordinate_cap)))
     output = merged.select(F.col("target").alias("node_id"),
-                           F.array_distinct(F.concat(old_ids, "new_ids")).alias("field_identifier"),
+                           F.array_distinct(F.concat(old_ids, F.coalesce("new_ids", empty))).alias("field_identifier"),
                            coords_out.alias("coordinates"),
-                           (F.size(F.concat(old_coords, "new_coords")) > coordinate_cap).alias("was_capped"))
+                           (F.size(old_coords) + F.coalesce("_n_new", F.lit(0)) > coordinate_cap).alias("was_capped"))
     return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"))
 
 
