@@ -22,23 +22,25 @@ ROW_KEY = ["sheet", "row_no"]
 def distinct_rows(sheet: DataFrame, key: Iterable[str] = ROW_KEY) -> DataFrame:
     """One row per sheet position.
 
-    Rows that share ``(sheet, row_no)`` are whole-row copies, so a plain
-    ``distinct`` over the selected columns gives one row per position. It
-    runs as a hash aggregate with map-side pre-aggregation (keeping one
-    arbitrary copy per key instead would need a sort-based aggregate over
-    the string cells). Select the needed columns first so the shuffle stays
-    narrow."""
-    cols = sheet.columns
-    missing = [k for k in key if k not in cols]
+    Rows that share ``(sheet, row_no)`` are whole-row copies, so a
+    ``distinct`` over the selected columns gives one row per position. The
+    rows are hash-partitioned on the key first: the de-duplication then
+    needs no shuffle of its own, and every later step keyed by the row
+    (regrouping exploded cells, joining per-row results) reuses the same
+    partitioning instead of shuffling again. Select the needed columns first
+    so the shuffle stays narrow."""
+    key = list(key)
+    missing = [k for k in key if k not in sheet.columns]
     if missing:
         raise ValueError(f"rows need their key columns {missing}")
-    return sheet.distinct()
+    return sheet.repartition(*key).distinct()
 
 
-def kept_rows(sheet: DataFrame, key_column: str = "id") -> DataFrame:
+def kept_rows(sheet: DataFrame, key_column: str = "id", deduplicate: bool = True) -> DataFrame:
     """Distinct rows whose key, stripped, is non-blank and not commented out
-    with '#'. Adds ``key`` (the stripped key)."""
-    rows = distinct_rows(sheet).withColumn("key", strip(key_column))
+    with '#'. Adds ``key`` (the stripped key). Pass ``deduplicate=False``
+    for rows that already went through ``distinct_rows``."""
+    rows = (distinct_rows(sheet) if deduplicate else sheet).withColumn("key", strip(key_column))
     return rows.filter((F.col("key") != "") & ~F.col("key").startswith("#"))
 
 

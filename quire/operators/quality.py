@@ -43,10 +43,12 @@ def _parts(rows: DataFrame, column: str, delimiter: str = "|") -> DataFrame:
             .select("sheet", "row_no", (F.col("pos") + 1).cast("int").alias("position"), "value"))
 
 
-def check_sheet_keys(sheet: DataFrame, key_column: str = "id") -> DataFrame:
+def check_sheet_keys(sheet: DataFrame, key_column: str = "id", deduplicate: bool = True) -> DataFrame:
     """Rows with a blank key (``blank_key``) or a key found on two or more
-    distinct rows of the sheet (``duplicate_key``); commented rows skipped."""
-    rows = (distinct_rows(sheet.select("sheet", "row_no", key_column))
+    distinct rows of the sheet (``duplicate_key``); commented rows skipped.
+    Pass ``deduplicate=False`` for rows that are already distinct."""
+    narrow = sheet.select("sheet", "row_no", key_column)
+    rows = ((distinct_rows(narrow) if deduplicate else narrow)
             .withColumn("key", strip(key_column))
             .filter(~F.coalesce(F.col("key").startswith("#"), F.lit(False))))
     blank = rows.filter(F.coalesce(F.col("key"), F.lit("")) == "").select("sheet", "row_no",

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,13 +108,16 @@ def validate_sheets(spark: SparkSession, root: str) -> Validation:
     the number of kept rows, of kept rows with an error, and the verdict.
     Nothing is written to the catalogue."""
     sheet = _sheet(spark, root)
-    rows = distinct_rows(sheet)
-    kept = kept_rows(rows)
+    # Every check reads the same de-duplicated rows: keep them after one
+    # scan and one shuffle instead of rebuilding them per check. Lost blocks
+    # are recomputed from the scan.
+    rows = distinct_rows(sheet).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = kept_rows(rows, deduplicate=False)
     terms = read_table(spark, root, "vocab_terms")
     title, caps = _limits(spark, root)
     sources = _spec_value(spark, root, "field_authority", "authority_sources") or []
     checks = [
-        q.as_issues(q.check_sheet_keys(rows), F.col("rule")),
+        q.as_issues(q.check_sheet_keys(rows, deduplicate=False), F.col("rule")),
         q.as_issues(q.check_parent_order(kept), "parent_after_child", value="parent_row_no"),
         q.as_issues(q.check_edtf_dates(rows), "invalid_edtf", field="field_edtf_date", position="position",
                     value="value"),
