@@ -16,6 +16,9 @@ def test_assign_ids_dense_and_partition_independent(spark):
     assert sorted(a.values()) == list(range(1, 200))
     order = sorted(a, key=lambda k: k)
     assert [a[k] for k in order] == list(range(1, 200))
+    # one row per block: the block-count table is as large as the data
+    c = {(r.sheet, r.row_no): r.node_id for r in assign_ids(df.repartition(5), block_rows=1).collect()}
+    assert c == a
 
 
 def test_update_append_vectors(spark):
