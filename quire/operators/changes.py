@@ -22,6 +22,7 @@ from quire.operators.fields import cap
 from quire.operators.files import classify_media
 from quire.operators.ids import assign_ids_after
 from quire.operators.joins import broadcast_if_small
+from quire.operators.media import ORIGINAL_FILE, media_from_file_columns
 from quire.operators.prepare import kept_rows
 from quire.operators.quality import check_sheet_keys
 from quire.operators.terms import ID_AND_NAME, SUBJECT_VOCABS, decode_references, normalize_name
@@ -85,8 +86,14 @@ def published_status(c: str | Column) -> Column:
     return ~F.coalesce(F.lower(clean_cell(c)).isin("0", "false"), F.lit(False))
 
 
+# File columns of create sheets and the media use each one gets: the main
+# file is the original, an additional transcript file gets the transcript use.
+CREATE_FILE_COLUMNS = {"file": ORIGINAL_FILE, "transcript": "Transcript"}
+
+
 def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str = "create",
-                 host: str | None = None, ts: Column | None = None) -> ChangeResult:
+                 host: str | None = None, ts: Column | None = None,
+                 file_columns: Mapping[str, str] = CREATE_FILE_COLUMNS) -> ChangeResult:
     """Create one node per kept sheet row.
 
     Rejected (reported in ``issues``): rows whose key repeats on another
@@ -95,7 +102,7 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
     ``(sheet, row_no)`` order; ``parent_node_id`` links to the created row
     of the same sheet whose key equals the cleaned ``parent_id``. The result
     carries ledger entries, a rollback manifest and one media per non-blank
-    file cell.
+    cell of the ``file_columns`` present in the sheet, with that column's use.
     """
     rows = kept_rows(sheet)
     dup_keys = (rows.groupBy("sheet", "key").agg(F.count("*").alias("_n")).filter("_n >= 2").drop("_n"))
@@ -109,7 +116,8 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
                .join(parents, ["sheet", "_pkey"], "left")
                .select("sheet", F.col("key").alias("id"), "row_no", "node_id", F.col("title_clean").alias("title"),
                        "model_tid", "parent_node_id", published_status("published").alias("status"),
-                       F.col("_pkey").alias("parent_key"), "file"))
+                       F.col("_pkey").alias("parent_key"),
+                       *[c for c in file_columns if c in numbered.columns and c != "file"], "file"))
     created = created.persist()
     stamp = ts if ts is not None else F.current_timestamp()
     ledger = created.select(stamp.alias("ts"), F.lit(job).alias("job"),
@@ -124,8 +132,8 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
         F.col("sheet").alias("source"), F.col("row_no").alias("row"), "key", F.lit(None).cast("string").alias("field"),
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("value"), "rule",
         F.lit("error").alias("severity"))
-    media = (created.filter(F.coalesce(strip("file"), F.lit("")) != "")
-             .select("node_id", strip("file").alias("file"), classify_media(basename(strip("file"))).alias("bundle")))
+    present = {c: u for c, u in file_columns.items() if c in created.columns}
+    media = media_from_file_columns(created, terms, present)
     manifest = created.select("node_id", "id", "title", "file", "parent_node_id")
     output = created.select("sheet", "id", "node_id", "title", "model_tid", "parent_node_id", "status")
     return ChangeResult(output=output, ledger=ledger, issues=issues, manifest=manifest,

@@ -7,7 +7,7 @@ A media row owns an array of nodes (``media_of``) and of use terms
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +161,37 @@ def delete_media_by_use(media: DataFrame, use_ids: Column, nodes: DataFrame | No
     return m.select("media_id", "file_id")
 
 
+def delete_media(media: DataFrame, media_ids: DataFrame) -> DataFrame:
+    """``(kind, entity_id)`` for deleting the media named in ``media_ids``
+    (a ``media_id`` column) and their files. A file still used by a media
+    that stays is kept."""
+    doomed = media.join(media_ids.select("media_id").distinct(), "media_id", "left_semi")
+    kept_files = media.join(doomed.select("media_id"), "media_id", "left_anti").select("file_id")
+    files = (doomed.filter(F.col("file_id").isNotNull()).select("file_id").distinct()
+             .join(kept_files, "file_id", "left_anti"))
+    return (doomed.select(F.lit("media").alias("kind"), F.col("media_id").alias("entity_id"))
+            .unionByName(files.select(F.lit("file").alias("kind"), F.col("file_id").alias("entity_id"))))
+
+
+def media_from_file_columns(created: DataFrame, terms: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One new media per non-blank file cell of newly created nodes.
+
+    ``columns`` maps each file column to the name of its media use (the main
+    ``file`` column to the original-file use, additional columns such as a
+    transcript to theirs). The cells are unpivoted in one projection, so
+    every row is read once. Returns ``node_id, file_column, file,
+    media_bundle, use_tid``."""
+    uses = broadcast_if_small(use_term_ids(terms, sorted(set(columns.values()))))
+    cells = created.select("node_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), strip(c).alias("file"), F.lit(u).alias("use_name"))
+        for c, u in columns.items()])).alias("c")).select("node_id", "c.*")
+    cells = cells.filter(F.coalesce(F.col("file"), F.lit("")) != "")
+    return (cells.join(uses, "use_name", "left")
+            .select("node_id", F.col("column").alias("file_column"), "file",
+                    classify_media(basename("file")).alias("media_bundle"),
+                    F.col("use_id").alias("use_tid")))
+
+
 def _targets(sheet: DataFrame, target_col: str = "node_id") -> DataFrame:
     t = strip(target_col)
     return sheet.withColumn("target", F.when(all_digits(t), t.try_cast("long")))

@@ -134,6 +134,21 @@ def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
     return ch.resolve_aliases(_kept(spark, root), read_table(spark, root, "catalog_nodes"))
 
 
+def created_media(spark: SparkSession, root: str) -> DataFrame:
+    """Media a create run adds: one per non-blank main or additional file
+    cell of each created record, with the column's media use."""
+    result = ch.create_nodes(read_table(spark, root, "sheet_rows"), read_table(spark, root, "vocab_terms"),
+                             read_table(spark, root, "catalog_nodes"))
+    return result.extra["media"]
+
+
+def delete_orphan_media(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-up of media no published record owns: the media and the files
+    only they use, as ``(kind, entity_id)``."""
+    media = read_table(spark, root, "catalog_media")
+    return md.delete_media(media, md.orphan_media(media, read_table(spark, root, "catalog_nodes")))
+
+
 # ---- DuckDB statements of what the jobs above return ----------------------
 
 _DIGIT_TARGET = f"CASE WHEN {sq.digits(sq.strip('node_id'))} THEN TRY_CAST({sq.strip('node_id')} AS BIGINT) END"
@@ -357,3 +372,23 @@ SELECT p.vocab, p.name,
                      THEN p.pc END) AS parent_name,
        CASE WHEN {sq.digits(sq.strip('p.weight'))} THEN TRY_CAST({sq.strip('p.weight')} AS BIGINT) END AS weight
 FROM p"""
+
+CREATED_MEDIA_SQL = f"""WITH c AS ({CREATE_NODES_FROM_SHEETS_SQL}),
+{sq.KEPT},
+k AS (SELECT DISTINCT sheet, key, file, transcript FROM kept),
+ck AS (SELECT c.node_id, k.file, k.transcript FROM c JOIN k ON k.sheet = c.sheet AND k.key = c.id),
+u AS (SELECT node_id, 'file' AS file_column, {sq.strip('file')} AS file, 'Original File' AS use_name FROM ck
+      UNION ALL SELECT node_id, 'transcript', {sq.strip('transcript')}, 'Transcript' FROM ck),
+ids AS (SELECT name, min(term_id) AS tid FROM vocab_terms WHERE vocab = 'media_use' GROUP BY name)
+SELECT node_id, file_column, file, {media_bundle_sql('file')} AS media_bundle, ids.tid AS use_tid
+FROM u LEFT JOIN ids ON ids.name = u.use_name WHERE coalesce(file, '') <> ''"""
+
+DELETE_ORPHAN_MEDIA_SQL = """WITH live AS (SELECT node_id FROM catalog_nodes WHERE status),
+owned AS (SELECT DISTINCT m.media_id FROM (SELECT media_id, unnest(media_of) AS node_id FROM catalog_media) m
+          JOIN live USING (node_id)),
+doomed AS (SELECT * FROM catalog_media WHERE media_id NOT IN (SELECT media_id FROM owned)),
+kept_files AS (SELECT file_id FROM catalog_media
+               WHERE media_id NOT IN (SELECT media_id FROM doomed) AND file_id IS NOT NULL)
+SELECT 'media' AS kind, media_id AS entity_id FROM doomed
+UNION ALL SELECT DISTINCT 'file', file_id FROM doomed
+WHERE file_id IS NOT NULL AND file_id NOT IN (SELECT file_id FROM kept_files)"""

@@ -100,3 +100,11 @@ def test_chain_parents_prefers_same_then_latest_earlier_sheet(spark):
                                   ("a", 2, "z", "q")], "sheet string, row_no long, key string, parent_id string")
     got = sorted(tuple(r) for r in ch.chain_parents(rows).collect())
     assert got == [("b", "y", "b", "p"), ("c", "x", "b", "p")]
+
+
+def test_delete_media_keeps_files_still_in_use(spark):
+    from quire.operators.media import delete_media
+    media = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, None)], "media_id long, file_id long")
+    doomed = spark.createDataFrame([(1,), (3,), (4,), (4,)], "media_id long")
+    got = sorted((r.kind, r.entity_id) for r in delete_media(media, doomed).collect())
+    assert got == [("file", 11), ("media", 1), ("media", 3), ("media", 4)]
