@@ -37,6 +37,7 @@ def _cardinality(spark: SparkSession, root: str, field: str, bundle: str = "repo
 
 
 def dedupe_values(spark: SparkSession, root: str) -> DataFrame:
+    """Record fields with later repeats removed, first occurrences kept in order."""
     return _nodes(spark, root).select("node_id", F.array_distinct("field_subject").alias("field_subject"),
                                       F.array_distinct("field_linked_agent").alias("field_linked_agent"))
 
@@ -56,12 +57,14 @@ def cap_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Typed record fields printed back as sheet text, the inverse of decoding."""
     return _nodes(spark, root).select("node_id", fd.encode_geolocations("field_coordinates").alias("coordinates"),
                                       fd.encode_links("field_related_link").alias("links"),
                                       fd.encode_values("field_identifier").alias("identifiers"))
 
 
 def encode_references(spark: SparkSession, root: str) -> DataFrame:
+    """Subject references printed as vocab:name and agent relations with their relation prefix."""
     nodes = _nodes(spark, root)
     subjects = encode_refs(nodes.select("node_id", "field_subject"), "field_subject", _terms(spark, root))
     return (nodes.select("node_id", fd.encode_typed_relations("field_linked_agent").alias("agents"))
@@ -81,11 +84,13 @@ def encode_paragraphs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Records of one content type; the others are left out."""
     return _nodes(spark, root).select("node_id", F.coalesce(F.col("bundle") == "repository_item",
                                                             F.lit(False)).alias("kept"))
 
 
 def write_entity_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each record as a JSON payload in list-of-values form, fields without values omitted."""
     nodes = _nodes(spark, root)
     return nodes.select("node_id", entity_payload(nodes).alias("payload"))
 
@@ -95,6 +100,7 @@ def _session_tz(spark: SparkSession) -> str:
 
 
 def export_nodes_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Records flattened into an export sheet: base columns and text-encoded fields."""
     return ex.export_nodes(_nodes(spark, root), _terms(spark, root), "repository_item", _session_tz(spark))
 
 
@@ -104,14 +110,17 @@ def default_view_predicate():
 
 
 def export_view_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Records chosen by a predicate, de-duplicated, exported with node_id, title and the requested fields."""
     return ex.export_view(_nodes(spark, root), default_view_predicate(), ["field_identifier"])
 
 
 def write_sheet_with_meta_rows(spark: SparkSession, root: str) -> DataFrame:
+    """An export sheet with field label and cardinality rows after the header."""
     return ex.meta_rows(read_table(spark, root, "field_specs"), "repository_item")
 
 
 def media_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: ID, title, bundle, model name and the sorted names of its media uses."""
     return md.media_report(_nodes(spark, root), read_table(spark, root, "catalog_media"), _terms(spark, root))
 
 
@@ -121,23 +130,27 @@ PIVOT_COLUMNS = ("original_file", "thumbnail_image", "extracted_text")
 
 
 def pivot_media_by_use(spark: SparkSession, root: str) -> DataFrame:
+    """One column per configured media use holding the record's file path of that use."""
     return md.pivot_media_by_use(_nodes(spark, root), read_table(spark, root, "catalog_media"),
                                  read_table(spark, root, "catalog_files"), _terms(spark, root),
                                  PIVOT_USES, PIVOT_COLUMNS)
 
 
 def media_of_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's media, optionally only those of given uses."""
     terms = _terms(spark, root)
     return md.media_of_nodes(read_table(spark, root, "catalog_media"),
                              F.array(md.use_term_id(terms, md.ORIGINAL_FILE)))
 
 
 def collection_media_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection: members, members with an original file, and the total bytes of their files."""
     return md.collection_media_summary(_nodes(spark, root), read_table(spark, root, "catalog_media"),
                                        read_table(spark, root, "catalog_files"), _terms(spark, root))
 
 
 def orphan_media(spark: SparkSession, root: str) -> DataFrame:
+    """Media that no published record owns."""
     return md.orphan_media(read_table(spark, root, "catalog_media"), _nodes(spark, root))
 
 
@@ -178,6 +191,7 @@ def dangling_references_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_usage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many records use each term in their subject and agent fields."""
     nodes = _nodes(spark, root)
     used = (nodes.select("node_id", F.explode("field_subject").alias("term_id"))
             .unionByName(nodes.select("node_id", F.explode("field_linked_agent").alias("a"))
@@ -188,12 +202,14 @@ def term_usage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every ancestor of every record through repeated member-of links, with the shortest depth."""
     edges = graph.edges_from_arrays(_nodes(spark, root), "node_id", "member_of")
     return graph.closure(spark, edges).select(F.col("child").alias("node_id"),
                                               F.col("ancestor").alias("ancestor_id"), "depth")
 
 
 def term_ancestors(spark: SparkSession, root: str) -> DataFrame:
+    """Every ancestor of every term through parent links, with the shortest depth."""
     edges = _terms(spark, root).select(F.col("term_id").alias("child"), F.col("parent_id").alias("parent")) \
         .filter(F.col("parent").isNotNull())
     return graph.closure(spark, edges).select(F.col("child").alias("term_id"),
@@ -201,6 +217,7 @@ def term_ancestors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_parent_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Records and terms that lie on a loop of parent links."""
     node_edges = graph.edges_from_arrays(_nodes(spark, root), "node_id", "member_of")
     term_edges = _terms(spark, root).select(F.col("term_id").alias("child"), F.col("parent_id").alias("parent")) \
         .filter(F.col("parent").isNotNull())
@@ -210,6 +227,7 @@ def detect_parent_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_normalized_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of terms of one vocabulary whose names match ignoring case, punctuation and spacing."""
     return match_normalized(_terms(spark, root))
 
 
@@ -218,6 +236,7 @@ def _files(spark, root):
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files listed as path, base name, stem and extension."""
     return fl.scan_names(_files(spark, root).select("file_id", "path")).select("file_id", "name", "stem",
                                                                               "extension")
 
@@ -227,15 +246,18 @@ IGNORE_PATTERNS = ("*.xml", "readme.*", "manifest.part.txt")
 
 
 def ignore_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files minus those matching the ignore patterns (exact name, stem.* or *.ext, any case)."""
     files = _files(spark, root).select("file_id", basename("path").alias("name"))
     return files.filter(~fl.ignored("name", IGNORE_PATTERNS))
 
 
 def unique_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """A distinct output name for every stored file, clashes renamed with a raised numeric suffix."""
     return fl.unique_file_names(_files(spark, root).select("file_id", "path"))
 
 
 def assign_mime_types(spark: SparkSession, root: str) -> DataFrame:
+    """MIME type of every stored file by its extension; unknown extensions give NULL."""
     return _files(spark, root).select("file_id", fl.mime_type("path").alias("mime_type"))
 
 

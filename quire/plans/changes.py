@@ -24,12 +24,14 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_nodes_from_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """One new record per kept create-sheet row, with cleaned title, model and parent links."""
     result = ch.create_nodes(read_table(spark, root, "sheet_rows"), read_table(spark, root, "vocab_terms"),
                              read_table(spark, root, "catalog_nodes"))
     return result.output
 
 
 def create_nodes_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """One record and one media per input file name, titled from the file stem."""
     cells = read_table(spark, root, "sheet_rows").select(strip("file").alias("f"))
     names = (cells.filter(F.coalesce(F.col("f"), F.lit("")) != "")
              .select(basename("f").alias("file_name")).distinct())
@@ -37,26 +39,31 @@ def create_nodes_from_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_page_children(spark: SparkSession, root: str) -> DataFrame:
+    """Child pages of paged parents, titled from the parent and numbered by weight."""
     return ch.page_children(_kept(spark, root))
 
 
 def ingest_chained_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Parents across sheets loaded in turn, so a later sheet may name rows of an earlier one."""
     return ch.chain_parents(_kept(spark, root)).distinct()
 
 
 def add_media_to_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """One new media per distinct record and file of media sheets, with its uses and bundle."""
     media, _ = md.add_media(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
                             read_table(spark, root, "vocab_terms"))
     return media
 
 
 def update_nodes_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Records after replace-mode updates: the last non-blank cell replaces each field."""
     out = ch.update_replace(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
                             read_table(spark, root, "vocab_terms")).output
     return out.select("node_id", "title", "field_identifier", "status", "field_subject")
 
 
 def update_nodes_append(spark: SparkSession, root: str) -> DataFrame:
+    """Records after append-mode updates: new values follow old ones, de-duplicated and capped."""
     out = ch.update_append(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes")).output
     return out.select("node_id", "field_identifier", "coordinates")
 
@@ -66,11 +73,13 @@ CLEARABLE_FIELDS = ("field_subject", "field_identifier", "field_coordinates", "f
 
 
 def update_nodes_clear(spark: SparkSession, root: str) -> DataFrame:
+    """Record fields emptied by delete-mode update sheets."""
     return ch.update_clear(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
                            CLEARABLE_FIELDS).output
 
 
 def delete_nodes_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Records named by update sheets, with their media and files, to delete."""
     nodes = read_table(spark, root, "catalog_nodes")
     cells = read_table(spark, root, "update_rows").select(strip("node_id").alias("c"))
     ids = (cells.filter(all_digits("c")).select(F.col("c").try_cast("long").alias("node_id"))
@@ -79,6 +88,7 @@ def delete_nodes_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollback_created_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """What undoing a create run deletes: its records and the media and files only they own."""
     ledger = read_table(spark, root, "id_ledger")
     manifest = lg.rollback_manifest(ledger, lg.most_frequent_job(ledger))
     ids = manifest.select("node_id").join(read_table(spark, root, "catalog_nodes").select("node_id"),
@@ -87,6 +97,7 @@ def rollback_created_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_media(spark: SparkSession, root: str) -> DataFrame:
+    """New use terms for the media of the records named in media sheets."""
     updated, _ = md.update_media_uses(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_media"),
                                       read_table(spark, root, "vocab_terms"))
     return updated
@@ -97,6 +108,7 @@ DELETE_USES = ("Thumbnail Image", "Service File")
 
 
 def delete_media_by_use(spark: SparkSession, root: str) -> DataFrame:
+    """Media of given uses and their files, to delete while keeping the records."""
     terms = read_table(spark, root, "vocab_terms")
     uses = md.use_term_ids(terms, DELETE_USES).agg(F.collect_list("use_id")).scalar()
     return md.delete_media_by_use(read_table(spark, root, "catalog_media"), uses,
@@ -104,33 +116,40 @@ def delete_media_by_use(spark: SparkSession, root: str) -> DataFrame:
 
 
 def set_image_alt_text(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
+    """New alt text for every image media of the records named in alt-text sheets."""
     return md.set_alt_text(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_media"), mode)
 
 
 def create_terms_from_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Terms vocabulary sheets add, parents before children, skipping names already present."""
     return create_terms(read_table(spark, root, "term_rows"), read_table(spark, root, "vocab_terms")) \
         .select("vocab", "name", "parent_name", "weight")
 
 
 def update_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Terms after vocabulary-sheet updates addressed by term ID."""
     return apply_term_updates(read_table(spark, root, "term_rows"), read_table(spark, root, "vocab_terms"))
 
 
 def create_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """New URL redirects from redirect sheets, rejecting blank, absolute and existing sources."""
     return ch.create_redirects(read_table(spark, root, "redirect_rows"),
                                read_table(spark, root, "url_redirects")).output
 
 
 def set_url_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """URL aliases recorded from create sheets; an alias already taken is reported instead."""
     return ch.set_url_aliases(_kept(spark, root), read_table(spark, root, "catalog_nodes"))
 
 
 def skip_existing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Kept rows whose key is already a local identifier on a record, which a load skips."""
     return ch.skip_existing(_kept(spark, root), read_table(spark, root, "catalog_nodes")) \
         .select("sheet", "row_no", F.col("key").alias("id"))
 
 
 def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Member-of values resolved: numbers pass, alias paths are looked up, misses reported."""
     return ch.resolve_aliases(_kept(spark, root), read_table(spark, root, "catalog_nodes"))
 
 

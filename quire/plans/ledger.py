@@ -20,19 +20,23 @@ def _kept(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def ledger_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: entries ingested and the last sheet key and node ID."""
     return lg.ledger_progress(_ledger(spark, root))
 
 
 def ledger_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries whose sheet key occurs more than once."""
     return lg.ledger_duplicates(_ledger(spark, root), "key").select("ts", "job", "key", "node_id", "host")
 
 
 def latest_ledger_entry(spark: SparkSession, root: str, hosts: tuple[str, ...] = ()) -> DataFrame:
+    """The newest ledger entry of each sheet key."""
     ledger = lg.filter_hosts(_ledger(spark, root), hosts)
     return lg.latest_per_key(ledger, "key").select("key", "ts", "node_id", "job")
 
 
 def link_parents_from_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Parent record IDs for sheet rows found in earlier runs' entries, requiring a live record."""
     rows = _kept(spark, root, "parent_id")
     return lg.link_parents_from_ledger(rows, _ledger(spark, root), read_table(spark, root, "catalog_nodes")) \
         .select("sheet", "row_no", "parent_id", "parent_node_id")
@@ -43,15 +47,18 @@ PRUNE_BEFORE = "2020-01-01"
 
 
 def prune_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger without entries before or after given times or from given jobs."""
     return lg.prune_ledger(_ledger(spark, root), before=PRUNE_BEFORE).select(*lg.LEDGER_COLUMNS)
 
 
 def prune_deleted_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger without entries whose record no longer exists."""
     return lg.prune_deleted_nodes(_ledger(spark, root), read_table(spark, root, "catalog_nodes")) \
         .select(*lg.LEDGER_COLUMNS)
 
 
 def ledger_parents(spark: SparkSession, root: str) -> DataFrame:
+    """The entries of a job that are the parent of some entry."""
     ledger = _ledger(spark, root)
     return lg.ledger_parents(ledger, lg.most_frequent_job(ledger))
 
@@ -61,15 +68,18 @@ ALLOWED_HOSTS = ("https://repo-a.example.net", "")
 
 
 def filter_ledger_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries of the allowed hosts; an empty host name admits entries without a host."""
     return lg.filter_hosts(_ledger(spark, root), ALLOWED_HOSTS).select("ts", "key", "node_id", "host")
 
 
 def rollback_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The node IDs a create run made, valid as input to a delete."""
     ledger = _ledger(spark, root)
     return lg.rollback_manifest(ledger, lg.most_frequent_job(ledger))
 
 
 def resume_create_after_stop(spark: SparkSession, root: str, from_node_id: int = 0) -> DataFrame:
+    """Sheet rows still to load after an interrupted run, skipping those its job already recorded."""
     ledger = _ledger(spark, root)
     rows = _kept(spark, root, "parent_id")
     out = lg.resume_rows(rows, ledger, lg.most_frequent_job(ledger), from_node_id)

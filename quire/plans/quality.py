@@ -31,32 +31,39 @@ def _spec_value(spark: SparkSession, root: str, field: str, column: str, bundle:
 
 
 def check_sheet_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a blank key or a key repeated within their sheet."""
     return q.check_sheet_keys(_sheet(spark, root))
 
 
 def check_parent_order(spark: SparkSession, root: str) -> DataFrame:
+    """Kept rows whose parent row comes later in the same sheet."""
     return q.check_parent_order(kept_rows(_sheet(spark, root).select("sheet", "row_no", "id", "parent_id")))
 
 
 def check_edtf_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Date values that are not valid extended (EDTF) dates."""
     return q.check_edtf_dates(distinct_rows(_sheet(spark, root).select("sheet", "row_no", "field_edtf_date")))
 
 
 def check_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinate values that are malformed or out of range."""
     return q.check_coordinates(distinct_rows(_sheet(spark, root).select("sheet", "row_no", "field_coordinates")))
 
 
 def check_links(spark: SparkSession, root: str) -> DataFrame:
+    """Link URIs that are not http(s) and authority sources the field does not allow."""
     sources = _spec_value(spark, root, "field_authority", "authority_sources") or []
     rows = distinct_rows(_sheet(spark, root).select("sheet", "row_no", "field_related_link", "field_authority"))
     return q.check_links(rows, sources)
 
 
 def check_media_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Media tracks with an empty label, unknown kind or language, or a path not ending in .vtt."""
     return q.check_media_tracks(distinct_rows(_sheet(spark, root).select("sheet", "row_no", "media_track")))
 
 
 def check_base_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with an unknown language code, a created time without full time and offset, or a non-numeric weight."""
     rows = distinct_rows(_sheet(spark, root).select("sheet", "row_no", "langcode", "created", "field_weight"))
     return q.check_base_fields(rows)
 
@@ -68,6 +75,7 @@ def _limits(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
 
 
 def check_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Values longer than their field allows and fields holding more values than their cardinality."""
     title, caps = _limits(spark, root)
     rows = distinct_rows(_sheet(spark, root).select("sheet", "row_no", "title", "field_subject",
                                                     "field_coordinates"))
@@ -75,24 +83,29 @@ def check_limits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Subject values naming unknown term IDs or URIs, names that would create terms, and malformed agent relations."""
     rows = kept_rows(_sheet(spark, root).select("sheet", "row_no", "id", "field_subject", "field_linked_agent"))
     return q.check_terms(rows, read_table(spark, root, "vocab_terms"))
 
 
 def check_files_exist(spark: SparkSession, root: str) -> DataFrame:
+    """File cells, main and additional, that are blank or name no stored file."""
     rows = kept_rows(_sheet(spark, root).select("sheet", "row_no", "id", "file", "transcript"))
     return q.check_files_exist(rows, read_table(spark, root, "catalog_files").select("path"))
 
 
 def check_fixity(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files whose recorded checksum differs from the digest of their bytes."""
     return q.check_fixity(read_table(spark, root, "catalog_files"))
 
 
 def check_utf8(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files whose bytes are not valid UTF-8 (ASCII and a byte-order mark pass)."""
     return q.check_utf8(read_table(spark, root, "catalog_files"))
 
 
 def check_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Update rows with a blank or unknown target, or a cell for a field the target's bundle lacks."""
     return q.check_targets(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
                            read_table(spark, root, "field_specs"))
 

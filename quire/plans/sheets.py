@@ -10,6 +10,7 @@ from quire.operators import fields as fd
 from quire.operators import files as fl
 from quire.operators import prepare as pp
 from quire.operators.ids import assign_ids
+from quire.operators.joins import broadcast_if_small
 from quire.operators.terms import AGENT_VOCABS, resolve_values
 from quire.plans import sql_text as sq
 from quire.tables import read_table
@@ -65,6 +66,7 @@ FIELD_DEFAULTS = {"field_rights": "unknown", "field_extent": "1 item", "langcode
 
 
 def add_field_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet rows with constant default columns added where the sheet lacks them; an existing column wins."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_rights", "langcode"))
     return pp.add_field_defaults(rows, FIELD_DEFAULTS).select("sheet", "row_no", "field_rights", "field_extent",
                                                               "langcode")
@@ -91,6 +93,7 @@ def mint_identifiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprint_rows(spark: SparkSession, root: str) -> DataFrame:
+    """MD5 fingerprint of each distinct sheet row, for detecting changed rows between loads."""
     rows = pp.distinct_rows(_sheet(spark, root, *SHEET_CELLS))
     return pp.fingerprint_rows(rows, SHEET_CELLS).select("sheet", "row_no", "fingerprint")
 
@@ -114,12 +117,14 @@ def assign_node_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Viewer per kept row: the row's own value, else the rule for its file extension, else the rule for its model."""
     rows = _kept(spark, root, "file", "field_model")
     v = fl.viewer(F.lit(None).cast("string"), strip("file"), clean_cell("field_model"))
     return rows.select("sheet", "row_no", v.alias("viewer"))
 
 
 def plan_file_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Staging path of each kept row whose file is a URL: folder, row key and the URL's base name."""
     rows = _kept(spark, root, "file")
     return fl.plan_file_paths(rows).select("sheet", "row_no", "path")
 
@@ -130,6 +135,7 @@ def _file_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_media_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Media bundle of every distinct file cell: oEmbed URL prefix, then the extension rule, else 'file'."""
     return _file_names(spark, root).select("file", fl.classify_media("file").alias("media_bundle"))
 
 
@@ -138,16 +144,18 @@ def assign_models(spark: SparkSession, root: str) -> DataFrame:
     terms = read_table(spark, root, "vocab_terms").filter(F.col("vocab") == "models")
     ids = terms.groupBy(F.col("name").alias("_model")).agg(F.min("term_id").alias("model_tid"))
     named = _file_names(spark, root).withColumn("_model", fl.model_name("file"))
-    return named.join(F.broadcast(ids), "_model", "left").select("file", "model_tid")
+    return named.join(broadcast_if_small(ids), "_model", "left").select("file", "model_tid")
 
 
 def truncate_values(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and identifiers cut to their fields' maximum lengths."""
     rows = pp.distinct_rows(_sheet(spark, root, "title", "field_identifier"))
     return rows.select("sheet", "row_no", F.substring("title", 1, 255).alias("title"),
                        fd.truncate_each(split_parts("field_identifier"), 64).alias("field_identifier"))
 
 
 def decode_text_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier and description cells decoded into arrays; the description carries its text format."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_identifier", "field_description"))
     return rows.select("sheet", "row_no", fd.decode_text("field_identifier").alias("field_identifier"),
                        fd.decode_formatted("field_description").alias("field_description"))
@@ -158,6 +166,7 @@ def _or_empty(arr):
 
 
 def decode_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Page-count and weight cells decoded to integers, de-duplicated after the cast, with non-numbers reported."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_page_count", "field_weight"))
     pages, bad_pages = fd.decode_integers("field_page_count")
     weights, bad_weights = fd.decode_integers("field_weight")
@@ -168,6 +177,7 @@ def decode_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_enums(spark: SparkSession, root: str) -> DataFrame:
+    """Rights cells reduced to the allowed list values, with the rejected values reported per row."""
     specs = read_table(spark, root, "field_specs")
     spec = (specs.filter((F.col("field_name") == "field_rights") & (F.col("bundle") == "repository_item"))
             .select("allowed_values").first())
@@ -179,24 +189,28 @@ def decode_enums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_geolocations(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinate cells decoded into (lat, lng) text pairs, keeping signs and trailing zeros, at most two."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_coordinates"))
     return rows.select("sheet", "row_no", F.when(~is_blank("field_coordinates"),
                                                  fd.decode_geolocations("field_coordinates", 2)).alias("coordinates"))
 
 
 def decode_links(spark: SparkSession, root: str) -> DataFrame:
+    """Related-link cells decoded into (uri, title) values; a missing title defaults to the URI."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_related_link"))
     return rows.select("sheet", "row_no", F.when(~is_blank("field_related_link"),
                                                  fd.decode_links("field_related_link")).alias("links"))
 
 
 def decode_authority_links(spark: SparkSession, root: str) -> DataFrame:
+    """Authority cells decoded into (source, uri, title) values; a missing title is ''."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_authority"))
     return rows.select("sheet", "row_no", F.when(~is_blank("field_authority"),
                                                  fd.decode_authority_links("field_authority")).alias("authority"))
 
 
 def decode_media_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Media track cells decoded into (label, kind, srclang, file_path); the path may hold colons."""
     rows = pp.distinct_rows(_sheet(spark, root, "media_track"))
     return rows.select("sheet", "row_no", F.when(~is_blank("media_track"),
                                                  fd.decode_media_tracks("media_track")).alias("tracks"))
