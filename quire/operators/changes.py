@@ -137,13 +137,22 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
     manifest = created.select("node_id", "id", "title", "file", "parent_node_id")
     output = created.select("sheet", "id", "node_id", "title", "model_tid", "parent_node_id", "status")
     return ChangeResult(output=output, ledger=ledger, issues=issues, manifest=manifest,
-                        extra={"media": media, "nodes": _new_node_rows(created)})
+                        extra={"media": media, "nodes": _new_node_rows(created, job)})
 
 
-def _new_node_rows(created: DataFrame) -> DataFrame:
+def stable_uuid(*parts: str | Column) -> Column:
+    """A UUID-shaped identifier hashed from ``parts``, so a task that is
+    recomputed after a lost executor gives the same value again."""
+    h = F.sha2(F.concat_ws("\u0000", *[F.col(p) if isinstance(p, str) else p for p in parts]), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def _new_node_rows(created: DataFrame, job: str = "create") -> DataFrame:
     """Created rows in the catalogue node layout (base fields only)."""
     return created.select(
-        "node_id", F.lit("repository_item").alias("bundle"), "title", F.expr("uuid()").alias("uuid"),
+        "node_id", F.lit("repository_item").alias("bundle"), "title",
+        stable_uuid(F.lit(job), F.col("node_id").cast("string")).alias("uuid"),
         F.lit(1).cast("long").alias("uid"), F.lit("en").alias("langcode"), "status",
         F.lit(False).alias("promote"), F.current_timestamp().alias("created"),
         F.current_timestamp().alias("changed"),
