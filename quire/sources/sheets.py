@@ -59,34 +59,45 @@ def read_sheet_files(spark: SparkSession, csv_paths: Sequence[str] = (), tsv_pat
     return numbered.checkpoint()
 
 
+# Records per output batch of the cell counter, so memory stays bounded
+# however long a file is.
+COUNT_BATCH_ROWS = 50_000
+
+
 def _count_cells(batches, delimiter: str):
     import pandas as pd
+    from quire.session import python_filesystem
+
+    def frame(rows):
+        return pd.DataFrame(rows, columns=["sheet", "row_no", "n_cells", "n_header"])
+
     for pdf in batches:
-        out_path, out_row, out_cells, out_header = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            text = bytes(content).decode("utf-8-sig", errors="replace")
+        rows = []
+        for path in pdf["path"]:
+            filesystem, local = python_filesystem(path)
             sep = "\t" if path.lower().endswith(".tsv") else delimiter
-            reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"')
-            header = None
-            for i, record in enumerate(reader):
-                if header is None:
-                    header = len(record)
-                    continue
-                if not record:
-                    continue
-                out_path.append(path)
-                out_row.append(i)
-                out_cells.append(len(record))
-                out_header.append(header)
-        yield pd.DataFrame({"sheet": out_path, "row_no": out_row, "n_cells": out_cells, "n_header": out_header})
+            with filesystem.open_input_stream(local) as raw:
+                text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
+                header = None
+                for i, record in enumerate(csv.reader(text, delimiter=sep, quotechar='"')):
+                    if header is None:
+                        header = len(record)
+                        continue
+                    if record:
+                        rows.append((path, i, len(record), header))
+                    if len(rows) >= COUNT_BATCH_ROWS:
+                        yield frame(rows)
+                        rows = []
+        if rows:
+            yield frame(rows)
 
 
 def cell_counts(spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DataFrame:
     """``sheet, row_no, n_cells, n_header`` for every data record of every
-    file (``.tsv`` files use a tab). Files are parsed in parallel, one task
-    per batch of files, with a standard CSV parser that honours quoted
-    multi-line cells."""
-    files = spark.read.format("binaryFile").load(list(paths)).select("path", "content")
+    file (``.tsv`` files use a tab). The file listing reads no bytes; each
+    task streams its files with a standard CSV parser that honours quoted
+    multi-line cells, so no file is held in memory whole."""
+    files = spark.read.format("binaryFile").load(list(paths)).select("path")
     return files.mapInPandas(lambda it: _count_cells(it, delimiter),
                              "sheet string, row_no long, n_cells int, n_header int")
 

@@ -1,8 +1,9 @@
 """Spreadsheet workbooks (``.xlsx``): one named worksheet of every workbook
 in a folder becomes sheet rows.
 
-Workbooks are zip files of XML parts; each file is read whole by one task
-(``binaryFile``) and parsed with the standard library in ``mapInPandas``.
+Workbooks are zip files of XML parts; each file is opened by one task as a
+seekable file and its worksheet parsed incrementally with the standard
+library in ``mapInPandas``.
 The output is long (``sheet, row_no, column, value``) so workbooks with
 different headers can share one DataFrame; ``pivot_rows`` turns it wide.
 """
@@ -42,56 +43,81 @@ def _sheet_part(zf: zipfile.ZipFile, worksheet: str | None) -> str | None:
     return None
 
 
-def parse_workbook(data: bytes, worksheet: str | None) -> list[list[str]]:
-    """Cell text of one worksheet as rows of strings (first row = header)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+def iter_workbook_rows(fileobj, worksheet: str | None):
+    """Cell text of one worksheet as rows of strings (first row = header),
+    produced one row at a time: the worksheet part is parsed incrementally
+    and each row element is released once read. Only the shared-string
+    table is held whole, as the format requires."""
+    m = f"{{{_NS['m']}}}"
+    with zipfile.ZipFile(fileobj) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si"):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        part = _sheet_part(zf, worksheet)
-        if part is None:
-            return []
-        rows = []
-        for row in ET.fromstring(zf.read(part)).iter(f"{{{_NS['m']}}}row"):
-            cells: dict[int, str] = {}
-            for c in row.iter(f"{{{_NS['m']}}}c"):
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                else:
-                    v = c.find("m:v", _NS)
-                    text = "" if v is None or v.text is None else v.text
-                    if kind == "s" and text != "":
-                        text = shared[int(text)]
-                cells[_column_index(c.get("r"))] = text
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i, "") for i in range(width)])
-        return rows
+            with zf.open("xl/sharedStrings.xml") as part:
+                for _, si in ET.iterparse(part):
+                    if si.tag == m + "si":
+                        shared.append("".join(t.text or "" for t in si.iter(m + "t")))
+                        si.clear()
+        part_name = _sheet_part(zf, worksheet)
+        if part_name is None:
+            return
+        with zf.open(part_name) as part:
+            for _, row in ET.iterparse(part):
+                if row.tag != m + "row":
+                    continue
+                cells: dict[int, str] = {}
+                for c in row.iter(m + "c"):
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(m + "t"))
+                    else:
+                        v = c.find("m:v", _NS)
+                        text = "" if v is None or v.text is None else v.text
+                        if kind == "s" and text != "":
+                            text = shared[int(text)]
+                    cells[_column_index(c.get("r"))] = text
+                row.clear()
+                width = max(cells) + 1 if cells else 0
+                yield [cells.get(i, "") for i in range(width)]
+
+
+def parse_workbook(data: bytes, worksheet: str | None) -> list[list[str]]:
+    """All rows of one worksheet of a workbook held in memory."""
+    return list(iter_workbook_rows(io.BytesIO(data), worksheet))
+
+
+# Cells per output batch of the workbook reader.
+CELLS_PER_BATCH = 200_000
 
 
 def read_workbooks(spark: SparkSession, paths: Sequence[str], worksheet: str | None = None) -> DataFrame:
     """Long rows ``sheet, row_no, column, value`` for the named worksheet of
-    every workbook (the first worksheet when ``worksheet`` is None)."""
+    every workbook (the first worksheet when ``worksheet`` is None). The
+    listing reads no bytes; each task opens its workbooks as seekable files
+    and emits cells in bounded batches."""
     def parse(batches):
         import pandas as pd
+        from quire.session import python_filesystem
+        columns = ["sheet", "row_no", "column", "value"]
         for pdf in batches:
-            out = {"sheet": [], "row_no": [], "column": [], "value": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows = parse_workbook(bytes(content), worksheet)
-                if not rows:
-                    continue
-                header = rows[0]
-                for i, row in enumerate(rows[1:], start=1):
-                    if not any(cell != "" for cell in row):
+            out = []
+            for path in pdf["path"]:
+                filesystem, local = python_filesystem(path)
+                with filesystem.open_input_file(local) as f:
+                    rows = iter_workbook_rows(f, worksheet)
+                    header = next(rows, None)
+                    if header is None:
                         continue
-                    for j, name in enumerate(header):
-                        out["sheet"].append(path)
-                        out["row_no"].append(i)
-                        out["column"].append(name)
-                        out["value"].append(row[j] if j < len(row) else "")
-            yield pd.DataFrame(out)
-    files = spark.read.format("binaryFile").load(list(paths)).select("path", "content")
+                    for i, row in enumerate(rows, start=1):
+                        if not any(cell != "" for cell in row):
+                            continue
+                        for j, name in enumerate(header):
+                            out.append((path, i, name, row[j] if j < len(row) else ""))
+                        if len(out) >= CELLS_PER_BATCH:
+                            yield pd.DataFrame(out, columns=columns)
+                            out = []
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+    files = spark.read.format("binaryFile").load(list(paths)).select("path")
     return files.mapInPandas(parse, "sheet string, row_no long, column string, value string")
 
 
