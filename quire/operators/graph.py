@@ -2,9 +2,10 @@
 
 The closure grows by one edge per round (a semi-naive iteration): only the
 pairs found in the last round are extended, and pairs already known are
-removed with an anti join, so cycles terminate. Each round is checkpointed
-to the shared checkpoint folder to cut the lineage; the number of rounds is
-the depth of the deepest chain, not the data size.
+removed with an anti join, so cycles terminate. Each round's new pairs are
+checkpointed to the shared checkpoint folder, which cuts the lineage; the
+known set is the union of those checkpoints, so nothing is rewritten. The
+number of rounds is the depth of the deepest chain, not the data size.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     a cycle reaches itself."""
     checkpoint_root(spark)
     step = edges.select("child", "parent").distinct().checkpoint()
-    known = step.select("child", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")).checkpoint()
-    frontier = known
+    frontier = step.select("child", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")).checkpoint()
+    # ``known`` is the union of the checkpointed rounds: each round writes
+    # only its own new pairs, never the pairs already known.
+    known = frontier
     rounds = 1
     while rounds < max_rounds:
         f, e = frontier.alias("f"), step.alias("e")
@@ -43,7 +46,7 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
                .checkpoint())
         if nxt.isEmpty():
             break
-        known = known.unionByName(nxt).checkpoint()
+        known = known.unionByName(nxt)
         frontier = nxt
         rounds += 1
     return known.select(F.col("child"), F.col("ancestor"), F.col("depth").cast("int"))
