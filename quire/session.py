@@ -9,9 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def make_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                 app_name: str = "quire", extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with AQE, UTC time and no web UI."""
+                 app_name: str = "quire", extra: dict | None = None,
+                 stream_state_on_disk: bool = False) -> SparkSession:
+    """Build (or reuse) a session with AQE, UTC time and no web UI.
+
+    ``stream_state_on_disk`` keeps streaming state in RocksDB: use it for
+    streams over large inputs, whose state grows with the rows seen. It
+    costs a store commit per state partition and micro-batch, so small
+    local runs are faster without it."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -24,6 +33,10 @@ def make_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("QUIRE_DRIVER_MEMORY", "8g"))
     )
+    if stream_state_on_disk:
+        # Stream state (one row per seen sheet row or node) grows with the
+        # data: keep it in RocksDB on local disk rather than on the heap.
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -5,6 +5,10 @@ micro-batch's output with ``foreachBatch`` into a folder named by the batch
 ID, overwriting it. A batch replayed after a failure therefore replaces its
 own output instead of adding to it, and the final tables read the latest
 value per key across batches.
+
+The streaming state holds one row per node or per seen sheet row and key, so
+it grows with the input; for large inputs keep it in RocksDB
+(``make_session(stream_state_on_disk=True)`` or the equivalent setting).
 """
 
 from __future__ import annotations
