@@ -19,7 +19,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     The count is taken on the (small, already aggregated) lookup side, never
     on the data side. The side is cached first, so counting it and then
-    broadcasting it computes it once.
+    broadcasting it computes it once; a side over the bound is released
+    again and left to a shuffled join.
     """
     cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

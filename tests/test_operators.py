@@ -108,3 +108,16 @@ def test_delete_media_keeps_files_still_in_use(spark):
     doomed = spark.createDataFrame([(1,), (3,), (4,), (4,)], "media_id long")
     got = sorted((r.kind, r.entity_id) for r in delete_media(media, doomed).collect())
     assert got == [("file", 11), ("media", 1), ("media", 3), ("media", 4)]
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from quire.operators.joins import broadcast_if_small
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(facts.join(broadcast_if_small(small, max_rows=20), "k"))
+    joined = facts.join(broadcast_if_small(big, max_rows=20), "k")
+    assert joined.count() == 50
