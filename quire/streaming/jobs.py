@@ -37,13 +37,20 @@ def _batch_writer(out_dir: str, enrich=None):
     return write
 
 
+def _source(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def start_created_nodes(spark: SparkSession, ledger_dir: str, nodes: DataFrame, out_dir: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream ledger files; keep, per node that exists, the earliest entry
     time seen so far (streaming aggregate state, one row per node), and
-    write every changed node with its title."""
-    entries = (spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-               .parquet(ledger_dir))
+    write every changed node with its title. Each trigger takes all new
+    files unless ``max_files_per_trigger`` bounds the micro-batch."""
+    entries = _source(spark, LEDGER_SCHEMA, max_files_per_trigger).parquet(ledger_dir)
     live = entries.join(nodes.select("node_id"), "node_id", "left_semi")
     firsts = live.groupBy("node_id").agg(F.min("ts").alias("first_ts"))
     titles = nodes.select("node_id", "title")
@@ -70,7 +77,7 @@ def _row_errors(rows: DataFrame) -> DataFrame:
 
 
 def start_sheet_validation(spark: SparkSession, sheet_dir: str, schema: T.StructType, out_dir: str,
-                           checkpoint: str, max_files_per_trigger: int = 1,
+                           checkpoint: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Validate sheet rows as they arrive.
 
@@ -79,7 +86,7 @@ def start_sheet_validation(spark: SparkSession, sheet_dir: str, schema: T.Struct
     together with their row-local errors. A key on two or more rows makes
     all of them errors, even when the repeat arrives in a later batch.
     """
-    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = (_source(spark, schema, max_files_per_trigger)
             .parquet(sheet_dir).select("sheet", "row_no", "id", "field_edtf_date", "field_coordinates")
             .dropDuplicates(["sheet", "row_no"]))
     kept = rows.withColumn("key", strip("id")).filter((F.col("key") != "") & ~F.col("key").startswith("#"))
