@@ -16,8 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from quire.operators.joins import broadcast_if_small
 from quire.session import checkpoint_root
 
 
@@ -40,6 +40,14 @@ def read_sheet_files(spark: SparkSession, csv_paths: Sequence[str] = (), tsv_pat
     Adds ``sheet`` (the file path) and ``row_no`` (1-based data row number
     within the file). Every cell stays a string so keys like ``001`` keep
     their zeros.
+
+    A multi-line CSV file cannot be split, so each file is read whole, in
+    order, by one task, and its rows get consecutive scan positions. The
+    row number is the position minus the file's first position: only one
+    row per file (its first position) is aggregated and joined back,
+    broadcast when the file count is measured small, and the rows
+    themselves are never shuffled. The numbered rows are checkpointed so a
+    retry cannot renumber them.
     """
     frames = []
     for paths, sep in ((csv_paths, ","), (tsv_paths, "\t")):
@@ -53,8 +61,10 @@ def read_sheet_files(spark: SparkSession, csv_paths: Sequence[str] = (), tsv_pat
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    numbered = out.withColumn(row_col, F.row_number().over(
-        Window.partitionBy(source_col).orderBy("_scan_pos")).cast("long")).drop("_scan_pos")
+    starts = out.groupBy(source_col).agg(F.min("_scan_pos").alias("_start"))
+    numbered = (out.join(broadcast_if_small(starts), source_col)
+                .withColumn(row_col, (F.col("_scan_pos") - F.col("_start") + 1).cast("long"))
+                .drop("_scan_pos", "_start"))
     checkpoint_root(spark)
     return numbered.checkpoint()
 

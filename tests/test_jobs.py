@@ -108,3 +108,16 @@ def test_created_nodes_stream_restarts_without_repeats(spark, scratch):
     got = sorted((r.node_id, r.title, str(r.first_ts)) for r in jobs.read_created_nodes(spark, out).collect())
     assert got == [(1, "one", "2024-01-01 00:00:00"), (2, "two", "2024-01-03 00:00:00"),
                    (3, "three", "2024-01-04 00:00:00")]
+
+
+def test_sheet_files_numbered_per_file(spark, tmp_path):
+    from quire.sources.sheets import read_sheet_files
+    # made-up sheets: a quoted multi-line cell, non-Latin text, an empty
+    # quoted cell next to an empty unquoted one, and a tab-separated file
+    (tmp_path / "a.csv").write_text('id,title\n1,"two\nlines"\n2,Ελληνικά\n3,""\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("id,title\n7,x\n8,\n", encoding="utf-8")
+    (tmp_path / "c.tsv").write_text("id\ttitle\n9\tté\n", encoding="utf-8")
+    got = read_sheet_files(spark, [str(tmp_path / "*.csv")], [str(tmp_path / "*.tsv")])
+    rows = sorted((os.path.basename(r.sheet), r.row_no, r.id, r.title) for r in got.collect())
+    assert rows == [("a.csv", 1, "1", "two\nlines"), ("a.csv", 2, "2", "Ελληνικά"), ("a.csv", 3, "3", ""),
+                    ("b.csv", 1, "7", "x"), ("b.csv", 2, "8", None), ("c.tsv", 1, "9", "té")]
