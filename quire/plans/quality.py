@@ -118,7 +118,7 @@ class Validation:
 
 def validate_sheets(spark: SparkSession, root: str) -> Validation:
     """Every check of a create batch as one ``issues`` table, and per sheet
-    the number of kept rows, of kept rows with an error, and the verdict.
+    the number of kept rows, of kept rows with an error, and whether it passes.
     Nothing is written to the catalogue."""
     sheet = _sheet(spark, root)
     # Every check reads the same de-duplicated rows: keep them after one
