@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -104,7 +105,10 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
     carries ledger entries, a rollback manifest and one media per non-blank
     cell of the ``file_columns`` present in the sheet, with that column's use.
     """
-    rows = kept_rows(sheet)
+    # The kept rows feed the key-repeat check, numbering (which reads its
+    # input twice) and the issues: keep them after one scan and one shuffle.
+    # Lost blocks are recomputed from the scan.
+    rows = kept_rows(sheet).persist(StorageLevel.MEMORY_AND_DISK)
     dup_keys = (rows.groupBy("sheet", "key").agg(F.count("*").alias("_n")).filter("_n >= 2").drop("_n"))
     titled = rows.withColumn("title_clean", _title("title"))
     good = (titled.join(dup_keys, ["sheet", "key"], "left_anti")
