@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.functions.text import all_digits, basename, split_parts, strip
 from quire.operators.files import classify_media
@@ -126,28 +127,37 @@ def files_by_use(nodes: DataFrame, media: DataFrame, files: DataFrame, use_id: C
 
 
 def write_file_bytes(df: DataFrame, out_dir: str, name_col: str = "out_name",
-                     content_col: str = "content") -> DataFrame:
+                     content_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
     """Write each row's bytes to ``out_dir/<node_id>/<name>`` from the
     executors (any filesystem ``pyarrow.fs`` understands) and return
-    ``(node_id, path, n_bytes)``. Per-node folders keep repeated base names
-    apart."""
+    ``(node_id, keep.., name, path, n_bytes)``. Per-node folders keep
+    repeated base names apart; a retried task writes the same bytes to the
+    same path again."""
+    keep = [c for c in keep if c not in ("node_id", name_col, content_col)]
+    schema = T.StructType([df.schema["node_id"], *[df.schema[c] for c in keep],
+                           T.StructField(name_col, T.StringType()), T.StructField("path", T.StringType()),
+                           T.StructField("n_bytes", T.LongType())])
+
     def write(batches):
         import pandas as pd
         from quire.session import python_filesystem
         filesystem, root = python_filesystem(out_dir)
         for pdf in batches:
-            paths = []
+            paths, sizes = [], []
             for node_id, name, data in zip(pdf["node_id"], pdf[name_col], pdf[content_col]):
                 folder = f"{root.rstrip('/')}/{node_id}"
                 filesystem.create_dir(folder, recursive=True)
                 path = f"{folder}/{name}"
+                body = bytes(data) if data is not None else b""
                 with filesystem.open_output_stream(path) as out:
-                    out.write(bytes(data) if data is not None else b"")
+                    out.write(body)
                 paths.append(path)
-            yield pd.DataFrame({"node_id": pdf["node_id"], "path": paths,
-                                "n_bytes": [len(d) if d is not None else 0 for d in pdf[content_col]]})
-    return df.select("node_id", name_col, content_col).mapInPandas(
-        write, "node_id long, path string, n_bytes long")
+                sizes.append(len(body))
+            out = pdf[["node_id", *keep, name_col]].copy()
+            out["path"] = paths
+            out["n_bytes"] = sizes
+            yield out
+    return df.select("node_id", *keep, name_col, content_col).mapInPandas(write, schema)
 
 
 def delete_media_by_use(media: DataFrame, use_ids: Column, nodes: DataFrame | None = None) -> DataFrame:

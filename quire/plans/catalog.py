@@ -19,6 +19,7 @@ from quire.operators.terms import encode_references as encode_refs
 from quire.operators.terms import match_normalized
 from quire.sources.entity_json import entity_payload
 from quire.plans import sql_text as sq
+from quire.session import work_path
 from quire.tables import read_table
 
 
@@ -154,13 +155,17 @@ def orphan_media(spark: SparkSession, root: str) -> DataFrame:
     return md.orphan_media(read_table(spark, root, "catalog_media"), _nodes(spark, root))
 
 
-def export_files_by_use(spark: SparkSession, root: str) -> DataFrame:
-    """Each node's original files with their output name and size; pass the
-    result to ``media.write_file_bytes`` to copy the bytes out."""
+def export_files_by_use(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy each record's original files into ``out_dir/<node_id>/<name>``
+    (by default a new folder under the shared checkpoint folder) and list
+    them with their output name and size. The bytes are written by the
+    tasks when the result is computed."""
     terms = _terms(spark, root)
-    out = md.files_by_use(_nodes(spark, root), read_table(spark, root, "catalog_media"),
-                          read_table(spark, root, "catalog_files"), md.use_term_id(terms, md.ORIGINAL_FILE))
-    return out.select("node_id", "file_id", "out_name", "n_bytes")
+    listing = md.files_by_use(_nodes(spark, root), read_table(spark, root, "catalog_media"),
+                              read_table(spark, root, "catalog_files"), md.use_term_id(terms, md.ORIGINAL_FILE))
+    target = out_dir if out_dir is not None else work_path(spark, "exported-files")
+    written = md.write_file_bytes(listing, target, keep=("file_id",))
+    return written.select("node_id", "file_id", "out_name", "n_bytes")
 
 
 def dangling_references_report(spark: SparkSession, root: str) -> DataFrame:

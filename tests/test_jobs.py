@@ -121,3 +121,15 @@ def test_sheet_files_numbered_per_file(spark, tmp_path):
     rows = sorted((os.path.basename(r.sheet), r.row_no, r.id, r.title) for r in got.collect())
     assert rows == [("a.csv", 1, "1", "two\nlines"), ("a.csv", 2, "2", "Ελληνικά"), ("a.csv", 3, "3", ""),
                     ("b.csv", 1, "7", "x"), ("b.csv", 2, "8", None), ("c.tsv", 1, "9", "té")]
+
+
+def test_exported_files_hold_their_bytes(spark, sf_dir, tmp_path):
+    got = catalog.export_files_by_use(spark, sf_dir, str(tmp_path)).collect()
+    content = {r.file_id: bytes(r.content) for r in read_table(spark, sf_dir, "catalog_files")
+               .select("file_id", "content").collect()}
+    assert len(got) > 0
+    for r in got:
+        data = (tmp_path / str(r.node_id) / r.out_name).read_bytes()
+        assert r.n_bytes == len(data)
+        if sum(1 for x in got if x.node_id == r.node_id and x.out_name == r.out_name) == 1:
+            assert data == content[r.file_id]
