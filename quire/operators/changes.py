@@ -288,7 +288,8 @@ def update_append(sheet: DataFrame, nodes: DataFrame, coordinate_cap: int = 2) -
     one row per distinct ``(target, value)`` with its first position (a
     map-side combined aggregate), and only the first ``coordinate_cap``
     coordinates per target are kept, with a ``row_number`` filter that Spark
-    applies per map task before the shuffle.
+    applies per map task before the shuffle. Nodes whose coordinates lost
+    values to the cap get a ``values_capped`` warning in the issues.
     """
     rows, rejected = update_targets(sheet, nodes)
     order = F.struct("sheet", "row_no", "pos")
@@ -319,7 +320,13 @@ def update_append(sheet: DataFrame, nodes: DataFrame, coordinate_cap: int = 2) -
                            F.array_distinct(F.concat(old_ids, F.coalesce("new_ids", empty))).alias("field_identifier"),
                            coords_out.alias("coordinates"),
                            (F.size(old_coords) + F.coalesce("_n_new", F.lit(0)) > coordinate_cap).alias("was_capped"))
-    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"))
+    capped = output.filter("was_capped").select(
+        F.lit(None).cast("string").alias("source"), F.lit(None).cast("long").alias("row"),
+        F.col("node_id").cast("string").alias("key"), F.lit("field_coordinates").alias("field"),
+        F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("value"),
+        F.lit("values_capped").alias("rule"), F.lit("warning").alias("severity"))
+    issues = _rejected_issues(rejected, "unknown_target").unionByName(capped)
+    return ChangeResult(output=output, issues=issues)
 
 
 def update_clear(sheet: DataFrame, nodes: DataFrame, fields: Sequence[str]) -> ChangeResult:

@@ -28,10 +28,13 @@ def test_update_append_vectors(spark):
     sheet = spark.createDataFrame(
         [("s", 1, "1", "72|73|73", "5,6|1,2"), ("s", 2, "1", "70| 74", None), ("s", 3, "2", "x", "9,9")],
         "sheet string, row_no long, node_id string, field_identifier string, field_coordinates string")
-    out = {r.node_id: r for r in ch.update_append(sheet, nodes).output.collect()}
+    result = ch.update_append(sheet, nodes)
+    out = {r.node_id: r for r in result.output.collect()}
     assert out[1].field_identifier == ["70", "72", "73", "74"]
     assert out[1].coordinates == ["1,2", "5,6"]
     assert out[2].coordinates == ["1,2", "3,4"]
+    warned = {(r.key, r.rule, r.severity) for r in result.issues.collect()}
+    assert warned == {("1", "values_capped", "warning"), ("2", "values_capped", "warning")}
 
 
 def test_update_replace_last_non_blank_wins(spark):
