@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import all_digits, clean_cell, col, normalize_name, strip, trimmed_parts
@@ -213,7 +213,7 @@ def create_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     existing = terms.select("vocab", normalize_name("name").alias("norm")).distinct()
     fresh = rows.join(broadcast_if_small(existing), ["vocab", "norm"], "left_anti")
     first = (fresh.groupBy("vocab", "norm")
-             .agg(F.min_by(F.struct("sheet", "row_no", "name", "parent", "weight"),
+             .agg(F.min_by(F.struct("sheet", "row_no", "name", "parent", "weight", "description", "published"),
                            F.struct("sheet", "row_no")).alias("r"))
              .select("vocab", "norm", "r.*"))
     known_names = (first.select("vocab", F.col("norm").alias("pnorm"))
@@ -226,11 +226,46 @@ def create_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     out = (keyed.join(known_names, ["vocab", "pnorm"], "left")
            .join(broadcast_if_small(by_id), ["vocab", "pid"], "left"))
     parent = F.coalesce(F.col("p_id_name"), F.when(F.col("_named") & (F.col("p") != ""), F.col("p")))
+    desc = strip("description")
     return out.select("vocab", "name", parent.alias("parent_name"),
                       F.when(all_digits(strip("weight")), strip("weight").try_cast("long")).alias("weight"),
+                      F.when(desc != "", desc).alias("description"),
+                      (~F.coalesce(F.lower(strip("published")).isin("0", "false"), F.lit(False))).alias("status"),
                       "sheet", "row_no")
 
 
+def append_terms(spark: SparkSession, created: DataFrame, terms: DataFrame) -> DataFrame:
+    """New vocabulary rows for the terms ``create_terms`` returns, ready to
+    append to the terms table.
+
+    IDs follow the highest existing term ID. A parent created in the same
+    run is numbered before its children: each new term's level is the
+    number of new terms above it (found with the hierarchy closure over the
+    new terms' parent links), and IDs go by ``(level, sheet, row_no)``.
+    ``parent_id`` is the new or existing term the parent name names (the
+    lowest ID among existing terms with that normalised name).
+    """
+    from quire.operators.graph import closure
+    from quire.operators.ids import assign_ids_after
+
+    new = created.withColumn("_key", F.concat_ws("\u0000", "vocab", normalize_name("name")))
+    parent_key = F.concat_ws("\u0000", "vocab", normalize_name("parent_name"))
+    edges = (new.filter(F.col("parent_name").isNotNull()).select(F.col("_key").alias("child"), parent_key.alias("parent"))
+             .join(new.select(F.col("_key").alias("parent")), "parent", "left_semi"))
+    levels = (closure(spark, edges).filter(F.col("child") != F.col("ancestor"))
+              .groupBy(F.col("child").alias("_key")).agg(F.count("*").alias("_level")))
+    leveled = new.join(levels, "_key", "left").withColumn("_level", F.coalesce("_level", F.lit(0)))
+    numbered = assign_ids_after(leveled.withColumn("_lvl_sheet", F.concat_ws("\u0000", F.lpad(
+        F.col("_level").cast("string"), 10, "0"), "sheet")), terms, "term_id", ("_lvl_sheet", "row_no"), "term_id")
+    new_ids = numbered.select(F.col("_key").alias("_pkey"), F.col("term_id").alias("_new_pid"))
+    old_ids = (terms.groupBy(F.concat_ws("\u0000", "vocab", normalize_name("name")).alias("_pkey"))
+               .agg(F.min("term_id").alias("_old_pid")))
+    linked = (numbered.withColumn("_pkey", F.when(F.col("parent_name").isNotNull(), parent_key))
+              .join(new_ids, "_pkey", "left").join(broadcast_if_small(old_ids), "_pkey", "left"))
+    return linked.select("term_id", "vocab", "name", F.lit(None).cast("string").alias("uri"),
+                         F.coalesce("_new_pid", "_old_pid").alias("parent_id"), "weight", "description", "status")
+
+
 def update_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     """Apply vocabulary sheets addressed by term ID; later rows win.
 

@@ -13,7 +13,7 @@ from quire.operators import changes as ch
 from quire.operators import ledger as lg
 from quire.operators import media as md
 from quire.operators.prepare import kept_rows
-from quire.operators.terms import create_terms, update_terms as apply_term_updates
+from quire.operators.terms import append_terms, create_terms, update_terms as apply_term_updates
 from quire.plans import sql_text as sq
 from quire.plans.sheets import media_bundle_sql
 from quire.tables import read_table
@@ -126,6 +126,14 @@ def create_terms_from_sheet(spark: SparkSession, root: str) -> DataFrame:
         .select("vocab", "name", "parent_name", "weight")
 
 
+def append_created_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The vocabulary rows a vocabulary-sheet run appends: IDs after the
+    highest existing one, parents created in the run numbered before their
+    children, and parent IDs resolved."""
+    terms = read_table(spark, root, "vocab_terms")
+    return append_terms(spark, create_terms(read_table(spark, root, "term_rows"), terms), terms)
+
+
 def update_terms(spark: SparkSession, root: str) -> DataFrame:
     """Terms after vocabulary-sheet updates addressed by term ID."""
     return apply_term_updates(read_table(spark, root, "term_rows"), read_table(spark, root, "vocab_terms"))

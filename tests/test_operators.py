@@ -124,3 +124,27 @@ def test_broadcast_only_under_the_bound(spark):
     assert "BroadcastHashJoin" in plan(facts.join(broadcast_if_small(small, max_rows=20), "k"))
     joined = facts.join(broadcast_if_small(big, max_rows=20), "k")
     assert joined.count() == 50
+
+
+def test_appended_terms_number_parents_first(spark):
+    from quire.operators.terms import append_terms, create_terms
+    # made-up vocabulary and sheet: the grandchild and child rows come
+    # before their parent row, and one parent already exists
+    terms = spark.createDataFrame([(10, "subject", "Maps", None, None, None, None, True)],
+                                  "term_id long, vocab string, name string, uri string, parent_id long, "
+                                  "weight long, description string, status boolean")
+    sheet = spark.createDataFrame(
+        [("t.csv", 1, "subject", "", "Grandchild", "Child", "2", " note ", "0"),
+         ("t.csv", 2, "subject", "", "Child", "Parent", "x", None, None),
+         ("t.csv", 3, "subject", "", "Parent", None, None, None, None),
+         ("t.csv", 4, "subject", "", "Atlas", "maps", None, None, None)],
+        "sheet string, row_no long, vocab string, term_id string, term_name string, parent string, weight string, "
+        "description string, published string")
+    got = {r.name: r for r in append_terms(spark, create_terms(sheet, terms), terms).collect()}
+    assert sorted(r.term_id for r in got.values()) == [11, 12, 13, 14]
+    assert got["Parent"].term_id < got["Child"].term_id < got["Grandchild"].term_id
+    assert got["Child"].parent_id == got["Parent"].term_id
+    assert got["Grandchild"].parent_id == got["Child"].term_id
+    assert got["Atlas"].parent_id == 10 and got["Parent"].parent_id is None
+    assert got["Grandchild"].weight == 2 and got["Grandchild"].description == "note"
+    assert got["Grandchild"].status is False and got["Child"].status is True
