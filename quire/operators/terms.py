@@ -170,8 +170,10 @@ def missing_terms(values: DataFrame, terms: DataFrame, vocabs: Sequence[str] = S
     that is not all digits, not a URI and does not resolve by name (a
     ``vocab:`` prefix naming one of V restricts the match to that
     vocabulary and names the vocabulary of the new term, else
-    ``default_vocab``). Returns ``vocab, normalized, name, n_rows`` with
-    ``name`` the first-seen text and ``n_rows`` the distinct rows using it.
+    ``default_vocab``). Returns ``vocab, normalized, name, n_rows,
+    first_use`` with ``name`` the first-seen text, ``n_rows`` the distinct
+    rows using it and ``first_use`` the ``(sheet, row_no, pos)`` of its first
+    use.
     Protected vocabularies get no new terms.
     """
     v = F.col("value")
@@ -188,7 +190,17 @@ def missing_terms(values: DataFrame, terms: DataFrame, vocabs: Sequence[str] = S
         named = named.filter(~F.col("vocab").isin(list(protected)))
     return (named.groupBy("vocab", "normalized")
             .agg(F.min_by("name", F.struct("sheet", "row_no", "pos")).alias("name"),
-                 F.count_distinct("sheet", "row_no").alias("n_rows")))
+                 F.count_distinct("sheet", "row_no").alias("n_rows"),
+                 F.min(F.struct("sheet", "row_no", "pos")).alias("first_use")))
+
+
+def missing_term_rows(missing: DataFrame) -> DataFrame:
+    """The rows ``append_terms`` needs for terms ``missing_terms`` found:
+    no parent, published, ordered by where each name was first used (pass
+    ``order=("sheet", "row_no", "pos")``)."""
+    return missing.select("vocab", "name", F.lit(None).cast("string").alias("parent_name"),
+                          F.lit(None).cast("long").alias("weight"), F.lit(None).cast("string").alias("description"),
+                          F.lit(True).alias("status"), "first_use.sheet", "first_use.row_no", "first_use.pos")
 
 
 def create_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
@@ -234,14 +246,16 @@ def create_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
                       "sheet", "row_no")
 
 
-def append_terms(spark: SparkSession, created: DataFrame, terms: DataFrame) -> DataFrame:
+def append_terms(spark: SparkSession, created: DataFrame, terms: DataFrame,
+                 order: Sequence[str] = ("sheet", "row_no")) -> DataFrame:
     """New vocabulary rows for the terms ``create_terms`` returns, ready to
     append to the terms table.
 
     IDs follow the highest existing term ID. A parent created in the same
     run is numbered before its children: each new term's level is the
     number of new terms above it (found with the hierarchy closure over the
-    new terms' parent links), and IDs go by ``(level, sheet, row_no)``.
+    new terms' parent links), and IDs go by level, then ``order`` (unique
+    per new term, its last column numeric).
     ``parent_id`` is the new or existing term the parent name names (the
     lowest ID among existing terms with that normalised name).
     """
@@ -255,8 +269,7 @@ def append_terms(spark: SparkSession, created: DataFrame, terms: DataFrame) -> D
     levels = (closure(spark, edges).filter(F.col("child") != F.col("ancestor"))
               .groupBy(F.col("child").alias("_key")).agg(F.count("*").alias("_level")))
     leveled = new.join(levels, "_key", "left").withColumn("_level", F.coalesce("_level", F.lit(0)))
-    numbered = assign_ids_after(leveled.withColumn("_lvl_sheet", F.concat_ws("\u0000", F.lpad(
-        F.col("_level").cast("string"), 10, "0"), "sheet")), terms, "term_id", ("_lvl_sheet", "row_no"), "term_id")
+    numbered = assign_ids_after(leveled, terms, "term_id", ("_level", *order), "term_id")
     new_ids = numbered.select(F.col("_key").alias("_pkey"), F.col("term_id").alias("_new_pid"))
     old_ids = (terms.groupBy(F.concat_ws("\u0000", "vocab", normalize_name("name")).alias("_pkey"))
                .agg(F.min("term_id").alias("_old_pid")))

@@ -46,7 +46,8 @@ def missing_subject_terms(spark: SparkSession, root: str) -> DataFrame:
     """Subject terms a create run would add for names no term matches."""
     rows = kept_rows(read_table(spark, root, "sheet_rows").select("sheet", "row_no", "id", "field_subject"))
     values = rows.select("sheet", "row_no", F.posexplode(trimmed_parts("field_subject")).alias("pos", "value"))
-    return missing_terms(values, read_table(spark, root, "vocab_terms"), SUBJECT_VOCABS, "subject")
+    return missing_terms(values, read_table(spark, root, "vocab_terms"), SUBJECT_VOCABS, "subject") \
+        .select("vocab", "normalized", "name", "n_rows")
 
 
 # ---- DuckDB statements of what the jobs above return ----------------------

@@ -148,3 +148,20 @@ def test_appended_terms_number_parents_first(spark):
     assert got["Atlas"].parent_id == 10 and got["Parent"].parent_id is None
     assert got["Grandchild"].weight == 2 and got["Grandchild"].description == "note"
     assert got["Grandchild"].status is False and got["Child"].status is True
+
+
+def test_missing_terms_appended_in_first_use_order(spark):
+    from quire.operators.terms import append_terms, missing_term_rows, missing_terms
+    # made-up vocabulary and subject values
+    terms = spark.createDataFrame([(5, "subject", "Maps", None, None, None, None, True)],
+                                  "term_id long, vocab string, name string, uri string, parent_id long, "
+                                  "weight long, description string, status boolean")
+    values = spark.createDataFrame(
+        [("s", 2, 0, "Rivers"), ("s", 1, 1, "geographic:Delta"), ("s", 1, 0, "Lakes"), ("s", 3, 0, "maps"),
+         ("s", 4, 0, "rivers")], "sheet string, row_no long, pos int, value string")
+    missing = missing_terms(values, terms)
+    got = {(r.vocab, r.name): (r.term_id, r.parent_id, r.status)
+           for r in append_terms(spark, missing_term_rows(missing), terms, ("sheet", "row_no", "pos")).collect()}
+    assert got == {("subject", "Lakes"): (6, None, True), ("geographic", "Delta"): (7, None, True),
+                   ("subject", "Rivers"): (8, None, True)}
+    assert missing_terms(values, terms, protected=("subject", "geographic")).count() == 0
