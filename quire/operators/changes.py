@@ -374,6 +374,18 @@ def apply_deletes(deleted: DataFrame, nodes: DataFrame, media: DataFrame, files:
             "files": minus(files, "file", "file_id")}
 
 
+def delete_nodes(sheet: DataFrame, nodes: DataFrame, media: DataFrame, files: DataFrame,
+                 cascade: bool = True, target_col: str = "node_id") -> ChangeResult:
+    """Delete the nodes that sheet rows name (stripped digits naming a
+    node), by default with their media and those media's files. Rows naming
+    no node become ``unknown_target`` issues; ``extra`` holds the node,
+    media and file snapshots without the deleted rows."""
+    rows, rejected = update_targets(sheet, nodes, target_col)
+    deleted = delete_cascade(rows.select(F.col("target").alias("node_id")).distinct(), media, cascade)
+    return ChangeResult(output=deleted, issues=_rejected_issues(rejected, "unknown_target"),
+                        extra=apply_deletes(deleted, nodes, media, files))
+
+
 # ---- redirects and aliases ----------------------------------------------------
 
 def create_redirects(sheet: DataFrame, existing: DataFrame, default_status: int = 301

@@ -80,11 +80,10 @@ def update_nodes_clear(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_nodes_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Records named by update sheets, with their media and files, to delete."""
-    nodes = read_table(spark, root, "catalog_nodes")
-    cells = read_table(spark, root, "update_rows").select(strip("node_id").alias("c"))
-    ids = (cells.filter(all_digits("c")).select(F.col("c").try_cast("long").alias("node_id"))
-           .join(nodes.select("node_id"), "node_id", "left_semi").distinct())
-    return ch.delete_cascade(ids, read_table(spark, root, "catalog_media"))
+    result = ch.delete_nodes(read_table(spark, root, "update_rows").select("sheet", "row_no", "node_id"),
+                             read_table(spark, root, "catalog_nodes"), read_table(spark, root, "catalog_media"),
+                             read_table(spark, root, "catalog_files"))
+    return result.output
 
 
 def rollback_created_nodes(spark: SparkSession, root: str) -> DataFrame:

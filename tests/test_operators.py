@@ -165,3 +165,18 @@ def test_missing_terms_appended_in_first_use_order(spark):
     assert got == {("subject", "Lakes"): (6, None, True), ("geographic", "Delta"): (7, None, True),
                    ("subject", "Rivers"): (8, None, True)}
     assert missing_terms(values, terms, protected=("subject", "geographic")).count() == 0
+
+
+def test_delete_nodes_reports_unknown_and_writes_snapshots(spark):
+    # made-up catalogue: media 20 belongs to nodes 1 and 2, media 21 to node 3
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node_id long")
+    media = spark.createDataFrame([(20, [1, 2], 30), (21, [3], 31)], "media_id long, media_of array<long>, file_id long")
+    files = spark.createDataFrame([(30,), (31,)], "file_id long")
+    sheet = spark.createDataFrame([("d.csv", 1, " 1 "), ("d.csv", 2, "99"), ("d.csv", 3, "x"), ("d.csv", 4, "1")],
+                                  "sheet string, row_no long, node_id string")
+    result = ch.delete_nodes(sheet, nodes, media, files)
+    assert sorted((r.kind, r.entity_id) for r in result.output.collect()) == [("file", 30), ("media", 20), ("node", 1)]
+    assert sorted(r.row for r in result.issues.collect()) == [2, 3]
+    assert sorted(r.node_id for r in result.extra["nodes"].collect()) == [2, 3]
+    assert [r.media_id for r in result.extra["media"].collect()] == [21]
+    assert [r.file_id for r in result.extra["files"].collect()] == [31]
