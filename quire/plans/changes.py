@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import all_digits, basename, strip
+from quire.functions.text import basename, strip
 from quire.operators import changes as ch
 from quire.operators import ledger as lg
 from quire.operators import media as md
