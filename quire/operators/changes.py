@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.functions.text import all_digits, basename, clean_cell, split_parts, stem, strip, trimmed_parts
+from quire.functions.text import all_digits, clean_cell, split_parts, stem, strip, trimmed_parts
 from quire.operators.fields import cap
 from quire.operators.files import classify_media
 from quire.operators.ids import assign_ids_after
 from quire.operators.joins import broadcast_if_small
 from quire.operators.media import ORIGINAL_FILE, media_from_file_columns
 from quire.operators.prepare import kept_rows
-from quire.operators.quality import check_sheet_keys
-from quire.operators.terms import ID_AND_NAME, SUBJECT_VOCABS, decode_references, normalize_name
+from quire.operators.terms import ID_AND_NAME, SUBJECT_VOCABS, decode_references
 
 
 

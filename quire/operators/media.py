@@ -139,7 +139,6 @@ def write_file_bytes(df: DataFrame, out_dir: str, name_col: str = "out_name",
                            T.StructField("n_bytes", T.LongType())])
 
     def write(batches):
-        import pandas as pd
         from quire.session import python_filesystem
         filesystem, root = python_filesystem(out_dir)
         for pdf in batches:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import (SUBDELIMITER, basename, clean_cell, col, is_blank, split_parts,
+from quire.functions.text import (SUBDELIMITER, basename, clean_cell, is_blank, split_parts,
                                   stem, strip)
 
 ROW_KEY = ["sheet", "row_no"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import basename, clean_cell, is_blank, split_parts, strip, trimmed_parts
+from quire.functions.text import clean_cell, is_blank, split_parts, strip
 from quire.operators import fields as fd
 from quire.operators import files as fl
 from quire.operators import prepare as pp

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import strip, trimmed_parts
+from quire.functions.text import trimmed_parts
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import (SUBJECT_VOCABS, decode_references, missing_terms, resolve_terms)
 from quire.plans import sql_text as sq
