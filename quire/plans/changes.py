@@ -418,3 +418,41 @@ kept_files AS (SELECT file_id FROM catalog_media
 SELECT 'media' AS kind, media_id AS entity_id FROM doomed
 UNION ALL SELECT DISTINCT 'file', file_id FROM doomed
 WHERE file_id IS NOT NULL AND file_id NOT IN (SELECT file_id FROM kept_files)"""
+
+APPEND_CREATED_TERMS_SQL = f"""WITH RECURSIVE r AS (SELECT DISTINCT * FROM term_rows),
+c AS (SELECT sheet, row_no, lower({sq.strip('vocab')}) AS vocab, {sq.clean('term_name')} AS name, parent, weight,
+             description, published FROM r WHERE coalesce({sq.strip('term_id')}, '') = ''),
+k AS (SELECT *, {sq.norm('name')} AS nm FROM c
+      WHERE coalesce(name, '') <> '' AND vocab IN (SELECT vocab FROM vocab_terms)),
+ex AS (SELECT DISTINCT vocab, {sq.norm('name')} AS nm FROM vocab_terms),
+fresh AS (SELECT * FROM k WHERE (vocab, nm) NOT IN (SELECT (vocab, nm) FROM ex)),
+firsts AS (SELECT vocab, nm, min((sheet, row_no)) AS o, arg_min(name, (sheet, row_no)) AS name,
+                  arg_min(parent, (sheet, row_no)) AS parent, arg_min(weight, (sheet, row_no)) AS weight,
+                  arg_min(description, (sheet, row_no)) AS description, arg_min(published, (sheet, row_no)) AS published
+           FROM fresh GROUP BY vocab, nm),
+known AS (SELECT vocab, nm FROM firsts UNION SELECT vocab, nm FROM ex),
+p AS (SELECT *, {sq.strip('parent')} AS pc FROM firsts),
+t AS (SELECT p.vocab, p.nm, p.o, p.name,
+             coalesce((SELECT min_by(v.name, v.term_id) FROM vocab_terms v
+                       WHERE {sq.digits('p.pc')} AND v.vocab = p.vocab AND v.term_id = TRY_CAST(p.pc AS BIGINT)),
+                      CASE WHEN p.pc <> '' AND EXISTS (SELECT 1 FROM known kn WHERE kn.vocab = p.vocab
+                                                       AND kn.nm = {sq.norm('p.pc')}) THEN p.pc END) AS parent_name,
+             CASE WHEN {sq.digits(sq.strip('p.weight'))} THEN TRY_CAST({sq.strip('p.weight')} AS BIGINT) END AS weight,
+             nullif({sq.strip('p.description')}, '') AS description,
+             NOT coalesce(lower({sq.strip('p.published')}) IN ('0', 'false'), false) AS status
+      FROM p),
+e AS (SELECT t.vocab || chr(0) || t.nm AS child, pt.vocab || chr(0) || pt.nm AS parent
+      FROM t JOIN t pt ON pt.vocab = t.vocab AND pt.nm = {sq.norm('t.parent_name')}),
+cl(child, anc) USING KEY (child, anc) AS (
+  SELECT child, parent FROM e
+  UNION SELECT cl.child, e.parent FROM cl JOIN e ON e.child = cl.anc
+    LEFT JOIN recurring.cl AS seen ON seen.child = cl.child AND seen.anc = e.parent WHERE seen.child IS NULL),
+lv AS (SELECT child, count(*) AS lvl FROM cl WHERE child <> anc GROUP BY child),
+n AS (SELECT t.*, (SELECT coalesce(max(term_id), 0) FROM vocab_terms)
+                  + row_number() OVER (ORDER BY coalesce(lv.lvl, 0), t.o) AS term_id
+      FROM t LEFT JOIN lv ON lv.child = t.vocab || chr(0) || t.nm),
+old AS (SELECT vocab, {sq.norm('name')} AS nm, min(term_id) AS tid FROM vocab_terms GROUP BY vocab, {sq.norm('name')})
+SELECT n.term_id, n.vocab, n.name, CAST(NULL AS VARCHAR) AS uri,
+       coalesce(np.term_id, old.tid) AS parent_id, n.weight, n.description, n.status
+FROM n LEFT JOIN n np ON n.parent_name IS NOT NULL AND np.vocab = n.vocab AND np.nm = {sq.norm('n.parent_name')}
+LEFT JOIN old ON n.parent_name IS NOT NULL AND old.vocab = n.vocab AND old.nm = {sq.norm('n.parent_name')}"""
