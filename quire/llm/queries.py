@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import exact_dedup, language_id, neighbours, packing, pieces
+from quire.llm import byte_dedup, exact_dedup, language_id, neighbours, packing, passage_dedup, pieces
 from quire.session import work_path
 from quire.tables import read_table
 
@@ -39,6 +39,21 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), learned).drop("text")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return passage_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed",
+                                                     F.sha2(words, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return byte_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                                  F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to pieces and decoded again: counts and digests of both."""
     model = tokenizer_file("piece_bpe_32k.model")
