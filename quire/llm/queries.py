@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_dedup, exact_dedup, language_id, neighbours, packing, passage_dedup, pieces
+from quire.llm import byte_dedup, exact_dedup, language_id, near_dedup, neighbours, packing, passage_dedup, pieces
 from quire.session import work_path
 from quire.tables import read_table
 
@@ -39,6 +39,11 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), learned).drop("text")
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by shingles of four words that they have in common."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), width=4)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur earlier."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
