@@ -212,3 +212,12 @@ def near_duplicates(docs: DataFrame, width: int = 4) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
                     .alias("component_id"),
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
+    """``docs`` with one document of each group that ``near_duplicates`` finds,
+    the one with the smallest ``doc_id``. All columns are kept. Of rows that
+    share a ``doc_id`` one stays; rows with a null one all stay."""
+    kept = near_duplicates(docs, width).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    named = docs.join(kept, docs["doc_id"].cast("long") == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id IS NULL"))

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_dedup, exact_dedup, language_id, near_dedup, neighbours, packing, passage_dedup, pieces
+from quire.llm import (byte_dedup, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing, passage_dedup,
+                       pieces, scoring)
 from quire.session import work_path
 from quire.tables import read_table
 
@@ -44,6 +45,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), width=4)
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without runs of lines that occur earlier."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeats(docs).select("doc_id", "n_lines", "n_removed",
+                                                  F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur earlier."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -59,6 +67,14 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
                                                   F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is, learned from nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    docs = docs.select("doc_id", "text", F.coalesce(fold(F.col("doc_id"), 10) == 0, F.lit(False)).alias("held_out"))
+    model, known = scoring.learn(docs.where("NOT held_out"))
+    return scoring.score(docs, model, known)
+
+
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to pieces and decoded again: counts and digests of both."""
     model = tokenizer_file("piece_bpe_32k.model")

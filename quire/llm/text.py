@@ -15,8 +15,8 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 CHUNK = 1 << 18
 
-_SPACES = np.zeros(256, bool)
-_SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -76,7 +76,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of bytes other than ``[\\x20\\x09-\\x0D]``, and
     the index of each document's first word. Words never cross documents."""
-    inside = ~_SPACES[data]
+    inside = ~SPACES[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
