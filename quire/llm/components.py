@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from quire.session import work_path
 
+#: Links that one task handles. Rounds are many and short, so their tasks are few.
+TASK_LINKS = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node in ``edges`` (``a``, ``b``: longs), as ``node``
     and ``component``, its smallest node.
 
     Every round hangs nodes under the smallest neighbour of their neighbours,
-    so that long chains shrink fast; it ends when nothing moves. Rounds are
+    so that long chains shrink fast; it ends when every node hangs under a root. Rounds are
     written to the shared work folder. Tables are joined as written, without a
     group in between, so that Spark can split the many links of one node."""
     spark = edges.sparkSession
@@ -23,23 +26,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    def lowest(links: DataFrame) -> DataFrame:
-        return written(links.groupBy("a").agg(F.min("b").alias("low")))
-
     links = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct())
-    before = None
+    tasks = 1 + links.count() // TASK_LINKS  # the number of links never grows
+
+    def lowest(links: DataFrame) -> DataFrame:
+        return written(links.groupBy("a").agg(F.min("b").alias("low")).coalesce(tasks))
+
     while True:
         low = lowest(links)
-        state = low.select(F.count("*"), F.sum(F.xxhash64("a", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            return low.select(F.col("a").alias("node"), F.col("low").alias("component")).union(
-                low.select("low", "low").distinct())
-        before = state
+        roots = low.select(F.col("low").alias("a")).distinct()
+        if links.count() == low.count() and low.join(roots, "a", "left_semi").isEmpty():
+            return low.select(F.col("a").alias("node"), F.col("low").alias("component")).union(roots.select("a", "a"))
         # Greater neighbours of a node go under its smallest neighbour ...
         links = written(links.join(low.withColumnRenamed("a", "b"), "b", "left")
-                        .select("a", F.coalesce("low", "b").alias("b")).distinct())
+                        .select("a", F.coalesce("low", "b").alias("b")).distinct()
+                        .coalesce(tasks))
         # ... and so do the smaller ones.
         low = lowest(links)
         links = written(links.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                        .union(low.select("a", "low")).distinct())
+                        .union(low.select("a", "low")).distinct().coalesce(tasks))
