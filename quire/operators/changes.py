@@ -22,7 +22,6 @@ from quire.functions.text import all_digits, clean_cell, split_parts, stem, stri
 from quire.operators.fields import cap
 from quire.operators.files import classify_media
 from quire.operators.ids import assign_ids_after
-from quire.operators.joins import broadcast_if_small
 from quire.operators.media import ORIGINAL_FILE, media_from_file_columns
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import ID_AND_NAME, SUBJECT_VOCABS, decode_references
@@ -75,8 +74,8 @@ def resolve_model(rows: DataFrame, terms: DataFrame, column: str = "field_model"
     name = F.when(F.lower(cell).startswith(vocab + ":"), F.substring(cell, len(vocab) + 2, 1 << 30)).otherwise(cell)
     keyed = rows.withColumns({"_k": F.lower(name),
                               "_id": F.when(all_digits(cell), cell.try_cast("long"))})
-    out = (keyed.join(broadcast_if_small(by_name), "_k", "left")
-           .join(broadcast_if_small(by_id), F.col("_id") == F.col("_by_id"), "left"))
+    out = (keyed.join(by_name, "_k", "left")
+           .join(by_id, F.col("_id") == F.col("_by_id"), "left"))
     return out.withColumn("model_tid", F.coalesce("_by_id", F.when(F.col("_id").isNull(), F.col("_by_name")))) \
         .drop("_k", "_id", "_by_name", "_by_id")
 

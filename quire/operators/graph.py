@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from quire.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def edges_from_arrays(df: DataFrame, id_col: str, parents_col: str) -> DataFrame:
     """Distinct ``(child, parent)`` edges from an array of parent IDs."""
@@ -24,7 +22,7 @@ def edges_from_arrays(df: DataFrame, id_col: str, parents_col: str) -> DataFrame
             .filter(F.col("parent").isNotNull()).distinct())
 
 
-def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """All ``(child, ancestor, depth)`` pairs reachable over ``edges``
     (``child``, ``parent``), ``depth`` the shortest path length. Ancestors
     that have no edges of their own are reached but not expanded; a node on
@@ -35,8 +33,7 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     # ``known`` is the union of the checkpointed rounds: each round writes
     # only its own new pairs, never the pairs already known.
     known = frontier
-    rounds = 1
-    while rounds < max_rounds:
+    while True:
         f, e = frontier.alias("f"), step.alias("e")
         nxt = (f.join(e, F.col("f.ancestor") == F.col("e.child"))
                .select(F.col("f.child").alias("child"), F.col("e.parent").alias("ancestor"),
@@ -48,7 +45,6 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
             break
         known = known.unionByName(nxt)
         frontier = nxt
-        rounds += 1
     return known.select(F.col("child"), F.col("ancestor"), F.col("depth").cast("int"))
 
 

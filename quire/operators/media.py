@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from quire.functions.text import all_digits, basename, split_parts, strip
 from quire.operators.files import classify_media
-from quire.operators.joins import broadcast_if_small
 
 ORIGINAL_FILE = "Original File"
 USE_VOCAB = "media_use"
@@ -50,7 +49,7 @@ def media_of_nodes(media: DataFrame, use_ids: Column | None = None, nodes: DataF
 def media_report(nodes: DataFrame, media: DataFrame, terms: DataFrame) -> DataFrame:
     """Per node: ID, title, bundle, the name of its first model term (NULL
     if dangling) and the sorted distinct names of its media's uses."""
-    names = broadcast_if_small(terms.select(F.col("term_id").alias("_tid"), F.col("name").alias("_name")))
+    names = (terms.select(F.col("term_id").alias("_tid"), F.col("name").alias("_name")))
     uses = (media.select(F.explode("media_of").alias("node_id"), "media_use")
             .select("node_id", F.explode("media_use").alias("_tid")))
     use_names = (uses.join(names, "_tid").groupBy("node_id")
@@ -66,7 +65,7 @@ def pivot_media_by_use(nodes: DataFrame, media: DataFrame, files: DataFrame, ter
     """One column per use: the file path of the node's lowest media ID with
     that use and a stored file; '' when none."""
     column_names = list(column_names or [u.lower().replace(" ", "_") for u in uses])
-    wanted = broadcast_if_small(use_term_ids(terms, uses).withColumn(
+    wanted = (use_term_ids(terms, uses).withColumn(
         "col", F.try_element_at(F.create_map(*[F.lit(x) for pair in zip(uses, column_names) for x in pair]),
                             F.col("use_name"))))
     pairs = (media.filter(F.col("file_id").isNotNull())
@@ -190,7 +189,7 @@ def media_from_file_columns(created: DataFrame, terms: DataFrame, columns: Mappi
     transcript to theirs). The cells are unpivoted in one projection, so
     every row is read once. Returns ``node_id, file_column, file,
     media_bundle, use_tid``."""
-    uses = broadcast_if_small(use_term_ids(terms, sorted(set(columns.values()))))
+    uses = (use_term_ids(terms, sorted(set(columns.values()))))
     cells = created.select("node_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), strip(c).alias("file"), F.lit(u).alias("use_name"))
         for c, u in columns.items()])).alias("c")).select("node_id", "c.*")
@@ -234,11 +233,11 @@ def update_media_uses(sheet: DataFrame, media: DataFrame, terms: DataFrame,
     """Change the uses of every media owned by the node a row names.
 
     The cell is split on '|'; stripped values that are use term IDs are kept
-    in order, de-duplicated. A blank cell resets to the default use. A row
-    with no valid value is reported and changes nothing. The later
-    ``(sheet, row_no)`` row wins per node. Returns ``(updated, rejected)``.
+    in order, de-duplicated. A blank cell resets to the default use. The
+    later ``(sheet, row_no)`` row wins; if it has no valid value it is
+    reported and the media keep their uses. Returns ``(updated, rejected)``.
     """
-    valid_ids = broadcast_if_small(terms.filter(F.col("vocab") == USE_VOCAB)
+    valid_ids = (terms.filter(F.col("vocab") == USE_VOCAB)
                                    .select(F.col("term_id").cast("string").alias("_v")))
     rows = (_targets(sheet.dropDuplicates(["sheet", "row_no"]))
             .filter(F.col("media_use_tid").isNotNull() & F.col("target").isNotNull()))
@@ -254,12 +253,12 @@ def update_media_uses(sheet: DataFrame, media: DataFrame, terms: DataFrame,
         F.array_distinct(F.transform("_hits", lambda h: h["id"])))
     per_row = per_row.withColumn("media_use", uses)
     rejected = per_row.filter(F.size("media_use") == 0).select("sheet", "row_no", "target")
-    good = per_row.filter(F.size("media_use") > 0)
-    per_node = good.groupBy("target").agg(F.max_by(F.struct("media_use", F.struct("sheet", "row_no").alias("o")),
+    per_node = per_row.groupBy("target").agg(F.max_by(F.struct("media_use", F.struct("sheet", "row_no").alias("o")),
                                                    F.struct("sheet", "row_no")).alias("p"))
     owned = media.select("media_id", F.explode("media_of").alias("target"))
     updated = (owned.join(per_node, "target")
-               .groupBy("media_id").agg(F.max_by("p.media_use", "p.o").alias("media_use")))
+               .groupBy("media_id").agg(F.max_by("p.media_use", "p.o").alias("media_use"))
+               .filter(F.size("media_use") > 0))
     return updated, rejected
 
 
@@ -276,7 +275,7 @@ def add_media(sheet: DataFrame, nodes: DataFrame, terms: DataFrame, default_use:
         "sheet", "row_no", "node_id")
     first = (known.groupBy("target", "file")
              .agg(F.min_by("media_use_tid", F.struct("sheet", "row_no")).alias("media_use_tid")))
-    valid = broadcast_if_small(terms.filter(F.col("vocab") == USE_VOCAB)
+    valid = (terms.filter(F.col("vocab") == USE_VOCAB)
                                .select(F.col("term_id").cast("string").alias("_v")).withColumn("_ok", F.lit(True)))
     parts = (first.select("target", "file", F.posexplode_outer(split_parts("media_use_tid")).alias("pos", "_v"))
              .withColumn("_v", strip("_v")).join(valid, "_v", "left"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quire.functions.text import all_digits, basename, is_blank, split_parts, strip, trimmed_parts
 from quire.functions.values import (LANGCODES, TRACK_KINDS, TRACK_LANGUAGES, coordinate_valid,
                                     created_valid, edtf_valid, http_uri, media_track_valid)
-from quire.operators.joins import broadcast_if_small
 from quire.operators.prepare import distinct_rows
 from quire.operators.terms import SUBJECT_VOCABS, resolve_values
 
@@ -203,7 +202,7 @@ def check_targets(sheet: DataFrame, nodes: DataFrame, specs: DataFrame, target_c
         "sheet", "row_no", "bundle",
         F.explode(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in fields])).alias("field")
     ).filter(F.col("field").isNotNull())
-    allowed = broadcast_if_small(specs.select(F.col("bundle"), F.col("field_name").alias("field")).distinct())
+    allowed = (specs.select(F.col("bundle"), F.col("field_name").alias("field")).distinct())
     bad = cells.join(allowed, ["bundle", "field"], "left_anti").select(
         "sheet", "row_no", F.lit("field_not_in_bundle").alias("problem"), "field")
     return blank.unionByName(unknown).unionByName(bad)

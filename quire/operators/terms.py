@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import all_digits, clean_cell, col, normalize_name, strip, trimmed_parts
-from quire.operators.joins import broadcast_if_small
 
 SUBJECT_VOCABS = ("subject", "geographic")
 AGENT_VOCABS = ("person", "corporate_body")
@@ -78,7 +77,7 @@ def resolve_values(values: DataFrame, value_col: str, terms: DataFrame,
                    forms: Sequence[str] = ALL_FORMS) -> DataFrame:
     """Left-join each value to its term: adds ``term_id`` (NULL when
     unresolved), ``ambiguous`` and ``label`` (``vocab:name``)."""
-    lk = broadcast_if_small(lookup if lookup is not None else term_lookup(terms, vocabs))
+    lk = (lookup if lookup is not None else term_lookup(terms, vocabs))
     keyed = values.select("*", *value_key(value_col, vocabs, forms))
     joined = keyed.join(lk, ["lk_kind", "lk_vocab", "lk_key"], "left")
     return (joined.withColumn("ambiguous", F.coalesce(F.col("n_tied") >= 2, F.lit(False)))
@@ -135,7 +134,7 @@ def encode_references(df: DataFrame, id_col: str, terms: DataFrame, key: str = "
     """Print an array of term IDs as ``vocab:name`` joined by '|', in order;
     IDs that name no term are dropped. Returns ``key, text``."""
     t = terms if vocabs is None else terms.filter(F.col("vocab").isin(list(vocabs)))
-    labels = broadcast_if_small(t.select(F.col("term_id").alias("_tid"),
+    labels = (t.select(F.col("term_id").alias("_tid"),
                                          F.concat_ws(":", "vocab", "name").alias("_label")))
     parts = df.select(key, F.posexplode_outer(id_col).alias("_pos", "_tid"))
     joined = parts.join(labels, "_tid", "left")
@@ -220,10 +219,10 @@ def create_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
             .withColumn("name", clean_cell("term_name"))
             .filter(F.coalesce(strip("term_id"), F.lit("")) == "")
             .filter(F.coalesce(F.col("name"), F.lit("")) != "")
-            .join(broadcast_if_small(vocabs), "vocab", "left_semi")
+            .join(vocabs, "vocab", "left_semi")
             .withColumn("norm", normalize_name("name")))
     existing = terms.select("vocab", normalize_name("name").alias("norm")).distinct()
-    fresh = rows.join(broadcast_if_small(existing), ["vocab", "norm"], "left_anti")
+    fresh = rows.join(existing, ["vocab", "norm"], "left_anti")
     first = (fresh.groupBy("vocab", "norm")
              .agg(F.min_by(F.struct("sheet", "row_no", "name", "parent", "weight", "description", "published"),
                            F.struct("sheet", "row_no")).alias("r"))
@@ -236,7 +235,7 @@ def create_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     keyed = first.withColumns({"p": p, "pnorm": normalize_name(p),
                                "pid": F.when(all_digits(p), p.try_cast("long"))})
     out = (keyed.join(known_names, ["vocab", "pnorm"], "left")
-           .join(broadcast_if_small(by_id), ["vocab", "pid"], "left"))
+           .join(by_id, ["vocab", "pid"], "left"))
     parent = F.coalesce(F.col("p_id_name"), F.when(F.col("_named") & (F.col("p") != ""), F.col("p")))
     desc = strip("description")
     return out.select("vocab", "name", parent.alias("parent_name"),
@@ -274,13 +273,14 @@ def append_terms(spark: SparkSession, created: DataFrame, terms: DataFrame,
     old_ids = (terms.groupBy(F.concat_ws("\u0000", "vocab", normalize_name("name")).alias("_pkey"))
                .agg(F.min("term_id").alias("_old_pid")))
     linked = (numbered.withColumn("_pkey", F.when(F.col("parent_name").isNotNull(), parent_key))
-              .join(new_ids, "_pkey", "left").join(broadcast_if_small(old_ids), "_pkey", "left"))
+              .join(new_ids, "_pkey", "left").join(old_ids, "_pkey", "left"))
     return linked.select("term_id", "vocab", "name", F.lit(None).cast("string").alias("uri"),
                          F.coalesce("_new_pid", "_old_pid").alias("parent_id"), "weight", "description", "status")
 
 
 def update_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
-    """Apply vocabulary sheets addressed by term ID; later rows win.
+    """Apply vocabulary sheets addressed by term ID. The last row of a term
+    wins; where it leaves a cell blank, the term keeps its old value.
 
     Returns ``term_id, name, weight, description`` for every updated term.
     """
@@ -288,17 +288,11 @@ def update_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
             .withColumn("tid", F.when(all_digits(strip("term_id")), strip("term_id").try_cast("long")))
             .filter(F.col("tid").isNotNull()))
     rows = rows.join(terms.select(F.col("term_id").alias("tid")), "tid", "left_semi")
-    order = F.struct("sheet", "row_no")
-    name = clean_cell("term_name")
-    weight = strip("weight")
-    desc = strip("description")
-    patch = rows.groupBy("tid").agg(
-        F.max_by(F.when(F.coalesce(name, F.lit("")) != "", name), F.when(F.coalesce(name, F.lit("")) != "", order))
-        .alias("new_name"),
-        F.max_by(F.when(all_digits(weight), weight.try_cast("long")), F.when(all_digits(weight), order))
-        .alias("new_weight"),
-        F.max_by(F.when(F.coalesce(desc, F.lit("")) != "", desc), F.when(F.coalesce(desc, F.lit("")) != "", order))
-        .alias("new_description"))
+    name, weight, desc = clean_cell("term_name"), strip("weight"), strip("description")
+    patch = rows.groupBy("tid").agg(F.max_by(F.struct(
+        F.when(name != "", name).alias("new_name"),
+        F.when(all_digits(weight), weight.try_cast("long")).alias("new_weight"),
+        F.when(desc != "", desc).alias("new_description")), F.struct("sheet", "row_no")).alias("p")).select("tid", "p.*")
     return (patch.join(terms, patch.tid == terms.term_id)
             .select("term_id", F.coalesce("new_name", "name").alias("name"),
                     F.coalesce("new_weight", "weight").alias("weight"),

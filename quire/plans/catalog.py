@@ -472,7 +472,7 @@ b AS (SELECT *, CASE WHEN regexp_matches(stem, '_[0-9]+$') THEN regexp_extract(s
              CASE WHEN regexp_matches(stem, '_[0-9]+$') THEN TRY_CAST(regexp_extract(stem, '_([0-9]+)$', 1) AS BIGINT)
                   ELSE 0 END AS suffix FROM s),
 f AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY file_id) AS rk FROM b),
-hi AS (SELECT base, ext, max(suffix) AS hi FROM b GROUP BY base, ext),
+hi AS (SELECT base, max(suffix) AS hi FROM b GROUP BY base),
 c AS (SELECT file_id, base, ext, row_number() OVER (PARTITION BY base, ext ORDER BY file_id) AS k FROM f WHERE rk > 1)
 SELECT file_id, name AS new_name FROM f WHERE rk = 1
-UNION ALL SELECT c.file_id, c.base || '_' || CAST(hi.hi + c.k AS VARCHAR) || c.ext FROM c JOIN hi USING (base, ext)"""
+UNION ALL SELECT c.file_id, c.base || '_' || CAST(hi.hi + c.k AS VARCHAR) || c.ext FROM c JOIN hi USING (base)"""

@@ -265,11 +265,9 @@ SELECT m.media_id, arg_max(a.alt, a.node_id) AS alt_text FROM m JOIN a USING (no
 
 UPDATE_TERMS_SQL = f"""WITH r AS (SELECT DISTINCT * FROM term_rows),
 t AS (SELECT r.*, TRY_CAST({sq.strip('term_id')} AS BIGINT) AS tid FROM r WHERE {sq.digits(sq.strip('term_id'))}),
-p AS (SELECT tid,
-  arg_max({sq.clean('term_name')}, (sheet, row_no)) FILTER (WHERE coalesce({sq.clean('term_name')}, '') <> '') AS nm,
-  arg_max(TRY_CAST({sq.strip('weight')} AS BIGINT), (sheet, row_no)) FILTER (WHERE {sq.digits(sq.strip('weight'))}) AS w,
-  arg_max({sq.strip('description')}, (sheet, row_no)) FILTER (WHERE coalesce({sq.strip('description')}, '') <> '') AS d
-  FROM t GROUP BY tid)
+w AS (SELECT *, row_number() OVER (PARTITION BY tid ORDER BY sheet DESC, row_no DESC) AS k FROM t),
+p AS (SELECT tid, nullif({sq.clean('term_name')}, '') AS nm, nullif({sq.strip('description')}, '') AS d,
+  CASE WHEN {sq.digits(sq.strip('weight'))} THEN TRY_CAST({sq.strip('weight')} AS BIGINT) END AS w FROM w WHERE k = 1)
 SELECT v.term_id, coalesce(p.nm, v.name) AS name, coalesce(p.w, v.weight) AS weight,
   coalesce(p.d, v.description) AS description FROM p JOIN vocab_terms v ON v.term_id = p.tid"""
 
@@ -365,10 +363,10 @@ pr AS (SELECT sheet, row_no, {_DIGIT_TARGET} AS target,
                    ELSE {sq.dedupe(f"list_transform(list_filter(list_transform(string_split(media_use_tid, '|'), lambda x: {sq.strip('x')}), lambda x: list_contains({_USE_IDS}, x)), lambda x: CAST(x AS BIGINT))")}
               END AS uses
        FROM r, ui),
-good AS (SELECT * FROM pr WHERE target IS NOT NULL AND len(uses) > 0),
+good AS (SELECT * FROM pr WHERE target IS NOT NULL),
 owned AS (SELECT media_id, unnest(media_of) AS target FROM catalog_media)
-SELECT o.media_id, arg_max(g.uses, (g.sheet, g.row_no)) AS media_use
-FROM owned o JOIN good g ON g.target = o.target GROUP BY o.media_id"""
+SELECT * FROM (SELECT o.media_id, arg_max(g.uses, (g.sheet, g.row_no)) AS media_use
+FROM owned o JOIN good g ON g.target = o.target GROUP BY o.media_id) WHERE len(media_use) > 0"""
 
 ADD_MEDIA_TO_NODES_SQL = f"""WITH {_USE_IDS_CTE}, r AS (SELECT DISTINCT * FROM update_rows),
 t AS (SELECT sheet, row_no, {_DIGIT_TARGET} AS node_id, {sq.strip('file')} AS file, media_use_tid FROM r

@@ -10,7 +10,6 @@ from quire.operators import fields as fd
 from quire.operators import files as fl
 from quire.operators import prepare as pp
 from quire.operators.ids import assign_ids
-from quire.operators.joins import broadcast_if_small
 from quire.operators.terms import AGENT_VOCABS, resolve_values
 from quire.plans import sql_text as sq
 from quire.tables import read_table
@@ -144,7 +143,7 @@ def assign_models(spark: SparkSession, root: str) -> DataFrame:
     terms = read_table(spark, root, "vocab_terms").filter(F.col("vocab") == "models")
     ids = terms.groupBy(F.col("name").alias("_model")).agg(F.min("term_id").alias("model_tid"))
     named = _file_names(spark, root).withColumn("_model", fl.model_name("file"))
-    return named.join(broadcast_if_small(ids), "_model", "left").select("file", "model_tid")
+    return named.join(ids, "_model", "left").select("file", "model_tid")
 
 
 def truncate_values(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators.joins import broadcast_if_small
 from quire.session import checkpoint_root
 
 
@@ -62,7 +61,7 @@ def read_sheet_files(spark: SparkSession, csv_paths: Sequence[str] = (), tsv_pat
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     starts = out.groupBy(source_col).agg(F.min("_scan_pos").alias("_start"))
-    numbered = (out.join(broadcast_if_small(starts), source_col)
+    numbered = (out.join(starts, source_col)
                 .withColumn(row_col, (F.col("_scan_pos") - F.col("_start") + 1).cast("long"))
                 .drop("_scan_pos", "_start"))
     checkpoint_root(spark)

@@ -113,17 +113,31 @@ def test_delete_media_keeps_files_still_in_use(spark):
     assert got == [("file", 11), ("media", 1), ("media", 3), ("media", 4)]
 
 
-def test_broadcast_only_under_the_bound(spark):
-    from quire.operators.joins import broadcast_if_small
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(100).withColumnRenamed("id", "k")
-
-    def plan(df):
-        return df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan(facts.join(broadcast_if_small(small, max_rows=20), "k"))
-    joined = facts.join(broadcast_if_small(big, max_rows=20), "k")
-    assert joined.count() == 50
+def test_renamed_files_count_on_from_any_extension(spark):
+    from quire.operators.files import unique_file_names
+    files = spark.createDataFrame([(1, "a/x.jpg"), (2, "b/x.jpg"), (3, "a/x_5.png")], "file_id long, path string")
+    got = {r.file_id: r.new_name for r in unique_file_names(files).collect()}
+    assert got == {1: "x.jpg", 2: "x_6.jpg", 3: "x_5.png"}
+
+
+def test_last_row_of_a_term_wins_as_a_whole(spark):
+    from quire.operators.terms import update_terms
+    sheet = spark.createDataFrame([("a", 1, "7", "first", "14", None), ("a", 2, "7", "second", " ", "")],
+                                  "sheet string, row_no long, term_id string, term_name string, weight string, "
+                                  "description string")
+    terms = spark.createDataFrame([(7, "old", None, "kept")], "term_id long, name string, weight long, description string")
+    assert [tuple(r) for r in update_terms(sheet, terms).collect()] == [(7, "second", None, "kept")]
+
+
+def test_invalid_last_media_row_keeps_the_old_uses(spark):
+    from quire.operators.media import update_media_uses
+    sheet = spark.createDataFrame([("a", 1, "5", "1"), ("a", 2, "5", "none"), ("a", 3, "6", "1")],
+                                  "sheet string, row_no long, node_id string, media_use_tid string")
+    media = spark.createDataFrame([(50, [5]), (60, [6])], "media_id long, media_of array<long>")
+    terms = spark.createDataFrame([(1, "media_use", "Original File")], "term_id long, vocab string, name string")
+    updated, rejected = update_media_uses(sheet, media, terms)
+    assert [tuple(r) for r in updated.collect()] == [(60, [1])]
+    assert [r.row_no for r in rejected.collect()] == [2]
 
 
 def test_appended_terms_number_parents_first(spark):
