@@ -78,10 +78,13 @@ def nearest(table: DataFrame, is_query, k: int = 20, vector: str = "embedding")
     rows = spark.read.parquet(path)
     total, asked = rows.select(F.count("*"), F.count_if("is_query")).first()
     down, across = -(-asked // BLOCK_QUERIES) or 1, -(-total // BLOCK_VECTORS) or 1
-    block = F.xxhash64("row")
-    queries = (rows.where("is_query").withColumn("down", F.pmod(block, F.lit(down)))
+
+    def dealt(blocks: int):  # of the same type as a sequence, or equal keys would part ways
+        return F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
+
+    queries = (rows.where("is_query").withColumn("down", dealt(down))
                .withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
-    vectors = (rows.withColumn("across", F.pmod(block, F.lit(across)))
+    vectors = (rows.withColumn("across", dealt(across))
                .withColumn("down", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

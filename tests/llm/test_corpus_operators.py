@@ -172,13 +172,19 @@ def test_languages_of_held_out_texts(spark):
     assert all((r.lang_pred, r.score) == ("und", 0) for r in found if r.doc_id >= 60)
 
 
-def test_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_neighbours_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", block)
+    # Spark would else merge these few rows into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(90, 8)).round(1).tolist()
     vectors[5] = vectors[6]
     bad = [None, [0.0] * 8, [float("nan")] * 8, [1.0] * 7 + [None]]
     table = spark.createDataFrame(list(enumerate(vectors + bad)), "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, table.vec_id % 10 == 0, k=5).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     scores = np.array(vectors) @ np.array(vectors).T
     for q in range(0, 90, 10):
         order = sorted((i for i in range(90) if i != q), key=lambda i: (-round(scores[q, i], 9), i))[:5]
