@@ -30,6 +30,8 @@ DEVIATIONS = 5.5
 #: Members compared at once. Longer lists and groups are cut into parts, and
 #: every pair of parts is compared on its own.
 PART = 512
+#: Bits that mark which documents are candidates (8 MB in all).
+MARKS = 1 << 26
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -137,6 +139,20 @@ def link_groups(members: DataFrame, compare) -> DataFrame:
     return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
 
 
+def marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` may be among ``ids``, and few others.
+
+    Every id sets one of ``MARKS`` bits, which all tasks hold, so that most other
+    texts need not be shuffled to find out. A join must settle the rest."""
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS))
+    bits = (ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    place = F.bitmap_bit_position("slot").cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("slot", slot).withColumn("bucket", F.bitmap_bucket_number("slot"))
+            .join(F.broadcast(bits), "bucket").where(F.getbit(byte, place % 8) == 1).select(texts.columns))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4) -> DataFrame:
     """Group documents that are linked, directly or through others, by shingle
     sets of ``width`` words that share ``SIMILARITY`` percent of their union.
@@ -202,7 +218,8 @@ def near_duplicates(docs: DataFrame, width: int = 4) -> DataFrame:
                                               batch.column("doc_id"), pa.array(sets, pa.binary())],
                                              ["group", "members", "id", "hashes"])
 
-    candidates = texts.join(chosen, "doc_id").mapInArrow(full, "group long, members long, id long, hashes binary")
+    candidates = marked(texts, chosen.select("doc_id")).join(chosen, "doc_id").mapInArrow(
+        full, "group long, members long, id long, hashes binary")
     found = connected_components(link_groups(candidates, similar_sets))
     named = written(sets.join(found.withColumnRenamed("node", "id"), "id", "left")
                     .select("same", F.coalesce("component", "id").alias("component_id")), "named")

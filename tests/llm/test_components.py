@@ -1,10 +1,11 @@
-"""Connected components of small random graphs, against repeated merging."""
+"""Connected components of small random graphs, against repeated merging, and
+marks of candidates."""
 
 import random
 
 import pytest
 
-from quire.llm import components
+from quire.llm import components, near_dedup
 
 
 def merged(edges):
@@ -35,3 +36,11 @@ def test_components_match_merging(spark, monkeypatch, share):
 
 def test_no_links(spark):
     assert components.connected_components(spark.createDataFrame([(4, 4)], "a long, b long")).collect() == []
+
+
+def test_marked_rows_hold_every_id(spark):
+    texts = spark.range(-500, 20_000).selectExpr("id AS doc_id", "'x' AS text")
+    ids = spark.range(-400, 20_000, 37).selectExpr("id AS doc_id")
+    left = {r.doc_id for r in near_dedup.marked(texts, ids).collect()}
+    wanted = {r.doc_id for r in ids.collect()}
+    assert wanted <= left and len(left) < len(wanted) + 20
