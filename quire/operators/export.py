@@ -53,23 +53,20 @@ def meta_rows(specs: DataFrame, bundle: str) -> DataFrame:
             .unionByName(s.select(F.lit("cardinality").alias("kind"), "field_name", card.alias("value"))))
 
 
-def write_sheet(df: DataFrame, path: str, meta: DataFrame | None = None, order_by: Sequence[str] = (),
-                num_partitions: int | None = None) -> None:
-    """Write ``df`` as CSV with a header. When ``meta`` (``kind, field_name,
-    value``) is given, its label and cardinality rows come right after the
-    header: they sort first and land at the start of the first part file.
+def write_sheet(df: DataFrame, path: str, meta: DataFrame | None = None, order_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as CSV that ``read_sheet_files`` reads back, sorted by
+    ``order_by`` if given. When ``meta`` (``kind, field_name, value``) is given,
+    its label and cardinality rows come first, in a part file of their own.
     Every part file carries the header."""
     cols = df.columns
-    body = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    body = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else df
+    body = body.select(*[F.col(c).cast("string").alias(c) for c in cols])
     if meta is not None:
-        wide = (meta.groupBy("kind").pivot("field_name", cols).agg(F.first("value"))
-                .withColumn("_o", F.when(F.col("kind") == "label", 0).otherwise(1)).drop("kind"))
-        body = wide.select(*cols, "_o").unionByName(body.withColumn("_o", F.lit(2)))
-    else:
-        body = body.withColumn("_o", F.lit(2))
-    keys = ["_o", *order_by]
-    (body.repartitionByRange(num_partitions or 8, *keys).sortWithinPartitions(*keys).drop("_o")
-     .write.option("header", True).option("emptyValue", "").csv(path))
+        first = (meta.groupBy("kind").pivot("field_name", cols).agg(F.first("value"))
+                 .coalesce(1).sortWithinPartitions(F.desc("kind")))
+        body = first.select(*cols).unionByName(body)
+    (body.write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def distinct_first(df: DataFrame, key: str, order: str) -> DataFrame:

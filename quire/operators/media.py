@@ -126,14 +126,13 @@ def files_by_use(nodes: DataFrame, media: DataFrame, files: DataFrame, use_id: C
 
 
 def write_file_bytes(df: DataFrame, out_dir: str, name_col: str = "out_name",
-                     content_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
-    """Write each row's bytes to ``out_dir/<node_id>/<name>`` from the
-    executors (any filesystem ``pyarrow.fs`` understands) and return
-    ``(node_id, keep.., name, path, n_bytes)``. Per-node folders keep
-    repeated base names apart; a retried task writes the same bytes to the
-    same path again."""
-    keep = [c for c in keep if c not in ("node_id", name_col, content_col)]
-    schema = T.StructType([df.schema["node_id"], *[df.schema[c] for c in keep],
+                     content_col: str = "content") -> DataFrame:
+    """Write each row's bytes to ``out_dir/<node_id>/<file_id>/<name>`` from
+    the executors (any filesystem ``pyarrow.fs`` understands) and return
+    ``(node_id, file_id, name, path, n_bytes)``. A folder per file keeps equal
+    names apart, also within a node; a retried task writes the same bytes to
+    the same path again."""
+    schema = T.StructType([df.schema["node_id"], df.schema["file_id"],
                            T.StructField(name_col, T.StringType()), T.StructField("path", T.StringType()),
                            T.StructField("n_bytes", T.LongType())])
 
@@ -142,8 +141,8 @@ def write_file_bytes(df: DataFrame, out_dir: str, name_col: str = "out_name",
         filesystem, root = python_filesystem(out_dir)
         for pdf in batches:
             paths, sizes = [], []
-            for node_id, name, data in zip(pdf["node_id"], pdf[name_col], pdf[content_col]):
-                folder = f"{root.rstrip('/')}/{node_id}"
+            for node_id, file_id, name, data in zip(pdf["node_id"], pdf["file_id"], pdf[name_col], pdf[content_col]):
+                folder = f"{root.rstrip('/')}/{node_id}/{file_id}"
                 filesystem.create_dir(folder, recursive=True)
                 path = f"{folder}/{name}"
                 body = bytes(data) if data is not None else b""
@@ -151,11 +150,11 @@ def write_file_bytes(df: DataFrame, out_dir: str, name_col: str = "out_name",
                     out.write(body)
                 paths.append(path)
                 sizes.append(len(body))
-            out = pdf[["node_id", *keep, name_col]].copy()
+            out = pdf[["node_id", "file_id", name_col]].copy()
             out["path"] = paths
             out["n_bytes"] = sizes
             yield out
-    return df.select("node_id", *keep, name_col, content_col).mapInPandas(write, schema)
+    return df.select("node_id", "file_id", name_col, content_col).mapInPandas(write, schema)
 
 
 def delete_media_by_use(media: DataFrame, use_ids: Column, nodes: DataFrame | None = None) -> DataFrame:
@@ -196,7 +195,7 @@ def media_from_file_columns(created: DataFrame, terms: DataFrame, columns: Mappi
     cells = cells.filter(F.coalesce(F.col("file"), F.lit("")) != "")
     return (cells.join(uses, "use_name", "left")
             .select("node_id", F.col("column").alias("file_column"), "file",
-                    classify_media(basename("file")).alias("media_bundle"),
+                    classify_media("file").alias("media_bundle"),
                     F.col("use_id").alias("use_tid")))
 
 
@@ -285,5 +284,5 @@ def add_media(sheet: DataFrame, nodes: DataFrame, terms: DataFrame, default_use:
     ids = F.array_distinct(F.transform("_h", lambda h: h["id"]))
     out = grouped.select(F.col("target").alias("node_id"), "file",
                          F.when(F.size(ids) > 0, ids).otherwise(F.array(default_id)).alias("use_tids"),
-                         classify_media(basename("file")).alias("media_bundle"))
+                         classify_media("file").alias("media_bundle"))
     return out, rejected

@@ -100,24 +100,40 @@ def _session_tz(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
 
 
-def export_nodes_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Records flattened into an export sheet: base columns and text-encoded fields."""
+def _export_sheet(spark: SparkSession, root: str) -> DataFrame:
     return ex.export_nodes(_nodes(spark, root), _terms(spark, root), "repository_item", _session_tz(spark))
 
 
+def export_nodes_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Records flattened into an export sheet: base columns and text-encoded
+    fields. The sheet is written to ``out_dir`` as CSV (by default a new folder
+    under the shared checkpoint folder)."""
+    sheet = _export_sheet(spark, root)
+    ex.write_sheet(sheet, out_dir or work_path(spark, "exported-nodes"), order_by=["node_id"])
+    return sheet
+
+
 # The saved view exported by default: members of collection 101 that are published.
 def default_view_predicate():
     return F.coalesce(F.array_contains("member_of", F.lit(101).cast("long")), F.lit(False)) & F.col("status")
 
 
-def export_view_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Records chosen by a predicate, de-duplicated, exported with node_id, title and the requested fields."""
-    return ex.export_view(_nodes(spark, root), default_view_predicate(), ["field_identifier"])
+def export_view_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Records chosen by a predicate, de-duplicated, exported with node_id,
+    title and the requested fields. The sheet is written to ``out_dir`` as CSV
+    (by default a new folder under the shared checkpoint folder)."""
+    sheet = ex.export_view(_nodes(spark, root), default_view_predicate(), ["field_identifier"])
+    ex.write_sheet(sheet, out_dir or work_path(spark, "exported-view"), order_by=["node_id"])
+    return sheet
 
 
-def write_sheet_with_meta_rows(spark: SparkSession, root: str) -> DataFrame:
-    """An export sheet with field label and cardinality rows after the header."""
-    return ex.meta_rows(read_table(spark, root, "field_specs"), "repository_item")
+def write_sheet_with_meta_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """An export sheet with field label and cardinality rows before the
+    records, written to ``out_dir`` as CSV (by default a new folder under the
+    shared checkpoint folder). Returns the labels and cardinalities."""
+    meta = ex.meta_rows(read_table(spark, root, "field_specs"), "repository_item")
+    ex.write_sheet(_export_sheet(spark, root), out_dir or work_path(spark, "exported-sheet"), meta, ["node_id"])
+    return meta
 
 
 def media_report(spark: SparkSession, root: str) -> DataFrame:
@@ -156,15 +172,15 @@ def orphan_media(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_files_by_use(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Copy each record's original files into ``out_dir/<node_id>/<name>``
-    (by default a new folder under the shared checkpoint folder) and list
+    """Copy each record's original files into
+    ``out_dir/<node_id>/<file_id>/<name>`` (by default a new folder under the shared checkpoint folder) and list
     them with their output name and size. The bytes are written by the
     tasks when the result is computed."""
     terms = _terms(spark, root)
     listing = md.files_by_use(_nodes(spark, root), read_table(spark, root, "catalog_media"),
                               read_table(spark, root, "catalog_files"), md.use_term_id(terms, md.ORIGINAL_FILE))
     target = out_dir if out_dir is not None else work_path(spark, "exported-files")
-    written = md.write_file_bytes(listing, target, keep=("file_id",))
+    written = md.write_file_bytes(listing, target)
     return written.select("node_id", "file_id", "out_name", "n_bytes")
 
 

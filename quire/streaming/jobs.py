@@ -89,9 +89,12 @@ def start_sheet_validation(spark: SparkSession, sheet_dir: str, schema: T.Struct
     rows = (_source(spark, schema, max_files_per_trigger)
             .parquet(sheet_dir).select("sheet", "row_no", "id", "field_edtf_date", "field_coordinates")
             .dropDuplicates(["sheet", "row_no"]))
-    kept = rows.withColumn("key", strip("id")).filter((F.col("key") != "") & ~F.col("key").startswith("#"))
-    per_key = (_row_errors(kept).groupBy("sheet", "key")
-               .agg(F.count("*").alias("n"), F.sum(F.col("_local_error").cast("long")).alias("e")))
+    key = strip("id")
+    # Rows that are not kept have a null key and count as none: a sheet without others is still reported.
+    keyed = rows.withColumn("key", F.when((key != "") & ~key.startswith("#"), key))
+    error = F.col("key").isNotNull() & F.col("_local_error")
+    per_key = (_row_errors(keyed).groupBy("sheet", "key")
+               .agg(F.count("key").alias("n"), F.sum(error.cast("long")).alias("e")))
     writer = (per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

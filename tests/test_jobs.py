@@ -10,8 +10,11 @@ import duckdb
 from pyspark.sql import functions as F
 
 from quire.operators import fields as fd
+from quire.operators.export import write_sheet
 from quire.operators.hooks import map_entities
+from quire.operators.media import write_file_bytes
 from quire.plans import catalog, sheets
+from quire.sources.sheets import read_sheet_files
 from quire.streaming import jobs
 from quire.tables import read_table
 
@@ -111,7 +114,6 @@ def test_created_nodes_stream_restarts_without_repeats(spark, scratch):
 
 
 def test_sheet_files_numbered_per_file(spark, tmp_path):
-    from quire.sources.sheets import read_sheet_files
     # made-up sheets: a quoted multi-line cell, non-Latin text, an empty
     # quoted cell next to an empty unquoted one, and a tab-separated file
     (tmp_path / "a.csv").write_text('id,title\n1,"two\nlines"\n2,Ελληνικά\n3,""\n', encoding="utf-8")
@@ -129,7 +131,39 @@ def test_exported_files_hold_their_bytes(spark, sf_dir, tmp_path):
                .select("file_id", "content").collect()}
     assert len(got) > 0
     for r in got:
-        data = (tmp_path / str(r.node_id) / r.out_name).read_bytes()
+        data = (tmp_path / str(r.node_id) / str(r.file_id) / r.out_name).read_bytes()
         assert r.n_bytes == len(data)
-        if sum(1 for x in got if x.node_id == r.node_id and x.out_name == r.out_name) == 1:
-            assert data == content[r.file_id]
+        assert data == content[r.file_id]
+
+
+def test_equal_file_names_of_one_node_are_all_written(spark, tmp_path):
+    # made-up files of one node: two share a name
+    files = spark.createDataFrame([(1, 7, "a.txt", b"one"), (1, 8, "a.txt", b"two")],
+                                  "node_id long, file_id long, out_name string, content binary")
+    paths = {r.file_id: r.path for r in write_file_bytes(files, str(tmp_path)).collect()}
+    assert {i: open(p, "rb").read() for i, p in paths.items()} == {7: b"one", 8: b"two"}
+
+
+def test_written_sheet_reads_back(spark, tmp_path):
+    # made-up cells: quotes, a line feed, outer spaces, an empty cell and none
+    rows = [(n, t) for n, t in enumerate(['say "hi"', "two\nlines", " x ", "", None, "back\\slash", "a,b"])]
+    sheet = spark.createDataFrame(rows, "node_id long, title string").repartition(3)
+    meta = spark.createDataFrame([("cardinality", "title", "1"), ("label", "title", "Title")],
+                                 "kind string, field_name string, value string")
+    out = str(tmp_path / "sheet")
+    write_sheet(sheet, out, meta, ["node_id"])
+    got = [(r.sheet, r.row_no, r.node_id, r.title) for r in read_sheet_files(spark, [out]).collect()]
+    cells = [x[2:] for x in sorted(got)]
+    assert cells == [(None, "Title"), (None, "1"), *((str(n), t) for n, t in rows)]
+
+
+def test_sheet_without_kept_rows_is_reported(spark, scratch):
+    # made-up sheets: one holds only a comment row, one a repeated key and a bad date
+    rows = spark.createDataFrame(
+        [("none", 1, "# note", "bad", None), ("some", 1, "k", None, None), ("some", 2, "k", None, None),
+         ("some", 3, "m", "not a date", None), ("some", 4, "n", "2001", None), ("some", 5, None, "bad", None)],
+        "sheet string, row_no long, id string, field_edtf_date string, field_coordinates string")
+    rows.write.parquet(f"{scratch}/in")
+    jobs.start_sheet_validation(spark, f"{scratch}/in", rows.schema, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_sheet_validation(spark, f"{scratch}/out").collect())
+    assert got == [("none", 0, 0), ("some", 4, 3)]
