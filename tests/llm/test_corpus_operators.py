@@ -198,6 +198,16 @@ def test_scores_prefer_text_like_the_corpus(docs, spark):
     assert a.score > b.score and b.n_known == 1 and (c.n_tokens, c.score) == (1, 0)
 
 
+def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch):
+    def scores():
+        found = scoring.score(docs, *scoring.learn(docs)).collect()
+        return sorted((r.doc_id is None, r.doc_id or 0, r.n_known, r.base_score, r.score) for r in found)
+
+    whole = scores()
+    monkeypatch.setattr(scoring, "FREQUENT", 20)
+    assert np.allclose(np.array(scores(), float), np.array(whole, float))
+
+
 @pytest.mark.parametrize("run", [passage_dedup.remove_repeats, near_dedup.drop_near_duplicates])
 def test_empty_tables(empty, run):
     assert run(empty).count() == 0
