@@ -208,6 +208,13 @@ def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch):
     assert np.allclose(np.array(scores(), float), np.array(whole, float))
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    texts = spark.createDataFrame([(i, "red green blue white ") for i in range(5)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "red green blue white "), (2, "white green red blue ")], texts.schema)
+    a, b = sorted(scoring.score(tests, *scoring.learn(texts)).collect(), key=lambda r: r.doc_id)
+    assert a.score > b.score and a.base_score == pytest.approx(b.base_score)
+
+
 @pytest.mark.parametrize("run", [passage_dedup.remove_repeats, near_dedup.drop_near_duplicates])
 def test_empty_tables(empty, run):
     assert run(empty).count() == 0
