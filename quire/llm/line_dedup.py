@@ -1,11 +1,11 @@
 """Removing runs of lines that occur earlier in the corpus.
 
-The corpus is a sequence of line ids, and its suffixes are sorted by prefix
-doubling: the name of a run of lines is made of the names of its two halves.
-After every round, suffixes that are alone with their name are settled. What
-shares a name at the last round lies in one interval of the suffix array with a
-common prefix of ``MIN_LINES`` lines; overlapping ones make up the maximal
-repeated runs, of which the first copy stays."""
+A run of lines goes when it occurs earlier and is long enough: it has
+``MIN_LINES`` lines or ``MIN_WORDS`` words, so a single long line will do. Every
+line of such a run, however long the run is, lies in a shortest run that is long
+enough and starts or ends at some line. Only these are compared, in two rounds:
+first single lines, then runs whose lines all occur more than once. Names of
+runs are made of the names of their parts by doubling. The first copy stays."""
 
 from __future__ import annotations
 
@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quire.llm.blocks import (Found, among, ask, covered, doc_order, earlier, elsewhere, first_of_each, visit,
-                              write_blocks)
-from quire.llm.text import hash_spans, hash_windows, utf8
+from quire.llm.blocks import Found, among, ask, doc_order, earlier, elsewhere, first_of_each, visit, write_blocks
+from quire.llm.text import hash_spans, hash_windows, utf8, words
 
-#: Shortest run that is removed, a power of two.
+#: A repeated run is removed if it has so many lines or so many words.
 MIN_LINES = 4
+MIN_WORDS = 20
 
 
 class Lines:
@@ -38,26 +38,36 @@ class Lines:
         self.starts = np.concatenate([[0], self.ends + 1])[:len(self.ends)]
         self.first = np.searchsorted(self.starts, bounds + np.arange(len(bounds)))
         self.doc = np.repeat(np.arange(len(texts)), np.diff(self.first))
-        self.left = self.first[self.doc + 1] - np.arange(len(self.doc))  # lines up to the document's end
         self.names = hash_spans(data, self.starts, self.ends)
-
-    def open_runs(self, width: int, found: Found) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and names of runs of ``width`` lines whose halves both occur more than once."""
-        alive = self.left >= width
-        if width > 1:
-            half = width // 2
-            starts, names = self.open_runs(half, found)
-            again = np.zeros(len(alive) + half, bool)
-            again[starts[first_of_each(names)[1] | among(names, found[f"runs{half}"])]] = True
-            alive &= again[:len(alive)] & again[half:]
-        starts = np.flatnonzero(alive)
-        return starts, hash_windows(self.names, width)[starts] if len(starts) else np.zeros(0, np.uint64)
+        heads, _, _ = words(data, np.array([0, len(data)]))
+        self.words = np.searchsorted(heads, np.append(self.starts, len(data)))  # words before each line
+
+    def runs(self, found: Found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, numbers of lines and names of the shortest runs that are long
+        enough and whose lines all occur more than once, in order of their starts."""
+        n = len(self.names)
+        edges = np.arange(n)
+        # The shortest run from every line on, and the shortest one up to every line.
+        ends = np.minimum(np.searchsorted(self.words, self.words[:-1] + MIN_WORDS), edges + MIN_LINES)
+        starts = np.maximum(np.searchsorted(self.words, self.words[1:] - MIN_WORDS, "right") - 1, edges + 1 - MIN_LINES)
+        starts, ends = np.concatenate([edges, starts]), np.concatenate([ends, edges + 1])
+        inside = (starts >= 0) & (ends <= n)
+        starts, ends = starts[inside], ends[inside]
+        again = first_of_each(self.names)[1] | among(self.names, found["lines"])
+        single = np.concatenate([[0], np.cumsum(~again)])
+        open_ = (self.doc[starts] == self.doc[ends - 1]) & (single[starts] == single[ends])
+        spans = np.unique(starts[open_] * (MIN_LINES + 1) + (ends - starts)[open_])
+        starts, sizes = spans // (MIN_LINES + 1), spans % (MIN_LINES + 1)
+        names = np.zeros(len(spans), np.uint64)
+        for size in np.unique(sizes).tolist():
+            names[sizes == size] = hash_windows(self.names, size)[starts[sizes == size]] + np.uint64(size)
+        return starts, sizes, names
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove every line in a run of ``MIN_LINES`` lines that also starts earlier:
-    in a document with a smaller ``doc_id`` or before it in the same one. Runs
-    are judged on the input, not on what is left.
+    """Remove every line in a run of ``MIN_LINES`` lines or ``MIN_WORDS`` words
+    that also starts earlier: in a document with a smaller ``doc_id`` or before
+    it in the same one. Runs are judged on the input, not on what is left.
 
     All columns are kept; ``n_lines`` and ``n_removed`` are added, in place of any
     columns of those names. A null text stays null and an empty one is one empty
@@ -66,22 +76,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     blocks = write_blocks(docs)
 
-    def send(width: int):
-        def question(rows: pa.RecordBatch, found: Found) -> tuple[np.ndarray, np.ndarray]:
-            text = Lines(rows)
-            starts, names = text.open_runs(width, found)
-            first, _ = first_of_each(names)
-            return names[first], doc_order(rows)[text.doc[starts[first]]]
-        return question
+    def lines(rows: pa.RecordBatch, found: Found) -> tuple[np.ndarray, None]:
+        return np.unique(Lines(rows).names), None
+
+    def runs(rows: pa.RecordBatch, found: Found) -> tuple[np.ndarray, np.ndarray]:
+        text = Lines(rows)
+        starts, _, names = text.runs(found)
+        first, _ = first_of_each(names)
+        return names[first], doc_order(rows)[text.doc[starts[first]]]
 
     def clean(block: int, rows: pa.RecordBatch, found: Found) -> Iterator[pa.RecordBatch]:
         text = Lines(rows)
-        starts, names = text.open_runs(MIN_LINES, found)
+        starts, sizes, names = text.runs(found)
         later = np.ones(len(names), bool)
         later[first_of_each(names)[0]] = False
-        marks = np.zeros(len(text.starts), bool)
-        marks[starts[later | among(names, found[f"runs{MIN_LINES}"])]] = True
-        gone = covered(marks, MIN_LINES, len(marks))
+        later |= among(names, found["runs"])
+        steps = np.zeros(len(text.starts) + 1, np.int64)
+        np.add.at(steps, starts[later], 1)
+        np.add.at(steps, (starts + sizes)[later], -1)
+        gone = np.cumsum(steps[:-1]) > 0
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[text.first])
         texts = rows.column("text").to_pylist()
         for i in np.flatnonzero(removed).tolist():
@@ -92,11 +105,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(text.first)), pa.array(removed)],
                                          [*rows.schema.names, "n_lines", "n_removed"])
 
-    found: dict[str, DataFrame] = {}
-    width = 1
-    while width < MIN_LINES:
-        found[f"runs{width}"] = ask(blocks, found, send(width), elsewhere)
-        width *= 2
-    found[f"runs{MIN_LINES}"] = ask(blocks, found, send(MIN_LINES), earlier)
+    found = {"lines": ask(blocks, {}, lines, elsewhere)}
+    found["runs"] = ask(blocks, found, runs, earlier)
     return visit(blocks, found, clean, StructType(
         [*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_removed", LongType())]))

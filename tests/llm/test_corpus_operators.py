@@ -84,9 +84,27 @@ def test_bytes_match_brute_force(docs, rows):
 
 
 def test_lines_match_brute_force(docs, rows):
+    seen, expected = set(), []
+    for doc_id, text in in_order(rows):
+        lines = (text or "").split("\n")
+        gone = [False] * len(lines)
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if j - i >= line_dedup.MIN_LINES or len(WORDS.findall(" ".join(run))) >= line_dedup.MIN_WORDS:
+                    if run in seen:
+                        gone[i:j] = [True] * (j - i)
+                    seen.add(run)
+        expected.append((doc_id, "\n".join(x for x, g in zip(lines, gone) if not g), sum(gone)))
     found = line_dedup.remove_repeats(docs).collect()
-    expected = without_repeats(rows, lambda t: t.split("\n"), line_dedup.MIN_LINES)
-    same([(r.doc_id, r.text or "", r.n_removed) for r in found], [(i, "\n".join(x), n) for i, x, n in expected])
+    same([(r.doc_id, r.text or "", r.n_removed) for r in found], expected)
+
+
+def test_a_long_line_and_the_short_one_after_it_are_removed(spark):
+    long = " ".join(f"w{i}" for i in range(line_dedup.MIN_WORDS))
+    texts = spark.createDataFrame([(1, f"{long}\nend"), (2, f"new\n{long}\nend"), (3, "end")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_dedup.remove_repeats(texts).collect())
+    assert found == [(1, f"{long}\nend"), (2, "new"), (3, "end")]
 
 
 def test_near_duplicates_match_all_pairs(docs, rows):
