@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quire.functions.text import all_digits, clean_cell, split_parts, stem, strip, trimmed_parts
-from quire.operators.fields import cap
+from quire.functions.values import created_valid, edtf_valid
+from quire.operators.fields import cap, decode_geolocations, decode_links, split_typed_relations, truncate_each
 from quire.operators.files import classify_media
 from quire.operators.ids import assign_ids_after
 from quire.operators.media import ORIGINAL_FILE, media_from_file_columns
 from quire.operators.prepare import kept_rows
-from quire.operators.terms import ID_AND_NAME, SUBJECT_VOCABS, decode_references
+from quire.operators.quality import LANGCODES
+from quire.operators.terms import AGENT_VOCABS, ID_AND_NAME, SUBJECT_VOCABS, decode_references, resolve_values
 
 
 
@@ -139,7 +141,8 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
     manifest = created.select("node_id", "id", "title", "file", "parent_node_id")
     output = created.select("sheet", "id", "node_id", "title", "model_tid", "parent_node_id", "status")
     return ChangeResult(output=output, ledger=ledger, issues=issues, manifest=manifest,
-                        extra={"media": media, "nodes": _new_node_rows(created, job)})
+                        extra={"media": media, "nodes": nodes.unionByName(
+                            _new_node_rows(created, record_fields(numbered, terms, nodes), job), allowMissingColumns=True)})
 
 
 def stable_uuid(*parts: str | Column) -> Column:
@@ -150,18 +153,88 @@ def stable_uuid(*parts: str | Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def _new_node_rows(created: DataFrame, job: str = "create") -> DataFrame:
-    """Created rows in the catalogue node layout (base fields only)."""
-    return created.select(
+# Columns that record fields are read from, beside the key; a sheet may lack some.
+RECORD_CELLS = ("field_member_of", "field_weight", "field_subject", "field_linked_agent", "field_edtf_date",
+                "field_coordinates", "field_related_link", "field_identifier", "langcode", "created", "url_alias",
+                "revision_log")
+SUBJECT_CARDINALITY, COORDINATE_CARDINALITY, IDENTIFIER_LENGTH = 3, 2, 64
+
+
+def _with_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with a column of NULL texts for each of ``columns`` that it lacks."""
+    return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
+
+
+def record_fields(rows: DataFrame, terms: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every catalogue field that a sheet row gives, by ``(sheet, row_no)``.
+
+    Cells are cleaned first. Values that do not resolve or are not valid are
+    left out; a list without values is empty."""
+    key = ["sheet", "row_no"]
+    cells = _with_columns(rows, RECORD_CELLS).select(
+        *key, *[F.array_join(trimmed_parts(clean_cell(c)), "|").alias(c) for c in RECORD_CELLS])
+    terms = _with_columns(terms, ["uri"])
+    nodes = _with_columns(nodes, ["url_alias"])
+    subjects = decode_references(cells, "field_subject", terms, SUBJECT_VOCABS, SUBJECT_CARDINALITY) \
+        .select(*key, F.col("ids").alias("_subjects"))
+    relations = (cells.select(*key, F.posexplode(split_typed_relations("field_linked_agent")).alias("pos", "r"))
+                 .select(*key, "pos", "r.rel_type", "r.target"))
+    agents = (resolve_values(relations, "target", terms, AGENT_VOCABS).filter("term_id IS NOT NULL").groupBy(*key)
+              .agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "rel_type", "term_id"))), lambda a: F.struct(
+                  a["rel_type"].alias("rel_type"), a["term_id"].cast("string").alias("target_id"),
+                  F.lit("taxonomy_term").alias("target_type"))).alias("_agents")))
+    members = (resolve_aliases(cells, nodes).filter("node_id IS NOT NULL").groupBy(*key)
+               .agg(F.array_distinct(F.transform(F.array_sort(F.collect_list(F.struct("position", "node_id"))),
+                                                 lambda m: m["node_id"])).alias("_members")))
+    aliases = set_url_aliases(cells, nodes).filter("accepted").select(*key, F.col("alias").alias("_alias"))
+
+    def filled(values: Column, kind: str) -> Column:
+        return F.coalesce(values, F.array().cast(kind))
+
+    for found in (subjects, agents, members, aliases):
+        cells = cells.join(found, key, "left")
+    return cells.select(
+        *key, filled(F.col("_members"), "array<bigint>").alias("member_of"), F.col("_alias").alias("url_alias"),
+        F.when(all_digits("field_weight"), F.col("field_weight").try_cast("long")).alias("weight"),
+        filled(F.col("_subjects"), "array<bigint>").alias("field_subject"),
+        filled(F.col("_agents"), "array<struct<rel_type:string,target_id:string,target_type:string>>")
+        .alias("field_linked_agent"),
+        filled(F.array_distinct(F.filter(trimmed_parts("field_edtf_date"), edtf_valid)), "array<string>")
+        .alias("field_edtf_date"),
+        filled(decode_geolocations("field_coordinates", COORDINATE_CARDINALITY), "array<struct<lat:string,lng:string>>")
+        .alias("field_coordinates"),
+        filled(decode_links("field_related_link"), "array<struct<uri:string,title:string>>").alias("field_related_link"),
+        filled(F.array_distinct(truncate_each(trimmed_parts("field_identifier"), IDENTIFIER_LENGTH)), "array<string>")
+        .alias("field_identifier"),
+        F.when(F.col("langcode").isin(list(LANGCODES)), F.col("langcode")).otherwise("en").alias("langcode"),
+        F.when(created_valid("created"), F.try_to_timestamp("created", F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+        .otherwise(F.current_timestamp()).alias("created"),
+        F.nullif("revision_log", F.lit("")).alias("revision_log"))
+
+
+def _new_node_rows(created: DataFrame, fields: DataFrame, job: str = "create") -> DataFrame:
+    """Created rows in the catalogue node layout. A parent created from the
+    same sheet is the only one."""
+    return created.join(fields, ["sheet", "row_no"]).select(
         "node_id", F.lit("repository_item").alias("bundle"), "title",
         stable_uuid(F.lit(job), F.col("node_id").cast("string")).alias("uuid"),
-        F.lit(1).cast("long").alias("uid"), F.lit("en").alias("langcode"), "status",
-        F.lit(False).alias("promote"), F.current_timestamp().alias("created"),
-        F.current_timestamp().alias("changed"),
-        F.when(F.col("parent_node_id").isNotNull(), F.array("parent_node_id"))
-        .otherwise(F.array().cast("array<long>")).alias("member_of"),
+        F.lit(1).cast("long").alias("uid"), "langcode", "status", F.lit(False).alias("promote"), "created",
+        F.current_timestamp().alias("changed"), "url_alias", "revision_log",
+        F.when(F.col("parent_node_id").isNotNull(), F.array("parent_node_id")).otherwise(F.col("member_of"))
+        .alias("member_of"), "weight",
         F.when(F.col("model_tid").isNotNull(), F.array("model_tid"))
-        .otherwise(F.array().cast("array<long>")).alias("field_model"))
+        .otherwise(F.array().cast("array<long>")).alias("field_model"),
+        "field_subject", "field_linked_agent", "field_edtf_date", "field_coordinates", "field_related_link",
+        "field_identifier", F.array().cast("array<string>").alias("field_local_identifier"))
+
+
+def patched(nodes: DataFrame, changes: DataFrame) -> DataFrame:
+    """All nodes, with the columns of ``changes`` replaced where it has the ``node_id``."""
+    names = [c for c in changes.columns if c != "node_id"]
+    new = changes.select("node_id", F.struct(*names).alias("_new"))
+    joined = nodes.join(new, "node_id", "left")
+    return joined.select(*[F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c)
+                           if c in names else F.col(c) for c in nodes.columns])
 
 
 def chain_parents(rows: DataFrame) -> DataFrame:
@@ -267,7 +340,8 @@ def update_replace(sheet: DataFrame, nodes: DataFrame, terms: DataFrame,
         F.when(F.col("p_subject").isNotNull(), F.col("p_subject_ids")).otherwise(F.col("field_subject"))
         .alias("field_subject"),
         F.coalesce("p_log", "revision_log").alias("revision_log"))
-    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"))
+    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"),
+                        extra={"nodes": patched(nodes, output)})
 
 
 def _rejected_issues(rejected: DataFrame, rule: str) -> DataFrame:
@@ -324,7 +398,10 @@ def update_append(sheet: DataFrame, nodes: DataFrame, coordinate_cap: int = 2) -
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("value"),
         F.lit("values_capped").alias("rule"), F.lit("warning").alias("severity"))
     issues = _rejected_issues(rejected, "unknown_target").unionByName(capped)
-    return ChangeResult(output=output, issues=issues)
+    pairs = F.transform("coordinates", lambda x: F.struct(F.substring_index(x, ",", 1).alias("lat"),
+                                                          F.regexp_extract(x, r"^[^,]*,(.*)$", 1).alias("lng")))
+    changed = output.select("node_id", "field_identifier", pairs.alias("field_coordinates"))
+    return ChangeResult(output=output, issues=issues, extra={"nodes": patched(nodes, changed)})
 
 
 def update_clear(sheet: DataFrame, nodes: DataFrame, fields: Sequence[str]) -> ChangeResult:
@@ -336,7 +413,11 @@ def update_clear(sheet: DataFrame, nodes: DataFrame, fields: Sequence[str]) -> C
                            .alias("field")).filter(F.col("field").isNotNull()).distinct())
     targets = rows.select("sheet", "target").distinct()
     output = targets.join(present, "sheet").select(F.col("target").alias("node_id"), "field").distinct()
-    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"))
+    cleared = nodes.join(output.groupBy("node_id").agg(F.collect_set("field").alias("_cleared")), "node_id", "left")
+    left = cleared.select(*[
+        F.when(F.array_contains("_cleared", c), F.array().cast(nodes.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+        if c in fields else F.col(c) for c in nodes.columns])
+    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"), extra={"nodes": left})
 
 
 # ---- deletes -----------------------------------------------------------------

@@ -16,6 +16,7 @@ from quire.operators.prepare import kept_rows
 from quire.operators.terms import append_terms, create_terms, update_terms as apply_term_updates
 from quire.plans import sql_text as sq
 from quire.plans.sheets import media_bundle_sql
+from quire.session import work_path
 from quire.tables import read_table
 
 
@@ -23,11 +24,19 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
     return kept_rows(read_table(spark, root, "sheet_rows"))
 
 
+def _written(spark: SparkSession, result: ch.ChangeResult, name: str) -> DataFrame:
+    """Write everything a change produces, the new catalogue included, to a
+    fresh folder under the checkpoint folder, and return its output from there."""
+    path = work_path(spark, name)
+    ch.write_snapshot(result, path)
+    return spark.read.parquet(f"{path}/output")
+
+
 def create_nodes_from_sheets(spark: SparkSession, root: str) -> DataFrame:
     """One new record per kept create-sheet row, with cleaned title, model and parent links."""
     result = ch.create_nodes(read_table(spark, root, "sheet_rows"), read_table(spark, root, "vocab_terms"),
                              read_table(spark, root, "catalog_nodes"))
-    return result.output
+    return _written(spark, result, "created_nodes")
 
 
 def create_nodes_from_files(spark: SparkSession, root: str) -> DataFrame:
@@ -57,14 +66,16 @@ def add_media_to_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def update_nodes_replace(spark: SparkSession, root: str) -> DataFrame:
     """Records after replace-mode updates: the last non-blank cell replaces each field."""
-    out = ch.update_replace(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
-                            read_table(spark, root, "vocab_terms")).output
+    result = ch.update_replace(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
+                               read_table(spark, root, "vocab_terms"))
+    out = _written(spark, result, "replaced_nodes")
     return out.select("node_id", "title", "field_identifier", "status", "field_subject")
 
 
 def update_nodes_append(spark: SparkSession, root: str) -> DataFrame:
     """Records after append-mode updates: new values follow old ones, de-duplicated and capped."""
-    out = ch.update_append(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes")).output
+    result = ch.update_append(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"))
+    out = _written(spark, result, "appended_nodes")
     return out.select("node_id", "field_identifier", "coordinates")
 
 
@@ -74,8 +85,9 @@ CLEARABLE_FIELDS = ("field_subject", "field_identifier", "field_coordinates", "f
 
 def update_nodes_clear(spark: SparkSession, root: str) -> DataFrame:
     """Record fields emptied by delete-mode update sheets."""
-    return ch.update_clear(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
-                           CLEARABLE_FIELDS).output
+    result = ch.update_clear(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
+                             CLEARABLE_FIELDS)
+    return _written(spark, result, "cleared_nodes")
 
 
 def delete_nodes_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +95,7 @@ def delete_nodes_cascade(spark: SparkSession, root: str) -> DataFrame:
     result = ch.delete_nodes(read_table(spark, root, "update_rows").select("sheet", "row_no", "node_id"),
                              read_table(spark, root, "catalog_nodes"), read_table(spark, root, "catalog_media"),
                              read_table(spark, root, "catalog_files"))
-    return result.output
+    return _written(spark, result, "deleted_nodes")
 
 
 def rollback_created_nodes(spark: SparkSession, root: str) -> DataFrame:

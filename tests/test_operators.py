@@ -81,6 +81,28 @@ def test_rollback_undoes_create(spark):
     assert result.extra["media"].count() == 1
 
 
+def test_created_records_hold_every_field_of_their_row(spark, sf_dir, scratch):
+    nodes, terms = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("catalog_nodes", "vocab_terms"))
+    subject = terms.filter("vocab = 'subject'").first().term_id
+    agent = terms.filter("vocab = 'person'").first().term_id
+    sheet = spark.createDataFrame(
+        [("s", 1, "a", "A", "/collections/ararel", f"{subject}|{subject}", f"relators:pht:{agent}", "1987|soon",
+          "+1.50,-2", "http://x.org%%X", "i1| i2", "fr", "2021-09-28T02:56:06+00:00", "4", None, None, None, None)],
+        "sheet string, row_no long, id string, title string, field_member_of string, field_subject string, "
+        "field_linked_agent string, field_edtf_date string, field_coordinates string, field_related_link string, "
+        "field_identifier string, langcode string, created string, field_weight string, field_model string, "
+        "parent_id string, published string, file string")
+    ch.write_snapshot(ch.create_nodes(sheet, terms, nodes), scratch)
+    written = spark.read.parquet(f"{scratch}/nodes")
+    assert written.columns == nodes.columns and written.count() == nodes.count() + 1
+    new, = written.join(nodes, "node_id", "left_anti").collect()
+    assert (new.langcode, new.weight, new.created.year, new.member_of) == ("fr", 4, 2021, [101])
+    assert new.field_subject == [subject] and new.field_edtf_date == ["1987"] and new.field_identifier == ["i1", "i2"]
+    assert [tuple(a) for a in new.field_linked_agent] == [("relators:pht", str(agent), "taxonomy_term")]
+    assert [tuple(c) for c in new.field_coordinates] == [("+1.50", "-2")]
+    assert [tuple(u) for u in new.field_related_link] == [("http://x.org", "X")]
+
+
 def test_resume_equals_unbroken_run(spark):
     rows = spark.createDataFrame([("s", 1, "a", None), ("s", 2, "b", "a"), ("s", 3, "c", "b")],
                                  "sheet string, row_no long, key string, parent_id string")
