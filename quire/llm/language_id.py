@@ -21,8 +21,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from quire.llm.text import hash_spans, slices, utf8, words
 
 UNDETERMINED = "und"
-#: The bounded sample that each language is learned from: so many labelled
-#: documents, so many characters of each, so many bytes of distinct words.
+#: The bounded sample that each language is learned from: so many distinct
+#: labelled texts, so many characters of each, so many bytes of distinct words.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 4000
 SAMPLE_BYTES = 60_000
@@ -83,12 +83,17 @@ class SuffixAutomaton:
 
 def learn(labelled: DataFrame) -> list[tuple[str, bytes]]:
     """A text of distinct words for every language of ``labelled`` (``doc_id``,
-    ``text``, ``lang``), learned from a bounded sample: the documents first in
-    order of a hash of their text. Rows without a language or text are left out."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-              .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS))
+    ``text``, ``lang``), learned from a bounded sample: the distinct texts first
+    in order of their hash. Rows without a language or text are left out."""
+    texts = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+             .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+             .withColumn("place", F.xxhash64("text")))
+    # Copies of a text share a place and count once.
+    chosen = (texts.select("lang", "place").distinct()
+              .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+              .where(F.col("number") <= SAMPLE_DOCUMENTS).drop("number"))
+    sample = (texts.join(F.broadcast(chosen), ["lang", "place"]).groupBy("lang", "place")
+              .agg(F.min("text").alias("text")))
 
     def vocabulary(rows: pd.DataFrame) -> pd.DataFrame:
         found: dict[str, None] = {}

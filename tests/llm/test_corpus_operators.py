@@ -190,6 +190,14 @@ def test_languages_of_held_out_texts(spark):
     assert all((r.lang_pred, r.score) == ("und", 0) for r in found if r.doc_id >= 60)
 
 
+def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 2)
+    texts = spark.createDataFrame([(i, "kalo" if i % 2 else "miter", "xx") for i in range(8)],
+                                  "doc_id long, text string, lang string")
+    (_, learned), = language_id.learn(texts)
+    assert set(learned.split()) == {b"kalo", b"miter"}
+
+
 @pytest.mark.parametrize("block", [4096, 7])
 def test_neighbours_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
