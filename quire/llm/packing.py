@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from quire.llm.text import gather, hash_spans, slices, utf8
 
 CAPACITY = 2048
-#: Remainders spread together; more give more even windows and cost more time.
+#: Remainders spread together, at least so many and enough to fill so many
+#: windows; more give more even windows and cost more time.
 GROUP = 256
+GROUP_WINDOWS = 32
 #: One remainder in ``FINE_EVERY`` is cut into pieces of at most ``FINE_TOKENS``,
 #: which level the windows; this halves the padding.
 FINE_EVERY = 16
@@ -127,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         tokenizer, known = _tokenizer(tokenizer_path), {}
         sequence = TaskContext.get().partitionId() << 36
         rest: list[tuple] = []
-        seen = 0
+        seen = held = 0  # documents and tokens in ``rest``
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -159,9 +161,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
                     part = ids[start:start + step]
                     rest.append((doc, start, len(part), part.tobytes(), len(ids)))
                 seen += whole < len(ids)
-                if seen == GROUP:
+                held += len(ids) - whole
+                if seen >= GROUP and held >= GROUP_WINDOWS * capacity:
                     yield settle()
-                    seen = 0
+                    seen = held = 0
             if full:
                 yield rows(full)
         if rest:

@@ -198,6 +198,13 @@ def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
     assert set(learned.split()) == {b"kalo", b"miter"}
 
 
+def test_short_texts_fill_their_windows(spark):
+    texts = spark.createDataFrame([(i, "ka") for i in range(3000)], "doc_id long, text string").coalesce(1)
+    found = packing.pack_documents(texts, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect()
+    tokens = sum(r.length for r in found)
+    assert len({r.sequence_id for r in found}) <= -(-tokens // packing.CAPACITY) + 1
+
+
 @pytest.mark.parametrize("block", [4096, 7])
 def test_neighbours_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
