@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quire.llm import (byte_dedup, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing,
                        passage_dedup, pieces, scoring)
 from quire.session import work_path
@@ -198,6 +199,25 @@ def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
     assert set(learned.split()) == {b"kalo", b"miter"}
 
 
+def test_wrong_languages_are_corrected_and_known_ones_kept(spark, monkeypatch):
+    learn = language_id.learn
+    monkeypatch.setattr(language_id, "learn", lambda docs: learn(docs.where("doc_id < 100")))  # rightly labelled ones
+    rng = random.Random(3)
+
+    def text(parts):
+        return " ".join("".join(rng.choices(parts, k=3)) for _ in range(30))
+
+    xx, yy = ["ka", "lo", "mi", "ter"], ["zub", "wen", "gry", "ost"]
+    rows = [(i, text(yy if i % 2 else xx), "yy" if i % 2 else "xx") for i in range(100)]
+    # Made up for the test: ten labels that contradict their text.
+    rows += [(i, text(xx), "yy") for i in range(100, 110)] + [(110, "12 34", "xx"), (111, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert all(found[i] == ("yy" if i % 2 else "xx") for i in range(100))
+    assert all(found[i] == "xx" for i in range(100, 110))
+    assert found[110] == "xx" and 111 not in found
+
+
 def test_short_texts_fill_their_windows(spark):
     texts = spark.createDataFrame([(i, "ka") for i in range(3000)], "doc_id long, text string").coalesce(1)
     found = packing.pack_documents(texts, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect()
