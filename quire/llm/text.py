@@ -13,25 +13,27 @@ import pyarrow as pa
 
 #: Bytes of text handled at a time, so that memory does not depend on batch size.
 SLICE_BYTES = 4 << 20
-CHUNK = 1 << 18
+CHUNK = 1 << 16
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-# Odd multipliers of polynomial hashes modulo 2**64 and their inverse.
-_BASE = 0x9E3779B97F4A7C15
-_STEP = 0xD6E8FEB86659FD93
+_STEP = 0xD6E8FEB86659FD93  # odd multiplier of hashes of a few values, modulo 2**64
+# Spans of bytes are hashed as polynomials modulo two primes, each with its own base.
+_MODULI = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_812_433_253))
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(CHUNK, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+def _powers(base: int, prime: int) -> np.ndarray:
+    """The first CHUNK powers of ``base``."""
+    steps = np.ones(1, np.uint64)
+    while len(steps) < CHUNK:
+        steps = np.concatenate([steps, steps * np.uint64(pow(base, len(steps), prime)) % np.uint64(prime)])
+    return steps
 
 
-_POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+_TABLES = [(prime, base, _powers(base, prime), _powers(pow(base, -1, prime), prime)) for prime, base in _MODULI]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,27 +89,22 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal spans have equal hashes.
+    """A hash of about 62 bits of each span of bytes; equal spans have equal hashes.
     Spans are ordered and do not overlap."""
-    out = np.empty(len(starts), np.uint64)
+    out = np.zeros(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         base = int(starts[i])
-        j = int(np.searchsorted(ends, base + CHUNK, "right"))
-        if j <= i:  # one span longer than a chunk
-            total, at = 0, 0
-            for k in range(base, int(ends[i]), CHUNK):
-                part = BYTE_HASHES[data[k:min(k + CHUNK, int(ends[i]))]]
-                total = (total + int((part * _POWERS[:len(part)]).sum(dtype=np.uint64))
-                         * pow(_BASE, at, 1 << 64)) % (1 << 64)
-                at += len(part)
-            out[i] = total
-            i += 1
-            continue
-        part = BYTE_HASHES[data[base:int(ends[j - 1])]]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * _POWERS[:len(part)])])
-        s = starts[i:j] - base
-        out[i:j] = (sums[ends[i:j] - base] - sums[s]) * _INVERSES[s]
+        j = max(i + 1, int(np.searchsorted(ends, base + CHUNK, "right")))
+        s, e = starts[i:j] - base, ends[i:j] - base
+        for prime, step, powers, inverses in _TABLES:
+            p, total = np.uint64(prime), np.zeros(j - i, np.uint64)
+            for k in range(0, int(e[-1]), CHUNK):  # more than one piece only for a span longer than that
+                part = data[base + k:base + min(k + CHUNK, int(e[-1]))] + np.uint64(1)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * powers[:len(part)])])
+                found = (sums[np.minimum(e - k, len(part))] - sums[np.maximum(s - k, 0)]) % p
+                total = (total + found * np.uint64(pow(step, k, prime))) % p
+            out[i:j] = (out[i:j] << np.uint64(32)) | (total * inverses[s] % p)
         i = j
     return mix(out)
 
