@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import (byte_dedup, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing, passage_dedup,
-                       pieces, scoring)
+from quire.llm import (byte_dedup, exact_dedup, jaccard_join, language_id, line_dedup, near_dedup, neighbours, packing,
+                       passage_dedup, pieces, scoring, whitening)
 from quire.session import work_path
 from quire.tables import read_table
 
@@ -96,3 +96,13 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by shingles of five words that they have in common."""
+    return jaccard_join.similar_documents(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding projected onto the 16 leading components, each of variance 1."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
