@@ -75,13 +75,12 @@ def inside(matrix: np.ndarray, low: float, high: float, expected: int) -> tuple[
         basis, _ = np.linalg.qr(projected)
         values, mixture = np.linalg.eigh(basis.T @ matrix @ basis)
         basis = basis @ mixture
-        chosen = (values > low) & (values < high)
-        errors = np.linalg.norm(matrix @ basis[:, chosen] - basis[:, chosen] * values[chosen], axis=0)
-        if chosen.sum() == expected and (errors <= 1e-14 * width * np.abs(matrix).max()).all():
-            break
-    if chosen.sum() != expected:
-        raise ArithmeticError(f"{chosen.sum()} of {expected} eigenvalues found between {low} and {high}")
-    return values[chosen], basis[:, chosen]
+        errors = np.linalg.norm(matrix @ basis - basis * values, axis=0)
+        # A value inside may also be a mixture of those outside; then its error stays large.
+        chosen = (values > low) & (values < high) & (errors <= 1e-14 * width * np.abs(matrix).max())
+        if chosen.sum() == expected:
+            return values[chosen], basis[:, chosen]
+    raise ArithmeticError(f"{chosen.sum()} of {expected} eigenvalues found between {low} and {high}")
 
 
 def leading_components(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
