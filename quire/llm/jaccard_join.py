@@ -30,6 +30,12 @@ from quire.session import work_path
 CHANCE_MEETING = 300
 
 
+#: Bits that tell most sets apart before their shingles are compared.
+PARITIES = 512
+#: Documents with the same subset that are compared at once.
+PART = 1024
+
+
 class Plan(NamedTuple):
     """Segments of a band: ``exact`` ones, then ``deleting`` ones; each set leaves out ``spare``."""
 
@@ -101,54 +107,117 @@ def listed(sets: list[np.ndarray], band: int, plan: Plan) -> tuple[np.ndarray, n
     return mix(subset ^ mix(place + np.uint64((band + 1) << 32))), np.concatenate([whole // segments, owner[less]])
 
 
-def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which entries are the first of their key (sorted by key), and links that hold together the ids of each key."""
-    first = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-    hubs = ids[first][np.cumsum(first) - 1]
-    nodes, roots = lowest_reachable(ids[~first], hubs[~first])
-    return first, nodes[nodes != roots], roots[nodes != roots]
-
-
-def candidates(docs: DataFrame, width: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all documents listed under the same subset.
-
-    A task links its own documents first and sends one entry for each subset,
-    so a subset that very many share costs little."""
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For every set, whether it holds an odd number of shingles in each of ``PARITIES``
+    classes. Two sets differ in at least as many shingles as these bits."""
+    bits = np.zeros((len(sets), PARITIES), np.uint8)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate(sets) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(owner * PARITIES + place, minlength=bits.size).reshape(bits.shape) % 2 == 1, axis=1)
+
+
+def may_match(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sizes and parities allow the sets ``a`` and ``b`` to be similar."""
+    x, y = sizes[a], sizes[b]
+    apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=-1)
+    return (9 * apart <= x + y) & (5 * np.minimum(x, y) >= 4 * np.maximum(x, y))
+
+
+def link_runs(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between entries of equal keys (sorted) that may match, as few as
+    connect them: each entry to the smallest id that it reaches."""
+    a, b = [ids[:0]], [ids[:0]]
+    here, step = np.arange(len(keys)), 1
+    while len(here):
+        here = here[here + step < len(keys)]
+        here = here[keys[here] == keys[here + step]]
+        for i in range(0, len(here), 1 << 16):
+            part = here[i:i + (1 << 16)]
+            part = part[may_match(bits, sizes, part, part + step)]
+            a.append(ids[part])
+            b.append(ids[part + step])
+        if step % 32 == 0:  # bounds the links held
+            nodes, roots = lowest_reachable(np.concatenate(a), np.concatenate(b))
+            a, b = [nodes], [roots]
+        step += 1
+    nodes, roots = lowest_reachable(np.concatenate(a), np.concatenate(b))
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
+def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all documents that are listed under the same
+    subset and may match. ``sets`` has the ``id``, size (``n_shingles``) and ``bits`` of one document of each set."""
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, sets = batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text"), width)
+            ids, found = batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text"), width)
             bands: dict[int, list[int]] = {}
-            for i, found in enumerate(sets):
-                for band in (band_of(len(found)), band_of(len(found)) + 1) if len(found) else ():
+            for i, one in enumerate(found):
+                for band in (band_of(len(one)), band_of(len(one)) + 1) if len(one) else ():
                     bands.setdefault(band, []).append(i)
-            keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for band, members in bands.items():
                 if plan := allocate(band):
-                    key, owner = listed([sets[i] for i in members], band, plan)
-                    keys.append(key)
-                    owners.append(ids[members][owner])
-            key, owner = np.concatenate(keys).view(np.int64), np.concatenate(owners)
-            order = np.argsort(key, kind="stable")
-            key, owner = key[order], owner[order]
-            first, a, b = stars(key, owner)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key[first], a])), pa.array(np.concatenate([owner[first], a])),
-                 pa.array(np.concatenate([owner[first], b]))], ["key", "a", "b"])
+                    key, owner = listed([found[i] for i in members], band, plan)
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[members][owner])],
+                                                     ["key", "id"])
+
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Entries whose key has several, numbered within it."""
+        keys, ids, before = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+
+        def numbered(count: int) -> pa.RecordBatch:
+            first = np.concatenate([[True], keys[1:] != keys[:-1]])
+            start = np.flatnonzero(first)
+            place = np.arange(len(keys)) - start[np.cumsum(first) - 1]
+            place[:start[1] if len(start) > 1 else None] += before
+            several = ~first
+            several[:-1] |= ~first[1:]
+            several[0] |= before > 0
+            chosen = np.flatnonzero(several[:count])
+            return pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in (keys, ids, place)], ["key", "id", "place"])
 
-    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            key, a, b = (batch.column(c).to_numpy() for c in ("key", "a", "b"))
-            known = a != b  # links from within a task
-            keys, ids = np.concatenate([last_key, key[~known]]), np.concatenate([last_id, a[~known]])
-            _, one, other = stars(keys, ids)
-            last_key, last_id = keys[-1:], ids[-1:]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([a[known], one])),
-                                              pa.array(np.concatenate([b[known], other]))], ["a", "b"])
-
-    return (docs.mapInArrow(entries, "key long, a long, b long").repartition("key").sortWithinPartitions("key")
-            .mapInArrow(meet, "a long, b long"))
+            if batch.num_rows:
+                keys, ids = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((keys, "key"), (ids, "id")))
+                yield numbered(len(keys) - 1)  # the last entry waits, as more may follow
+                run = int(np.searchsorted(keys, keys[-1]))
+                before = len(keys) - 1 - run + (before if run == 0 else 0)
+                keys, ids = keys[-1:], ids[-1:]
+        if len(keys):
+            yield numbered(1)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = (pa.concat_tables([rest, table]) if rest else table).combine_chunks()
+            if table.num_rows:
+                keys = table.column("key").to_numpy()
+                cut = int(np.searchsorted(keys, keys[-1]))
+                yield link(table.slice(0, cut))
+                rest = table.slice(cut)  # may go on in the next batch
+        if rest:
+            yield link(rest)
+
+    def link(table: pa.Table) -> pa.RecordBatch:
+        keys, ids, sizes = (table.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, PARITIES // 64)
+        a, b = link_runs(keys, ids, sizes, bits)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    path = work_path(docs.sparkSession, "shared")
+    (docs.mapInArrow(entries, "key long, id long").repartition("key").sortWithinPartitions("key")
+     .mapInArrow(shared, "key long, id long, place long").write.parquet(path))
+    found = docs.sparkSession.read.parquet(path)
+    # Very common subsets are cut into parts, and every pair of parts is compared on its own.
+    large = found.where(F.col("place") >= PART).groupBy("key").agg((F.floor(F.max("place") / PART) + 1).alias("parts"))
+    part, other = F.floor(F.col("place") / PART), F.col("other")
+    dealt = (found.join(large, "key", "left").join(sets, "id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+             .select(F.when(F.col("parts").isNull(), F.col("key"))
+                     .otherwise(F.xxhash64("key", F.least(part, other), F.greatest(part, other))).alias("key"),
+                     "id", "n_shingles", "bits"))
+    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -171,17 +240,18 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), width)
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(same, pa.binary())], ["doc_id", "n_shingles", "same"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
+                 pa.array([b.tobytes() for b in parities(sets)], pa.binary())], ["doc_id", "n_shingles", "same", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = written(texts.mapInArrow(measure, "doc_id long, n_shingles long, same binary"), "measured")
+    measured = written(texts.mapInArrow(measure, "doc_id long, n_shingles long, same binary, bits binary"), "measured")
     # Documents with the same set need one representative.
     sets = written(measured.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same")
-                   .agg(F.min("doc_id").alias("id")), "sets")
+                   .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                        F.first("bits").alias("bits")), "sets")
 
-    groups = connected_components(candidates(texts.where("doc_id IS NOT NULL"), width))
-    groups = groups.join(sets.select(F.col("id").alias("node")).distinct(), "node", "left_semi")
+    groups = connected_components(candidates(texts.where("doc_id IS NOT NULL"), sets.drop("same"), width))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
     chosen = written(groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "members"),
                      "candidates")
@@ -195,7 +265,7 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
 
     confirmed = link_groups(marked(texts, chosen.select("doc_id")).join(chosen, "doc_id").mapInArrow(
         full, "group long, members long, id long, hashes binary"), similar_sets)
-    equal = measured.where("n_shingles > 0").join(sets, "same").where("doc_id <> id") \
+    equal = measured.where("n_shingles > 0").join(sets.select("same", "id"), "same").where("doc_id <> id") \
         .select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = connected_components(confirmed.unionByName(equal))
     return (measured.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
