@@ -21,7 +21,6 @@ from quire.session import work_path
 STEPS_PER_UNIT, SHIFT = 64, 1_000_000  # vectors become whole numbers
 LARGEST = float(1 << 52)
 NODES = 8  # points on half a circle
-GROUP = 6  # eigenvalues sought at once
 
 
 def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +66,7 @@ def inside(matrix: np.ndarray, low: float, high: float, expected: int) -> tuple[
     nodes, weights = np.polynomial.legendre.leggauss(NODES)
     turns = np.exp(0.5j * np.pi * (nodes + 1))
     centre, radius = (low + high) / 2, (high - low) / 2
-    size = min(width, expected * 2 + 4)
+    size = min(width, expected * 2 + 2)
     basis = np.random.default_rng(0).standard_normal((width, size))
     for _ in range(40):
         projected = sum(w / 2 * (radius * t * np.linalg.solve((centre + radius * t) * eye - matrix, basis)).real
@@ -90,16 +89,18 @@ def leading_components(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
     top = np.abs(matrix).sum(axis=1).max() * (1 + 1e-9)  # no eigenvalue is greater
     count = min(most, count_above(bands, top * width * 1e-14)) if top else 0
     edge = lru_cache(None)(lambda i: ranked(bands, i, -top, top) if i < width else -top)
-    values, vectors, high, done = [], [], top, 0
+    values, vectors, done = [], [], 0
     while done < count:
-        end = min(done + GROUP, count)
+        end = done + 1
         while end < width and edge(end - 1) - edge(end) <= 1e-10 * top:  # equal ones stay together
             end += 1
-        low = (edge(end - 1) + edge(end)) / 2
-        found, basis = inside(matrix, low, high, end - done)
+        # The circle keeps clear of the neighbours on both sides.
+        gap = min(edge(end - 1) - edge(end), edge(done - 1) - edge(done) if done else top) / 2
+        low, high = edge(end - 1) - gap, edge(done) + gap
+        found, basis = inside(matrix, low, high, count_above(bands, low) - count_above(bands, high))
         values.append(found[::-1])
         vectors.append(basis[:, ::-1])
-        high, done = low, end
+        done = end
     if not values:
         return np.zeros(0), np.zeros((width, 0))
     vectors = np.concatenate(vectors, axis=1)[:, :count]
