@@ -32,6 +32,8 @@ CHANCE_MEETING = 300
 
 #: Bits that tell most sets apart before their shingles are compared.
 PARITIES = 512
+#: Mark of subsets that only count towards ``needed``.
+LEFT_OUT = 2
 #: Documents with the same subset that are compared at once.
 PART = 1024
 
@@ -84,7 +86,8 @@ def allocate(band: int) -> Plan | None:
 
 
 def listed(sets: list[np.ndarray], band: int, plan: Plan) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the subsets under which some sets are listed in a band, and whose they are."""
+    """Keys of the subsets under which some sets are listed in a band, and whose they are.
+    The last bit of a key tells whether the band is odd, the one before it whether the set leaves this subset out."""
     segments = plan.exact + plan.deleting
     values = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -95,16 +98,27 @@ def listed(sets: list[np.ndarray], band: int, plan: Plan) -> tuple[np.ndarray, n
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[order])])
     ends = np.cumsum(counts)
     subsets = sums[ends] - sums[ends - counts]
-    used = np.ones((len(sets), segments), bool)
+    left_out = np.zeros((len(sets), segments), bool)
     if plan.spare:
         smallest = np.argpartition(counts.reshape(-1, segments), plan.spare - 1, axis=1)[:, :plan.spare]
-        np.put_along_axis(used, smallest, False, axis=1)
-    used = used.ravel()
-    whole = np.flatnonzero(used)
-    less = np.flatnonzero(used[cell] & (segment >= plan.exact))
+        np.put_along_axis(left_out, smallest, True, axis=1)
+    left_out = left_out.ravel()
+    whole = np.flatnonzero(~left_out | (plan.deleting == 0))
+    less = np.flatnonzero(~left_out[cell] & (segment >= plan.exact))
     place = np.concatenate([whole % segments, segment[less]]).astype(np.uint64)
     subset = np.concatenate([subsets[whole], subsets[cell[less]] - values[less]])
-    return mix(subset ^ mix(place + np.uint64((band + 1) << 32))), np.concatenate([whole // segments, owner[less]])
+    marks = np.concatenate([left_out[whole], np.zeros(len(less), bool)]) * LEFT_OUT + band % 2
+    keys = mix(subset ^ mix(place + np.uint64((band + 1) << 32))) & ~np.uint64(3) | marks.astype(np.uint64)
+    return keys, np.concatenate([whole // segments, owner[less]])
+
+
+def needed(size: int) -> list[int]:
+    """How many listed subsets a set must share with others, in even and in odd bands.
+
+    Where all segments are exact, two similar sets have more subsets in common than both leave out."""
+    bands = sorted((band_of(size), band_of(size) + 1), key=lambda b: b % 2)
+    plans = [allocate(b) for b in bands]
+    return [1 + 2 * p.spare if p and not p.deleting else 1 for p in plans]
 
 
 def parities(sets: list[np.ndarray]) -> np.ndarray:
@@ -146,7 +160,9 @@ def link_runs(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.nda
 
 def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all documents that are listed under the same
-    subset and may match. ``sets`` has the ``id``, size (``n_shingles``) and ``bits`` of one document of each set."""
+    subset and may match. ``sets`` has the ``id``, size (``n_shingles``), ``bits`` and ``needed`` of one document of each set."""
+
+    subset = F.col("key").bitwiseAND(~LEFT_OUT)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -166,7 +182,8 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
         keys, ids, before = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
 
         def numbered(count: int) -> pa.RecordBatch:
-            first = np.concatenate([[True], keys[1:] != keys[:-1]])
+            same = keys & ~LEFT_OUT
+            first = np.concatenate([[True], same[1:] != same[:-1]])
             start = np.flatnonzero(first)
             place = np.arange(len(keys)) - start[np.cumsum(first) - 1]
             place[:start[1] if len(start) > 1 else None] += before
@@ -180,7 +197,7 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
             if batch.num_rows:
                 keys, ids = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((keys, "key"), (ids, "id")))
                 yield numbered(len(keys) - 1)  # the last entry waits, as more may follow
-                run = int(np.searchsorted(keys, keys[-1]))
+                run = int(np.searchsorted(keys & ~LEFT_OUT, keys[-1] & ~LEFT_OUT))
                 before = len(keys) - 1 - run + (before if run == 0 else 0)
                 keys, ids = keys[-1:], ids[-1:]
         if len(keys):
@@ -205,14 +222,16 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
         a, b = link_runs(keys, ids, sizes, bits)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    path = work_path(docs.sparkSession, "shared")
-    (docs.mapInArrow(entries, "key long, id long").repartition("key").sortWithinPartitions("key")
-     .mapInArrow(shared, "key long, id long, place long").write.parquet(path))
-    found = docs.sparkSession.read.parquet(path)
+    found = (docs.mapInArrow(entries, "key long, id long").repartition(subset).sortWithinPartitions(subset)
+             .mapInArrow(shared, "key long, id long, place long").withColumn("odd", F.col("key").bitwiseAND(1).cast("int")))
+    # Few documents share enough subsets to be similar to any other.
+    enough = (found.groupBy("id", "odd").count().join(sets, "id")
+              .where(F.col("count") >= F.element_at("needed", F.col("odd") + 1)).drop("count", "needed"))
+    found = found.where(F.col("key").bitwiseAND(LEFT_OUT) == 0)
     # Very common subsets are cut into parts, and every pair of parts is compared on its own.
     large = found.where(F.col("place") >= PART).groupBy("key").agg((F.floor(F.max("place") / PART) + 1).alias("parts"))
     part, other = F.floor(F.col("place") / PART), F.col("other")
-    dealt = (found.join(large, "key", "left").join(sets, "id")
+    dealt = (found.join(enough, ["id", "odd"]).join(large, "key", "left")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
              .select(F.when(F.col("parts").isNull(), F.col("key"))
                      .otherwise(F.xxhash64("key", F.least(part, other), F.greatest(part, other))).alias("key"),
@@ -242,14 +261,17 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
-                 pa.array([b.tobytes() for b in parities(sets)], pa.binary())], ["doc_id", "n_shingles", "same", "bits"])
+                 pa.array([b.tobytes() for b in parities(sets)], pa.binary()),
+                 pa.array([needed(len(s)) for s in sets], pa.list_(pa.int32()))],
+                ["doc_id", "n_shingles", "same", "bits", "needed"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = written(texts.mapInArrow(measure, "doc_id long, n_shingles long, same binary, bits binary"), "measured")
+    measured = written(texts.mapInArrow(measure, "doc_id long, n_shingles long, same binary, bits binary, "
+                                               "needed array<int>"), "measured")
     # Documents with the same set need one representative.
     sets = written(measured.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same")
                    .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                        F.first("bits").alias("bits")), "sets")
+                        F.first("bits").alias("bits"), F.first("needed").alias("needed")), "sets")
 
     groups = connected_components(candidates(texts.where("doc_id IS NOT NULL"), sets.drop("same"), width))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
