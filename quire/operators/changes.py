@@ -13,21 +13,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quire.functions.text import all_digits, clean_cell, split_parts, stem, strip, trimmed_parts
 from quire.functions.values import created_valid, edtf_valid
-from quire.operators.fields import cap, decode_geolocations, decode_links, split_typed_relations, truncate_each
+from quire.operators.fields import FieldLimits, cap, decode_geolocations, decode_links, split_typed_relations
 from quire.operators.files import classify_media
 from quire.operators.ids import assign_ids_after
 from quire.operators.media import ORIGINAL_FILE, media_from_file_columns
 from quire.operators.prepare import kept_rows
 from quire.operators.quality import LANGCODES
-from quire.operators.terms import AGENT_VOCABS, ID_AND_NAME, SUBJECT_VOCABS, decode_references, resolve_values
-
+from quire.operators.terms import AGENT_VOCABS, ALL_FORMS, SUBJECT_VOCABS, decode_references, resolve_values
+from quire.session import written
 
 
 def _order() -> Column:
@@ -39,13 +38,15 @@ MAX_TITLE = 255
 
 @dataclass
 class ChangeResult:
-    """Everything a change produces. Frames that are not produced are None."""
+    """Everything a change produces. Frames that are not produced are None;
+    ``details`` are for callers that go on working, and are not written."""
 
     output: DataFrame
     ledger: DataFrame | None = None
     issues: DataFrame | None = None
     manifest: DataFrame | None = None
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    details: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def write_snapshot(result: ChangeResult, out_dir: str, mode: str = "errorifexists") -> None:
@@ -94,7 +95,8 @@ CREATE_FILE_COLUMNS = {"file": ORIGINAL_FILE, "transcript": "Transcript"}
 
 def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str = "create",
                  host: str | None = None, ts: Column | None = None,
-                 file_columns: Mapping[str, str] = CREATE_FILE_COLUMNS) -> ChangeResult:
+                 file_columns: Mapping[str, str] = CREATE_FILE_COLUMNS,
+                 limits: FieldLimits = FieldLimits(), reserved: DataFrame | None = None) -> ChangeResult:
     """Create one node per kept sheet row.
 
     Rejected (reported in ``issues``): rows whose key repeats on another
@@ -104,17 +106,24 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
     of the same sheet whose key equals the cleaned ``parent_id``. The result
     carries ledger entries, a rollback manifest and one media per non-blank
     cell of the ``file_columns`` present in the sheet, with that column's use.
+    Rows named in ``reserved`` (``sheet``, ``key``, ``node_id``) take that ID.
     """
-    # The kept rows feed the key-repeat check, numbering (which reads its
-    # input twice) and the issues: keep them after one scan and one shuffle.
-    # Lost blocks are recomputed from the scan.
-    rows = kept_rows(sheet).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept rows, their numbers and their fields are each needed several times, and
+    # numbers must not change if a task is repeated: each is written once.
+    rows = written(kept_rows(sheet), "kept_rows")
     dup_keys = (rows.groupBy("sheet", "key").agg(F.count("*").alias("_n")).filter("_n >= 2").drop("_n"))
     titled = rows.withColumn("title_clean", _title("title"))
     good = (titled.join(dup_keys, ["sheet", "key"], "left_anti")
             .filter(F.coalesce(F.col("title_clean"), F.lit("")) != ""))
-    numbered = assign_ids_after(good, nodes, "node_id", ("sheet", "row_no"), "node_id")
-    numbered = resolve_model(numbered, terms)
+    if reserved is None:
+        numbered = assign_ids_after(good, nodes, "node_id", ("sheet", "row_no"), "node_id")
+    else:
+        known = good.join(reserved, ["sheet", "key"])
+        taken = nodes.select("node_id").union(reserved.select("node_id"))
+        fresh = assign_ids_after(good.join(reserved, ["sheet", "key"], "left_anti"), taken, "node_id",
+                                 ("sheet", "row_no"), "node_id")
+        numbered = known.unionByName(fresh)
+    numbered = written(resolve_model(numbered, terms), "numbered_rows")
     parents = numbered.select("sheet", F.col("key").alias("_pkey"), F.col("node_id").alias("parent_node_id"))
     created = (numbered.withColumn("_pkey", clean_cell("parent_id"))
                .join(parents, ["sheet", "_pkey"], "left")
@@ -122,7 +131,6 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
                        "model_tid", "parent_node_id", published_status("published").alias("status"),
                        F.col("_pkey").alias("parent_key"),
                        *[c for c in file_columns if c in numbered.columns and c != "file"], "file"))
-    created = created.persist()
     stamp = ts if ts is not None else F.current_timestamp()
     ledger = created.select(stamp.alias("ts"), F.lit(job).alias("job"),
                             F.when(F.col("parent_node_id").isNotNull(), F.col("parent_key")).alias("parent_key"),
@@ -140,9 +148,11 @@ def create_nodes(sheet: DataFrame, terms: DataFrame, nodes: DataFrame, job: str
     media = media_from_file_columns(created, terms, present)
     manifest = created.select("node_id", "id", "title", "file", "parent_node_id")
     output = created.select("sheet", "id", "node_id", "title", "model_tid", "parent_node_id", "status")
+    fields = written(record_fields(numbered, terms, nodes, limits), "record_fields")
+    new_nodes = _new_node_rows(created, fields, job)
     return ChangeResult(output=output, ledger=ledger, issues=issues, manifest=manifest,
-                        extra={"media": media, "nodes": nodes.unionByName(
-                            _new_node_rows(created, record_fields(numbered, terms, nodes), job), allowMissingColumns=True)})
+                        extra={"media": media, "nodes": nodes.unionByName(new_nodes, allowMissingColumns=True)},
+                        details={"new_nodes": new_nodes, "created": created, "fields": fields, "rows": numbered})
 
 
 def stable_uuid(*parts: str | Column) -> Column:
@@ -157,7 +167,8 @@ def stable_uuid(*parts: str | Column) -> Column:
 RECORD_CELLS = ("field_member_of", "field_weight", "field_subject", "field_linked_agent", "field_edtf_date",
                 "field_coordinates", "field_related_link", "field_identifier", "langcode", "created", "url_alias",
                 "revision_log")
-SUBJECT_CARDINALITY, COORDINATE_CARDINALITY, IDENTIFIER_LENGTH = 3, 2, 64
+# Fields whose values are looked up.
+LOOKED_UP = ("field_subject", "field_linked_agent", "member_of", "url_alias")
 
 
 def _with_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -165,17 +176,20 @@ def _with_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
 
 
-def record_fields(rows: DataFrame, terms: DataFrame, nodes: DataFrame) -> DataFrame:
+def record_fields(rows: DataFrame, terms: DataFrame, nodes: DataFrame, limits: FieldLimits = FieldLimits(),
+                  look_up: Sequence[str] = LOOKED_UP) -> DataFrame:
     """Every catalogue field that a sheet row gives, by ``(sheet, row_no)``.
 
     Cells are cleaned first. Values that do not resolve or are not valid are
-    left out; a list without values is empty."""
+    left out; a list without values is empty, a single field without one NULL.
+    Of ``LOOKED_UP`` only the fields in ``look_up`` are filled."""
     key = ["sheet", "row_no"]
     cells = _with_columns(rows, RECORD_CELLS).select(
         *key, *[F.array_join(trimmed_parts(clean_cell(c)), "|").alias(c) for c in RECORD_CELLS])
     terms = _with_columns(terms, ["uri"])
     nodes = _with_columns(nodes, ["url_alias"])
-    subjects = decode_references(cells, "field_subject", terms, SUBJECT_VOCABS, SUBJECT_CARDINALITY) \
+    subjects = decode_references(cells, "field_subject", terms, SUBJECT_VOCABS,
+                                 limits.values.get("field_subject", -1)) \
         .select(*key, F.col("ids").alias("_subjects"))
     relations = (cells.select(*key, F.posexplode(split_typed_relations("field_linked_agent")).alias("pos", "r"))
                  .select(*key, "pos", "r.rel_type", "r.target"))
@@ -191,8 +205,9 @@ def record_fields(rows: DataFrame, terms: DataFrame, nodes: DataFrame) -> DataFr
     def filled(values: Column, kind: str) -> Column:
         return F.coalesce(values, F.array().cast(kind))
 
-    for found in (subjects, agents, members, aliases):
-        cells = cells.join(found, key, "left")
+    for name, column, found in zip(LOOKED_UP, ("_subjects", "_agents", "_members", "_alias"),
+                                   (subjects, agents, members, aliases)):
+        cells = cells.join(found, key, "left") if name in look_up else cells.withColumn(column, F.lit(None))
     return cells.select(
         *key, filled(F.col("_members"), "array<bigint>").alias("member_of"), F.col("_alias").alias("url_alias"),
         F.when(all_digits("field_weight"), F.col("field_weight").try_cast("long")).alias("weight"),
@@ -201,14 +216,16 @@ def record_fields(rows: DataFrame, terms: DataFrame, nodes: DataFrame) -> DataFr
         .alias("field_linked_agent"),
         filled(F.array_distinct(F.filter(trimmed_parts("field_edtf_date"), edtf_valid)), "array<string>")
         .alias("field_edtf_date"),
-        filled(decode_geolocations("field_coordinates", COORDINATE_CARDINALITY), "array<struct<lat:string,lng:string>>")
+        filled(limits.cap(decode_geolocations("field_coordinates"), "field_coordinates"),
+               "array<struct<lat:string,lng:string>>")
         .alias("field_coordinates"),
         filled(decode_links("field_related_link"), "array<struct<uri:string,title:string>>").alias("field_related_link"),
-        filled(F.array_distinct(truncate_each(trimmed_parts("field_identifier"), IDENTIFIER_LENGTH)), "array<string>")
+        filled(F.array_distinct(F.transform(trimmed_parts("field_identifier"),
+                                            lambda x: limits.cut(x, "field_identifier"))), "array<string>")
         .alias("field_identifier"),
-        F.when(F.col("langcode").isin(list(LANGCODES)), F.col("langcode")).otherwise("en").alias("langcode"),
+        F.when(F.col("langcode").isin(list(LANGCODES)), F.col("langcode")).alias("langcode"),
         F.when(created_valid("created"), F.try_to_timestamp("created", F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
-        .otherwise(F.current_timestamp()).alias("created"),
+        .alias("created"),
         F.nullif("revision_log", F.lit("")).alias("revision_log"))
 
 
@@ -218,8 +235,8 @@ def _new_node_rows(created: DataFrame, fields: DataFrame, job: str = "create") -
     return created.join(fields, ["sheet", "row_no"]).select(
         "node_id", F.lit("repository_item").alias("bundle"), "title",
         stable_uuid(F.lit(job), F.col("node_id").cast("string")).alias("uuid"),
-        F.lit(1).cast("long").alias("uid"), "langcode", "status", F.lit(False).alias("promote"), "created",
-        F.current_timestamp().alias("changed"), "url_alias", "revision_log",
+        F.lit(1).cast("long").alias("uid"), F.coalesce("langcode", F.lit("en")).alias("langcode"), "status",
+        F.lit(False).alias("promote"), F.coalesce("created", F.current_timestamp()).alias("created"), F.current_timestamp().alias("changed"), "url_alias", "revision_log",
         F.when(F.col("parent_node_id").isNotNull(), F.array("parent_node_id")).otherwise(F.col("member_of"))
         .alias("member_of"), "weight",
         F.when(F.col("model_tid").isNotNull(), F.array("model_tid"))
@@ -237,6 +254,12 @@ def patched(nodes: DataFrame, changes: DataFrame) -> DataFrame:
                            if c in names else F.col(c) for c in nodes.columns])
 
 
+def replaced(table: DataFrame, changes: DataFrame, key: str = "node_id") -> DataFrame:
+    """The rows of ``table`` that ``changes`` names, with its other columns in place of theirs."""
+    new = [c for c in changes.columns if c != key and c in table.columns]
+    return table.drop(*new).join(changes.select(key, *new), key).select(table.columns)
+
+
 def chain_parents(rows: DataFrame) -> DataFrame:
     """Parents across sheets loaded in ascending name order: the row of the
     same sheet with the parent key, else the row in the latest earlier
@@ -309,12 +332,11 @@ def last_non_blank(value: Column) -> Column:
 
 
 def update_replace(sheet: DataFrame, nodes: DataFrame, terms: DataFrame,
-                   subject_cardinality: int = 3, subject_forms: Sequence[str] = ID_AND_NAME) -> ChangeResult:
+                   subject_cardinality: int = 3, subject_forms: Sequence[str] = ALL_FORMS) -> ChangeResult:
     """Replace mode: each non-blank cell replaces the whole field; several
     rows on one node apply in order, so the last non-blank cell wins.
-    Subject values resolve in the forms ``subject_forms`` (by default term
-    ID digits or a bare name; pass ``ALL_FORMS`` to accept URIs and
-    ``vocab:name`` too)."""
+    Subject values resolve in the forms ``subject_forms`` (by default all:
+    term ID digits, a URI, ``vocab:name`` or a bare name)."""
     rows, rejected = update_targets(sheet, nodes)
     published = F.lower(strip("published"))
     status_value = F.when(published.isin("1", "true"), F.lit(True)).when(published.isin("0", "false"), F.lit(False))
@@ -340,11 +362,11 @@ def update_replace(sheet: DataFrame, nodes: DataFrame, terms: DataFrame,
         F.when(F.col("p_subject").isNotNull(), F.col("p_subject_ids")).otherwise(F.col("field_subject"))
         .alias("field_subject"),
         F.coalesce("p_log", "revision_log").alias("revision_log"))
-    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"),
+    return ChangeResult(output=output, issues=rejected_issues(rejected, "unknown_target"),
                         extra={"nodes": patched(nodes, output)})
 
 
-def _rejected_issues(rejected: DataFrame, rule: str) -> DataFrame:
+def rejected_issues(rejected: DataFrame, rule: str) -> DataFrame:
     return rejected.select(F.col("sheet").alias("source"), F.col("row_no").alias("row"),
                            F.col("node_id").cast("string").alias("key"), F.lit(None).cast("string").alias("field"),
                            F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("value"),
@@ -397,7 +419,7 @@ def update_append(sheet: DataFrame, nodes: DataFrame, coordinate_cap: int = 2) -
         F.col("node_id").cast("string").alias("key"), F.lit("field_coordinates").alias("field"),
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("value"),
         F.lit("values_capped").alias("rule"), F.lit("warning").alias("severity"))
-    issues = _rejected_issues(rejected, "unknown_target").unionByName(capped)
+    issues = rejected_issues(rejected, "unknown_target").unionByName(capped)
     pairs = F.transform("coordinates", lambda x: F.struct(F.substring_index(x, ",", 1).alias("lat"),
                                                           F.regexp_extract(x, r"^[^,]*,(.*)$", 1).alias("lng")))
     changed = output.select("node_id", "field_identifier", pairs.alias("field_coordinates"))
@@ -417,7 +439,7 @@ def update_clear(sheet: DataFrame, nodes: DataFrame, fields: Sequence[str]) -> C
     left = cleared.select(*[
         F.when(F.array_contains("_cleared", c), F.array().cast(nodes.schema[c].dataType)).otherwise(F.col(c)).alias(c)
         if c in fields else F.col(c) for c in nodes.columns])
-    return ChangeResult(output=output, issues=_rejected_issues(rejected, "unknown_target"), extra={"nodes": left})
+    return ChangeResult(output=output, issues=rejected_issues(rejected, "unknown_target"), extra={"nodes": left})
 
 
 # ---- deletes -----------------------------------------------------------------
@@ -461,7 +483,7 @@ def delete_nodes(sheet: DataFrame, nodes: DataFrame, media: DataFrame, files: Da
     media and file snapshots without the deleted rows."""
     rows, rejected = update_targets(sheet, nodes, target_col)
     deleted = delete_cascade(rows.select(F.col("target").alias("node_id")).distinct(), media, cascade)
-    return ChangeResult(output=deleted, issues=_rejected_issues(rejected, "unknown_target"),
+    return ChangeResult(output=deleted, issues=rejected_issues(rejected, "unknown_target"),
                         extra=apply_deletes(deleted, nodes, media, files))
 
 

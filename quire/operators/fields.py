@@ -7,7 +7,8 @@ stays distinct from ``[]`` (cleared).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,27 @@ def cap(arr: Column, cardinality: int) -> Column:
     return arr if cardinality is None or cardinality < 0 else F.slice(arr, 1, cardinality)
 
 
+@dataclass(frozen=True)
+class FieldLimits:
+    """How many values fields hold and how long each may be, from their definitions.
+    A field without a definition has no limit."""
+
+    values: Mapping[str, int] = field(default_factory=dict)
+    length: Mapping[str, int] = field(default_factory=dict)
+
+    @staticmethod
+    def of(specs: DataFrame, bundle: str = "repository_item") -> FieldLimits:
+        rows = specs.filter(F.col("bundle") == bundle).select("field_name", "cardinality", "max_length").collect()
+        return FieldLimits({r.field_name: r.cardinality for r in rows if r.cardinality is not None},
+                           {r.field_name: r.max_length for r in rows if r.max_length is not None})
+
+    def cap(self, arr: Column, name: str) -> Column:
+        return cap(arr, self.values.get(name, -1))
+
+    def cut(self, text: Column, name: str) -> Column:
+        return F.substring(text, 1, self.length[name]) if name in self.length else text
+
+
 def truncate_each(arr: Column, max_length: int) -> Column:
     return F.transform(arr, lambda x: F.substring(x, 1, max_length))
 

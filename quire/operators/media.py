@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quire.functions.text import all_digits, basename, split_parts, strip
 from quire.operators.files import classify_media
+from quire.operators.ids import assign_ids_after
 
 ORIGINAL_FILE = "Original File"
 USE_VOCAB = "media_use"
@@ -199,6 +200,18 @@ def media_from_file_columns(created: DataFrame, terms: DataFrame, columns: Mappi
                     F.col("use_id").alias("use_tid")))
 
 
+def catalogue_media(new: DataFrame, existing: DataFrame, order: Sequence[str]) -> DataFrame:
+    """New media in the layout of the media table, numbered after the ``existing`` ones.
+
+    ``new`` has ``node_id``, ``file``, ``media_bundle`` and ``uses``, and may have ``tracks``;
+    ``order`` names its unique sort key, whose last column is a number."""
+    numbered = assign_ids_after(new, existing, "media_id", order, "media_id")
+    values = {"bundle": F.col("media_bundle"), "name": basename("file"), "status": F.lit(True),
+              "media_of": F.array("node_id"), "media_use": F.array_compact("uses"), "media_id": F.col("media_id"),
+              "tracks": F.col("tracks") if "tracks" in new.columns else F.lit(None)}
+    return numbered.select(*[values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in existing.schema])
+
+
 def _targets(sheet: DataFrame, target_col: str = "node_id") -> DataFrame:
     t = strip(target_col)
     return sheet.withColumn("target", F.when(all_digits(t), t.try_cast("long")))

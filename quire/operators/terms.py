@@ -21,7 +21,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import all_digits, clean_cell, col, normalize_name, strip, trimmed_parts
+from quire.functions.text import all_digits, blank_to_null, clean_cell, col, normalize_name, strip, trimmed_parts
+from quire.operators.prepare import distinct_rows
 
 SUBJECT_VOCABS = ("subject", "geographic")
 AGENT_VOCABS = ("person", "corporate_body")
@@ -298,3 +299,86 @@ def update_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
                     F.coalesce("new_weight", "weight").alias("weight"),
                     F.coalesce("new_description", "description").alias("description")))
 
+
+def duplicate_terms(terms: DataFrame) -> DataFrame:
+    """Terms to remove (``term_id``), each with the one to keep (``kept_id``): of the terms of a
+    vocabulary whose names match, the lowest ID stays. Names without letters or digits match nothing."""
+    named = terms.select("vocab", "term_id", normalize_name("name").alias("norm")).where("norm <> ''")
+    kept = named.groupBy("vocab", "norm").agg(F.min("term_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
+    return named.join(kept, ["vocab", "norm"]).where("term_id <> kept_id").select("term_id", "kept_id")
+
+
+def replace_terms(nodes: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The records whose subjects or agents hold a ``term_id`` of ``mapping``, with its
+    ``kept_id`` in place of it and without the repeats that this or earlier work left."""
+    agent = F.transform("field_linked_agent", lambda a, i: F.struct(
+        F.lit(1).alias("list"), i.alias("pos"), a["target_id"].try_cast("long").alias("id"), a.alias("agent")))
+    subject = F.transform("field_subject", lambda s, i: F.struct(
+        F.lit(0).alias("list"), i.alias("pos"), s.alias("id"), F.lit(None).cast(nodes.schema["field_linked_agent"].dataType.elementType).alias("agent")))
+    none = F.array().cast(nodes.select(agent.alias("a")).schema["a"].dataType)
+    uses = nodes.select("node_id", F.inline(F.concat(F.coalesce(subject, none), F.coalesce(agent, none))))
+    found = uses.join(mapping, uses["id"] == mapping["term_id"], "left")
+    agents = F.struct(F.col("agent.rel_type").alias("rel_type"), F.coalesce(F.col("kept_id").cast("string"), "agent.target_id")
+                      .alias("target_id"), F.col("agent.target_type").alias("target_type"))
+
+    def in_order(which: int, value: Column) -> Column:
+        return F.array_distinct(F.transform(F.array_sort(F.collect_list(
+            F.when(F.col("list") == which, F.struct("pos", value.alias("value"))))), lambda x: x["value"]))
+
+    lists = (found.groupBy("node_id").agg(F.count("kept_id").alias("_hits"), in_order(0, F.coalesce("kept_id", "id")).alias("_subjects"),
+                                          in_order(1, agents).alias("_agents")).where("_hits > 0"))
+    new = {"field_subject": F.col("_subjects"), "field_linked_agent": F.col("_agents")}
+    return nodes.join(lists, "node_id").select(*[new.get(c, F.col(c)).alias(c) for c in nodes.columns])
+
+
+def merged_terms(terms: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The kept terms that lose a removed parent: they move to the kept one, or to
+    the top where that is the term itself."""
+    kept = terms.join(mapping.select("term_id"), "term_id", "left_anti")
+    moved = kept.join(mapping.withColumnsRenamed({"term_id": "parent_id", "kept_id": "_parent"}), "parent_id")
+    return moved.withColumn("parent_id", F.nullif("_parent", "term_id")).select(terms.columns)
+
+
+def move_terms(sheet: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give terms another parent or status, from rows that name them by ID or name.
+
+    Names match as in ``term_lookup``, within the row's vocabulary as it was before. Of
+    several rows for a term, the last usable ``parent`` and ``published`` cells count. Returns
+    the updated terms, changed or not, and issues for rows that name no term and parents that name nothing."""
+    by_id = terms.select("vocab", F.lit("id").alias("kind"), F.col("term_id").cast("string").alias("name"), "term_id")
+    by_name = terms.groupBy("vocab", F.lit("name").alias("kind"), normalize_name("name").alias("name")).agg(
+        F.min("term_id").alias("term_id"))
+    lookup = by_id.unionByName(by_name)
+    rows = (distinct_rows(sheet.select("sheet", "row_no", "vocab", "term_id", "term_name", "parent", "published"))
+            .withColumns({"vocab": F.lower(strip("vocab")), "own": blank_to_null("term_id"), "above": blank_to_null("parent")})
+            .join(terms.select("vocab").distinct(), "vocab", "left_semi"))
+
+    def keyed(cell: Column, prefix: str) -> dict[str, Column]:
+        number = all_digits(cell)
+        return {f"{prefix}_kind": F.when(number, "id").otherwise("name"),
+                f"{prefix}_name": F.when(number, cell.try_cast("long").cast("string")).otherwise(normalize_name(cell))}
+
+    def found(df: DataFrame, prefix: str) -> DataFrame:
+        names = {"kind": f"{prefix}_kind", "name": f"{prefix}_name", "term_id": f"{prefix}_id"}
+        return df.join(lookup.withColumnsRenamed(names), ["vocab", f"{prefix}_kind", f"{prefix}_name"], "left")
+
+    named = rows.withColumns(keyed(F.col("own"), "own") | keyed(F.col("above"), "above"))
+    by_term_name = F.col("own").isNull() & (strip("term_name") != "")
+    named = named.withColumn("own_name", F.when(by_term_name, normalize_name("term_name")).otherwise(F.col("own_name")))
+    named = found(found(named, "own"), "above")
+    status = F.lower(strip("published"))
+    status = F.when(status.isin("1", "true"), True).when(status.isin("0", "false"), False)
+    at = F.struct("sheet", "row_no")
+    patch = named.where("own_id IS NOT NULL").groupBy(F.col("own_id").alias("term_id")).agg(
+        F.max_by("above_id", F.when(F.col("above_id").isNotNull(), at)).alias("_parent"),
+        F.max_by(status, F.when(status.isNotNull(), at)).alias("_status"))
+    new = {"parent_id": F.coalesce("_parent", "parent_id"), "status": F.coalesce("_status", "status")}
+    updated = terms.join(patch, "term_id").select(*[new.get(c, F.col(c)).alias(c) for c in terms.columns])
+    lost = F.array(F.when(F.col("own_id").isNull(), F.struct(F.lit("term_id").alias("field"), F.coalesce(
+        "own", strip("term_name")).alias("value"), F.lit("unknown_term").alias("rule"))),
+        F.when(F.col("above").isNotNull() & F.col("above_id").isNull(), F.struct(
+            F.lit("parent").alias("field"), F.col("above").alias("value"), F.lit("unknown_parent").alias("rule"))))
+    issues = named.select("sheet", "row_no", "term_id", F.explode(F.array_compact(lost)).alias("x")).select(
+        F.col("sheet").alias("source"), F.col("row_no").alias("row"), F.col("term_id").alias("key"), "x.field",
+        F.lit(None).cast("int").alias("position"), "x.value", "x.rule", F.lit("warning").alias("severity"))
+    return updated, issues

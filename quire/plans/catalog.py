@@ -484,8 +484,8 @@ DETECT_PARENT_CYCLES_SQL = (
 UNIQUE_FILE_NAMES_SQL = r"""WITH n AS (SELECT file_id, regexp_extract(path, '[^/]*$') AS name FROM catalog_files),
 s AS (SELECT *, CASE WHEN contains(name, '.') THEN regexp_extract(name, '^(.*)\.[^.]*$', 1) ELSE name END AS stem,
              CASE WHEN contains(name, '.') THEN '.' || regexp_extract(name, '\.([^.]*)$', 1) ELSE '' END AS ext FROM n),
-b AS (SELECT *, CASE WHEN regexp_matches(stem, '_[0-9]+$') THEN regexp_extract(stem, '^(.*)_[0-9]+$', 1) ELSE stem END AS base,
-             CASE WHEN regexp_matches(stem, '_[0-9]+$') THEN TRY_CAST(regexp_extract(stem, '_([0-9]+)$', 1) AS BIGINT)
+b AS (SELECT *, CASE WHEN regexp_matches(stem, '_[0-9]{1,17}$') THEN regexp_extract(stem, '^(.*)_[0-9]+$', 1) ELSE stem END AS base,
+             CASE WHEN regexp_matches(stem, '_[0-9]{1,17}$') THEN TRY_CAST(regexp_extract(stem, '_([0-9]+)$', 1) AS BIGINT)
                   ELSE 0 END AS suffix FROM s),
 f AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY file_id) AS rk FROM b),
 hi AS (SELECT base, max(suffix) AS hi FROM b GROUP BY base),

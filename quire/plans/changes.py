@@ -12,6 +12,7 @@ from quire.functions.text import basename, strip
 from quire.operators import changes as ch
 from quire.operators import ledger as lg
 from quire.operators import media as md
+from quire.operators.fields import FieldLimits
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import append_terms, create_terms, update_terms as apply_term_updates
 from quire.plans import sql_text as sq
@@ -35,7 +36,8 @@ def _written(spark: SparkSession, result: ch.ChangeResult, name: str) -> DataFra
 def create_nodes_from_sheets(spark: SparkSession, root: str) -> DataFrame:
     """One new record per kept create-sheet row, with cleaned title, model and parent links."""
     result = ch.create_nodes(read_table(spark, root, "sheet_rows"), read_table(spark, root, "vocab_terms"),
-                             read_table(spark, root, "catalog_nodes"))
+                             read_table(spark, root, "catalog_nodes"),
+                             limits=FieldLimits.of(read_table(spark, root, "field_specs")))
     return _written(spark, result, "created_nodes")
 
 
@@ -321,11 +323,8 @@ _TARGETS = f"""r AS (SELECT DISTINCT * FROM update_rows),
 t AS (SELECT r.*, {_DIGIT_TARGET} AS target FROM r
       WHERE {_DIGIT_TARGET} IN (SELECT node_id FROM catalog_nodes))"""
 
-# Subject values in updates: digits name a term of subject or geographic by
-# ID, anything else is a normalised name (lowest ID on ties).
 UPDATE_NODES_REPLACE_SQL = f"""WITH {_TARGETS},
-tv AS (SELECT term_id, {sq.norm('name')} AS nm FROM vocab_terms WHERE vocab IN ('subject', 'geographic')),
-byname AS (SELECT nm, min(term_id) AS term_id FROM tv GROUP BY nm),
+{sq.term_lookup(('subject', 'geographic'))},
 st AS (SELECT *, lower({sq.strip('published')}) AS pub FROM t),
 patch AS (
   SELECT target,
@@ -336,9 +335,8 @@ patch AS (
   FROM st GROUP BY target),
 sp AS (SELECT target, generate_subscripts(l, 1) AS pos, unnest(l) AS value
        FROM (SELECT target, {sq.stripped_parts('p_subject')} AS l FROM patch WHERE p_subject IS NOT NULL)),
-sr AS (SELECT sp.target, sp.pos, CASE WHEN {sq.digits('sp.value')} THEN tid.term_id ELSE bn.term_id END AS term_id
-       FROM sp LEFT JOIN tv tid ON {sq.digits('sp.value')} AND tid.term_id = TRY_CAST(sp.value AS BIGINT)
-       LEFT JOIN byname bn ON NOT {sq.digits('sp.value')} AND bn.nm = {sq.norm('sp.value')}),
+sk AS (SELECT target, pos, {sq.value_key('value', ('subject', 'geographic'))} FROM sp),
+sr AS (SELECT sk.target, sk.pos, lk.term_id FROM sk LEFT JOIN lk USING (kind, voc, k)),
 sf AS (SELECT target, term_id, min(pos) AS mp FROM sr WHERE term_id IS NOT NULL GROUP BY target, term_id),
 subj AS (SELECT p.target, coalesce((SELECT list(term_id ORDER BY mp) FROM sf WHERE sf.target = p.target), [])[1:3] AS ids
          FROM patch p WHERE p.p_subject IS NOT NULL)

@@ -190,7 +190,7 @@ JOIN k p ON p.sheet = c.sheet AND p.key = {sq.strip('c.parent_id')} AND p.row_no
 GROUP BY c.sheet, c.row_no"""
 
 _Y = "([0-9]{4}|[0-9]{3}X|[0-9]{2}XX|[0-9]XXX|XXXX)"
-_YM = _Y + "(-(0[1-9]|1[0-2]|2[1-4]|XX))?[?~%]?"
+_YM = _Y + "(-(0[1-9]|1[0-2]|2[1-9]|3[0-9]|4[01]|XX))?[?~%]?"
 _YMD = _Y + "-(0[1-9]|1[0-2]|XX)-(0[1-9]|[12][0-9]|3[01]|XX)[?~%]?"
 
 

@@ -149,8 +149,9 @@ def assign_models(spark: SparkSession, root: str) -> DataFrame:
 def truncate_values(spark: SparkSession, root: str) -> DataFrame:
     """Titles and identifiers cut to their fields' maximum lengths."""
     rows = pp.distinct_rows(_sheet(spark, root, "title", "field_identifier"))
-    return rows.select("sheet", "row_no", F.substring("title", 1, 255).alias("title"),
-                       fd.truncate_each(split_parts("field_identifier"), 64).alias("field_identifier"))
+    limits = fd.FieldLimits.of(read_table(spark, root, "field_specs"))
+    return rows.select("sheet", "row_no", limits.cut(F.col("title"), "title").alias("title"), F.transform(
+        split_parts("field_identifier"), lambda x: limits.cut(x, "field_identifier")).alias("field_identifier"))
 
 
 def decode_text_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -188,10 +189,11 @@ def decode_enums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_geolocations(spark: SparkSession, root: str) -> DataFrame:
-    """Coordinate cells decoded into (lat, lng) text pairs, keeping signs and trailing zeros, at most two."""
+    """Coordinate cells decoded into (lat, lng) text pairs, keeping signs and trailing zeros, as many as the field holds."""
     rows = pp.distinct_rows(_sheet(spark, root, "field_coordinates"))
-    return rows.select("sheet", "row_no", F.when(~is_blank("field_coordinates"),
-                                                 fd.decode_geolocations("field_coordinates", 2)).alias("coordinates"))
+    most = fd.FieldLimits.of(read_table(spark, root, "field_specs")).values.get("field_coordinates", -1)
+    return rows.select("sheet", "row_no", F.when(~is_blank("field_coordinates"), fd.decode_geolocations(
+        "field_coordinates", most)).alias("coordinates"))
 
 
 def decode_links(spark: SparkSession, root: str) -> DataFrame:

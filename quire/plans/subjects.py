@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import trimmed_parts
+from quire.operators.fields import FieldLimits
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import (SUBJECT_VOCABS, decode_references, missing_terms, resolve_terms)
 from quire.plans import sql_text as sq
 from quire.tables import read_table
 
-SUBJECT_CARDINALITY = 3
+
+def _most_subjects(spark: SparkSession, root: str) -> int:
+    return FieldLimits.of(read_table(spark, root, "field_specs")).values.get("field_subject", -1)
 
 
 def subject_resolution_report(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +23,7 @@ def subject_resolution_report(spark: SparkSession, root: str) -> DataFrame:
     resolve and whether the cap cut any."""
     rows = kept_rows(read_table(spark, root, "sheet_rows").select("sheet", "row_no", "id", "field_subject"))
     terms = read_table(spark, root, "vocab_terms")
-    refs = decode_references(rows, "field_subject", terms, SUBJECT_VOCABS, SUBJECT_CARDINALITY, clean=True)
+    refs = decode_references(rows, "field_subject", terms, SUBJECT_VOCABS, _most_subjects(spark, root), clean=True)
     return refs.select("sheet", "row_no", F.array_join("labels", "|").alias("subjects"),
                        "n_unresolved", "was_capped")
 
@@ -30,7 +33,7 @@ def decode_subject_references(spark: SparkSession, root: str) -> DataFrame:
     and cut to the field's cardinality, with the count of unresolved parts."""
     rows = kept_rows(read_table(spark, root, "sheet_rows").select("sheet", "row_no", "id", "field_subject"))
     terms = read_table(spark, root, "vocab_terms")
-    refs = decode_references(rows, "field_subject", terms, SUBJECT_VOCABS, SUBJECT_CARDINALITY)
+    refs = decode_references(rows, "field_subject", terms, SUBJECT_VOCABS, _most_subjects(spark, root))
     return refs.select("sheet", "row_no", F.col("ids").alias("subjects"), "n_unresolved")
 
 
