@@ -54,10 +54,11 @@ class Versions:
         return [(r["table"], r["path"], r["is_base"]) for r in rows]
 
     def _write_list(self, version: int, entries: list[tuple[str, str, bool]]) -> None:
-        rows = [(i, *entry) for i, entry in enumerate(entries)]
+        rows = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(table).alias("table"), F.lit(path).alias("path"),
+                                  F.lit(is_base).alias("is_base")) for i, (table, path, is_base) in enumerate(entries)])
         # Fails if the version exists, so of two changes at the same time one has to start again.
-        (self.spark.createDataFrame(rows, "position int, table string, path string, is_base boolean").coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.folder}/versions/version={version}"))
+        (self.spark.range(0, 1, 1, 1).select(F.inline(rows)).write.mode("errorifexists")
+         .parquet(f"{self.folder}/versions/version={version}"))
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A table as it is in ``version``, by default the latest."""
