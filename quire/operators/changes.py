@@ -245,6 +245,16 @@ def _new_node_rows(created: DataFrame, fields: DataFrame, job: str = "create") -
         "field_identifier", F.array().cast("array<string>").alias("field_local_identifier"))
 
 
+def plain_records(rows: DataFrame, like: DataFrame, job: str, **values: Column) -> DataFrame:
+    """Published records in the layout of ``like`` for rows that have a ``node_id`` and few other
+    ``values``, given by column."""
+    values = {"node_id": F.col("node_id"), "bundle": F.lit("repository_item"), "langcode": F.lit("en"),
+              "uuid": stable_uuid(F.lit(job), F.col("node_id").cast("string")), "uid": F.lit(1), "status": F.lit(True),
+              "promote": F.lit(False), "created": F.current_timestamp(), "changed": F.current_timestamp(),
+              "member_of": F.array(), "field_model": F.array()} | values
+    return rows.select(*[values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in like.schema])
+
+
 def patched(nodes: DataFrame, changes: DataFrame) -> DataFrame:
     """All nodes, with the columns of ``changes`` replaced where it has the ``node_id``."""
     names = [c for c in changes.columns if c != "node_id"]

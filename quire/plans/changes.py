@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import basename, strip
 from quire.operators import changes as ch
-from quire.operators import ledger as lg
 from quire.operators import media as md
 from quire.operators.fields import FieldLimits
+from quire.operators.ids import assign_ids_after
 from quire.operators.prepare import kept_rows
 from quire.operators.terms import append_terms, create_terms, update_terms as apply_term_updates
 from quire.plans import sql_text as sq
+from quire.plans.records import open_catalogue, roll_back
 from quire.plans.sheets import media_bundle_sql
-from quire.session import work_path
+from quire.session import work_path, written
 from quire.tables import read_table
+from quire.versions import Change
 
 
 def _kept(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,18 @@ def create_nodes_from_files(spark: SparkSession, root: str) -> DataFrame:
     cells = read_table(spark, root, "sheet_rows").select(strip("file").alias("f"))
     names = (cells.filter(F.coalesce(F.col("f"), F.lit("")) != "")
              .select(basename("f").alias("file_name")).distinct())
-    return ch.create_from_files(names)
+    store = open_catalogue(spark, root)
+    nodes, media = store.read("nodes"), store.read("media")
+    created = written(assign_ids_after(ch.create_from_files(names).withColumn("_n", F.lit(0)), nodes, "node_id",
+                                       ("file_name", "_n"), "node_id").drop("_n"), "created_from_files")
+    uses = F.array(md.use_term_id(store.read("terms"), md.ORIGINAL_FILE))
+    new_media = created.select("node_id", F.col("file_name").alias("file"), "media_bundle", uses.alias("uses"))
+    entries = created.select(F.current_timestamp().alias("ts"), F.lit("files").alias("job"), F.lit(None).alias("parent_key"),
+                             F.lit(None).alias("parent_node_id"), F.col("file_name").alias("key"), "node_id",
+                             F.lit(None).alias("host"))
+    store.commit({"ledger": Change(entries), "nodes": Change(ch.plain_records(created, nodes, "files", title=F.col("title"))),
+                  "media": Change(md.catalogue_media(new_media, media, ("node_id",)))})
+    return created.drop("node_id")
 
 
 def create_page_children(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +74,12 @@ def ingest_chained_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 def add_media_to_nodes(spark: SparkSession, root: str) -> DataFrame:
     """One new media per distinct record and file of media sheets, with its uses and bundle."""
-    media, _ = md.add_media(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_nodes"),
-                            read_table(spark, root, "vocab_terms"))
+    store = open_catalogue(spark, root)
+    media, rejected = md.add_media(read_table(spark, root, "update_rows"), store.read("nodes"), store.read("terms"))
+    media = written(media, "added_media")
+    written(rejected, "rejected_rows")
+    store.commit({"media": Change(md.catalogue_media(media.withColumn("uses", F.col("use_tids")), store.read("media"),
+                                                     ("file", "node_id")))})
     return media
 
 
@@ -101,18 +118,17 @@ def delete_nodes_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollback_created_nodes(spark: SparkSession, root: str) -> DataFrame:
-    """What undoing a create run deletes: its records and the media and files only they own."""
-    ledger = read_table(spark, root, "id_ledger")
-    manifest = lg.rollback_manifest(ledger, lg.most_frequent_job(ledger))
-    ids = manifest.select("node_id").join(read_table(spark, root, "catalog_nodes").select("node_id"),
-                                          "node_id", "left_semi")
-    return ch.delete_cascade(ids, read_table(spark, root, "catalog_media"), only_exclusive_media=True)
+    """Undo a create run: its records and the media and files only they own are deleted."""
+    return roll_back(open_catalogue(spark, root))
 
 
 def update_media(spark: SparkSession, root: str) -> DataFrame:
     """New use terms for the media of the records named in media sheets."""
-    updated, _ = md.update_media_uses(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_media"),
-                                      read_table(spark, root, "vocab_terms"))
+    store = open_catalogue(spark, root)
+    updated, rejected = md.update_media_uses(read_table(spark, root, "update_rows"), store.read("media"), store.read("terms"))
+    updated = written(updated, "updated_media")
+    written(rejected, "rejected_rows")
+    store.commit({"media": Change(ch.replaced(store.read("media"), updated, "media_id"))})
     return updated
 
 
@@ -121,22 +137,31 @@ DELETE_USES = ("Thumbnail Image", "Service File")
 
 
 def delete_media_by_use(spark: SparkSession, root: str) -> DataFrame:
-    """Media of given uses and their files, to delete while keeping the records."""
-    terms = read_table(spark, root, "vocab_terms")
-    uses = md.use_term_ids(terms, DELETE_USES).agg(F.collect_list("use_id")).scalar()
-    return md.delete_media_by_use(read_table(spark, root, "catalog_media"), uses,
-                                  read_table(spark, root, "catalog_nodes"))
+    """Media of given uses and their files are deleted; the records stay, and so do files in other use."""
+    store = open_catalogue(spark, root)
+    media = store.read("media")
+    uses = md.use_term_ids(store.read("terms"), DELETE_USES).agg(F.collect_list("use_id")).scalar()
+    deleted = written(md.delete_media_by_use(media, uses, store.read("nodes")), "deleted_media")
+    gone = md.delete_media(media, deleted)
+    store.commit({"media": Change(deleted=deleted.select("media_id")),
+                  "files": Change(deleted=gone.where("kind = 'file'").select(F.col("entity_id").alias("file_id")))})
+    return deleted
 
 
 def set_image_alt_text(spark: SparkSession, root: str, mode: str = "replace") -> DataFrame:
     """New alt text for every image media of the records named in alt-text sheets."""
-    return md.set_alt_text(read_table(spark, root, "update_rows"), read_table(spark, root, "catalog_media"), mode)
+    store = open_catalogue(spark, root)
+    changed = written(md.set_alt_text(read_table(spark, root, "update_rows"), store.read("media"), mode), "alt_texts")
+    store.commit({"media": Change(ch.replaced(store.read("media"), changed, "media_id"))})
+    return changed
 
 
 def create_terms_from_sheet(spark: SparkSession, root: str) -> DataFrame:
     """Terms vocabulary sheets add, parents before children, skipping names already present."""
-    return create_terms(read_table(spark, root, "term_rows"), read_table(spark, root, "vocab_terms")) \
-        .select("vocab", "name", "parent_name", "weight")
+    store = open_catalogue(spark, root)
+    created = written(create_terms(read_table(spark, root, "term_rows"), store.read("terms")), "created_terms")
+    store.commit({"terms": Change(append_terms(spark, created, store.read("terms")))})
+    return created.select("vocab", "name", "parent_name", "weight")
 
 
 def append_created_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -149,13 +174,20 @@ def append_created_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def update_terms(spark: SparkSession, root: str) -> DataFrame:
     """Terms after vocabulary-sheet updates addressed by term ID."""
-    return apply_term_updates(read_table(spark, root, "term_rows"), read_table(spark, root, "vocab_terms"))
+    store = open_catalogue(spark, root)
+    updated = written(apply_term_updates(read_table(spark, root, "term_rows"), store.read("terms")), "updated_terms")
+    store.commit({"terms": Change(ch.replaced(store.read("terms"), updated, "term_id"))})
+    return updated
 
 
 def create_redirects(spark: SparkSession, root: str) -> DataFrame:
     """New URL redirects from redirect sheets, rejecting blank, absolute and existing sources."""
-    return ch.create_redirects(read_table(spark, root, "redirect_rows"),
-                               read_table(spark, root, "url_redirects")).output
+    store = open_catalogue(spark, root)
+    result = ch.create_redirects(read_table(spark, root, "redirect_rows"), store.read("redirects"))
+    created = written(result.output, "created_redirects")
+    written(result.issues, "rejected_rows")
+    store.commit({"redirects": Change(created)})
+    return created
 
 
 def set_url_aliases(spark: SparkSession, root: str) -> DataFrame:

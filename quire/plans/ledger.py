@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quire.operators import ledger as lg
 from quire.operators.prepare import kept_rows
 from quire.plans import sql_text as sq
+from quire.session import work_path, written
 from quire.tables import read_table
 
 
@@ -48,13 +49,13 @@ PRUNE_BEFORE = "2020-01-01"
 
 def prune_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger without entries before or after given times or from given jobs."""
-    return lg.prune_ledger(_ledger(spark, root), before=PRUNE_BEFORE).select(*lg.LEDGER_COLUMNS)
+    return written(lg.prune_ledger(_ledger(spark, root), before=PRUNE_BEFORE).select(*lg.LEDGER_COLUMNS), "ledger")
 
 
 def prune_deleted_nodes(spark: SparkSession, root: str) -> DataFrame:
     """The ledger without entries whose record no longer exists."""
-    return lg.prune_deleted_nodes(_ledger(spark, root), read_table(spark, root, "catalog_nodes")) \
-        .select(*lg.LEDGER_COLUMNS)
+    return written(lg.prune_deleted_nodes(_ledger(spark, root), read_table(spark, root, "catalog_nodes"))
+                   .select(*lg.LEDGER_COLUMNS), "ledger")
 
 
 def ledger_parents(spark: SparkSession, root: str) -> DataFrame:
@@ -73,9 +74,11 @@ def filter_ledger_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollback_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The node IDs a create run made, valid as input to a delete."""
+    """The node IDs a create run made, also written as a sheet that a delete can read."""
     ledger = _ledger(spark, root)
-    return lg.rollback_manifest(ledger, lg.most_frequent_job(ledger))
+    manifest = written(lg.rollback_manifest(ledger, lg.most_frequent_job(ledger)), "manifest")
+    manifest.select("node_id").write.option("header", True).csv(work_path(spark, "manifest_sheet"))
+    return manifest
 
 
 def resume_create_after_stop(spark: SparkSession, root: str, from_node_id: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quire.operators import quality as q
 from quire.operators.prepare import distinct_rows, kept_rows
 from quire.plans import sql_text as sq
+from quire.session import written
 from quire.tables import read_table
 
 
@@ -147,6 +148,10 @@ def validate_sheets(spark: SparkSession, root: str) -> Validation:
     issues = checks[0]
     for c in checks[1:]:
         issues = issues.unionByName(c)
+    issues = written(issues, "issues")
+    rows.unpersist()
+    rows = distinct_rows(sheet.select("sheet", "row_no", "id"))
+    kept = kept_rows(rows, deduplicate=False)
     errors = issues.filter((F.col("severity") == "error") & ~F.col("rule").isin("new_name", "bad_relation"))
     bad_rows = errors.select(F.col("source").alias("sheet"), F.col("row").alias("row_no")).distinct()
     bad_kept = kept.select("sheet", "row_no").join(bad_rows, ["sheet", "row_no"], "left_semi")

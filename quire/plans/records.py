@@ -18,7 +18,7 @@ from quire.tables import read_table, table_path
 from quire.versions import Change, Versions
 
 TABLES = {"nodes": "catalog_nodes", "media": "catalog_media", "files": "catalog_files", "terms": "vocab_terms",
-          "ledger": "id_ledger"}
+          "ledger": "id_ledger", "redirects": "url_redirects"}
 
 
 def open_catalogue(spark: SparkSession, root: str) -> Versions:
@@ -53,12 +53,8 @@ def create_pages_from_folders(spark: SparkSession, root: str) -> DataFrame:
     pages = written(assign_ids_after(pages.withColumn("_order", F.col("parent_node_id")), nodes, "node_id",
                                      ("path", "_order"), "node_id").drop("_order"), "pages")
     model = terms.where("vocab = 'models' AND name = 'Page'").agg(F.min("term_id")).scalar()
-    values = {"node_id": F.col("node_id"), "bundle": F.lit("repository_item"), "title": F.col("page_title"),
-              "uuid": ch.stable_uuid(F.lit("page"), F.col("node_id").cast("string")), "uid": F.lit(1),
-              "langcode": F.lit("en"), "status": F.lit(True), "promote": F.lit(False), "created": F.current_timestamp(),
-              "changed": F.current_timestamp(), "member_of": F.array("parent_node_id"), "weight": F.col("weight"),
-              "field_model": F.array(model)}
-    records = pages.select(*[values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in nodes.schema])
+    records = ch.plain_records(pages, nodes, "pages", title=F.col("page_title"), weight=F.col("weight"),
+                               member_of=F.array("parent_node_id"), field_model=F.array(model))
     media = catalogue_media(pages.select("node_id", F.col("name").alias("file"), "media_bundle", F.array(
         use_term_id(terms, ORIGINAL_FILE)).alias("uses")), store.read("media"), ("node_id",))
     entries = pages.select(F.current_timestamp().alias("ts"), F.concat_ws(":", F.lit("pages"), "sheet").alias("job"),

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from quire.functions.text import trimmed_parts
 from quire.operators.fields import FieldLimits
 from quire.operators.prepare import kept_rows
-from quire.operators.terms import (SUBJECT_VOCABS, decode_references, missing_terms, resolve_terms)
+from quire.operators.terms import (SUBJECT_VOCABS, append_terms, decode_references, missing_term_rows, missing_terms,
+                                   resolve_terms)
 from quire.plans import sql_text as sq
+from quire.plans.records import open_catalogue
+from quire.session import written
 from quire.tables import read_table
+from quire.versions import Change
 
 
 def _most_subjects(spark: SparkSession, root: str) -> int:
@@ -46,11 +50,14 @@ def resolve_subject_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_subject_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Subject terms a create run would add for names no term matches."""
+    """Subject terms that a create run adds for names no term matches."""
     rows = kept_rows(read_table(spark, root, "sheet_rows").select("sheet", "row_no", "id", "field_subject"))
     values = rows.select("sheet", "row_no", F.posexplode(trimmed_parts("field_subject")).alias("pos", "value"))
-    return missing_terms(values, read_table(spark, root, "vocab_terms"), SUBJECT_VOCABS, "subject") \
-        .select("vocab", "normalized", "name", "n_rows")
+    store = open_catalogue(spark, root)
+    missing = written(missing_terms(values, store.read("terms"), SUBJECT_VOCABS, "subject"), "missing_terms")
+    store.commit({"terms": Change(append_terms(spark, missing_term_rows(missing), store.read("terms"),
+                                               ("sheet", "row_no", "pos")))})
+    return missing.select("vocab", "normalized", "name", "n_rows")
 
 
 # ---- DuckDB statements of what the jobs above return ----------------------

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The column that names a row of each table; a table without one only grows.
-KEYS = {"nodes": "node_id", "media": "media_id", "files": "file_id", "terms": "term_id", "ledger": None}
+KEYS = {"nodes": "node_id", "media": "media_id", "files": "file_id", "terms": "term_id", "redirects": "source",
+        "ledger": None}
 #: After so many changes of a table its rows are written anew.
 MERGE_AFTER = 8
 
