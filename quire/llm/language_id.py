@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from quire.llm.text import hash_spans, slices, utf8, words
+from quire.llm.text import hand_back_memory, hash_spans, slices, utf8, words
 
 UNDETERMINED = "und"
 #: The bounded sample that each language is learned from: so many distinct
@@ -154,6 +154,9 @@ def identify(docs: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
                     pred[i], score[i] = names[best[i]], share[i]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pred, pa.string()), pa.array(score)],
                                              [*batch.schema.names, "lang_pred", "score"])
+        automata.clear()
+        known.clear()
+        hand_back_memory()
 
     schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import heapq
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.text import gather, hash_spans, slices, utf8
+from quire.llm.text import gather, hand_back_memory, hash_spans, slices, utf8
 
 CAPACITY = 2048
 #: Remainders spread together, at least so many and enough to fill so many
@@ -29,7 +28,7 @@ GROUP_WINDOWS = 32
 #: which level the windows; this halves the padding.
 FINE_EVERY = 16
 FINE_TOKENS = 64
-CACHE = 300_000  # distinct chunks of text that a task remembers
+JOINED = 1000  # chunks that are encoded as one text
 END_ID = 1
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -92,23 +91,51 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def tokenize(data: np.ndarray, bounds: np.ndarray, tokenizer, known: dict[bytes, bytes]
-             ) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def opening_tokens(tokenizer_path: str) -> np.ndarray:
+    """Which token ids begin with a space or a line break."""
+    vocabulary = _tokenizer(tokenizer_path).get_vocab()
+    opening = np.zeros(max(vocabulary.values()) + 1, bool)
+    opening[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
+    return opening
+
+
+def encode_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokenizer_path: str
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of some chunks end to end, and how many each one has.
+
+    Most chunks are a space or line break and a word. Many of them are encoded as one text; each token
+    that begins with white space then opens the next chunk. The others are encoded one by one."""
+    tokenizer, raw = _tokenizer(tokenizer_path), data.tobytes()
+    odd = np.concatenate([[0], np.cumsum((data <= 0x20) | (data == 0x7F) | (data == 0xC2) | (data >= 0xE0))])
+    plain = (odd[ends] - odd[starts] == 1) & ((data[starts] == 0x20) | (data[starts] == 0x0A)) & (ends - starts > 1)
+    words, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
+    texts = [data[gather(ends - starts, starts, part)].tobytes().decode()
+             for part in np.split(words, range(JOINED, len(words), JOINED))] if len(words) else []
+    found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ids = np.concatenate([np.zeros(0, np.uint32), *found])
+    opens = np.flatnonzero(opening_tokens(tokenizer_path)[ids])
+    if len(opens) != len(words):  # another kind of tokenizer
+        words, rest, ids, opens = words[:0], np.arange(len(starts)), ids[:0], opens[:0]
+    alone = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(
+        [raw[a:b].decode() for a, b in zip(starts[rest].tolist(), ends[rest].tolist())], add_special_tokens=False)]
+    counts = np.zeros(len(starts), np.int64)
+    counts[words] = np.diff(np.append(opens, len(ids)))
+    counts[rest] = [len(x) for x in alone]
+    order = np.concatenate([words, rest])
+    offsets = np.zeros(len(starts), np.int64)
+    offsets[order] = np.cumsum(counts[order]) - counts[order]
+    pool = np.concatenate([ids, *alone])
+    return pool[gather(counts, offsets, np.arange(len(starts)))], counts
+
+
+def tokenize(data: np.ndarray, bounds: np.ndarray, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all documents end to end, and the bounds of each one's.
-    Every distinct chunk is encoded once; ``known`` carries chunks over."""
+    Every distinct chunk is encoded once."""
     starts = chunk_starts(data, bounds)
     ends = np.concatenate([starts[1:], [len(data)]]).astype(np.int64)[:len(starts)]
     _, first, chosen = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    keys = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    if len(known) > CACHE:
-        known.clear()
-    if new := [k for k in keys if k not in known]:
-        for key, encoding in zip(new, tokenizer.encode_batch_fast([k.decode() for k in new], add_special_tokens=False)):
-            known[key] = array("I", encoding.ids).tobytes()
-    ids = [known[k] for k in keys]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    pool = np.frombuffer(b"".join(ids), np.uint32)
+    pool, lengths = encode_chunks(data, starts[first], ends[first], tokenizer_path)
     tokens = pool[gather(lengths, np.cumsum(lengths) - lengths, chosen)]
     upto = np.concatenate([[0], np.cumsum(lengths[chosen])])
     return tokens, upto[np.searchsorted(starts, bounds)]
@@ -126,7 +153,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = _tokenizer(tokenizer_path), {}
         sequence = TaskContext.get().partitionId() << 36
         rest: list[tuple] = []
         seen = held = 0  # documents and tokens in ``rest``
@@ -148,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
             return rows(pieces)
 
         for batch in slices(batches):
-            tokens, bounds = tokenize(*utf8(batch.column("text")), tokenizer, known)
+            tokens, bounds = tokenize(*utf8(batch.column("text")), tokenizer_path)
             full = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 ids = np.append(tokens[a:b], np.uint32(END_ID)).astype("<u4")
@@ -169,5 +195,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
                 yield rows(full)
         if rest:
             yield settle()
+        hand_back_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECES_DDL)

@@ -6,6 +6,9 @@ consecutive values, so that no per-word Python runs on the hot path."""
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -75,6 +78,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system. Python workers outlive their tasks, and
+    several of them share an executor with the JVM."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # only the GNU library needs to be asked
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of bytes other than ``[\\x20\\x09-\\x0D]``, and
     the index of each document's first word. Words never cross documents."""
