@@ -195,6 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
                 yield rows(full)
         if rest:
             yield settle()
+        _tokenizer.cache_clear()
         hand_back_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECES_DDL)
