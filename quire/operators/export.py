@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.fields import encode_geolocations, encode_values
+from quire.functions.text import all_digits, strip
+from quire.operators.fields import encode_geolocations, encode_links, encode_typed_relations, encode_values
 from quire.operators.terms import encode_references
 
 
@@ -44,6 +45,52 @@ def export_view(nodes: DataFrame, predicate: Column, fields: Sequence[str] = ("f
     return chosen.select("node_id", "title", *[encode_values(f).alias(f) for f in fields])
 
 
+TERM_NAMES, TERM_IDS = "name", "tid"
+
+
+def export_fields(nodes: DataFrame, fields: Sequence[str], specs: DataFrame, terms: DataFrame,
+                  term_mode: str = TERM_NAMES, bundle: str = "repository_item") -> DataFrame:
+    """``node_id`` and any ``fields`` as sheet text, each encoded as the type in its definition asks.
+
+    Terms print as ``vocab:name``, or as IDs with ``TERM_IDS``; by name, IDs of no term are
+    left out. All references of all fields are looked up in one join."""
+    kinds = {r.field_name: (r.field_type, r.target_type) for r in
+             specs.where(F.col("bundle") == bundle).select("field_name", "field_type", "target_type").collect()}
+    if unknown := [f for f in fields if f not in kinds or f not in nodes.columns]:
+        raise ValueError(f"no definition or column for {unknown}")
+    named = [f for f in fields if term_mode == TERM_NAMES and kinds[f][1] == "taxonomy_term"]
+    plain = {"link": encode_links, "geolocation": encode_geolocations, "typed_relation": encode_typed_relations}
+    texts = {f: plain.get(kinds[f][0], encode_values)(f) for f in fields if f not in named}
+    if not named:
+        return nodes.select("node_id", *[texts[f].alias(f) for f in fields])
+
+    def uses(name: str) -> Column:
+        typed = kinds[name][0] == "typed_relation"
+        return F.transform(name, lambda x, i: F.struct(
+            F.lit(name).alias("field"), i.alias("pos"),
+            (F.concat(x["rel_type"], F.lit(":")) if typed else F.lit("")).alias("before"),
+            (x["target_id"] if typed else x).cast("string").try_cast("long").alias("term_id")))
+
+    none = F.array().cast("array<struct<field:string,pos:int,before:string,term_id:bigint>>")
+    found = (nodes.select("node_id", F.inline(F.concat(*[F.coalesce(uses(f), none) for f in named])))
+             .join(terms.select("term_id", F.concat_ws(":", "vocab", "name").alias("label")), "term_id"))
+    lists = found.groupBy("node_id").agg(*[F.array_join(F.transform(F.array_sort(F.collect_list(F.when(
+        F.col("field") == f, F.struct("pos", F.concat("before", "label").alias("text"))))), lambda x: x["text"]), "|")
+        .alias(f"_{f}") for f in named])
+    texts |= {f: F.coalesce(f"_{f}", F.lit("")) for f in named}
+    return nodes.join(lists, "node_id", "left").select("node_id", *[texts[f].alias(f) for f in fields])
+
+
+def listed_nodes(rows: DataFrame, nodes: DataFrame, column: str = "node_id") -> tuple[DataFrame, DataFrame]:
+    """The nodes that cells name by number or URL alias, each once, and the cells that name none."""
+    cells = rows.select(strip(column).alias("cell")).where("cell <> ''").distinct()
+    by_alias = nodes.where("url_alias IS NOT NULL").groupBy(F.col("url_alias").alias("cell")).agg(F.min("node_id").alias("_alias"))
+    named = cells.join(by_alias, "cell", "left").withColumn("_id", F.when(
+        all_digits("cell"), F.col("cell").try_cast("long")).otherwise(F.col("_alias")))
+    missed = named.join(nodes.select(F.col("node_id").alias("_id")), "_id", "left_anti").select("cell")
+    return nodes.join(named.select(F.col("_id").alias("node_id")).distinct(), "node_id", "left_semi"), missed
+
+
 def meta_rows(specs: DataFrame, bundle: str) -> DataFrame:
     """``kind, field_name, value``: each field's label and cardinality
     (-1 printed ``unlimited``)."""

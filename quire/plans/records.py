@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import changes as ch
+from quire.operators import export as ex
 from quire.operators import ledger as lg
 from quire.operators import terms as tm
 from quire.operators.fields import FieldLimits
 from quire.operators.ids import assign_ids_after
 from quire.operators.loading import full_records, load_sheets
-from quire.operators.media import ORIGINAL_FILE, catalogue_media, use_term_id
+from quire.operators.media import ORIGINAL_FILE, catalogue_media, pivot_media_by_use, use_term_id
 from quire.operators.pages import numbered_pages, pages_of
+from quire.plans import sql_text as sq
 from quire.session import work_path, written
 from quire.tables import read_table, table_path
 from quire.versions import Change, Versions
@@ -133,3 +137,48 @@ def roll_back(store: Versions, job: str | None = None) -> DataFrame:
                   for table, kind, key in (("nodes", "node", "node_id"), ("media", "media", "media_id"),
                                            ("files", "file", "file_id"))})
     return deleted
+
+
+# Fields of the export below; any others with a definition may be chosen.
+LISTED_FIELDS = ("field_model", "field_subject", "field_linked_agent", "field_related_link", "field_identifier")
+
+
+def export_listed_records(spark: SparkSession, root: str, fields: Sequence[str] = LISTED_FIELDS,
+                          term_mode: str = ex.TERM_NAMES) -> DataFrame:
+    """Records that a sheet names, as a sheet of the chosen fields, with the paths of their files."""
+    nodes, terms = read_table(spark, root, "catalog_nodes"), read_table(spark, root, "vocab_terms")
+    chosen, missed = ex.listed_nodes(read_table(spark, root, "update_rows"), nodes)
+    chosen = chosen.where("bundle = 'repository_item'")
+    files = pivot_media_by_use(chosen, read_table(spark, root, "catalog_media"), read_table(spark, root, "catalog_files"),
+                               terms, [ORIGINAL_FILE, "Transcript"], ["file", "transcript"])
+    texts = ex.export_fields(chosen, fields, read_table(spark, root, "field_specs"), terms, term_mode)
+    base = chosen.select("node_id", "title", "url_alias", "langcode", "uuid", "uid", ex.utc_text("created").alias("created"),
+                         ex.utc_text("changed").alias("changed"))
+    sheet = written(base.join(texts, "node_id").join(files, "node_id"), "listed_records")
+    ex.write_sheet(sheet, work_path(spark, "listed_records_sheet"))
+    written(missed, "cells_without_record")
+    return sheet.select("node_id", "title", *fields, "file", "transcript")
+
+
+EXPORT_LISTED_RECORDS_SQL = f"""WITH c AS (SELECT DISTINCT {sq.strip('node_id')} AS cell FROM update_rows),
+ids AS (SELECT TRY_CAST(cell AS BIGINT) AS node_id FROM c WHERE {sq.digits('cell')}
+        UNION SELECT min(n.node_id) FROM c JOIN catalog_nodes n ON n.url_alias = c.cell WHERE NOT {sq.digits('cell')} GROUP BY cell),
+n AS (SELECT * FROM catalog_nodes WHERE bundle = 'repository_item' AND node_id IN (SELECT node_id FROM ids)),
+t AS (SELECT term_id, vocab || ':' || name AS label FROM vocab_terms),
+r AS (SELECT node_id, 'm' AS f, generate_subscripts(field_model, 1) AS pos, '' AS before, unnest(field_model) AS id FROM n
+      UNION ALL SELECT node_id, 's', generate_subscripts(field_subject, 1), '', unnest(field_subject) FROM n
+      UNION ALL SELECT node_id, 'a', pos, a.rel_type || ':', TRY_CAST(a.target_id AS BIGINT) FROM (
+        SELECT node_id, generate_subscripts(field_linked_agent, 1) AS pos, unnest(field_linked_agent) AS a FROM n)),
+l AS (SELECT node_id, f, string_agg(before || label, '|' ORDER BY pos) AS text FROM r JOIN t ON t.term_id = r.id GROUP BY node_id, f),
+u AS (SELECT name, min(term_id) AS id FROM vocab_terms WHERE vocab = 'media_use' GROUP BY name),
+p AS (SELECT o AS node_id, u.name, arg_min(path, media_id) AS path FROM (SELECT media_id, file_id, media_use, unnest(media_of) AS o
+      FROM catalog_media) m JOIN catalog_files USING (file_id) JOIN u ON list_contains(m.media_use, u.id) GROUP BY o, u.name)
+SELECT n.node_id, n.title, coalesce(m.text, '') AS field_model, coalesce(s.text, '') AS field_subject,
+  coalesce(a.text, '') AS field_linked_agent,
+  coalesce(array_to_string(list_transform(field_related_link, lambda x: CASE WHEN coalesce(x.title, '') = '' THEN x.uri
+           ELSE x.uri || '%%' || x.title END), '|'), '') AS field_related_link,
+  coalesce(array_to_string(field_identifier, '|'), '') AS field_identifier,
+  coalesce(o.path, '') AS file, coalesce(tr.path, '') AS transcript
+FROM n LEFT JOIN l m ON m.node_id = n.node_id AND m.f = 'm' LEFT JOIN l s ON s.node_id = n.node_id AND s.f = 's'
+LEFT JOIN l a ON a.node_id = n.node_id AND a.f = 'a' LEFT JOIN p o ON o.node_id = n.node_id AND o.name = 'Original File'
+LEFT JOIN p tr ON tr.node_id = n.node_id AND tr.name = 'Transcript'"""

@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from quire.plans import catalog, changes, ledger, quality, sheets, subjects
+from quire.plans import catalog, changes, ledger, quality, records, sheets, subjects
 
 from helpers import duck, rows_equal
 
 PAIRS = {}
-for module in (subjects, sheets, quality, catalog, ledger, changes):
+for module in (subjects, sheets, quality, catalog, ledger, changes, records):
     for name in dir(module):
         if name.endswith("_SQL"):
             job = name[:-4].lower()

@@ -1,5 +1,6 @@
 """Value vectors for cleaning, parsing, validation and naming rules, each
-run as a one-column DataFrame built here (made-up cells, not real data)."""
+run as a one-column DataFrame built here. The cells are examples for the tests;
+date forms, fingerprints and numbered names are those that the rules prescribe."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +16,9 @@ def one(spark, rows, expr, schema="v string"):
 
 
 def test_clean_cell(spark):
-    cells = [" blsidlw  ", "b‘bbbbb’", "\nnew lines\n", "a  b c    d  e", " |blsidlw  ", "something||", None,
-             "لدولي, العاشر []ليونيكود "]
+    cells = ["  two masts ", "the ship’s ‘log’", "\t\nfirst line\n", "a   wide  gap", "||deck| ", "hold|| ", None, " порт | "]
     assert one(spark, cells, text.clean_cell(F.col("v"))) == [
-        "blsidlw", "b'bbbbb'", "new lines", "a b c d e", "blsidlw", "something", None, "لدولي, العاشر []ليونيكود"]
+        "two masts", "the ship's 'log'", "first line", "a wide gap", "deck", "hold", None, "порт"]
 
 
 def test_clean_cell_is_idempotent(spark):
@@ -142,6 +142,6 @@ def test_unique_file_names(spark):
 
 
 def test_plan_file_paths(spark):
-    df = spark.createDataFrame([("id1", "https://x.org/path/A description used for testing.jpg?x=1")],
+    df = spark.createDataFrame([("id1", "https://x.org/path/Harbour at low tide.jpg?size=full")],
                                "key string, file string")
-    assert fl.plan_file_paths(df).first()["path"] == "staging/id1/A_description_used_for_testing.jpg"
+    assert fl.plan_file_paths(df).first()["path"] == "staging/id1/Harbour_at_low_tide.jpg"
