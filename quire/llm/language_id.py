@@ -122,6 +122,7 @@ def identify(docs: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = [SuffixAutomaton(text) for _, text in shared.value]
+        hand_back_memory()  # building takes more than keeping
         # A phrase costs about the bits that name its place in the automaton.
         bits = np.array([math.log2(a.size) for a in automata])
         known: dict[bytes, tuple] = {}
