@@ -3,12 +3,16 @@ tokenizer libraries. The rows hold nulls, empty texts, copies, repeated ids and
 columns whose names the operators use themselves."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quire.llm import (byte_dedup, exact_dedup, language_id, line_dedup, near_dedup, neighbours, packing,
@@ -248,7 +252,35 @@ def test_scores_prefer_text_like_the_corpus(docs, spark):
     model, known = scoring.learn(docs)
     tests = spark.createDataFrame([(1, "kalo mi ter"), (2, "qwzx jj vvk"), (3, None)], "doc_id long, text string")
     a, b, c = sorted(scoring.score(tests, model, known).collect(), key=lambda r: r.doc_id)
-    assert a.score > b.score and b.n_known == 1 and (c.n_tokens, c.score) == (1, 0)
+    assert a.score > b.score and b.n_known == 1 and c.n_tokens == 1 and c.score < 0
+
+
+def test_probabilities_of_all_short_texts_add_up_to_at_most_one(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_CHUNKS", 2)
+    learned = spark.createDataFrame([("ab a",), ("ab b ab",), ("",), ("b",), ("a",), ("a",), (None,)], "text string")
+    texts = ["".join(t) for n in range(7) for t in itertools.product("ab ", repeat=n)]
+    for corpus in (learned, learned.limit(0)):
+        found = scoring.score(spark.createDataFrame([(t,) for t in texts], "text string").withColumn("id", F.col("text")),
+                              *scoring.learn(corpus)).collect()
+        total = sum(10 ** r.score for r in found)
+        assert len(found) == len(texts) and total <= 1
+    assert sum(10 ** r.score for r in found if r.id == "") > 0
+
+
+def test_word_scores_match_brute_force(docs, rows, spark):
+    learned = [t for i, t in rows if i is not None and i % 3]
+    model = scoring.learn(spark.createDataFrame([(t,) for t in learned], "text string"))
+
+    def tokens(text):
+        return WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
+
+    counts = Counter(w for t in learned for w in tokens(t))
+    total = sum(counts.values())
+    expected = sorted((len(w := tokens(t)), sum(c in counts for c in w), total, round(sum(
+        math.log10((counts[c] + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in w), 6)) for _, t in rows)
+    found = scoring.score(docs, *model).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
+    assert {"row", "found"} <= set(found[0].asDict())  # the caller's columns stay
 
 
 def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch):
@@ -268,6 +300,10 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert a.score > b.score and a.base_score == pytest.approx(b.base_score)
 
 
-@pytest.mark.parametrize("run", [passage_dedup.remove_repeats, near_dedup.drop_near_duplicates])
+def score_itself(docs):
+    return scoring.score(docs, *scoring.learn(docs))
+
+
+@pytest.mark.parametrize("run", [passage_dedup.remove_repeats, near_dedup.drop_near_duplicates, score_itself])
 def test_empty_tables(empty, run):
     assert run(empty).count() == 0
