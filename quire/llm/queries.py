@@ -71,8 +71,7 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable every document is, learned from nine tenths of them."""
     docs = read_table(spark, root, "documents")
     docs = docs.select("doc_id", "text", F.coalesce(fold(F.col("doc_id"), 10) == 0, F.lit(False)).alias("held_out"))
-    model, known = scoring.learn(docs.where("NOT held_out"))
-    return scoring.score(docs, model, known)
+    return scoring.score(docs, *scoring.learn(docs, apart=F.col("held_out")), same=True)
 
 
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -267,7 +267,8 @@ def test_probabilities_of_all_short_texts_add_up_to_at_most_one(spark, monkeypat
     assert sum(10 ** r.score for r in found if r.id == "") > 0
 
 
-def test_word_scores_match_brute_force(docs, rows, spark):
+def test_word_scores_match_brute_force(rows, spark):
+    rows = [*rows, (100, "y" * 67 + " zz"), (101, "yyy yyyy " + "Y" * 67), (102, "yyy")]
     learned = [t for i, t in rows if i is not None and i % 3]
     model = scoring.learn(spark.createDataFrame([(t,) for t in learned], "text string"))
 
@@ -278,9 +279,15 @@ def test_word_scores_match_brute_force(docs, rows, spark):
     total = sum(counts.values())
     expected = sorted((len(w := tokens(t)), sum(c in counts for c in w), total, round(sum(
         math.log10((counts[c] + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in w), 6)) for _, t in rows)
-    found = scoring.score(docs, *model).collect()
+    texts = spark.createDataFrame([(t, "a", "b") for _, t in rows], "text string, row string, found string")
+    found = scoring.score(texts, *model).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
     assert {"row", "found"} <= set(found[0].asDict())  # the caller's columns stay
+    # Learning and scoring the same rows in one go gives the same.
+    marked = spark.createDataFrame([(t, not (i is not None and i % 3)) for i, t in rows], "text string, apart boolean")
+    again = scoring.score(marked, *scoring.learn(marked, F.col("apart")), same=True).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in again) == expected
+    assert sorted(r.score for r in again) == pytest.approx(sorted(r.score for r in found))
 
 
 def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch):
