@@ -23,19 +23,24 @@ from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components, lowest_reachable
 from quire.llm.near_dedup import link_groups, marked, shingle_sets, similar_sets
-from quire.llm.text import mix, slices
+from quire.llm.text import mix, slices, utf8
 from quire.session import work_path
 
 #: What it costs, in listed subsets, if a set meets unrelated ones.
 CHANCE_MEETING = 300
 
 
-#: Bits that tell most sets apart before their shingles are compared.
-PARITIES = 512
+#: Shingles per class, in the largest sets, whose counts tell most sets apart before their shingles are compared.
+CLASS_SHINGLES = 12
+#: Two counts modulo 16 as codes of eight bits that differ in as many places as the counts lie apart on a circle.
+CIRCLE = np.array([(1 << v) - 1 if v <= 8 else 256 - (1 << v - 8) for v in range(16)], np.uint8)
+CIRCLES = np.stack([np.tile(CIRCLE, 16), np.repeat(CIRCLE, 16)], axis=1)
 #: Mark of subsets that only count towards ``needed``.
 LEFT_OUT = 2
 #: Documents with the same subset that are compared at once.
 PART = 1024
+#: Bytes of class counts that are compared at once.
+PAIR_BYTES = 8 << 20
 
 
 class Plan(NamedTuple):
@@ -112,42 +117,58 @@ def listed(sets: list[np.ndarray], band: int, plan: Plan) -> tuple[np.ndarray, n
     return keys, np.concatenate([whole // segments, owner[less]])
 
 
+def bands_of(size: int) -> list[int]:
+    """The even and the odd band in which a set is listed."""
+    return sorted((band_of(size), band_of(size) + 1), key=lambda b: b % 2)
+
+
+def by_band(sets: list[np.ndarray]) -> dict[int, list[int]]:
+    """Which of some sets are listed in each band."""
+    bands: dict[int, list[int]] = {}
+    for i, one in enumerate(sets):
+        for band in bands_of(len(one)) if len(one) else ():
+            bands.setdefault(band, []).append(i)
+    return bands
+
+
 def needed(size: int) -> list[int]:
     """How many listed subsets a set must share with others, in even and in odd bands.
 
     Where all segments are exact, two similar sets have more subsets in common than both leave out."""
-    bands = sorted((band_of(size), band_of(size) + 1), key=lambda b: b % 2)
-    plans = [allocate(b) for b in bands]
+    plans = [allocate(b) for b in bands_of(size)]
     return [1 + 2 * p.spare if p and not p.deleting else 1 for p in plans]
 
 
-def parities(sets: list[np.ndarray]) -> np.ndarray:
-    """For every set, whether it holds an odd number of shingles in each of ``PARITIES``
-    classes. Two sets differ in at least as many shingles as these bits."""
-    bits = np.zeros((len(sets), PARITIES), np.uint8)
+def class_counts(sets: list[np.ndarray], band: int) -> np.ndarray:
+    """How many shingles some sets of a band have in each class, modulo 16 and two to a
+    byte. Longer sets have more classes, so that their counts tell as much."""
+    classes = 32 + 16 * -(-band_start(band + 1) // (16 * CLASS_SHINGLES))
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    place = (np.concatenate(sets) % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits(np.bincount(owner * PARITIES + place, minlength=bits.size).reshape(bits.shape) % 2 == 1, axis=1)
+    place = (np.concatenate(sets) % np.uint64(classes)).astype(np.int64)
+    counts = np.bincount(owner * classes + place, minlength=len(sets) * classes).reshape(len(sets), classes) % 16
+    return (counts[:, ::2] + 16 * counts[:, 1::2]).astype(np.uint8)
 
 
-def may_match(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sizes and parities allow the sets ``a`` and ``b`` to be similar."""
+def may_match(codes: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sizes and class counts allow the sets ``a`` and ``b`` to be similar. Two
+    sets differ in at least as many shingles as their counts do."""
     x, y = sizes[a], sizes[b]
-    apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=-1)
+    apart = np.bitwise_count(codes[a] ^ codes[b]).sum(axis=-1, dtype=np.int64)
     return (9 * apart <= x + y) & (5 * np.minimum(x, y) >= 4 * np.maximum(x, y))
 
 
-def link_runs(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def link_runs(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links between entries of equal keys (sorted) that may match, as few as
     connect them: each entry to the smallest id that it reaches."""
     a, b = [ids[:0]], [ids[:0]]
     here, step = np.arange(len(keys)), 1
+    at_once = max(1, PAIR_BYTES // codes[:1].nbytes)
     while len(here):
         here = here[here + step < len(keys)]
         here = here[keys[here] == keys[here + step]]
-        for i in range(0, len(here), 1 << 16):
-            part = here[i:i + (1 << 16)]
-            part = part[may_match(bits, sizes, part, part + step)]
+        for i in range(0, len(here), at_once):
+            part = here[i:i + at_once]
+            part = part[may_match(codes, sizes, part, part + step)]
             a.append(ids[part])
             b.append(ids[part + step])
         if step % 32 == 0:  # bounds the links held
@@ -160,18 +181,14 @@ def link_runs(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.nda
 
 def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all documents that are listed under the same
-    subset and may match. ``sets`` has the ``id``, size (``n_shingles``), ``bits`` and ``needed`` of one document of each set."""
+    subset and may match. ``sets`` has the ``id``, size (``n_shingles``), ``classes`` and ``needed`` of one document of each set."""
 
     subset = F.col("key").bitwiseAND(~LEFT_OUT)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids, found = batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text"), width)
-            bands: dict[int, list[int]] = {}
-            for i, one in enumerate(found):
-                for band in (band_of(len(one)), band_of(len(one)) + 1) if len(one) else ():
-                    bands.setdefault(band, []).append(i)
-            for band, members in bands.items():
+            for band, members in by_band(found).items():
                 if plan := allocate(band):
                     key, owner = listed([found[i] for i in members], band, plan)
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[members][owner])],
@@ -211,22 +228,27 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
             if table.num_rows:
                 keys = table.column("key").to_numpy()
                 cut = int(np.searchsorted(keys, keys[-1]))
-                yield link(table.slice(0, cut))
+                yield from link(table.slice(0, cut))
                 rest = table.slice(cut)  # may go on in the next batch
         if rest:
-            yield link(rest)
+            yield from link(rest)
 
-    def link(table: pa.Table) -> pa.RecordBatch:
+    def link(table: pa.Table) -> Iterator[pa.RecordBatch]:
         keys, ids, sizes = (table.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, PARITIES // 64)
-        a, b = link_runs(keys, ids, sizes, bits)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        data, bounds = utf8(table.column("classes"))
+        lengths = np.diff(bounds)
+        for length in np.unique(lengths):  # the same for all entries of a key
+            chosen = np.flatnonzero(lengths == length)
+            codes = CIRCLES[data[bounds[chosen][:, None] + np.arange(length)]].reshape(len(chosen), -1).view(np.uint64)
+            a, b = link_runs(keys[chosen], ids[chosen], sizes[chosen], codes)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     found = (docs.mapInArrow(entries, "key long, id long").repartition(subset).sortWithinPartitions(subset)
              .mapInArrow(shared, "key long, id long, place long").withColumn("odd", F.col("key").bitwiseAND(1).cast("int")))
     # Few documents share enough subsets to be similar to any other.
     enough = (found.groupBy("id", "odd").count().join(sets, "id")
-              .where(F.col("count") >= F.element_at("needed", F.col("odd") + 1)).drop("count", "needed"))
+              .where(F.col("count") >= F.element_at("needed", F.col("odd") + 1))
+              .withColumn("classes", F.element_at("classes", F.col("odd") + 1)).drop("count", "needed"))
     found = found.where(F.col("key").bitwiseAND(LEFT_OUT) == 0)
     # Very common subsets are cut into parts, and every pair of parts is compared on its own.
     large = found.where(F.col("place") >= PART).groupBy("key").agg((F.floor(F.max("place") / PART) + 1).alias("parts"))
@@ -235,7 +257,7 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
              .select(F.when(F.col("parts").isNull(), F.col("key"))
                      .otherwise(F.xxhash64("key", F.least(part, other), F.greatest(part, other))).alias("key"),
-                     "id", "n_shingles", "bits"))
+                     "id", "n_shingles", "classes"))
     return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
 
 
@@ -259,19 +281,23 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), width)
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+            classes: list[list[bytes]] = [[b"", b""] for _ in sets]
+            for band, members in by_band(sets).items():
+                for i, counts in zip(members, class_counts([sets[i] for i in members], band)):
+                    classes[i][band % 2] = counts.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
-                 pa.array([b.tobytes() for b in parities(sets)], pa.binary()),
+                 pa.array(classes, pa.list_(pa.binary())),
                  pa.array([needed(len(s)) for s in sets], pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "same", "bits", "needed"])
+                ["doc_id", "n_shingles", "same", "classes", "needed"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = written(texts.mapInArrow(measure, "doc_id long, n_shingles long, same binary, bits binary, "
+    measured = written(texts.mapInArrow(measure, "doc_id long, n_shingles long, same binary, classes array<binary>, "
                                                "needed array<int>"), "measured")
     # Documents with the same set need one representative.
     sets = written(measured.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same")
                    .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                        F.first("bits").alias("bits"), F.first("needed").alias("needed")), "sets")
+                        F.first("classes").alias("classes"), F.first("needed").alias("needed")), "sets")
 
     groups = connected_components(candidates(texts.where("doc_id IS NOT NULL"), sets.drop("same"), width))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")

@@ -116,6 +116,29 @@ def test_similarity_join_finds_every_link(spark):
     assert jaccard_join.similar_documents(docs.limit(0)).isEmpty()
 
 
+def test_long_texts_with_common_passages_are_told_apart_early(spark, monkeypatch):
+    compared, link = [], jaccard_join.link_groups
+    monkeypatch.setattr(jaccard_join, "link_groups", lambda members, compare: compared.extend(
+        r.id for r in members.select("id").collect()) or link(members, compare))
+    common = " ".join(f"c{i}" for i in range(600))
+    texts = [common + "".join(f" w{n}.{i}" for i in range(1400)) for n in range(8)]
+    texts.append(texts[7] + " and more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {i: min(i, 7) for i in range(9)}
+    assert sorted(compared) == [7, 8]
+
+
+def test_class_counts_never_exceed_the_difference():
+    rng = np.random.default_rng(4)
+    for size in (1, 5, 30, 400, 3000):
+        values = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        sets = [np.sort(values[i:i + size]) for i in (0, size // 10, size // 2, size)]
+        codes = jaccard_join.CIRCLES[jaccard_join.class_counts(sets, jaccard_join.band_of(size))].reshape(4, -1)
+        for a, b in itertools.combinations(range(4), 2):
+            assert np.bitwise_count(codes[a] ^ codes[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
+
+
 def test_similar_sets_always_share_a_listed_subset():
     rng = np.random.default_rng(1)
     for size in [5, 6, 9, 11, 14, 20, 28, 40, 61, 100, 250]:
