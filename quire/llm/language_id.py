@@ -38,33 +38,35 @@ class SuffixAutomaton:
     """Every substring of a text, as the paths of a graph."""
 
     def __init__(self, text: bytes):
-        length, link, after = [0], [-1], [{}]
+        # One table for all states, and the bytes that lead on from each: a table per state takes far more memory.
+        length, link, ways, after = [0], [-1], [b""], {}
         last = 0
         for byte in text:
-            new = len(length)
+            new, way = len(length), bytes((byte,))
             length.append(length[last] + 1)
             link.append(0)
-            after.append({})
+            ways.append(b"")
             at = last
-            while at >= 0 and byte not in after[at]:
-                after[at][byte] = new
+            while at >= 0 and at << 8 | byte not in after:
+                after[at << 8 | byte] = new
+                ways[at] += way
                 at = link[at]
             if at >= 0:
-                found = after[at][byte]
+                found = after[at << 8 | byte]
                 if length[found] > length[at] + 1:  # split a state whose paths now end differently
                     copy = len(length)
                     length.append(length[at] + 1)
                     link.append(link[found])
-                    after.append(dict(after[found]))
-                    while at >= 0 and after[at].get(byte) == found:
-                        after[at][byte] = copy
+                    ways.append(ways[found])
+                    after.update([(copy << 8 | b, after[found << 8 | b]) for b in ways[found]])
+                    while at >= 0 and after.get(at << 8 | byte) == found:
+                        after[at << 8 | byte] = copy
                         at = link[at]
                     link[found] = copy
                     found = copy
                 link[new] = found
             last = new
-        self.size = len(text)
-        self.after = {state << 8 | byte: to for state, row in enumerate(after) for byte, to in row.items()}
+        self.size, self.after = len(text), after
 
     def phrases(self, text: bytes) -> int:
         """Greedy longest matches, end to end, that make up ``text``; a byte

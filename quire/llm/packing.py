@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quire.llm.text import gather, hand_back_memory, hash_spans, slices, utf8
 
@@ -141,7 +142,16 @@ def tokenize(data: np.ndarray, bounds: np.ndarray, tokenizer_path: str) -> tuple
     return tokens, upto[np.searchsorted(starts, bounds)]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+class Waiting:
+    """Remainders that will be spread together, and full sequences."""
+
+    def __init__(self):
+        self.rest: list[tuple] = []
+        self.full: list[tuple] = []
+        self.seen = self.held = 0  # documents and tokens in ``rest``
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, apart: str | None = None) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     A document is its text's ids (a null or empty text has none) followed by
@@ -149,53 +159,62 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     ``start`` (the document's ids before the piece), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and the
     ``offset`` in that sequence. Rows with the same ``doc_id`` are packed
-    separately; other columns are ignored."""
+    separately. Documents that differ in the column ``apart``, if one is named, never
+    share a sequence, and pieces have that column too; others are ignored."""
+    kept = [apart] if apart else []
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         sequence = TaskContext.get().partitionId() << 36
-        rest: list[tuple] = []
-        seen = held = 0  # documents and tokens in ``rest``
+        waiting: dict[object, Waiting] = {}
 
-        def rows(pieces: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*pieces), PIECES)], schema=PIECES)
+        def rows(pieces: list[tuple], value: object) -> pa.RecordBatch:
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*pieces), PIECES)]
+            return pa.RecordBatch.from_arrays(columns + [pa.array([value] * len(pieces), k) for k in kinds],
+                                              [*PIECES.names, *kept])
 
-        def settle() -> pa.RecordBatch:
+        def settle(group: Waiting, value: object) -> pa.RecordBatch:
             nonlocal sequence
             pieces = []
-            for window in windows_of([r[2] for r in rest], capacity):
+            for window in windows_of([r[2] for r in group.rest], capacity):
                 offset = 0
                 for i in window:
-                    pieces.append((*rest[i], sequence, offset))
-                    offset += rest[i][2]
+                    pieces.append((*group.rest[i], sequence, offset))
+                    offset += group.rest[i][2]
                 sequence += 1
-            rest.clear()
-            return rows(pieces)
+            group.rest, group.seen, group.held = [], 0, 0
+            return rows(pieces, value)
 
         for batch in slices(batches):
+            kinds = [batch.column(c).type for c in kept]
+            values = batch.column(apart).to_pylist() if apart else [None] * batch.num_rows
             tokens, bounds = tokenize(*utf8(batch.column("text")), tokenizer_path)
-            full = []
-            for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+            for doc, value, a, b in zip(batch.column("doc_id").to_pylist(), values, bounds[:-1].tolist(), bounds[1:].tolist()):
+                group = waiting.setdefault(value, Waiting())
                 ids = np.append(tokens[a:b], np.uint32(END_ID)).astype("<u4")
                 whole = len(ids) // capacity * capacity
                 for start in range(0, whole, capacity):
-                    full.append((doc, start, capacity, ids[start:start + capacity].tobytes(), len(ids), sequence, 0))
+                    group.full.append((doc, start, capacity, ids[start:start + capacity].tobytes(), len(ids), sequence, 0))
                     sequence += 1
-                step = capacity if seen % FINE_EVERY else FINE_TOKENS
+                step = capacity if group.seen % FINE_EVERY else FINE_TOKENS
                 for start in range(whole, len(ids), step):
                     part = ids[start:start + step]
-                    rest.append((doc, start, len(part), part.tobytes(), len(ids)))
-                seen += whole < len(ids)
-                held += len(ids) - whole
-                if seen >= GROUP and held >= GROUP_WINDOWS * capacity:
-                    yield settle()
-                    seen = held = 0
-            if full:
-                yield rows(full)
-        if rest:
-            yield settle()
+                    group.rest.append((doc, start, len(part), part.tobytes(), len(ids)))
+                group.seen += whole < len(ids)
+                group.held += len(ids) - whole
+                if group.seen >= GROUP and group.held >= GROUP_WINDOWS * capacity:
+                    yield settle(group, value)
+            tokens = None  # before the next slice takes as much
+            for value, group in waiting.items():
+                if group.full:
+                    yield rows(group.full, value)
+                    group.full = []
+        for value, group in waiting.items():
+            if group.rest:
+                yield settle(group, value)
+        waiting.clear()
         _tokenizer.cache_clear()
         hand_back_memory()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECES_DDL)
+    schema = StructType([*StructType.fromDDL(PIECES_DDL).fields, *(docs.schema[c] for c in kept)])
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *kept).mapInArrow(pack, schema)

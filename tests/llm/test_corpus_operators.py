@@ -229,6 +229,18 @@ def test_short_texts_fill_their_windows(spark):
     assert len({r.sequence_id for r in found}) <= -(-tokens // packing.CAPACITY) + 1
 
 
+def test_sequences_of_the_pipeline_hold_one_language(spark):
+    rows = [(i, f"ka{i} lo " * (5 if i % 7 else 1500), ["xx", "yy", "zz"][i % 3]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    found = corpus_pipeline.packed(spark, docs, "").collect()
+    languages = {}
+    for r in found:
+        languages.setdefault(r.sequence_id, set()).add(rows[r.doc_id][2])
+        assert r.lang == rows[r.doc_id][2]
+    assert all(len(x) == 1 for x in languages.values()) and len(languages) > 3
+    assert {r.doc_id for r in found} == set(range(60))
+
+
 @pytest.mark.parametrize("block", [4096, 7])
 def test_neighbours_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
