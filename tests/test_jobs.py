@@ -144,6 +144,12 @@ def test_equal_file_names_of_one_node_are_all_written(spark, tmp_path):
     assert {i: open(p, "rb").read() for i, p in paths.items()} == {7: b"one", 8: b"two"}
 
 
+def test_small_files_are_written_by_many_tasks(spark, tmp_path):
+    files = spark.range(0, 60, 1, 1).selectExpr("id AS node_id", "id AS file_id", "'a.txt' AS out_name", "binary('x') AS content")
+    tasks = write_file_bytes(files, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 60
+
+
 def test_written_sheet_reads_back(spark, tmp_path):
     # made-up cells: quotes, a line feed, outer spaces, an empty cell and none
     rows = [(n, t) for n, t in enumerate(['say "hi"', "two\nlines", " x ", "", None, "back\\slash", "a,b"])]
