@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.operators import loading, pages, terms as tm, updates
-from quire.operators.changes import update_replace
+from quire.operators.changes import create_nodes, update_replace
 from quire.operators.fields import FieldLimits
+from quire.operators.prepare import distinct_cells
 from quire.tables import read_table
 from quire.versions import Change, Versions
 
@@ -167,3 +168,19 @@ def test_media_rows_are_accepted_or_rejected_whole(make):
     assert (row.media_id, row.file_name, row.status, [x.file_path for x in row.tracks]) == (1, "new.mp4", False, ["a:b.vtt"])
     assert {(r.row, r.rule) for r in result.issues.collect()} == {
         (1, "missing_file"), (2, "bad_track"), (3, "bad_status"), (4, "track_without_player"), (5, "unknown_media")}
+
+
+def test_rows_are_told_apart_by_cells_that_are_not_asked_for(make):
+    row = {"sheet": "s", "row_no": 1, "id": "a", "field_description": "long", "field_rights": None}
+    sheet = make("sheet_rows", row, row, {**row, "field_description": None, "field_rights": "long"})
+    assert [tuple(r) for r in distinct_cells(sheet, ["id", "absent"]).collect()] == [("s", 1, "a")] * 2
+
+
+def test_changes_carry_only_cells_that_they_use(make, terms):
+    sheet = make("sheet_rows", {"sheet": "s", "row_no": 1, "id": "1", "title": "t", "field_description": "long"})
+    plan = create_nodes(sheet, terms, make("catalog_nodes"))
+    assert "field_description" not in plan.details["rows"].columns and plan.output.count() == 1
+    media = make("catalog_media", {"media_id": 1, "bundle": "image", "status": True})
+    result = updates.update_media(sheet.withColumn("media_id", F.col("id")), media, make("catalog_files"))
+    plan = result.output._jdf.queryExecution().optimizedPlan().toString()
+    assert "field_description" not in plan and result.output.count() == 1
