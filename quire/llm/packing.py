@@ -30,6 +30,7 @@ GROUP_WINDOWS = 32
 FINE_EVERY = 16
 FINE_TOKENS = 64
 JOINED = 1000  # chunks that are encoded as one text
+REMEMBERED = 1_000_000  # encoded chunks that a process keeps, about 30 MB
 END_ID = 1
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -130,15 +131,51 @@ def encode_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokeni
     return pool[gather(counts, offsets, np.arange(len(starts)))], counts
 
 
+class Encoded:
+    """Token ids of the chunks that this process has met, by hash. Most text repeats them."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)  # sorted
+        self.offsets, self.lengths = np.zeros((2, 0), np.int64)
+        self.pool = np.zeros(0, np.uint32)
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[place] == hashes
+
+    def add(self, hashes: np.ndarray, pool: np.ndarray, lengths: np.ndarray) -> None:
+        """Keep chunks that it does not have yet; their ids lie end to end in ``pool``."""
+        everything = np.concatenate([self.hashes, hashes])
+        order = np.argsort(everything, kind="stable")
+        offsets = len(self.pool) + np.cumsum(lengths) - lengths
+        self.hashes = everything[order]
+        self.offsets = np.concatenate([self.offsets, offsets])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.pool = np.concatenate([self.pool, pool])
+
+
+@lru_cache(maxsize=1)
+def encoded_before(tokenizer_path: str) -> Encoded:
+    return Encoded()
+
+
 def tokenize(data: np.ndarray, bounds: np.ndarray, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all documents end to end, and the bounds of each one's.
-    Every distinct chunk is encoded once."""
+    A chunk that was met before is not encoded again."""
     starts = chunk_starts(data, bounds)
     ends = np.concatenate([starts[1:], [len(data)]]).astype(np.int64)[:len(starts)]
-    _, first, chosen = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    pool, lengths = encode_chunks(data, starts[first], ends[first], tokenizer_path)
-    tokens = pool[gather(lengths, np.cumsum(lengths) - lengths, chosen)]
-    upto = np.concatenate([[0], np.cumsum(lengths[chosen])])
+    kinds, first, chosen = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+    known = encoded_before(tokenizer_path)
+    if max(len(known.hashes) + len(kinds), len(known.pool) // 4) > REMEMBERED:
+        encoded_before.cache_clear()
+        known = encoded_before(tokenizer_path)
+    new = ~known.has(kinds)
+    known.add(kinds[new], *encode_chunks(data, starts[first[new]], ends[first[new]], tokenizer_path))
+    places = np.searchsorted(known.hashes, kinds)[chosen]
+    tokens = known.pool[gather(known.lengths, known.offsets, places)]
+    upto = np.concatenate([[0], np.cumsum(known.lengths[places])])
     return tokens, upto[np.searchsorted(starts, bounds)]
 
 

@@ -169,6 +169,23 @@ def test_character_map_matches_the_library():
     assert out.decode() == library.normalize(text)
 
 
+def test_chunks_met_before_are_not_encoded_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, asked = packing.encode_chunks, []
+    monkeypatch.setattr(packing, "encode_chunks", lambda data, starts, *rest: asked.append(len(starts)) or encode(data, starts, *rest))
+    packing.encoded_before.cache_clear()
+
+    def ids(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return packing.tokenize(data, np.array([0, len(data)]), path)[0].tolist()
+
+    texts = ["one two  three", "one two four\n", "", "one two  three"]
+    want = [packing._tokenizer(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids(t) for t in texts] == want and asked[1:] == [2, 0, 0]  # a word and a line break are new
+    monkeypatch.setattr(packing, "REMEMBERED", 2)  # forgetting changes nothing
+    assert [ids(t) for t in texts] == want
+
+
 def test_packing_holds_every_token_once(docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
