@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.text import slices
+from quire.llm.text import hand_back_memory, slices
 from quire.session import work_path
 
 Found = dict[str, np.ndarray]
@@ -74,6 +74,7 @@ def visit(blocks: DataFrame, found: dict[str, DataFrame], look: Callable, schema
                 yield from look(batch.column("block")[i].as_py(), rows, {
                     name: np.sort(np.frombuffer(b"".join(batch.column(name)[i].as_py() or []), np.uint64))
                     for name in names})
+        hand_back_memory()
 
     return blocks.mapInArrow(run, schema)
 

@@ -9,6 +9,7 @@ automaton holds, wins."""
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,7 +27,8 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 4000
 SAMPLE_BYTES = 60_000
-CACHE = 300_000
+SLICE = 2 << 20  # bytes of text read at a time
+FEW = 16  # so few words are read one by one
 
 
 def letters(word: str) -> str:
@@ -66,21 +68,49 @@ class SuffixAutomaton:
                     found = copy
                 link[new] = found
             last = new
-        self.size, self.after = len(text), after
-
-    def phrases(self, text: bytes) -> int:
-        """Greedy longest matches, end to end, that make up ``text``; a byte
-        that the automaton never saw is a phrase of its own."""
-        after, count, state = self.after, 0, 0
-        for byte in text:
-            to = after.get(state << 8 | byte)
-            if to is None:  # the phrase so far ends, and this byte begins the next
-                count += state > 0
-                to = after.get(byte)
-                if to is None:
-                    count, to = count + 1, 0
-            state = to
-        return count + (state > 0)
+        # Arrays take a tenth of the table's memory. The last key is never asked for.
+        self.size = len(text)
+        self.keys = np.fromiter(after, np.int64, len(after))
+        order = np.argsort(self.keys)
+        self.keys = np.append(self.keys[order], np.iinfo(np.int64).max)
+        self.to = np.append(np.fromiter(after.values(), np.int32, len(after))[order], np.int32(0))
+
+    def follow(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key (256 * state + byte) leads, 0 if nowhere."""
+        place = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[place] == keys, self.to[place], 0)
+
+    def phrases(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Greedy longest matches, end to end, that make up each span of bytes; a
+        byte that the automaton never saw is a phrase of its own."""
+        order = np.argsort(starts - ends, kind="stable")  # longest first
+        begin, lengths = starts[order], (ends - starts)[order]
+        first = self.follow(np.arange(256))
+        count, state = np.zeros((2, len(order)), np.int64)
+        step, left = 0, int(np.count_nonzero(lengths))
+        while left > FEW:
+            byte = data[begin[:left] + step]
+            to = self.follow(state[:left] << 8 | byte)
+            lost = np.flatnonzero(to == 0)  # the phrase so far ends, and this byte begins the next
+            to[lost] = first[byte[lost]]
+            count[lost] += np.add(state[lost] > 0, to[lost] == 0, dtype=np.int64)
+            state[:left] = to
+            step += 1
+            left = int(np.searchsorted(-lengths, -step))
+        keys, leads = memoryview(self.keys), memoryview(self.to)
+        for i in range(left):  # too few to be worth a step of all
+            at, n = int(state[i]), int(count[i])
+            for byte in data[begin[i] + step:begin[i] + lengths[i]].tobytes():
+                place = bisect_left(keys, at << 8 | byte)
+                if keys[place] == at << 8 | byte:
+                    at = leads[place]
+                else:
+                    n, at = n + (at > 0), int(first[byte])
+                    n += at == 0
+            state[i], count[i] = at, n
+        found = np.empty(len(order), np.int64)
+        found[order] = count + (state > 0)
+        return found
 
 
 def learn(labelled: DataFrame) -> list[tuple[str, bytes]]:
@@ -127,23 +157,18 @@ def identify(docs: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
         hand_back_memory()  # building takes more than keeping
         # A phrase costs about the bits that name its place in the automaton.
         bits = np.array([math.log2(a.size) for a in automata])
-        known: dict[bytes, tuple] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             data, bounds = utf8(batch.column("text"))
             starts, ends, first = words(data, bounds)
             _, where, chosen = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
             raw = data.tobytes()
-            if len(known) > CACHE:
-                known.clear()
-            counts = []
-            for a, b in zip(starts[where].tolist(), ends[where].tolist()):
-                key = raw[a:b]
-                if (count := known.get(key)) is None:
-                    word = letters(key.decode())
-                    text = f" {word} ".encode()
-                    count = known[key] = (len(word), *(a.phrases(text) for a in automata)) if word else None
-                counts.append(count or (0,) * (1 + len(automata)))
-            table = np.array(counts, np.int64).reshape(-1, 1 + len(automata))[chosen]
+            kinds = [letters(raw[a:b].decode()) for a, b in zip(starts[where].tolist(), ends[where].tolist())]
+            # Neighbours share the space between them.
+            text = np.frombuffer(" ".join(["", *kinds, ""]).encode(), np.uint8)
+            gaps = np.flatnonzero(text == 0x20)
+            sizes = np.array([len(k) for k in kinds], np.int64)
+            counts = [np.where(sizes > 0, a.phrases(text, gaps[:-1], gaps[1:] + 1), 0) for a in automata]
+            table = np.stack([sizes, *counts], axis=1)[chosen]
             sums = np.concatenate([np.zeros((1, table.shape[1]), np.int64), np.cumsum(table, axis=0)])
             totals = sums[first[1:]] - sums[first[:-1]]
             pred, score = [UNDETERMINED] * batch.num_rows, np.zeros(batch.num_rows)
@@ -158,7 +183,6 @@ def identify(docs: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pred, pa.string()), pa.array(score)],
                                              [*batch.schema.names, "lang_pred", "score"])
         automata.clear()
-        known.clear()
         hand_back_memory()
 
     schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()),

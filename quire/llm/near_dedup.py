@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components
-from quire.llm.text import LOWER, hash_spans, hash_windows, slices, utf8, words
+from quire.llm.text import LOWER, hand_back_memory, hash_spans, hash_windows, slices, utf8, words
 from quire.session import work_path
 
 #: Percent of two sets' union that must be in both.
@@ -173,6 +173,7 @@ def near_duplicates(docs: DataFrame, width: int = 4) -> DataFrame:
                  pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary()),
                  pa.array([s[:LISTED].view(np.int64).tolist() for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "same", "hashes", "listed"])
+        hand_back_memory()
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         path = work_path(spark, name)
@@ -217,6 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 4) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("component"), batch.column("members"),
                                               batch.column("doc_id"), pa.array(sets, pa.binary())],
                                              ["group", "members", "id", "hashes"])
+        hand_back_memory()
 
     candidates = marked(texts, chosen.select("doc_id")).join(chosen, "doc_id").mapInArrow(
         full, "group long, members long, id long, hashes binary")

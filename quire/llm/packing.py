@@ -29,6 +29,7 @@ GROUP_WINDOWS = 32
 #: which level the windows; this halves the padding.
 FINE_EVERY = 16
 FINE_TOKENS = 64
+SLICE = 2 << 20  # bytes of text tokenized at a time
 JOINED = 1000  # chunks that are encoded as one text
 REMEMBERED = 1_000_000  # encoded chunks that a process keeps, about 30 MB
 END_ID = 1
@@ -222,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
             group.rest, group.seen, group.held = [], 0, 0
             return rows(pieces, value)
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             kinds = [batch.column(c).type for c in kept]
             values = batch.column(apart).to_pylist() if apart else [None] * batch.num_rows
             tokens, bounds = tokenize(*utf8(batch.column("text")), tokenizer_path)

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -212,6 +213,30 @@ def test_languages_of_held_out_texts(spark):
     assert all((r.lang_pred, r.score) == ("und", 0) for r in found if r.doc_id >= 60)
 
 
+def test_automata_read_greedily_and_take_little_memory():
+    rng = random.Random(5)
+    learned = bytes(rng.choices(b"abcd ", k=4000))
+    tracemalloc.start()
+    automaton = language_id.SuffixAutomaton(learned)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 60 * len(learned)
+
+    def greedy(text):
+        count = at = 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at:end + 1] in learned:
+                end += 1
+            count, at = count + 1, end
+        return count
+
+    texts = [bytes(rng.choices(b"abcdx ", k=k)) for k in [0, 1, 900, 700, *range(2, 60)]]
+    ends = np.cumsum([len(t) for t in texts])
+    found = automaton.phrases(np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts], ends)
+    assert found.tolist() == [greedy(t) for t in texts]
+
+
 def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
     monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 2)
     texts = spark.createDataFrame([(i, "kalo" if i % 2 else "miter", "xx") for i in range(8)],
