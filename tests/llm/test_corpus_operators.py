@@ -12,6 +12,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -361,6 +362,35 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert a.score > b.score and a.base_score == pytest.approx(b.base_score)
 
 
+def test_mixer_learns_after_every_bit():
+    words = ["banana ", "bandana ", "ban ", "b", "bnnbna ", "band" * 16]
+    text = scoring.Bytes(pa.array([w.encode() for w in words]))
+    learned = np.repeat([1, 1, 1, 0, 0, 1], text.sizes)
+    _, zeros, ones, which = known = scoring.evidence(text, learned)
+    weights = scoring.refine(text, learned, *known)
+    found = scoring.cost(weights, text, *known[1:])
+    for word, (first, size) in enumerate(zip(text.starts, text.sizes)):
+        for start, scale in enumerate(scoring.STARTS):
+            moved, total = np.zeros(len(scale)), 0.0
+            for place, bit in itertools.product(range(size), range(8)):
+                keys, value = which[:, first + place], text.data[first + place] >> (7 - bit) & 1
+                inputs = np.log((ones[bit, keys] + scoring.PRIOR) / (zeros[bit, keys] + scoring.PRIOR))
+                chance = 1 / (1 + math.exp(-inputs @ (weights[min(place, 7) * 8 + bit] * scale + moved)))
+                total += math.log(chance if value else 1 - chance)
+                moved += scoring.BIT_RATE * (value - chance) * inputs
+            assert found[word, start] == pytest.approx(total, rel=1e-3)
+
+
+def test_texts_teach_the_mixer(spark):
+    """A text's next chunk is likelier after chunks that call for the same weights."""
+    learned = spark.createDataFrame([("kalomiter kalomitur kalomitas kalomitol kanopeter kanopetur ",)] * 3, "text string")
+    usual, odd = ("kalomiter ", "kanopetur "), ("kqzxjvvwq ", "kjjxwqqzv ")  # made up for the test
+    texts = [usual[0] + usual[1], odd[0] + odd[1], usual[0] + odd[1], odd[0] + usual[1]]
+    found = scoring.score(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), *scoring.learn(learned))
+    alike, both, mixed, other = (r.score for r in sorted(found.collect(), key=lambda r: r.id))
+    assert alike + both > mixed + other + 0.01
+
+
 def score_itself(docs):
     return scoring.score(docs, *scoring.learn(docs))
 
