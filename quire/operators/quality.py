Sheet validation reads its sheets once

Symptom: validate_create_sheets read the sheets again for its summary, shuffled cells that no check reads, and filled its cache in 18 stages that ran side by side and partly made the same rows.
Evidence: On 0.07 GB of tables (301,500 sheet rows) it read 1,173,842 rows, shuffled 190 MB written and 247 MB read, and used 0.20 GB of disk and 485 seconds of JVM CPU a GB. At 3 million sheet rows it read 14.7 million rows, shuffled 2079 MB and used 670 CPU seconds.
Fix: Only checked columns are de-duplicated and cached, one job fills the cache before the checks start, and the summary comes from the cache instead of new scans. The link, base field and limit checks each go over their rows once instead of two or three times.
Effect: at 1 GB of input CPU 1034 -> 825 s, shuffle 2.16 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 42.49 -> 6.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 226 MB; at 6 GB of input CPU 3142 -> 2023 s, shuffle 12.80 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 254.55 -> 37.29 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 1108 -> 419 MB; with hot keys, at 1 GB of input CPU 1182 -> 883 s, shuffle 2.16 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 42.24 -> 6.14 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 285 -> 226 MB.

@@ -4,7 +4,7 @@ schema so a batch can be validated with one union."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import all_digits, basename, is_blank, split_parts, strip, trimmed_parts
 from quire.functions.values import (LANGCODES, TRACK_KINDS, TRACK_LANGUAGES, coordinate_valid,
                                     created_valid, edtf_valid, http_uri, media_track_valid)
-from quire.operators.prepare import distinct_rows
+from quire.operators.prepare import ROW_KEY, distinct_rows
 from quire.operators.terms import SUBJECT_VOCABS, resolve_values
 
 ISSUE_COLUMNS = ["source", "row", "key", "field", "position", "value", "rule", "severity"]
@@ -34,12 +34,21 @@ def as_issues(df: DataFrame, rule: str | Column, severity: str = "error", field:
         (F.lit(rule) if isinstance(rule, str) else rule).alias("rule"), F.lit(severity).alias("severity"))
 
 
-def _parts(rows: DataFrame, column: str, delimiter: str = "|") -> DataFrame:
-    """``sheet, row_no, position (1-based), value`` for non-blank parts."""
+def _parts(rows: DataFrame, column: str, delimiter: str = "|", key: Sequence[str] = ROW_KEY) -> DataFrame:
+    """``key.., position (1-based), value`` for non-blank parts."""
     return (rows.filter(F.col(column).isNotNull())
-            .select("sheet", "row_no", F.posexplode(split_parts(column, delimiter)).alias("pos", "value"))
+            .select(*key, F.posexplode(split_parts(column, delimiter)).alias("pos", "value"))
             .filter(strip("value") != "")
-            .select("sheet", "row_no", (F.col("pos") + 1).cast("int").alias("position"), "value"))
+            .select(*key, (F.col("pos") + 1).cast("int").alias("position"), "value"))
+
+
+def _cells(rows: DataFrame, columns: Mapping[str, Column], value: str) -> DataFrame:
+    """``sheet, row_no, field, <value>`` for every column that is not NULL,
+    after one pass over the rows. Rows with none are dropped first, so they
+    are not shuffled when the rows are still to be de-duplicated."""
+    fields = list(columns)
+    return (rows.select(*ROW_KEY, *[c.alias(f) for f, c in columns.items()]).dropna("all", subset=fields)
+            .unpivot(ROW_KEY, fields, "field", value).dropna(subset=[value]))
 
 
 def check_sheet_keys(sheet: DataFrame, key_column: str = "id", deduplicate: bool = True) -> DataFrame:
@@ -85,14 +94,11 @@ def check_links(rows: DataFrame, authority_sources: Sequence[str], link_column:
                 authority_column: str = "field_authority") -> DataFrame:
     """Link URIs that are not http(s) and authority sources not allowed for
     the field."""
-    links = (_parts(rows, link_column)
-             .filter(~http_uri(F.split_part(strip("value"), F.lit("%%"), F.lit(1))))
-             .withColumn("field", F.lit(link_column)))
-    auth = (_parts(rows, authority_column)
-            .filter(~F.coalesce(F.split_part(strip("value"), F.lit("%%"), F.lit(1))
-                                .isin(list(authority_sources)), F.lit(False)))
-            .withColumn("field", F.lit(authority_column)))
-    return links.unionByName(auth).select("sheet", "row_no", "field", "position", "value")
+    start = F.split_part(strip("value"), F.lit("%%"), F.lit(1))
+    valid = (F.when(F.col("field") == link_column, http_uri(start))
+             .otherwise(F.coalesce(start.isin(list(authority_sources)), F.lit(False))))
+    cells = _cells(rows, {c: F.col(c) for c in (link_column, authority_column)}, "cell")
+    return _parts(cells, "cell", key=[*ROW_KEY, "field"]).filter(~valid)
 
 
 def check_media_tracks(rows: DataFrame, column: str = "media_track", kinds=TRACK_KINDS,
@@ -105,30 +111,21 @@ def check_media_tracks(rows: DataFrame, column: str = "media_track", kinds=TRACK
 def check_base_fields(rows: DataFrame, langcodes: Iterable[str] = LANGCODES) -> DataFrame:
     """Unknown language codes, ``created`` without full time and offset, and
     non-numeric weights; non-blank cells only. ``field, value`` per problem."""
-    checks = [
-        ("langcode", ~F.coalesce(strip("langcode").isin(list(langcodes)), F.lit(False))),
-        ("created", ~created_valid(strip("created"))),
-        ("field_weight", ~all_digits(strip("field_weight"))),
-    ]
-    out = None
-    for field, bad in checks:
-        part = rows.filter(~is_blank(field) & bad).select("sheet", "row_no", F.lit(field).alias("field"),
-                                                         F.col(field).alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    valid = {"langcode": F.coalesce(strip("langcode").isin(list(langcodes)), F.lit(False)),
+             "created": created_valid(strip("created")),
+             "field_weight": all_digits(strip("field_weight"))}
+    return _cells(rows, {f: F.when(~is_blank(f) & ~ok, F.col(f)) for f, ok in valid.items()}, "value")
 
 
 def check_limits(rows: DataFrame, max_title: int = 255, caps: dict[str, int] | None = None) -> DataFrame:
     """Over-long titles and fields with more non-blank parts than their
     cardinality; ``value_count`` is the length or the part count."""
     caps = caps if caps is not None else {"field_subject": 3, "field_coordinates": 2}
-    out = (rows.filter(F.length("title") > max_title)
-           .select("sheet", "row_no", F.lit("title").alias("field"), F.length("title").cast("int").alias("value_count")))
+    over = {"title": F.when(F.length("title") > max_title, F.length("title"))}
     for field, cap in caps.items():
         n = F.size(trimmed_parts(field))
-        out = out.unionByName(rows.filter(F.col(field).isNotNull() & (n > cap))
-                              .select("sheet", "row_no", F.lit(field).alias("field"), n.cast("int").alias("value_count")))
-    return out
+        over[field] = F.when(F.col(field).isNotNull() & (n > cap), n)
+    return _cells(rows, over, "value_count")
 
 
 def check_terms(rows: DataFrame, terms: DataFrame, vocabs: Sequence[str] = SUBJECT_VOCABS,

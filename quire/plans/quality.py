@@ -6,7 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import quality as q
@@ -24,11 +24,15 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return distinct_rows(_sheet(spark, root))
 
 
-def _spec_value(spark: SparkSession, root: str, field: str, column: str, bundle: str = "repository_item"):
-    """One setting of a field definition (the fixed, small specs table)."""
-    row = (read_table(spark, root, "field_specs")
-           .filter((F.col("bundle") == bundle) & (F.col("field_name") == field)).select(column).first())
-    return None if row is None else row[0]
+def _specs(spark: SparkSession, root: str, *fields: str, bundle: str = "repository_item") -> dict[str, Row]:
+    """The definitions of the named fields, by name (from the fixed, small specs table)."""
+    rows = read_table(spark, root, "field_specs").filter((F.col("bundle") == bundle) & F.col("field_name").isin(*fields))
+    return {r.field_name: r for r in rows.select("field_name", "max_length", "cardinality", "authority_sources").collect()}
+
+
+def _spec_value(specs: dict[str, Row], field: str, column: str):
+    """One setting of a field definition."""
+    return specs[field][column] if field in specs else None
 
 
 def check_sheet_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +57,7 @@ def check_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 def check_links(spark: SparkSession, root: str) -> DataFrame:
     """Link URIs that are not http(s) and authority sources the field does not allow."""
-    sources = _spec_value(spark, root, "field_authority", "authority_sources") or []
+    sources = _spec_value(_specs(spark, root, "field_authority"), "field_authority", "authority_sources") or []
     rows = distinct_rows(_sheet(spark, root).select("sheet", "row_no", "field_related_link", "field_authority"))
     return q.check_links(rows, sources)
 
@@ -69,17 +73,19 @@ def check_base_fields(spark: SparkSession, root: str) -> DataFrame:
     return q.check_base_fields(rows)
 
 
-def _limits(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
-    title = _spec_value(spark, root, "title", "max_length") or 255
-    caps = {f: _spec_value(spark, root, f, "cardinality") for f in ("field_subject", "field_coordinates")}
+LIMITED_FIELDS = ("title", "field_subject", "field_coordinates")
+
+
+def _limits(specs: dict[str, Row]) -> tuple[int, dict[str, int]]:
+    title = _spec_value(specs, "title", "max_length") or 255
+    caps = {f: _spec_value(specs, f, "cardinality") for f in ("field_subject", "field_coordinates")}
     return title, {f: c for f, c in caps.items() if c is not None and c >= 0}
 
 
 def check_limits(spark: SparkSession, root: str) -> DataFrame:
     """Values longer than their field allows and fields holding more values than their cardinality."""
-    title, caps = _limits(spark, root)
-    rows = distinct_rows(_sheet(spark, root).select("sheet", "row_no", "title", "field_subject",
-                                                    "field_coordinates"))
+    title, caps = _limits(_specs(spark, root, *LIMITED_FIELDS))
+    rows = distinct_rows(_sheet(spark, root).select("sheet", "row_no", *LIMITED_FIELDS))
     return q.check_limits(rows, title, caps)
 
 
@@ -111,6 +117,12 @@ def check_targets(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "field_specs"))
 
 
+# The columns that some check of a create batch reads.
+CHECKED_COLUMNS = ("sheet", "row_no", "id", "parent_id", "title", "field_weight", "field_subject", "field_linked_agent",
+                   "field_edtf_date", "field_coordinates", "field_related_link", "field_authority", "langcode",
+                   "created", "media_track")
+
+
 @dataclass
 class Validation:
     summary: DataFrame
@@ -121,15 +133,18 @@ def validate_sheets(spark: SparkSession, root: str) -> Validation:
     """Every check of a create batch as one ``issues`` table, and per sheet
     the number of kept rows, of kept rows with an error, and whether it passes.
     Nothing is written to the catalogue."""
-    sheet = _sheet(spark, root)
-    # Every check reads the same de-duplicated rows: keep them after one
-    # scan and one shuffle instead of rebuilding them per check. Lost blocks
-    # are recomputed from the scan.
-    rows = distinct_rows(sheet).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every check reads the same de-duplicated rows: keep them, with only the
+    # cells that are checked, after one scan and one shuffle. Lost blocks are
+    # recomputed from the scan.
+    rows = distinct_rows(_sheet(spark, root).select(*CHECKED_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     kept = kept_rows(rows, deduplicate=False)
+    # The names come first because one job then fills the cache. The checks run
+    # side by side, and each would otherwise make the missing rows again.
+    sheets = written(rows.select("sheet").distinct(), "sheets")
     terms = read_table(spark, root, "vocab_terms")
-    title, caps = _limits(spark, root)
-    sources = _spec_value(spark, root, "field_authority", "authority_sources") or []
+    specs = _specs(spark, root, *LIMITED_FIELDS, "field_authority")
+    title, caps = _limits(specs)
+    sources = _spec_value(specs, "field_authority", "authority_sources") or []
     checks = [
         q.as_issues(q.check_sheet_keys(rows, deduplicate=False), F.col("rule")),
         q.as_issues(q.check_parent_order(kept), "parent_after_child", value="parent_row_no"),
@@ -149,19 +164,13 @@ def validate_sheets(spark: SparkSession, root: str) -> Validation:
     for c in checks[1:]:
         issues = issues.unionByName(c)
     issues = written(issues, "issues")
-    rows.unpersist()
-    rows = distinct_rows(sheet.select("sheet", "row_no", "id"))
-    kept = kept_rows(rows, deduplicate=False)
     errors = issues.filter((F.col("severity") == "error") & ~F.col("rule").isin("new_name", "bad_relation"))
     bad_rows = errors.select(F.col("source").alias("sheet"), F.col("row").alias("row_no")).distinct()
-    bad_kept = kept.select("sheet", "row_no").join(bad_rows, ["sheet", "row_no"], "left_semi")
-    n_bad = bad_kept.groupBy("sheet").agg(F.count("*").alias("n_error_rows"))
-    n_rows = (rows.select("sheet", "row_no").join(kept.select("sheet", "row_no").withColumn("_k", F.lit(1)),
-                                                  ["sheet", "row_no"], "left")
-              .groupBy("sheet").agg(F.count("_k").alias("n_rows")))
-    summary = (n_rows.join(n_bad, "sheet", "left")
-               .select("sheet", "n_rows", F.coalesce("n_error_rows", F.lit(0)).cast("long").alias("n_error_rows"))
-               .withColumn("passed", F.col("n_error_rows") == 0))
+    counts = (kept.select("sheet", "row_no").join(bad_rows.withColumn("bad", F.lit(1)), ["sheet", "row_no"], "left")
+              .groupBy("sheet").agg(F.count("*").alias("n_rows"), F.count("bad").alias("n_error_rows")))
+    summary = written(sheets.join(counts, "sheet", "left").fillna(0)
+                      .withColumn("passed", F.col("n_error_rows") == 0), "summary")
+    rows.unpersist()
     return Validation(summary=summary, issues=issues)
 
 
