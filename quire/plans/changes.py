Finding rows with new keys moves only their keys

Symptom: skip_existing_keys shuffled whole sheet rows, all 26 columns of them, although it returns three.
Evidence: On 0.09 GB of tables (301,500 sheet rows) 154 of 163 MB shuffled were whole rows on their way to be de-duplicated, and the query used 109 seconds of JVM CPU a GB.
Fix: The sheet, row number and id are picked before copies of rows are dropped, so no other cell is read or moved.
Effect: at 1 GB of input CPU 222 -> 199 s, shuffle 1.68 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.03 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 277 -> 117 MB; at 6 GB of input CPU 660 -> 372 s, shuffle 10.13 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 0.15 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 250 -> 183 s, shuffle 1.68 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.03 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 277 -> 117 MB.

@@ -23,8 +23,10 @@ from quire.tables import read_table
 from quire.versions import Change
 
 
-def _kept(spark: SparkSession, root: str) -> DataFrame:
-    return kept_rows(read_table(spark, root, "sheet_rows"))
+def _kept(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Kept create-sheet rows. Name the columns that are needed, ``sheet``,
+    ``row_no`` and ``id`` among them, and no others are shuffled."""
+    return kept_rows(read_table(spark, root, "sheet_rows").select(*columns or ["*"]))
 
 
 def _written(spark: SparkSession, result: ch.ChangeResult, name: str) -> DataFrame:
@@ -197,7 +199,7 @@ def set_url_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 def skip_existing_keys(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows whose key is already a local identifier on a record, which a load skips."""
-    return ch.skip_existing(_kept(spark, root), read_table(spark, root, "catalog_nodes")) \
+    return ch.skip_existing(_kept(spark, root, "sheet", "row_no", "id"), read_table(spark, root, "catalog_nodes")) \
         .select("sheet", "row_no", F.col("key").alias("id"))
 
 

@@ -13,7 +13,7 @@ from quire.operators import fields as fd
 from quire.operators.export import write_sheet
 from quire.operators.hooks import map_entities
 from quire.operators.media import write_file_bytes
-from quire.plans import catalog, sheets
+from quire.plans import catalog, changes, sheets
 from quire.sources import sheets as sheet_files
 from quire.sources.sheets import read_sheet_files
 from quire.streaming import jobs
@@ -186,3 +186,15 @@ def test_sheet_without_kept_rows_is_reported(spark, scratch):
     jobs.start_sheet_validation(spark, f"{scratch}/in", rows.schema, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = sorted(tuple(r) for r in jobs.read_sheet_validation(spark, f"{scratch}/out").collect())
     assert got == [("none", 0, 0), ("some", 4, 3)]
+
+
+def test_rows_with_new_keys_are_found_without_moving_other_cells(spark, scratch):
+    rows = [("a", 1, " k1 ", "t"), ("a", 2, "k2", "t"), ("a", 2, "k2", "t"), ("a", 3, "k2", None), ("b", 1, "K1", "t"),
+            ("b", 2, "#k3", "t"), ("b", 3, " ", "t"), ("b", 4, None, "t"), ("b", 5, "k4", "t")]
+    spark.createDataFrame(rows, "sheet string, row_no long, id string, title string").write.parquet(
+        f"{scratch}/sheet_rows.parquet")
+    spark.createDataFrame([(1, ["k1", None]), (2, ["k1", "k4"]), (3, []), (4, None)],
+                          "node_id long, field_local_identifier array<string>").write.parquet(f"{scratch}/catalog_nodes.parquet")
+    new = changes.skip_existing_keys(spark, scratch)
+    assert sorted(map(tuple, new.collect())) == [("a", 2, "k2"), ("a", 3, "k2"), ("b", 1, "K1")]
+    assert "title" not in new._jdf.queryExecution().executedPlan().toString()
